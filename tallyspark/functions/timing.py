@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -60,3 +62,15 @@ def time_taken_seconds(limit_s: str | Column, submit_elapsed_ms: str | Column) -
     e = _col(submit_elapsed_ms)
     at_submit = limit - seconds_left(limit, e.cast("double") / 1000.0)
     return F.when(e.isNull(), limit).otherwise(at_submit)
+
+
+def utc_timestamp(moment: dt.datetime) -> Column:
+    """A timestamp literal for a moment given in UTC, whatever the session time zone.
+
+    A naive ``moment`` is read as UTC.
+    """
+    if moment.tzinfo is None:
+        moment = moment.replace(tzinfo=dt.timezone.utc)
+    epoch = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+    micros = (moment - epoch) // dt.timedelta(microseconds=1)
+    return F.timestamp_micros(F.lit(micros))
