@@ -17,4 +17,13 @@ Packages:
 ``jobs``        one function per named job, taking ``(spark, folder)``
 """
 
+import sys
+
+from pyspark import cloudpickle
+
+# Spark's Python workers need not have this package on their path (a job often
+# ships only its driver code), so functions that run inside tasks are sent
+# with their code instead of as a reference to this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["functions", "sources", "operators", "plans", "streaming", "jobs"]
