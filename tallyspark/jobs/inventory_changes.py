@@ -104,3 +104,13 @@ def apply_stock_movements(spark: SparkSession, folder: str) -> DataFrame:
 def init_inventory_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Create missing tables in a store that already holds both; nothing is reset."""
     return store.init_inventory(spark, folder, reset=False)
+
+
+def allocate_unique_ids(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog.allocate_unique_ids(tables.products(spark, folder), tables.product_uploads(spark, folder))
+
+
+def import_product_uploads(spark: SparkSession, folder: str) -> DataFrame:
+    result = catalog.import_products(tables.products(spark, folder), tables.product_uploads(spark, folder))
+    _publish(spark, "import-products", result.products, tables.ledger(spark, folder))
+    return result.outcomes

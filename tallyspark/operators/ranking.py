@@ -42,3 +42,34 @@ def global_position(df: DataFrame, order: list[Column], name: str = "position",
     return (sliced.join(F.broadcast(offsets), "_slice")
             .withColumn(name, (F.col("_offset") + F.col("_local")).cast("long"))
             .drop("_slice", "_local", "_offset"))
+
+
+def running_count(df: DataFrame, group: list[str], order: list[Column], flag: Column,
+                  name: str, partitions: int | None = None) -> DataFrame:
+    """Add ``name``: how many rows of the same group before this one have ``flag`` true.
+
+    "Before" follows ``order`` within the group. Like ``global_position`` the
+    table is cut into range slices on (group, order), so a group holding a
+    large share of the rows is counted by many tasks: each counts within its
+    slice, and a table of per-slice totals (one row per slice and group, so
+    bounded by groups plus slices) gives each slice its offset.
+    """
+    spark = df.sparkSession
+    ensure_spark_checkpoint(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = [F.col(g) for g in group]
+    sliced = (df.withColumn("_flag", flag.cast("long"))
+              .repartitionByRange(n, *keys, *order)
+              .withColumn("_slice", F.spark_partition_id())
+              .checkpoint(eager=True))
+    before = (Window.partitionBy("_slice", *group).orderBy(*order)
+              .rowsBetween(Window.unboundedPreceding, -1))
+    local = sliced.withColumn("_local", F.coalesce(F.sum("_flag").over(before), F.lit(0)))
+    totals = sliced.groupBy("_slice", *group).agg(F.sum("_flag").alias("_total"))
+    earlier = (Window.partitionBy(*group).orderBy("_slice")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    offsets = totals.select("_slice", *group,
+                            F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_offset"))
+    return (local.join(offsets, ["_slice", *group])
+            .withColumn(name, (F.col("_offset") + F.col("_local")).cast("long"))
+            .drop("_flag", "_slice", "_local", "_offset"))

@@ -21,6 +21,7 @@ from pyspark.sql.window import Window
 
 from tallyspark.functions.keys import stable_uuid
 from tallyspark.functions.text import clean_id, clean_name, has_uppercase, is_missing, strip_ws
+from tallyspark.operators.id_allocation import allocate_ids
 
 PRODUCT_COLUMNS = ["uuid", "id", "name", "category", "stock"]
 LEDGER_COLUMNS = ["uuid", "date", "product_uuid", "product_id", "product_name",
@@ -283,3 +284,52 @@ def category_keys(products: DataFrame, category: str, extra: Sequence[str] = ())
     if extra:
         chosen = chosen.unionByName(spark.createDataFrame([(k,) for k in extra], "uuid string"))
     return chosen
+
+
+# ---------------------------------------------------------------- import
+
+ORDER_OF_SERVICE = ["upload_id", "row_no"]
+
+
+def allocate_unique_ids(products: DataFrame, uploads: DataFrame) -> DataFrame:
+    """Give every valid uploaded row the first free id among its cleaned id and numbered variants.
+
+    Rows are served in (upload_id, row_no) order; stored ids and ids given to
+    earlier rows are taken. Returns ``upload_id, row_no, allocated_id``.
+    """
+    valid = (uploads.where(upload_refusal(F.col("id"), F.col("name")).isNull())
+             .select(*ORDER_OF_SERVICE, clean_id("id").alias("code")))
+    return allocate_ids(products.select("id"), valid, ORDER_OF_SERVICE)
+
+
+@dataclass
+class Imported:
+    outcomes: DataFrame   # upload_id, row_no, status, product_id, name, category
+    products: DataFrame   # the catalogue with one new product per added row
+    report: DataFrame     # upload_id, added, skipped (count)
+    skipped: DataFrame    # upload_id, row_no of every refused row
+
+
+def import_products(products: DataFrame, uploads: DataFrame) -> Imported:
+    """Import uploaded catalogue rows: clean, validate, allocate ids, add with stock 0.
+
+    A refused row does not stop the others and takes no id. Each new product's
+    key derives from its upload and row, so a rerun creates the same keys.
+    """
+    cleaned = clean_product_uploads(uploads)
+    judged = validate_product_uploads(uploads).select(*ORDER_OF_SERVICE, "valid")
+    allocated = allocate_unique_ids(products, uploads)
+    joined = (cleaned.join(judged, ORDER_OF_SERVICE)
+              .join(allocated, ORDER_OF_SERVICE, "left"))
+    outcomes = joined.select(
+        *ORDER_OF_SERVICE,
+        F.when(F.col("valid"), F.lit("added")).otherwise(F.lit("invalid")).alias("status"),
+        F.col("allocated_id").alias("product_id"), "name", "category")
+    new_rows = outcomes.where(F.col("status") == "added").select(
+        new_product_key(F.col("upload_id"), F.col("row_no")).alias("uuid"),
+        F.col("product_id").alias("id"), "name", "category", F.lit(0).cast("int").alias("stock"))
+    report = outcomes.groupBy("upload_id").agg(
+        F.count_if(F.col("status") == "added").alias("added"),
+        F.count_if(F.col("status") == "invalid").alias("skipped"))
+    skipped = outcomes.where(F.col("status") == "invalid").select(*ORDER_OF_SERVICE)
+    return Imported(outcomes, products.select(*PRODUCT_COLUMNS).unionByName(new_rows), report, skipped)
