@@ -88,3 +88,8 @@ GRADED_ATTEMPT = StructType([
 ])
 
 STORED_TABLES = {"products": PRODUCTS, "ledger": LEDGER}
+
+
+def ddl(schema: StructType) -> str:
+    """A schema as ``name type, ...`` text, as Spark's readers and Python functions accept."""
+    return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.fields)
