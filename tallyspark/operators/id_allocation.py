@@ -44,6 +44,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark.operators.ranking import running_count
+from tallyspark.session import cut_lineage
 
 # A slot text: anything followed by a parenthesised whole number from 1 with no
 # leading zero, as produced by numbering.
@@ -135,9 +136,8 @@ def allocate_ids(stored_ids: DataFrame, rows: DataFrame, order: list[str]) -> Da
     below = (running_count(claim_marks.unionByName(stored_marks), ["chain"], [F.col("slot")],
                            F.col("_stored") == 1, "below_stored")
              .where(F.col("_stored") == 0).select("chain", "slot", "below_stored"))
-    claim_facts = (claims.join(before, ["chain", "slot"]).join(below, ["chain", "slot"])
-                   .select("chain", "slot", "child", "depth", "before", "below_stored")
-                   .checkpoint(eager=True))
+    claim_facts = cut_lineage(claims.join(before, ["chain", "slot"]).join(below, ["chain", "slot"])
+                              .select("chain", "slot", "child", "depth", "before", "below_stored"))
 
     # Level by level: a chain's slot 0 is blocked when its parent's claim on it failed.
     blocked_bases = spark.createDataFrame([], "chain string")
@@ -152,10 +152,10 @@ def allocate_ids(stored_ids: DataFrame, rows: DataFrame, order: list[str]) -> Da
                          (F.col("below_stored")
                           + F.when(F.col("_blocked").isNotNull() & F.col("_z").isNull(), 1).otherwise(0))
                          .alias("below_static")))
-        decided = (level.select("chain", "slot", "below_static", "before")
-                   .groupBy("chain").applyInPandas(_decide_claims, "chain string, slot long, stands boolean")
-                   .join(level.select("chain", "slot", "child"), ["chain", "slot"])
-                   .checkpoint(eager=True))
+        decided = cut_lineage(level.select("chain", "slot", "below_static", "before")
+                              .groupBy("chain").applyInPandas(_decide_claims,
+                                                              "chain string, slot long, stands boolean")
+                              .join(level.select("chain", "slot", "child"), ["chain", "slot"]))
         stood.append(decided.where(F.col("stands")).select("chain", "slot"))
         blocked_bases = blocked_bases.unionByName(
             decided.where(~F.col("stands")).select(F.col("child").alias("chain")))

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tallyspark.session import ensure_spark_checkpoint
+from tallyspark.session import cut_lineage, ensure_spark_checkpoint
 
 
 def global_position(df: DataFrame, order: list[Column], name: str = "position",
@@ -34,7 +34,7 @@ def global_position(df: DataFrame, order: list[Column], name: str = "position",
     # The slice a row lands in must not change between the count and the
     # numbering, so cut the lineage once: a re-run of a lost task reads the
     # checkpoint instead of re-sampling the range boundaries.
-    sliced = sliced.checkpoint(eager=True)
+    sliced = cut_lineage(sliced)
     sizes = sliced.groupBy("_slice").agg(F.count(F.lit(1)).alias("_rows"))
     offsets = sizes.select(
         "_slice",
@@ -58,10 +58,9 @@ def running_count(df: DataFrame, group: list[str], order: list[Column], flag: Co
     ensure_spark_checkpoint(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(g) for g in group]
-    sliced = (df.withColumn("_flag", flag.cast("long"))
-              .repartitionByRange(n, *keys, *order)
-              .withColumn("_slice", F.spark_partition_id())
-              .checkpoint(eager=True))
+    sliced = cut_lineage(df.withColumn("_flag", flag.cast("long"))
+                         .repartitionByRange(n, *keys, *order)
+                         .withColumn("_slice", F.spark_partition_id()))
     before = (Window.partitionBy("_slice", *group).orderBy(*order)
               .rowsBetween(Window.unboundedPreceding, -1))
     local = sliced.withColumn("_local", F.coalesce(F.sum("_flag").over(before), F.lit(0)))

@@ -7,26 +7,31 @@ gives -6. Each product's requests must be folded in ``seq`` order.
 Skew-safe plan
 --------------
 One product may hold a large share of all requests, so requests are never
-gathered per product. Instead:
-
-1. Requests are range-partitioned on ``(product_uuid, seq)`` and sorted within
-   each partition. A hot product is cut into consecutive *slices*, one per
-   partition it spans; every other product lies whole in one partition. The
-   slicing is frozen with a checkpoint so a retried task sees the same slices.
+gathered per product, and the fold needs a single shuffle:
+
+1. Each catalogue row becomes a marker carrying the product's stored stock,
+   id and name, with a ``seq`` below every request. Markers and requests are
+   range-partitioned together on ``(product_uuid, seq)`` and sorted within
+   each partition, so a product's marker arrives just before its requests
+   (a merge join done by the sort) and repeated deliveries of a request sit
+   next to each other and are dropped on the fly. A hot product is cut into
+   consecutive *slices*, one per partition it spans; every other product lies
+   whole in one partition. The slicing is frozen with a checkpoint so a
+   retried task sees the same slices.
 2. One pass folds every slice whose entry stock is known: a product's first
-   slice starts from the stored stock. A slice that continues a product from
-   the previous partition reports a summary instead: its row count, its net
-   change ``net`` and ``need``, the lowest entry stock at which none of its
-   sales fails. The last product of each partition reports its exit stock.
+   slice starts from its marker. A slice that continues a product from the
+   previous partition instead writes its rows with stock relative to its
+   unknown entry, and a summary: its row count, its net change ``net`` and
+   ``need``, the lowest entry stock at which none of its sales fails. The
+   last product of each partition reports its exit stock.
 3. Summaries exist only at partition boundaries, at most two per partition,
-   so they are small whatever the data size. The driver chains them: the
-   entry of a continuing slice is the exit of the slice before it; a slice
-   entered with at least ``need`` units refuses nothing, so its exit is
-   ``entry + net`` without folding it.
-4. The slices whose entry is now known are folded in the next pass, and the
-   chain is extended with their exits. Only a slice entered with less than
-   ``need`` units, where sales really fail, makes the chain wait for its fold,
-   so passes are few: one, plus one per such slice along the longest chain.
+   so they stay small whatever the data size. The driver chains them: a
+   continuing slice enters with the exit of the slice before it. A slice
+   entered with at least ``need`` units refuses nothing, so its rows are its
+   relative stock plus the entry, and its exit is ``entry + net``.
+4. Only slices entered with less than ``need`` units, where sales really
+   fail, are folded again once their entry is known, in one more pass per
+   such slice along the longest chain.
 
 Within a slice the fold is vectorised when the entry covers ``need`` (every
 outcome then follows from a cumulative sum) and a plain loop otherwise.
@@ -35,6 +40,7 @@ outcome then follows from a cumulative sum) and a plain loop otherwise.
 from __future__ import annotations
 
 import logging
+import time
 from collections.abc import Iterator
 
 import numpy as np
@@ -42,74 +48,114 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyspark.session import ensure_spark_checkpoint
-
-FOLD_OUTPUT = ("kind string, product_uuid string, seq long, status string, stock_after long, "
-               "slice int, n long, net long, need long, exit_stock long, added long, sold long")
+from tallyspark.session import cut_lineage, ensure_spark_checkpoint
 
 log = logging.getLogger(__name__)
 
 OK = "ok"
 INSUFFICIENT = "insufficient_stock"
+INVALID = "invalid_quantity"
+NOT_FOUND = "not_found"
+MARKER_SEQ = -(2 ** 63)
 
+PASS_OUTPUT = ("kind string, product_uuid string, seq long, status string, stock_after long, "
+               "stock_before long, added int, sold int, date date, remarks string, slice int, "
+               "known boolean, n long, net long, need long, exit_stock long, "
+               "product_id string, product_name string")
+PASS_COLUMNS = [c.split()[0] for c in PASS_OUTPUT.split(", ")]
+RESULT_COLUMNS = ["product_uuid", "seq", "status", "stock_after", "stock_before", "added", "sold",
+                  "date", "remarks", "product_id", "product_name"]
 
-def _fold_run(added: np.ndarray, sold: np.ndarray, entry: int) -> tuple[np.ndarray, np.ndarray, int]:
+
+def fold_run(added: np.ndarray, sold: np.ndarray, valid: np.ndarray,
+             entry: int) -> tuple[np.ndarray, np.ndarray, int]:
     """Fold consecutive requests of one product from ``entry``.
 
-    Returns the ok flags, the stock after each request and the exit stock.
+    Invalid requests change nothing. Returns the applied flags (valid and
+    not refused), the stock after each request and the exit stock.
     """
-    cum = np.cumsum(added - sold)
+    delta = np.where(valid, added - sold, 0)
+    cum = np.cumsum(delta)
     if len(cum) == 0:
-        return np.ones(0, dtype=bool), np.zeros(0, dtype=np.int64), entry
+        return np.zeros(0, dtype=bool), np.zeros(0, dtype=np.int64), entry
     need = max(0, int(-cum.min()))
     if entry >= need:
         after = entry + cum
-        return np.ones(len(added), dtype=bool), after, int(after[-1])
-    ok = np.empty(len(added), dtype=bool)
+        return valid.copy(), after, int(after[-1])
+    applied = np.zeros(len(added), dtype=bool)
     after = np.empty(len(added), dtype=np.int64)
     s = entry
-    for i, (a, b) in enumerate(zip(added.tolist(), sold.tolist())):
-        if a > 0:
-            s += a
-            ok[i] = True
-        elif b <= s:
-            s -= b
-            ok[i] = True
-        else:
-            ok[i] = False
+    for i, (a, b, v) in enumerate(zip(added.tolist(), sold.tolist(), valid.tolist())):
+        if v and (a > 0 or b <= s):
+            s += a - b
+            applied[i] = True
         after[i] = s
-    return ok, after, s
+    return applied, after, s
 
 
 class _Run:
-    """State of the product run being read, carried across Arrow batches."""
+    """The product run being read, carried across Arrow batches."""
 
-    def __init__(self, product: str, slice_no: int, mode: str, stock: int = 0):
+    def __init__(self, product: str, slice_no: int, mode: str, known: bool = False,
+                 stock: int = 0, pid=None, pname=None):
         self.product = product
         self.slice_no = slice_no
-        self.mode = mode            # "fold", "summary" or "skip"
-        self.stock = stock          # fold: stock after the last folded request
-        self.n = 0                  # summary: requests seen
-        self.cum = 0                # summary: net change so far
-        self.low = 0                # summary: lowest running net change, 0 included
-
-
-def _marker(kind: str, run: _Run, carry: list[str], **values) -> pd.DataFrame:
-    row = {"kind": kind, "product_uuid": run.product, "seq": None, "status": None,
-           "stock_after": None, "slice": run.slice_no, "n": None, "net": None,
-           "need": None, "exit_stock": None, "added": None, "sold": None}
-    row.update({c: None for c in carry})
+        self.mode = mode            # "fold", "relative" or "skip"
+        self.known = known
+        self.stock = stock          # fold: stock after the last request; relative: net so far
+        self.pid = pid
+        self.pname = pname
+        self.last_seq = MARKER_SEQ
+        self.n = 0
+        self.low = 0                # relative: lowest running net change, 0 included
+
+
+def _marker_row(kind: str, run: _Run, **values) -> dict:
+    row = dict.fromkeys(PASS_COLUMNS)
+    row.update(kind=kind, product_uuid=run.product, slice=run.slice_no, known=run.known,
+               product_id=run.pid, product_name=run.pname)
     row.update(values)
-    return pd.DataFrame({k: [v] for k, v in row.items()})
+    return row
 
 
-def _fold_partitions(continuing: dict[int, str], entries: dict[tuple[str, int], int],
-                     only_entries: bool, carry: list[str]):
-    """The per-partition fold, closed over the small boundary tables.
+def _pending(run: _Run) -> dict:
+    return _marker_row("pending", run, n=run.n, net=run.stock, need=max(0, -run.low))
 
-    A partition is one slice of the range partitioning, its rows sorted by
-    (product_uuid, seq). Batches are processed as they arrive, so memory holds
-    one Arrow batch, not the partition.
+
+def _typed(df: pd.DataFrame) -> pd.DataFrame:
+    return df.reindex(columns=PASS_COLUMNS).astype({
+        "seq": "Int64", "stock_after": "Int64", "stock_before": "Int64", "added": "Int64",
+        "sold": "Int64", "slice": "int32", "n": "Int64", "net": "Int64", "need": "Int64",
+        "exit_stock": "Int64", "known": "boolean"})
+
+
+def _start_run(batch: pd.DataFrame, lo: int, product: str, slice_no: int, first_run: bool,
+               continuing: dict, entries: dict, only_entries: bool) -> _Run:
+    key = (product, slice_no)
+    if bool(batch["is_marker"].iat[lo]):
+        opening = batch["opening"].iat[lo]
+        run = _Run(product, slice_no, "fold", True, 0 if pd.isna(opening) else int(opening),
+                   batch["product_id"].iat[lo], batch["product_name"].iat[lo])
+    elif first_run and continuing.get(slice_no) == product:
+        if key in entries:
+            stock, known, pid, pname = entries[key]
+            run = _Run(product, slice_no, "fold", known, stock, pid, pname)
+        else:
+            run = _Run(product, slice_no, "relative")
+    else:
+        run = _Run(product, slice_no, "fold", False)
+    if only_entries and key not in entries:
+        run.mode = "skip"
+    return run
+
+
+def _fold_partitions(continuing: dict[int, str], entries: dict, only_entries: bool):
+    """The per-partition pass, closed over the small boundary tables.
+
+    ``entries`` maps (product, slice) to (entry stock, known, id, name) for
+    continuing slices whose entry is known. Each Arrow batch is handled with
+    array operations: Python loops over the product runs of the batch, and
+    over single requests only in runs where a sale is refused.
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -117,70 +163,91 @@ def _fold_partitions(continuing: dict[int, str], entries: dict[tuple[str, int],
         for batch in batches:
             if not len(batch):
                 continue
-            out = []
+            ended: list[_Run] = []
             slice_no = int(batch["slice"].iat[0])
             products = batch["product_uuid"].to_numpy()
+            seqs = batch["seq"].to_numpy().astype(np.int64)
+            is_marker = batch["is_marker"].to_numpy().astype(bool)
+            added = batch["added"].to_numpy().astype(np.int64)
+            sold = batch["sold"].to_numpy().astype(np.int64)
             starts = np.flatnonzero(np.r_[True, products[1:] != products[:-1]])
             ends = np.r_[starts[1:], len(batch)]
-            added_all = batch["added"].to_numpy().astype(np.int64)
-            sold_all = batch["sold"].to_numpy().astype(np.int64)
-            for lo, hi in zip(starts, ends):
+            lengths = ends - starts
+            runs: list[_Run] = []
+            entry = np.zeros(len(starts), dtype=np.int64)
+            prev_seq = np.r_[0, seqs[:-1]]
+            for k, lo in enumerate(starts):
                 product = products[lo]
                 if current is None or current.product != product:
-                    first_run = current is None
-                    if current is not None and current.mode == "summary":
-                        out.append(_pending(current, carry))
-                    key = (product, slice_no)
-                    cont = first_run and continuing.get(slice_no) == product
-                    if only_entries and key not in entries:
-                        current = _Run(product, slice_no, "skip")
-                    elif cont and key not in entries:
-                        current = _Run(product, slice_no, "summary")
-                    else:
-                        entry = entries[key] if cont else int(batch["opening"].iat[lo])
-                        current = _Run(product, slice_no, "fold", entry)
-                added, sold = added_all[lo:hi], sold_all[lo:hi]
-                if current.mode == "summary":
-                    cum = current.cum + np.cumsum(added - sold)
-                    current.n += hi - lo
-                    current.low = min(current.low, int(cum.min()))
-                    current.cum = int(cum[-1])
-                    rows = {
-                        "kind": "relative", "product_uuid": product,
-                        "seq": batch["seq"].to_numpy()[lo:hi], "status": OK,
-                        "stock_after": cum, "slice": slice_no, "n": None, "net": None,
-                        "need": None, "exit_stock": None, "added": added, "sold": sold}
-                    rows.update({c: batch[c].to_numpy()[lo:hi] for c in carry})
-                    out.append(pd.DataFrame(rows))
-                elif current.mode == "fold":
-                    ok, after, current.stock = _fold_run(added, sold, current.stock)
-                    rows = {
-                        "kind": "row", "product_uuid": product,
-                        "seq": batch["seq"].to_numpy()[lo:hi],
-                        "status": np.where(ok, OK, INSUFFICIENT),
-                        "stock_after": after, "slice": slice_no, "n": None, "net": None,
-                        "need": None, "exit_stock": None, "added": added, "sold": sold}
-                    rows.update({c: batch[c].to_numpy()[lo:hi] for c in carry})
-                    out.append(pd.DataFrame(rows))
-            if out:
-                yield _typed(pd.concat(out, ignore_index=True))
+                    if current is not None and current.mode == "relative":
+                        ended.append(current)
+                    current = _start_run(batch, lo, product, slice_no, current is None,
+                                         continuing, entries, only_entries)
+                runs.append(current)
+                entry[k] = current.stock
+                prev_seq[lo] = current.last_seq
+                current.last_seq = int(seqs[ends[k] - 1])
+            modes = np.array([r.mode for r in runs], dtype=object)
+            row_mode = np.repeat(modes, lengths)
+            # Drop markers, repeated deliveries (equal seq, adjacent after the sort) and skipped runs.
+            keep = ~is_marker & (seqs != prev_seq) & (row_mode != "skip")
+            valid = keep & (((added >= 1) & (sold == 0)) | ((sold >= 1) & (added == 0)))
+            delta = np.where(valid, added - sold, 0)
+            total = np.cumsum(delta)
+            within = total - np.repeat(total[starts] - delta[starts], lengths)
+            low = np.minimum.reduceat(within, starts)
+            row_entry = np.repeat(entry, lengths)
+            after = row_entry + within
+            applied = valid.copy()
+            known = np.repeat(np.array([r.known for r in runs]), lengths)
+            for k, r in enumerate(runs):
+                lo, hi = starts[k], ends[k]
+                if r.mode == "fold" and r.known and entry[k] < -low[k]:
+                    sel = np.flatnonzero(keep[lo:hi]) + lo
+                    ok, folded, _ = fold_run(added[sel], sold[sel], valid[sel], int(entry[k]))
+                    applied[sel] = ok
+                    values = np.zeros(hi - lo, dtype=np.int64)
+                    values[sel - lo] = folded
+                    after[lo:hi] = _carry_forward(values, keep[lo:hi], int(entry[k]))
+                if r.mode == "relative":
+                    r.n += int(keep[lo:hi].sum())
+                    r.low = min(r.low, int(entry[k] + low[k]))
+                if r.mode in ("fold", "relative") and hi > lo:
+                    r.stock = int(after[hi - 1]) if r.known or r.mode == "relative" else 0
+            before = after - np.where(applied, added - sold, 0)
+            status = np.where(row_mode == "relative", np.where(valid, OK, INVALID),
+                              np.where(~known, NOT_FOUND,
+                                       np.where(applied, OK, np.where(valid, INSUFFICIENT, INVALID))))
+            unknown_fold = (row_mode == "fold") & ~known
+            rows = pd.DataFrame({
+                "kind": np.where(row_mode == "relative", "relative", "row"),
+                "product_uuid": products, "seq": seqs, "status": status,
+                "stock_after": pd.array(after, dtype="Int64"),
+                "stock_before": pd.array(before, dtype="Int64"),
+                "added": added, "sold": sold, "date": batch["date"].to_numpy(),
+                "remarks": batch["remarks"].to_numpy(), "slice": slice_no, "known": known,
+                "product_id": np.repeat(np.array([r.pid for r in runs], dtype=object), lengths),
+                "product_name": np.repeat(np.array([r.pname for r in runs], dtype=object), lengths),
+            })[keep]
+            rows.loc[unknown_fold[keep], ["stock_after", "stock_before"]] = pd.NA
+            yield _typed(rows.reset_index(drop=True))
+            if ended:
+                # Summaries of continuing runs that ended in this batch, now complete.
+                yield _typed(pd.DataFrame([_pending(r) for r in ended]))
         if current is not None:
-            if current.mode == "summary":
-                yield _typed(_pending(current, carry))
+            if current.mode == "relative":
+                yield _typed(pd.DataFrame([_pending(current)]))
             elif current.mode == "fold":
-                yield _typed(_marker("exit", current, carry, exit_stock=current.stock))
+                yield _typed(pd.DataFrame([_marker_row("exit", current, exit_stock=current.stock)]))
 
     return run
 
 
-def _pending(run: _Run, carry: list[str]) -> pd.DataFrame:
-    return _marker("pending", run, carry, n=run.n, net=run.cum, need=max(0, -run.low))
-
-
-def _typed(df: pd.DataFrame) -> pd.DataFrame:
-    return df.astype({"seq": "Int64", "stock_after": "Int64", "slice": "int32", "n": "Int64",
-                      "net": "Int64", "need": "Int64", "exit_stock": "Int64",
-                      "added": "Int64", "sold": "Int64"})
+def _carry_forward(values: np.ndarray, keep: np.ndarray, entry: int) -> np.ndarray:
+    """Stock after each row of a run where dropped rows repeat the stock before them."""
+    idx = np.where(keep, np.arange(len(values)), -1)
+    last = np.maximum.accumulate(idx)
+    return np.where(last >= 0, values[np.maximum(last, 0)], entry)
 
 
 def _continuing_slices(sliced: DataFrame) -> dict[int, str]:
@@ -201,104 +268,109 @@ def _continuing_slices(sliced: DataFrame) -> dict[int, str]:
     return continuing
 
 
-def _resolve(pending: dict[tuple[str, int], tuple[int, int, int]],
-             exits: dict[tuple[str, int], int]) -> dict[tuple[str, int], int]:
+def _resolve(pending: dict, exits: dict) -> dict:
     """Entries of pending slices that follow a known exit.
 
-    Walks each product's slices in order. A slice entered with at least its
-    ``need`` refuses nothing, so its exit is ``entry + net`` and the walk goes
-    on; otherwise the walk waits for that slice's fold.
+    ``pending`` maps (product, slice) to (n, net, need); ``exits`` maps it to
+    (stock, known, id, name). Walks each product's slices in order; a slice
+    entered with at least its ``need`` (or of an unknown product) refuses
+    nothing, so the walk goes on past it; otherwise it waits for its fold.
     """
-    by_product: dict[str, list[int]] = {}
+    by_product: dict[str, set[int]] = {}
     for product, s in list(pending) + list(exits):
-        by_product.setdefault(product, []).append(s)
+        by_product.setdefault(product, set()).add(s)
     found = {}
     for product, slices in by_product.items():
-        known_exit = None
-        for s in sorted(set(slices)):
+        state = None
+        for s in sorted(slices):
             key = (product, s)
             if key in exits:
-                known_exit = exits[key]
+                state = exits[key]
                 continue
-            if known_exit is None:
+            if state is None:
                 continue
             _, net, need = pending[key]
-            found[key] = known_exit
-            known_exit = known_exit + net if known_exit >= need else None
+            found[key] = state
+            stock, known, pid, pname = state
+            if not known:
+                continue
+            state = (stock + net, known, pid, pname) if stock >= need else None
     return found
 
 
-def fold_stock(requests: DataFrame, carry: list[str] | None = None,
-               partitions: int | None = None) -> DataFrame:
-    """Fold requests in ``seq`` order per product.
+def fold_movements(products: DataFrame, movements: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Apply movement requests to stored stock in ``seq`` order per product.
 
-    ``requests``: distinct ``product_uuid, seq, added, sold, opening`` where
-    ``opening`` is the product's stored stock (NULL counts as 0). A receipt has
-    ``added`` positive, a sale ``sold`` positive; a row with both 0 changes
-    nothing. ``carry`` names further columns passed through unchanged.
-    Returns ``product_uuid, seq, added, sold, status, stock_after`` plus the
-    carried columns, with status ``ok`` or ``insufficient_stock``.
+    ``products``: ``uuid, id, name, stock``. ``movements``: ``product_uuid,
+    seq, date, added, sold, remarks``; copies of a request count once.
+    Returns one row per distinct request: ``product_uuid, seq, status,
+    stock_after, stock_before, added, sold, date, remarks, product_id,
+    product_name``, status one of ``not_found``, ``invalid_quantity``,
+    ``insufficient_stock`` and ``ok``. Stored stock NULL counts as 0.
     """
-    carry = list(carry or [])
-    spark = requests.sparkSession
+    spark = movements.sparkSession
     ensure_spark_checkpoint(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sliced = (requests.select("product_uuid", "seq",
-                              F.col("added").cast("long").alias("added"),
-                              F.col("sold").cast("long").alias("sold"),
-                              F.coalesce(F.col("opening"), F.lit(0)).cast("long").alias("opening"),
-                              *carry)
-              .repartitionByRange(n, "product_uuid", "seq")
-              .sortWithinPartitions("product_uuid", "seq")
-              .withColumn("slice", F.spark_partition_id())
-              .checkpoint(eager=True))
+    markers = products.select(
+        F.col("uuid").alias("product_uuid"), F.lit(MARKER_SEQ).cast("long").alias("seq"),
+        F.lit(True).alias("is_marker"), F.lit(0).alias("added"), F.lit(0).alias("sold"),
+        F.col("stock").cast("long").alias("opening"), F.col("id").alias("product_id"),
+        F.col("name").alias("product_name"), F.lit(None).cast("date").alias("date"),
+        F.lit(None).cast("string").alias("remarks"))
+    requests = movements.select(
+        "product_uuid", F.col("seq").cast("long").alias("seq"), F.lit(False).alias("is_marker"),
+        F.col("added").cast("int").alias("added"), F.col("sold").cast("int").alias("sold"),
+        F.lit(None).cast("long").alias("opening"), F.lit(None).cast("string").alias("product_id"),
+        F.lit(None).cast("string").alias("product_name"), "date", "remarks")
+    started = time.monotonic()
+    sliced = cut_lineage(markers.unionByName(requests)
+                         .repartitionByRange(n, "product_uuid", "seq")
+                         .sortWithinPartitions("product_uuid", "seq")
+                         .withColumn("slice", F.spark_partition_id()))
     continuing = _continuing_slices(sliced)
-    carried = {f.name: f.dataType.simpleString() for f in sliced.schema.fields if f.name in carry}
-    schema = FOLD_OUTPUT + "".join(f", {c} {carried[c]}" for c in carry)
+    log.info("stock fold: sliced into %d partitions in %.1fs", n, time.monotonic() - started)
 
-    pending: dict[tuple[str, int], tuple[int, int, int]] = {}
-    exits: dict[tuple[str, int], int] = {}
-    linear: dict[tuple[str, int], int] = {}
+    pending: dict = {}
+    exits: dict = {}
+    linear: dict = {}
     parts = []
     relative = None
-    todo: dict[tuple[str, int], int] = {}
+    todo: dict = {}
     while True:
         source = sliced
         if todo:
             keys = spark.createDataFrame([(p, s) for p, s in todo], "product_uuid string, slice int")
             source = sliced.join(F.broadcast(keys), ["product_uuid", "slice"], "left_semi")
-        folded = (source.sortWithinPartitions("slice", "product_uuid", "seq")
-                  .mapInPandas(_fold_partitions(continuing, todo, bool(todo), carry), schema)
-                  .checkpoint(eager=True))
-        parts.append(folded.where(F.col("kind") == "row"))
+        passed = cut_lineage(source.sortWithinPartitions("slice", "product_uuid", "seq")
+                             .mapInPandas(_fold_partitions(continuing, todo, bool(todo)), PASS_OUTPUT))
+        parts.append(passed.where(F.col("kind") == "row"))
         if relative is None:
-            relative = folded.where(F.col("kind") == "relative")
-        for row in folded.where(F.col("kind").isin("pending", "exit")).select(
-                "kind", "product_uuid", "slice", "n", "net", "need", "exit_stock").collect():
+            relative = passed.where(F.col("kind") == "relative")
+        for row in passed.where(F.col("kind").isin("pending", "exit")).select(
+                "kind", "product_uuid", "slice", "n", "net", "need", "exit_stock", "known",
+                "product_id", "product_name").collect():
             key = (row["product_uuid"], int(row["slice"]))
             if row["kind"] == "pending":
                 pending[key] = (int(row["n"]), int(row["net"]), int(row["need"]))
             else:
-                exits[key] = int(row["exit_stock"])
-        # Chain entries along each product. A slice entered with at least its
-        # need finishes without folding: its rows are its relative stock plus
-        # the entry. Only the others are folded in another pass.
+                exits[key] = (int(row["exit_stock"]), bool(row["known"]), row["product_id"],
+                              row["product_name"])
         todo = {}
         while True:
             found = _resolve(pending, exits)
             if not found:
                 break
-            for key, entry in found.items():
+            for key, (stock, known, pid, pname) in found.items():
                 _, net, need = pending.pop(key)
-                if entry >= need:
-                    linear[key] = entry
-                    exits[key] = entry + net
+                if not known or stock >= need:
+                    linear[key] = (stock, known, pid, pname)
+                    exits[key] = (stock + net if known else stock, known, pid, pname)
                 else:
-                    todo[key] = entry
+                    todo[key] = (stock, known, pid, pname)
             if todo:
                 break
-        log.info("stock fold pass %d: %d slices finished by their entry, %d to fold, %d waiting",
-                 len(parts), len(linear), len(todo), len(pending))
+        log.info("stock fold pass %d after %.1fs: %d slices finished by their entry, %d to fold, "
+                 "%d waiting", len(parts), time.monotonic() - started, len(linear), len(todo), len(pending))
         if not todo:
             if pending:
                 raise RuntimeError("stock fold left slices without a known entry stock")
@@ -308,9 +380,17 @@ def fold_stock(requests: DataFrame, carry: list[str] | None = None,
     for part in parts[1:]:
         out = out.unionByName(part)
     if linear:
-        entries = spark.createDataFrame([(p, s, e) for (p, s), e in linear.items()],
-                                        "product_uuid string, slice int, _entry long")
-        finished = (relative.join(F.broadcast(entries), ["product_uuid", "slice"])
-                    .withColumn("stock_after", F.col("stock_after") + F.col("_entry")))
-        out = out.unionByName(finished.drop("_entry"))
-    return out.select("product_uuid", "seq", "added", "sold", "status", "stock_after", *carry)
+        entries = spark.createDataFrame(
+            [(p, s, e, k, i, nm) for (p, s), (e, k, i, nm) in linear.items()],
+            "product_uuid string, slice int, _entry long, _known boolean, _pid string, _pname string")
+        rel = relative.drop("known", "product_id", "product_name").join(
+            F.broadcast(entries), ["product_uuid", "slice"])
+        finished = rel.select(
+            "product_uuid", "seq",
+            F.when(F.col("_known"), F.col("status")).otherwise(F.lit(NOT_FOUND)).alias("status"),
+            F.when(F.col("_known"), F.col("stock_after") + F.col("_entry")).alias("stock_after"),
+            F.when(F.col("_known"), F.col("stock_before") + F.col("_entry")).alias("stock_before"),
+            "added", "sold", "date", "remarks",
+            F.col("_pid").alias("product_id"), F.col("_pname").alias("product_name"))
+        return out.select(*RESULT_COLUMNS).unionByName(finished)
+    return out.select(*RESULT_COLUMNS)

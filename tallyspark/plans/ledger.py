@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark.functions.keys import stable_uuid
-from tallyspark.operators.stock_fold import fold_stock
+from tallyspark.operators.stock_fold import fold_movements
 
 LEDGER_COLUMNS = ["uuid", "date", "product_uuid", "product_id", "product_name",
                   "quantity_added", "quantity_sold", "remarks"]
@@ -129,31 +129,27 @@ def apply_movements(products: DataFrame, ledger: DataFrame, movements: DataFrame
     NULL for unknown products. Every ok request becomes a ledger row carrying
     the product's id and name, and products get their final stock.
     """
-    joined = distinct_requests(movements).join(_product_side(products), "product_uuid", "left")
-    valid = is_receipt() | is_sale()
-    known = joined.where(F.col("_known").isNotNull()).select(
-        "product_uuid", "seq",
-        F.when(valid, F.col("added")).otherwise(F.lit(0)).alias("added"),
-        F.when(valid, F.col("sold")).otherwise(F.lit(0)).alias("sold"),
-        F.col("_stock").alias("opening"), valid.alias("_valid"), "date", "remarks",
-        "_pid", "_pname")
-    folded = fold_stock(known, carry=["_valid", "date", "remarks", "_pid", "_pname"])
-    applied = folded.select(
-        "product_uuid", "seq",
-        F.when(~F.col("_valid"), F.lit("invalid_quantity")).otherwise(F.col("status")).alias("status"),
-        "stock_after", "added", "sold", "date", "remarks", "_pid", "_pname")
-    unknown = joined.where(F.col("_known").isNull()).select(
-        "product_uuid", "seq", F.lit("not_found").alias("status"),
-        F.lit(None).cast("long").alias("stock_after"))
-    outcomes = applied.select("product_uuid", "seq", "status", "stock_after").unionByName(unknown)
-
-    final = applied.groupBy("product_uuid").agg(F.max_by("stock_after", "seq").alias("_final"))
+    applied = fold_movements(products, movements)
+    outcomes = applied.select("product_uuid", "seq", "status", "stock_after")
+    final = (applied.where(F.col("status") != "not_found")
+             .groupBy("product_uuid").agg(F.max_by("stock_after", "seq").alias("_final")))
     new_products = (products.join(final.withColumnRenamed("product_uuid", "uuid"), "uuid", "left")
                     .select("uuid", "id", "name", "category",
                             F.coalesce(F.col("_final").cast("int"), F.col("stock")).alias("stock")))
-    new_rows = applied.where(F.col("status") == "ok").select(
-        ledger_key("movement").alias("uuid"), "date", "product_uuid",
-        F.col("_pid").alias("product_id"), F.col("_pname").alias("product_name"),
+    return LedgerChange(outcomes, new_products,
+                        ledger.select(*LEDGER_COLUMNS).unionByName(movement_ledger_rows(applied)))
+
+
+def movement_ledger_rows(applied: DataFrame) -> DataFrame:
+    """Ledger rows for the accepted requests among applied movements."""
+    return applied.where(F.col("status") == "ok").select(
+        ledger_key("movement").alias("uuid"), "date", "product_uuid", "product_id", "product_name",
         F.col("added").cast("int").alias("quantity_added"),
         F.col("sold").cast("int").alias("quantity_sold"), "remarks")
-    return LedgerChange(outcomes, new_products, ledger.select(*LEDGER_COLUMNS).unionByName(new_rows))
+
+
+def low_stock_alerts(applied: DataFrame, threshold: int) -> DataFrame:
+    """Applied sales that take stock from the threshold or more to below it."""
+    return (applied.where((F.col("status") == "ok") & (F.col("sold") >= 1)
+                          & (F.col("stock_before") >= threshold) & (F.col("stock_after") < threshold))
+            .select("product_uuid", "seq", "stock_after"))

@@ -87,3 +87,20 @@ def ensure_spark_checkpoint(spark: SparkSession) -> None:
     root = checkpoint_root(spark)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
+
+
+def cut_lineage(df):
+    """Checkpoint ``df`` to the shared folder, computing it once.
+
+    ``checkpoint()`` writes the files in a second job after the one that
+    materialises the rows; keeping the rows cached in between stops that
+    second job from computing them again. The cache is released once the
+    checkpoint is written, and later reads use the checkpoint files.
+    """
+    from pyspark import StorageLevel
+    ensure_spark_checkpoint(df.sparkSession)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()

@@ -9,7 +9,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from tallyspark import schemas
-from tallyspark.operators.stock_fold import fold_stock
+from tallyspark.operators.stock_fold import fold_movements
 from tallyspark.plans import ledger
 
 D = dt.date(2026, 1, 5)
@@ -114,15 +114,21 @@ def test_fold_resolves_slices_that_oversell(spark):
         seq += 1
         moves.append(("hot", seq, 2, 0))
         seq += 1
-    requests = spark.createDataFrame(
-        [(p, s, a, b, 1) for p, s, a, b in moves],
-        "product_uuid string, seq long, added int, sold int, opening int")
+    products = _products(spark, [("hot", "h", "hot", None, 1)])
     got = {r.seq: (r.status, r.stock_after)
-           for r in fold_stock(requests, partitions=12).collect()}
+           for r in fold_movements(products, _movements(spark, moves), partitions=12).collect()}
     expected, _ = brute_force({"hot": 1}, moves)
     assert got == {s: v for (_, s), v in expected.items()}
 
 
+def test_unknown_hot_product_spans_slices(spark):
+    moves = [("ghost", s, 1, 0) for s in range(40)] + [("a", 1, 0, 1)]
+    products = _products(spark, [("a", "1", "a", None, 1)])
+    got = {(r.product_uuid, r.seq): (r.status, r.stock_after)
+           for r in fold_movements(products, _movements(spark, moves), partitions=9).collect()}
+    assert got == brute_force({"a": 1}, moves)[0]
+
+
 def test_check_availability_judges_each_sale_alone(spark):
     products = _products(spark, [("u1", "1", "bolt", None, 5)])
     moves = [("u1", 1, 0, 5), ("u1", 2, 0, 6), ("u1", 3, 2, 0), ("x", 4, 0, 1)]
