@@ -149,12 +149,18 @@ def classify_events(attempts: DataFrame, exam_events: DataFrame) -> DataFrame:
     Reasons, first that applies: ``unknown_attempt``, ``after_submit`` (later
     than the attempt's first submit) and ``past_deadline`` (more than
     ``limit_s - 1`` seconds in).
+
+    Events are hash-partitioned by attempt once; removing repeated deliveries,
+    finding each attempt's first submit (a window over the attempt) and every
+    per-attempt or per-question aggregation downstream reuse that partitioning.
+    An attempt is one sitting, so no partition key grows with the data.
     """
-    events = exam_events.dropDuplicates(["attempt_id", "seq"])
-    first_submit = (events.where(F.col("kind") == "submit")
-                    .groupBy("attempt_id").agg(F.min("seq").alias("_first_submit")))
+    events = (exam_events.repartition("attempt_id")
+              .dropDuplicates(["attempt_id", "seq"])
+              .withColumn("_first_submit", F.min(F.when(F.col("kind") == "submit", F.col("seq")))
+                          .over(Window.partitionBy("attempt_id"))))
     limits = attempts.select("attempt_id", F.col("limit_s").alias("_limit_s"))
-    joined = events.join(limits, "attempt_id", "left").join(first_submit, "attempt_id", "left")
+    joined = events.join(limits, "attempt_id", "left")
     reason = (F.when(F.col("_limit_s").isNull(), F.lit("unknown_attempt"))
               .when(F.col("seq") > F.col("_first_submit"), F.lit("after_submit"))
               .when(F.col("elapsed_ms") > (F.col("_limit_s") - 1) * 1000, F.lit("past_deadline")))
@@ -388,15 +394,25 @@ def grade_attempts(attempts: DataFrame, accepted: DataFrame, bank: DataFrame,
                    bank_size: int) -> DataFrame:
     """One result per attempt: score, wrong, total, percentage, band, submitted, time taken.
 
-    Only answered questions are joined with the key; every other question of
-    the paper is wrong, so the paper itself is never materialised here.
+    One read of the counted events: answers on the bank are reduced to the
+    last choice per question, submits to the first submit's time, then both
+    to one row per attempt, all on the attempt partitioning of the events.
+    Only answered questions meet the key; every other question of the paper
+    is wrong, so the paper itself is never materialised here.
     """
-    score = (graded_responses(accepted, bank).groupBy("attempt_id")
-             .agg(F.count_if("correct").alias("_score")))
+    keys = bank.select("question_id", F.col("answer").alias("_key"))
+    relevant = (accepted.where(F.col("kind").isin("answer", "submit"))
+                .join(keys, "question_id", "left")
+                .where((F.col("kind") == "submit") | F.col("_key").isNotNull()))
+    per_question = (relevant.groupBy("attempt_id", "question_id", "kind")
+                    .agg(F.max_by("choice", "seq").alias("_choice"),
+                         F.first("_key").alias("_key"),
+                         F.min_by("elapsed_ms", "seq").alias("_submit_ms")))
+    per_attempt = per_question.groupBy("attempt_id").agg(
+        F.count_if((F.col("kind") == "answer") & is_correct(F.col("_choice"), F.col("_key"))).alias("_score"),
+        F.min(F.when(F.col("kind") == "submit", F.col("_submit_ms"))).alias("_submit_ms"))
     total = F.lit(bank_size).cast("long")
-    joined = (attempts.select("attempt_id", "limit_s")
-              .join(score, "attempt_id", "left")
-              .join(_first_submit(accepted), "attempt_id", "left"))
+    joined = attempts.select("attempt_id", "limit_s").join(per_attempt, "attempt_id", "left")
     s = F.coalesce(F.col("_score"), F.lit(0).cast("long"))
     pct = 100 * s / total
     return joined.select(
