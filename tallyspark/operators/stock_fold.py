@@ -19,8 +19,9 @@ gathered per product, and the fold needs a single shuffle:
    whole in one partition. The slicing is frozen with a checkpoint so a
    retried task sees the same slices.
 2. One pass folds every slice whose entry stock is known: a product's first
-   slice starts from its marker. A slice that continues a product from the
-   previous partition instead writes its rows with stock relative to its
+   slice starts from its marker. The first run of a partition without a
+   marker (a product continued from the previous partition, or one missing
+   from the catalogue) instead writes its rows with stock relative to its
    unknown entry, and a summary: its row count, its net change ``net`` and
    ``need``, the lowest entry stock at which none of its sales fails. The
    last product of each partition reports its exit stock.
@@ -130,13 +131,21 @@ def _typed(df: pd.DataFrame) -> pd.DataFrame:
 
 
 def _start_run(batch: pd.DataFrame, lo: int, product: str, slice_no: int, first_run: bool,
-               continuing: dict, entries: dict, only_entries: bool) -> _Run:
+               entries: dict, only_entries: bool) -> _Run:
+    """State for a product run starting at row ``lo``.
+
+    A run that starts with the product's marker folds from its stored stock.
+    The first run of a partition without a marker either continues a product
+    from the previous partition or belongs to a product missing from the
+    catalogue; its rows are kept relative to an entry settled by the driver.
+    Any other run without a marker is of a product missing from the catalogue.
+    """
     key = (product, slice_no)
     if bool(batch["is_marker"].iat[lo]):
         opening = batch["opening"].iat[lo]
         run = _Run(product, slice_no, "fold", True, 0 if pd.isna(opening) else int(opening),
                    batch["product_id"].iat[lo], batch["product_name"].iat[lo])
-    elif first_run and continuing.get(slice_no) == product:
+    elif first_run:
         if key in entries:
             stock, known, pid, pname = entries[key]
             run = _Run(product, slice_no, "fold", known, stock, pid, pname)
@@ -149,7 +158,7 @@ def _start_run(batch: pd.DataFrame, lo: int, product: str, slice_no: int, first_
     return run
 
 
-def _fold_partitions(continuing: dict[int, str], entries: dict, only_entries: bool):
+def _fold_partitions(entries: dict, only_entries: bool):
     """The per-partition pass, closed over the small boundary tables.
 
     ``entries`` maps (product, slice) to (entry stock, known, id, name) for
@@ -182,7 +191,7 @@ def _fold_partitions(continuing: dict[int, str], entries: dict, only_entries: bo
                     if current is not None and current.mode == "relative":
                         ended.append(current)
                     current = _start_run(batch, lo, product, slice_no, current is None,
-                                         continuing, entries, only_entries)
+                                         entries, only_entries)
                 runs.append(current)
                 entry[k] = current.stock
                 prev_seq[lo] = current.last_seq
@@ -250,43 +259,30 @@ def _carry_forward(values: np.ndarray, keep: np.ndarray, entry: int) -> np.ndarr
     return np.where(last >= 0, values[np.maximum(last, 0)], entry)
 
 
-def _continuing_slices(sliced: DataFrame) -> dict[int, str]:
-    """Slices whose first product continues from the previous non-empty slice.
-
-    Reads one row per slice (its first and last product), a table bounded by
-    the partition count.
-    """
-    bounds = (sliced.groupBy("slice")
-              .agg(F.min("product_uuid").alias("first"), F.max("product_uuid").alias("last"))
-              .orderBy("slice").collect())
-    continuing = {}
-    prev_last = None
-    for b in bounds:
-        if prev_last is not None and b["first"] == prev_last:
-            continuing[int(b["slice"])] = b["first"]
-        prev_last = b["last"]
-    return continuing
-
-
 def _resolve(pending: dict, exits: dict) -> dict:
-    """Entries of pending slices that follow a known exit.
+    """Entries of pending slices whose predecessor is settled.
 
     ``pending`` maps (product, slice) to (n, net, need); ``exits`` maps it to
-    (stock, known, id, name). Walks each product's slices in order; a slice
-    entered with at least its ``need`` (or of an unknown product) refuses
-    nothing, so the walk goes on past it; otherwise it waits for its fold.
+    (stock, known, id, name). Walks each product's slices in order. A product
+    whose first slice is pending has no marker anywhere, so it is missing from
+    the catalogue. A slice entered with at least its ``need`` (or of a missing
+    product) refuses nothing, so the walk goes on past it; otherwise it waits
+    for that slice's fold.
     """
     by_product: dict[str, set[int]] = {}
     for product, s in list(pending) + list(exits):
         by_product.setdefault(product, set()).add(s)
+    missing = (0, False, None, None)
     found = {}
     for product, slices in by_product.items():
         state = None
-        for s in sorted(slices):
+        for i, s in enumerate(sorted(slices)):
             key = (product, s)
             if key in exits:
                 state = exits[key]
                 continue
+            if i == 0:
+                state = missing
             if state is None:
                 continue
             _, net, need = pending[key]
@@ -327,7 +323,6 @@ def fold_movements(products: DataFrame, movements: DataFrame, partitions: int |
                          .repartitionByRange(n, "product_uuid", "seq")
                          .sortWithinPartitions("product_uuid", "seq")
                          .withColumn("slice", F.spark_partition_id()))
-    continuing = _continuing_slices(sliced)
     log.info("stock fold: sliced into %d partitions in %.1fs", n, time.monotonic() - started)
 
     pending: dict = {}
@@ -342,7 +337,7 @@ def fold_movements(products: DataFrame, movements: DataFrame, partitions: int |
             keys = spark.createDataFrame([(p, s) for p, s in todo], "product_uuid string, slice int")
             source = sliced.join(F.broadcast(keys), ["product_uuid", "slice"], "left_semi")
         passed = cut_lineage(source.sortWithinPartitions("slice", "product_uuid", "seq")
-                             .mapInPandas(_fold_partitions(continuing, todo, bool(todo)), PASS_OUTPUT))
+                             .mapInPandas(_fold_partitions(todo, bool(todo)), PASS_OUTPUT))
         parts.append(passed.where(F.col("kind") == "row"))
         if relative is None:
             relative = passed.where(F.col("kind") == "relative")
