@@ -205,3 +205,11 @@ def inventory_dashboard(spark: SparkSession, folder: str) -> DataFrame:
     from tallyspark.plans.dashboard import dashboard
     products, ledger = _inventory(spark, folder)
     return dashboard(products, ledger, DASHBOARD_CATEGORIES, DASHBOARD_NAMES, TREND_AS_OF).tidy()
+
+
+COVER_AS_OF = dt.datetime(2025, 12, 15, 0, 0, 0)
+
+
+def stock_cover_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Days of stock left per product at its selling rate over the 30 days before the run date."""
+    return reports.stock_cover(*_inventory(spark, folder), COVER_AS_OF)

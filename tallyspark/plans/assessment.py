@@ -29,7 +29,8 @@ from pyspark.sql.window import Window
 
 from tallyspark.functions.text import is_blank, strip_ws, upper_key
 from tallyspark.functions.timing import (
-    BAND_ORDER, band, mmss, seconds_left, time_taken_seconds, urgency, utc_timestamp,
+    BAND_ORDER, UNTIMED_LIMIT_S, band, mmss, seconds_left, time_taken_seconds, urgency,
+    utc_timestamp,
 )
 
 OPTION_COLUMNS = [f"option{i}" for i in range(1, 7)]
@@ -116,6 +117,30 @@ def bank_positions(bank: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- papers
 
+# Seconds allowed per question when an exam is timed.
+MIN_SECONDS_PER_QUESTION = 10
+MAX_SECONDS_PER_QUESTION = 300
+DEFAULT_SECONDS_PER_QUESTION = 30
+
+
+def new_attempts(sittings: DataFrame, bank_size: int,
+                 seconds_per_question: int | None = DEFAULT_SECONDS_PER_QUESTION) -> DataFrame:
+    """Attempts for new sittings (``attempt_id, candidate_id, started_at``).
+
+    The limit is the bank size times the seconds per question (10 to 300), or
+    the untimed limit when ``seconds_per_question`` is None.
+    """
+    if seconds_per_question is None:
+        limit = UNTIMED_LIMIT_S
+    elif MIN_SECONDS_PER_QUESTION <= seconds_per_question <= MAX_SECONDS_PER_QUESTION:
+        limit = bank_size * seconds_per_question
+    else:
+        raise ValueError(f"seconds per question must be {MIN_SECONDS_PER_QUESTION} to "
+                         f"{MAX_SECONDS_PER_QUESTION}, not {seconds_per_question}")
+    return sittings.select("attempt_id", "candidate_id", "started_at",
+                           F.lit(limit).cast("long").alias("limit_s"))
+
+
 def start_attempts(attempts: DataFrame, bank: DataFrame) -> DataFrame:
     """Every attempt's paper: all usable questions in bank order, positions from 0.
 

@@ -108,15 +108,23 @@ def lookup_products(products: DataFrame, keys: DataFrame) -> DataFrame:
                     "id", "name", "stock"))
 
 
-def resolve_product_refs(products: DataFrame, refs: DataFrame) -> DataFrame:
-    """One key per product code: the product with the lowest (id, uuid).
+def resolve_product_refs(products: DataFrame, refs: DataFrame, by: str = "id") -> DataFrame:
+    """One key per reference: the product with the lowest (id, uuid) among its matches.
 
-    ``refs`` has a ``ref`` column. ``matches`` counts the products sharing the code.
+    ``refs`` has a ``ref`` column holding a product code (``by="id"``) or a
+    picking label ``id - name`` (``by="label"``). ``matches`` counts the
+    products sharing the reference; ``uuid`` is NULL when none does.
     """
-    per_id = products.groupBy(F.col("id").alias("ref")).agg(
-        F.min("uuid").alias("uuid"), F.count(F.lit(1)).alias("matches"))
+    if by == "id":
+        key = F.col("id")
+    elif by == "label":
+        key = F.concat_ws(" - ", "id", "name")
+    else:
+        raise ValueError("by must be 'id' or 'label'")
+    per_ref = products.groupBy(key.alias("ref")).agg(
+        F.min_by("uuid", F.struct("id", "uuid")).alias("uuid"), F.count(F.lit(1)).alias("matches"))
     return (refs.select("ref").distinct()
-            .join(per_id, "ref", "left")
+            .join(per_ref, "ref", "left")
             .select("ref", "uuid", F.coalesce("matches", F.lit(0).cast("long")).alias("matches")))
 
 

@@ -325,3 +325,23 @@ def list_transactions(ledger: DataFrame) -> DataFrame:
     ranked = global_position(ledger, [F.col("date").desc_nulls_first(), F.col("uuid").asc()])
     return ranked.select("uuid", "position", "date", "product_id", "product_name",
                          "quantity_added", "quantity_sold", "remarks")
+
+
+def stock_cover(products: DataFrame, ledger: DataFrame, as_of: dt.datetime,
+                days: int = TREND_DAYS) -> DataFrame:
+    """Days of stock left per product at its selling rate over the ``days`` before ``as_of``.
+
+    Sales count from ledger dates whose midnight lies in ``[as_of - days, as_of)``.
+    ``cover_days`` is stock divided by units sold per day, NULL without sales.
+    """
+    first = recent_cutoff(as_of, days)
+    end = as_of.date() if dt.datetime.combine(as_of.date(), dt.time()) < as_of else as_of.date() - dt.timedelta(days=1)
+    sold = (ledger.where((F.col("date") >= F.lit(first)) & (F.col("date") <= F.lit(end))
+                         & (F.col("quantity_sold") > 0))
+            .groupBy("product_uuid").agg(F.sum("quantity_sold").cast("long").alias("_sold")))
+    rate = F.col("sold_recent") / F.lit(float(days))
+    return (products.join(sold, products["uuid"] == sold["product_uuid"], "left")
+            .select("uuid", "id", "name", "stock",
+                    F.coalesce(F.col("_sold"), F.lit(0).cast("long")).alias("sold_recent"))
+            .withColumn("daily_rate", rate)
+            .withColumn("cover_days", F.when(F.col("sold_recent") > 0, F.col("stock") / rate)))

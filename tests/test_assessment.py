@@ -122,3 +122,11 @@ def test_shuffle_is_a_reproducible_permutation(spark):
     for rows in per_attempt.values():
         assert sorted(p for p, _ in rows) == [0, 1, 2, 3]
         assert sorted(q for _, q in rows) == [0, 1, 2, 3]
+
+
+def test_new_attempts_limits(spark):
+    sittings = spark.createDataFrame([(1, 2, START)], "attempt_id long, candidate_id long, started_at timestamp")
+    assert A.new_attempts(sittings, 25).first().limit_s == 750
+    assert A.new_attempts(sittings, 25, None).first().limit_s == 999999
+    with pytest.raises(ValueError):
+        A.new_attempts(sittings, 25, 9)

@@ -120,3 +120,10 @@ def test_resolve_picks_lowest_key(spark, shop):
     products, _ = shop
     refs = spark.createDataFrame([("10",), ("99",)], "ref string")
     assert rows(catalog.resolve_product_refs(products, refs)) == [("10", "u1", 2), ("99", None, 0)]
+
+
+def test_resolve_by_label(spark, shop):
+    products, _ = shop
+    refs = spark.createDataFrame([("10 - bolt",), ("3 - tape",)], "ref string")
+    assert rows(catalog.resolve_product_refs(products, refs, by="label")) == [("10 - bolt", "u1", 2),
+                                                                             ("3 - tape", "u4", 1)]
