@@ -26,9 +26,9 @@ child code), so this small step runs per chain in Python. Everything that
 touches rows is a running count over a range-sliced table, so a code shared
 by a large share of all rows is spread over many tasks:
 
-1. ``j``: each row's place among its chain's rows;
-2. for each claim, ``J``: the number of parent rows before the child's first row,
-   and the stored slots below it;
+1. ``j``: each row's place among its chain's rows, and for each claim ``J``:
+   the number of parent rows before the child's first row (one count serves both);
+2. for each claim, the stored slots below it;
 3. with all unavailable slots ``e_0 < e_1 < ...`` of a chain known, row ``j``
    receives slot ``j + #{i : e_i - i <= j}``, again a running count.
 
@@ -123,19 +123,23 @@ def allocate_ids(stored_ids: DataFrame, rows: DataFrame, order: list[str]) -> Da
               .join(chains.withColumnRenamed("chain", "parent"), "parent", "left_semi")
               .withColumnRenamed("parent", "chain"))
 
-    # J: parent rows served before the child's first row.
+    # One running count over the rows and the claim marks of each chain gives
+    # both each row's place j among its chain's rows and, for each claim, J:
+    # the parent rows served before the child's first row.
     marks = claims.select("chain", "slot", *[F.col("_first")[c].alias(c) for c in order],
                           F.lit(0).alias("_is_row"))
     parent_rows = r.select("chain", F.lit(None).cast("long").alias("slot"), *order, F.lit(1).alias("_is_row"))
-    before = (running_count(marks.unionByName(parent_rows), ["chain"], order_cols,
-                            F.col("_is_row") == 1, "before")
-              .where(F.col("_is_row") == 0).select("chain", "slot", "before"))
+    counted_rows = running_count(marks.unionByName(parent_rows), ["chain"], order_cols,
+                                 F.col("_is_row") == 1, "_rows_before")
+    before = (counted_rows.where(F.col("_is_row") == 0)
+              .select("chain", "slot", F.col("_rows_before").alias("before")))
     # Stored slots below each claimed slot.
     claim_marks = claims.select("chain", "slot", F.lit(0).alias("_stored"))
     stored_marks = stored_slots.select("chain", "slot", F.lit(1).alias("_stored"))
     below = (running_count(claim_marks.unionByName(stored_marks), ["chain"], [F.col("slot")],
                            F.col("_stored") == 1, "below_stored")
              .where(F.col("_stored") == 0).select("chain", "slot", "below_stored"))
+    # Claims are few (one per distinct child code); keep them, since every level reads them.
     claim_facts = cut_lineage(claims.join(before, ["chain", "slot"]).join(below, ["chain", "slot"])
                               .select("chain", "slot", "child", "depth", "before", "below_stored"))
 
@@ -170,9 +174,9 @@ def allocate_ids(stored_ids: DataFrame, rows: DataFrame, order: list[str]) -> Da
                                      F.lit(1).alias("_gap"), *[F.lit(None).cast(rows.schema[c].dataType).alias(c)
                                                               for c in order])
 
-    # j: each row's place in its chain; then its slot is j plus the gaps at or before it.
-    ranked_rows = running_count(r, ["chain"], order_cols, F.lit(True), "_j")
-    row_events = ranked_rows.select("chain", F.col("_j").alias("_pos"), F.lit(0).alias("_gap"), *order)
+    # A row's slot is its place j in its chain plus the gaps at or before j.
+    row_events = (counted_rows.where(F.col("_is_row") == 1)
+                  .select("chain", F.col("_rows_before").alias("_pos"), F.lit(0).alias("_gap"), *order))
     counted = running_count(gaps.unionByName(row_events), ["chain"],
                             [F.col("_pos"), F.col("_gap").desc()], F.col("_gap") == 1, "_skips")
     return (counted.where(F.col("_gap") == 0)

@@ -22,6 +22,7 @@ from pyspark.sql.window import Window
 from tallyspark.functions.keys import stable_uuid
 from tallyspark.functions.text import clean_id, clean_name, has_uppercase, is_missing, strip_ws
 from tallyspark.operators.id_allocation import allocate_ids
+from tallyspark.session import cut_lineage
 
 PRODUCT_COLUMNS = ["uuid", "id", "name", "category", "stock"]
 LEDGER_COLUMNS = ["uuid", "date", "product_uuid", "product_id", "product_name",
@@ -329,10 +330,12 @@ def import_products(products: DataFrame, uploads: DataFrame) -> Imported:
     allocated = allocate_unique_ids(products, uploads)
     joined = (cleaned.join(judged, ORDER_OF_SERVICE)
               .join(allocated, ORDER_OF_SERVICE, "left"))
-    outcomes = joined.select(
+    # The outcomes feed the new catalogue, the report and the list of skipped
+    # rows, so they are computed once and kept.
+    outcomes = cut_lineage(joined.select(
         *ORDER_OF_SERVICE,
         F.when(F.col("valid"), F.lit("added")).otherwise(F.lit("invalid")).alias("status"),
-        F.col("allocated_id").alias("product_id"), "name", "category")
+        F.col("allocated_id").alias("product_id"), "name", "category"))
     new_rows = outcomes.where(F.col("status") == "added").select(
         new_product_key(F.col("upload_id"), F.col("row_no")).alias("uuid"),
         F.col("product_id").alias("id"), "name", "category", F.lit(0).cast("int").alias("stock"))
