@@ -72,3 +72,34 @@ def running_count(df: DataFrame, group: list[str], order: list[Column], flag: Co
     return (local.join(offsets, ["_slice", *group])
             .withColumn(name, (F.col("_offset") + F.col("_local")).cast("long"))
             .drop("_flag", "_slice", "_local", "_offset"))
+
+
+def running_last(df: DataFrame, group: list[str], order: list[Column], values: list[str],
+                 partitions: int | None = None) -> DataFrame:
+    """Replace each of ``values`` by its last non-NULL value so far within the group.
+
+    "So far" follows ``order`` and includes the row itself. Built like
+    ``running_count``: range slices on (group, order), a running value within
+    each slice, and per slice and group the last value, carried into later
+    slices through a table bounded by groups plus slices.
+    """
+    spark = df.sparkSession
+    ensure_spark_checkpoint(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = [F.col(g) for g in group]
+    sliced = cut_lineage(df.repartitionByRange(n, *keys, *order)
+                         .withColumn("_slice", F.spark_partition_id())
+                         .withColumn("_order", F.struct(*order)))
+    upto = (Window.partitionBy("_slice", *group).orderBy(*order)
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    local = sliced.select("*", *[F.last(v, ignorenulls=True).over(upto).alias(f"_run_{v}") for v in values])
+    ends = sliced.groupBy("_slice", *group).agg(
+        *[F.max_by(v, F.when(F.col(v).isNotNull(), F.col("_order"))).alias(f"_end_{v}") for v in values])
+    earlier = (Window.partitionBy(*group).orderBy("_slice")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    carried = ends.select("_slice", *group, *[F.last(f"_end_{v}", ignorenulls=True).over(earlier)
+                                              .alias(f"_in_{v}") for v in values])
+    joined = local.join(carried, ["_slice", *group])
+    return joined.select(
+        *[F.coalesce(F.col(f"_run_{c}"), F.col(f"_in_{c}")).alias(c) if c in values else F.col(c)
+          for c in df.columns])

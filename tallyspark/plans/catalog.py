@@ -17,11 +17,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from tallyspark.functions.keys import stable_uuid
 from tallyspark.functions.text import clean_id, clean_name, has_uppercase, is_missing, strip_ws
 from tallyspark.operators.id_allocation import allocate_ids
+from tallyspark.operators.ranking import running_last
 from tallyspark.session import cut_lineage
 
 PRODUCT_COLUMNS = ["uuid", "id", "name", "category", "stock"]
@@ -217,14 +217,17 @@ def edit_outcomes(products: DataFrame, edits: DataFrame) -> DataFrame:
         F.when(ok & _present("new_name"), clean_name("new_name")).alias("_set_name"),
         F.when(ok & _present("new_category"), strip_ws("new_category")).alias("_set_cat"),
         F.when(ok, F.col("new_stock")).alias("_set_stock"))
-    upto = (Window.partitionBy("product_uuid").orderBy("seq")
-            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    # The values in force after each edit: the last value set so far, else the
+    # stored one. A running "last set value" over range slices keeps a product
+    # with many edits spread over several tasks.
     known = F.col("status") != "not_found"
+    running = running_last(judged, ["product_uuid"], [F.col("seq")],
+                           ["_set_id", "_set_name", "_set_cat", "_set_stock"])
 
     def after(setter: str, stored_col: str) -> F.Column:
-        return F.when(known, F.coalesce(F.last(setter, ignorenulls=True).over(upto), F.col(stored_col)))
+        return F.when(known, F.coalesce(F.col(setter), F.col(stored_col)))
 
-    return judged.select(
+    return running.select(
         "product_uuid", "seq", "status",
         after("_set_id", "_id0").alias("id"),
         after("_set_name", "_name0").alias("name"),

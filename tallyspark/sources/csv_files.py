@@ -37,13 +37,13 @@ def _read_text_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:
 def _number_rows(df: DataFrame) -> DataFrame:
     """Add ``source_file`` and ``row_no`` (1-based position within its file).
 
-    The per-file offset is a small aggregate (one row per file) joined back, so
+    The per-file offset is an aggregate with one row per file joined back, so
     no file's rows are gathered in one place beyond the task that read it.
     """
     tagged = (df.withColumn("source_file", F.input_file_name())
                 .withColumn("_scan_pos", F.monotonically_increasing_id()))
     firsts = tagged.groupBy("source_file").agg(F.min("_scan_pos").alias("_first_pos"))
-    return (tagged.join(F.broadcast(firsts), "source_file")
+    return (tagged.join(firsts, "source_file")
             .withColumn("row_no", (F.col("_scan_pos") - F.col("_first_pos") + 1).cast("long"))
             .drop("_scan_pos", "_first_pos"))
 
@@ -112,7 +112,7 @@ def read_question_bank(spark: SparkSession, path: str | list[str]) -> DataFrame:
         (F.sum("_rows").over(Window.orderBy("source_file")) - F.col("_rows")).alias("_offset"))
     options = [F.col(c) if c in raw.columns else F.lit(None).cast("string")
                for c in (f"option{i}" for i in range(1, MAX_OPTIONS + 1))]
-    return (numbered.join(F.broadcast(offsets), "source_file")
+    return (numbered.join(offsets, "source_file")
             .select((F.col("_offset") + F.col("row_no") - 1).cast("int").alias("question_id"),
                     "question",
                     *[o.alias(f"option{i}") for i, o in enumerate(options, start=1)],
