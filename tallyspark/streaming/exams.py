@@ -28,6 +28,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from tallyspark import schemas
 from tallyspark.functions.text import WHITESPACE
 from tallyspark.functions.timing import BANDS, LOWEST_BAND
+from tallyspark.plans.assessment import require_questions
 from tallyspark.streaming.runner import batch_writer, read_sink, run_until_idle
 
 RESULT_SCHEMA = ("attempt_id long, score long, wrong long, total long, percentage double, band string, "
@@ -132,6 +133,7 @@ def attempt_results(events: DataFrame, attempts: DataFrame, bank: DataFrame, lat
     The bank's keys travel with the function to every task: a bank is small
     and its size is checked before grading.
     """
+    require_questions(bank)
     keys = {int(r["question_id"]): r["answer"] for r in bank.select("question_id", "answer").collect()}
     side = attempts.select("attempt_id", F.unix_millis("started_at").alias("started_ms"), "limit_s")
     # Heartbeats (NULL attempt) stay in the stream up to the state function,
