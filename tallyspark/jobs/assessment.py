@@ -146,3 +146,14 @@ def grade_exam_attempts(spark: SparkSession, folder: str) -> DataFrame:
     attempts = tables.attempts(spark, folder)
     accepted = A.accepted_events(attempts, tables.exam_events(spark, folder))
     return A.grade_attempts(attempts, accepted, bank, size)
+
+
+def question_time_spent(spark: SparkSession, folder: str) -> DataFrame:
+    """Milliseconds each attempt spent on each question, from its counted events."""
+    return A.question_time_spent(_accepted(spark, folder), _bank(spark, folder))
+
+
+def question_discrimination(spark: SparkSession, folder: str) -> DataFrame:
+    """Upper-minus-lower-group share correct per question."""
+    graded = grade_responses(spark, folder)
+    return A.question_discrimination(graded, A.exam_scores(graded), _bank(spark, folder))

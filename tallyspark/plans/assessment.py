@@ -445,3 +445,56 @@ def grade_attempts(attempts: DataFrame, accepted: DataFrame, bank: DataFrame,
         pct.alias("percentage"), band(pct).alias("band"),
         F.col("_submit_ms").isNotNull().alias("submitted"),
         time_taken_seconds("limit_s", "_submit_ms").cast("long").alias("time_taken_s"))
+
+
+# ---------------------------------------------------------------- item analysis beyond scores
+
+# Share of attempts in each comparison group of the discrimination index.
+DISCRIMINATION_GROUP = 0.27
+
+
+def question_time_spent(accepted: DataFrame, bank: DataFrame) -> DataFrame:
+    """Milliseconds each attempt spent on each question it touched.
+
+    Time runs from a counted event on a question to the attempt's next
+    counted event; the last counted event gets none. Views, answers and flags
+    all place the candidate on their question. The gaps come from ``lead``
+    over one attempt, which is bounded by one sitting.
+    """
+    nxt = F.lead("elapsed_ms").over(Window.partitionBy("attempt_id").orderBy("seq"))
+    timed = accepted.withColumn("_spent", F.coalesce(nxt - F.col("elapsed_ms"), F.lit(0).cast("long")))
+    on_bank = _on_bank(timed.where(F.col("question_id").isNotNull()), bank)
+    return (on_bank.groupBy("attempt_id", "question_id")
+            .agg(F.sum("_spent").cast("long").alias("ms_spent")))
+
+
+def question_discrimination(graded: DataFrame, scores: DataFrame, bank: DataFrame,
+                            share: float = DISCRIMINATION_GROUP, accuracy: int = 10000) -> DataFrame:
+    """How well each question separates strong attempts from weak ones.
+
+    The upper group is the attempts at or above the ``1 - share`` quantile of
+    percentages, the lower group those at or below the ``share`` quantile;
+    the index is the share correct in the upper group minus that in the
+    lower group, from -1 to 1. The cut-offs come from a one-row quantile
+    summary broadcast to every task, so no global sort of attempts is needed.
+    """
+    cuts = scores.agg(F.percentile_approx("percentage", F.array(F.lit(share), F.lit(1 - share)), accuracy)
+                      .alias("_q")).select(F.col("_q")[0].alias("_low"), F.col("_q")[1].alias("_high"))
+    grouped = (scores.crossJoin(F.broadcast(cuts))
+               .select("attempt_id",
+                       (F.col("percentage") >= F.col("_high")).alias("_upper"),
+                       (F.col("percentage") <= F.col("_low")).alias("_lower"))
+               .where(F.col("_upper") | F.col("_lower")))
+    per_question = (graded.join(grouped, "attempt_id")
+                    .groupBy("question_id")
+                    .agg(F.count_if("_upper").alias("upper_n"), F.count_if("_lower").alias("lower_n"),
+                         F.count_if(F.col("_upper") & F.col("correct")).alias("_upper_ok"),
+                         F.count_if(F.col("_lower") & F.col("correct")).alias("_lower_ok")))
+    p_upper = F.try_divide(F.col("_upper_ok").cast("double"), F.col("upper_n"))
+    p_lower = F.try_divide(F.col("_lower_ok").cast("double"), F.col("lower_n"))
+    zero = F.lit(0).cast("long")
+    return (bank.select("question_id").join(per_question, "question_id", "left")
+            .select("question_id", F.coalesce("upper_n", zero).alias("upper_n"),
+                    F.coalesce("lower_n", zero).alias("lower_n"),
+                    p_upper.alias("p_upper"), p_lower.alias("p_lower"),
+                    (p_upper - p_lower).alias("discrimination")))
