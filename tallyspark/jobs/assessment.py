@@ -95,8 +95,18 @@ def grade_responses(spark: SparkSession, folder: str) -> DataFrame:
     return A.grade_responses(_papers(spark, folder, bank), bank, latest)
 
 
+def _responses(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, int]:
+    """Counted answers marked right or wrong, with the bank and its size."""
+    questions = tables.questions(spark, folder)
+    A.validate_bank_columns(questions)
+    bank = A.clean_questions(questions)
+    size = A.require_questions(bank)
+    return A.graded_responses(_accepted(spark, folder), bank), bank, size
+
+
 def exam_scores(spark: SparkSession, folder: str) -> DataFrame:
-    return A.exam_scores(grade_responses(spark, folder))
+    responses, _, size = _responses(spark, folder)
+    return A.scores_from_responses(tables.attempts(spark, folder), responses, size)
 
 
 def band_distribution(spark: SparkSession, folder: str) -> DataFrame:
@@ -120,8 +130,8 @@ def answer_review(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def question_difficulty(spark: SparkSession, folder: str) -> DataFrame:
-    bank = _bank(spark, folder)
-    return A.question_difficulty(grade_responses(spark, folder), bank)
+    responses, bank, _ = _responses(spark, folder)
+    return A.question_difficulty(responses, bank, tables.attempts(spark, folder))
 
 
 def choice_distribution(spark: SparkSession, folder: str) -> DataFrame:
@@ -155,5 +165,6 @@ def question_time_spent(spark: SparkSession, folder: str) -> DataFrame:
 
 def question_discrimination(spark: SparkSession, folder: str) -> DataFrame:
     """Upper-minus-lower-group share correct per question."""
-    graded = grade_responses(spark, folder)
-    return A.question_discrimination(graded, A.exam_scores(graded), _bank(spark, folder))
+    responses, bank, size = _responses(spark, folder)
+    scores = A.scores_from_responses(tables.attempts(spark, folder), responses, size)
+    return A.question_discrimination(responses, scores, bank)

@@ -305,6 +305,22 @@ def exam_scores(graded: DataFrame) -> DataFrame:
                       "total", pct.alias("percentage"), band(pct).alias("band"))
 
 
+def scores_from_responses(attempts: DataFrame, responses: DataFrame, bank_size: int) -> DataFrame:
+    """Per attempt scores from its answered questions alone.
+
+    Every paper holds the whole bank, so unanswered questions are wrong and
+    the total is the bank size: the same figures as ``exam_scores`` over the
+    paper rows, without building attempts times questions rows.
+    """
+    per = responses.groupBy("attempt_id").agg(F.count_if("correct").alias("_score"))
+    total = F.lit(bank_size).cast("long")
+    score = F.coalesce(F.col("_score"), F.lit(0).cast("long"))
+    pct = score / total * 100
+    return (attempts.select("attempt_id").join(per, "attempt_id", "left")
+            .select("attempt_id", score.alias("score"), (total - score).alias("wrong"),
+                    total.alias("total"), pct.alias("percentage"), band(pct).alias("band")))
+
+
 def band_distribution(scores: DataFrame) -> DataFrame:
     """Attempts per band, all four bands listed, 0 included."""
     spark = scores.sparkSession
@@ -366,14 +382,18 @@ def answer_review(graded: DataFrame, bank: DataFrame, latest: DataFrame,
 
 # ---------------------------------------------------------------- analysis
 
-def question_difficulty(graded: DataFrame, bank: DataFrame) -> DataFrame:
-    """Per usable question: attempts, correct answers and the share correct."""
-    agg = graded.groupBy("question_id").agg(
-        F.count(F.lit(1)).alias("attempts"), F.count_if("correct").alias("correct"))
-    zero = F.lit(0).cast("long")
-    return (bank.select("question_id").join(agg, "question_id", "left")
-            .select("question_id", F.coalesce("attempts", zero).alias("attempts"),
-                    F.coalesce("correct", zero).alias("correct"))
+def question_difficulty(responses: DataFrame, bank: DataFrame, attempts: DataFrame) -> DataFrame:
+    """Per usable question: attempts, correct answers and the share correct.
+
+    Every attempt's paper holds every usable question, so each question is
+    sat by all attempts; correct answers come from the answered questions.
+    """
+    sat = attempts.agg(F.count(F.lit(1)).alias("attempts"))
+    correct = responses.where("correct").groupBy("question_id").agg(F.count(F.lit(1)).alias("_correct"))
+    return (bank.select("question_id").crossJoin(F.broadcast(sat))
+            .join(correct, "question_id", "left")
+            .select("question_id", "attempts",
+                    F.coalesce("_correct", F.lit(0).cast("long")).alias("correct"))
             .withColumn("p_correct", F.try_divide(F.col("correct").cast("double"), F.col("attempts"))))
 
 
@@ -468,7 +488,7 @@ def question_time_spent(accepted: DataFrame, bank: DataFrame) -> DataFrame:
             .agg(F.sum("_spent").cast("long").alias("ms_spent")))
 
 
-def question_discrimination(graded: DataFrame, scores: DataFrame, bank: DataFrame,
+def question_discrimination(responses: DataFrame, scores: DataFrame, bank: DataFrame,
                             share: float = DISCRIMINATION_GROUP, accuracy: int = 10000) -> DataFrame:
     """How well each question separates strong attempts from weak ones.
 
@@ -476,25 +496,24 @@ def question_discrimination(graded: DataFrame, scores: DataFrame, bank: DataFram
     percentages, the lower group those at or below the ``share`` quantile;
     the index is the share correct in the upper group minus that in the
     lower group, from -1 to 1. The cut-offs come from a one-row quantile
-    summary broadcast to every task, so no global sort of attempts is needed.
+    summary broadcast to every task, so no global sort of attempts is needed,
+    and every attempt of a group sits every question, so group sizes are
+    per group, not per question.
     """
     cuts = scores.agg(F.percentile_approx("percentage", F.array(F.lit(share), F.lit(1 - share)), accuracy)
                       .alias("_q")).select(F.col("_q")[0].alias("_low"), F.col("_q")[1].alias("_high"))
     grouped = (scores.crossJoin(F.broadcast(cuts))
                .select("attempt_id",
                        (F.col("percentage") >= F.col("_high")).alias("_upper"),
-                       (F.col("percentage") <= F.col("_low")).alias("_lower"))
-               .where(F.col("_upper") | F.col("_lower")))
-    per_question = (graded.join(grouped, "attempt_id")
-                    .groupBy("question_id")
-                    .agg(F.count_if("_upper").alias("upper_n"), F.count_if("_lower").alias("lower_n"),
-                         F.count_if(F.col("_upper") & F.col("correct")).alias("_upper_ok"),
-                         F.count_if(F.col("_lower") & F.col("correct")).alias("_lower_ok")))
-    p_upper = F.try_divide(F.col("_upper_ok").cast("double"), F.col("upper_n"))
-    p_lower = F.try_divide(F.col("_lower_ok").cast("double"), F.col("lower_n"))
+                       (F.col("percentage") <= F.col("_low")).alias("_lower")))
+    sizes = grouped.agg(F.count_if("_upper").alias("upper_n"), F.count_if("_lower").alias("lower_n"))
+    hits = (responses.where("correct").join(grouped.where(F.col("_upper") | F.col("_lower")), "attempt_id")
+            .groupBy("question_id")
+            .agg(F.count_if("_upper").alias("_upper_ok"), F.count_if("_lower").alias("_lower_ok")))
     zero = F.lit(0).cast("long")
-    return (bank.select("question_id").join(per_question, "question_id", "left")
-            .select("question_id", F.coalesce("upper_n", zero).alias("upper_n"),
-                    F.coalesce("lower_n", zero).alias("lower_n"),
-                    p_upper.alias("p_upper"), p_lower.alias("p_lower"),
-                    (p_upper - p_lower).alias("discrimination")))
+    p_upper = F.try_divide(F.coalesce("_upper_ok", zero).cast("double"), F.col("upper_n"))
+    p_lower = F.try_divide(F.coalesce("_lower_ok", zero).cast("double"), F.col("lower_n"))
+    return (bank.select("question_id").crossJoin(F.broadcast(sizes))
+            .join(hits, "question_id", "left")
+            .select("question_id", "upper_n", "lower_n", p_upper.alias("p_upper"),
+                    p_lower.alias("p_lower"), (p_upper - p_lower).alias("discrimination")))

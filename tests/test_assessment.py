@@ -53,6 +53,8 @@ def test_hand_worked_attempt(spark):
     assert status == {0: "answered", 1: "answered", 2: "flagged", 3: "not_answered"}
     result = A.grade_attempts(attempts, accepted, bank, 4).first()
     assert (result.score, result.submitted, result.time_taken_s) == (1, True, 9)
+    quick = A.scores_from_responses(attempts, A.graded_responses(accepted, bank), 4).first()
+    assert tuple(quick) == tuple(score)
 
 
 def test_deadline_is_one_second_before_the_limit(spark):
