@@ -26,12 +26,14 @@ from __future__ import annotations
 from collections.abc import Iterator
 from io import StringIO
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tallyspark import schemas
+from tallyspark.operators.stock_fold import fold_run
 from tallyspark.plans.ledger import ledger_key
 from tallyspark.plans.reports import LOW_STOCK_THRESHOLD
 from tallyspark.streaming.runner import batch_writer, read_sink, run_until_idle
@@ -78,31 +80,34 @@ def _apply_product(key: tuple, batches: Iterator[pd.DataFrame], state: GroupStat
     ready = held if first_waiting is None else held[held["seq"] < first_waiting]
     rest = held.drop(ready.index)
 
-    rows = []
-    for r in ready.itertuples(index=False):
-        added, sold = int(r.added), int(r.sold)
-        before = balance if known else None
-        if not known:
-            status, after = "not_found", None
-        elif not ((added >= 1 and sold == 0) or (sold >= 1 and added == 0)):
-            status, after = "invalid_quantity", balance
-        elif sold > balance:
-            status, after = "insufficient_stock", balance
+    out = None
+    if len(ready):
+        added = ready["added"].to_numpy().astype("int64")
+        sold = ready["sold"].to_numpy().astype("int64")
+        seqs = ready["seq"].to_numpy().astype("int64")
+        if known:
+            valid = ((added >= 1) & (sold == 0)) | ((sold >= 1) & (added == 0))
+            applied, after, exit_stock = fold_run(added, sold, valid, balance)
+            before = np.r_[balance, after[:-1]]
+            status = np.where(applied, "ok", np.where(valid, "insufficient_stock", "invalid_quantity"))
+            balance = exit_stock
+            after_col, before_col = pd.array(after, dtype="Int64"), pd.array(before, dtype="Int64")
         else:
-            balance = balance + added - sold
-            status, after = "ok", balance
-        rows.append((product, int(r.seq), status, before, after, added, sold, r.date, r.remarks, pid, pname))
-        last_seq = int(r.seq)
+            status = np.full(len(ready), "not_found", dtype=object)
+            after_col = before_col = pd.array([None] * len(ready), dtype="Int64")
+        out = pd.DataFrame({
+            "product_uuid": product, "seq": seqs, "status": status, "stock_before": before_col,
+            "stock_after": after_col, "added": added.astype("int32"), "sold": sold.astype("int32"),
+            "date": pd.to_datetime(ready["date"]).dt.date.to_numpy(), "remarks": ready["remarks"].to_numpy(),
+            "product_id": pid, "product_name": pname})
+        last_seq = int(seqs[-1])
 
     held_text = rest.to_json(orient="split", index=False, date_format="iso") if len(rest) else None
     state.update((known, balance, last_seq, held_text, pid, pname))
     if len(rest):
         state.setTimeoutTimestamp(int(rest["arrived_ms"].astype("int64").min()) + 1)
-    if rows:
-        out = pd.DataFrame(rows, columns=["product_uuid", "seq", "status", "stock_before", "stock_after",
-                                          "added", "sold", "date", "remarks", "product_id", "product_name"])
-        out["date"] = pd.to_datetime(out["date"]).dt.date
-        yield out.astype({"stock_before": "Int64", "stock_after": "Int64"})
+    if out is not None:
+        yield out
 
 
 def movement_outcomes(requests: DataFrame, products: DataFrame, lateness: str) -> DataFrame:
