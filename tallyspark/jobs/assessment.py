@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyspark.plans import assessment as A
+from tallyspark.session import cut_lineage
 from tallyspark.sources import tables
 
 # Parameters of the scheduled runs.
@@ -77,16 +78,13 @@ def visit_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def question_status(spark: SparkSession, folder: str) -> DataFrame:
     bank = _bank(spark, folder)
-    accepted = _accepted(spark, folder)
-    return A.question_status(_papers(spark, folder, bank), A.latest_answers(accepted, bank),
-                             A.flagged_questions(accepted, bank))
+    return A.palette_status(_papers(spark, folder, bank), A.question_states(_accepted(spark, folder), bank))
 
 
 def attempt_progress(spark: SparkSession, folder: str) -> DataFrame:
     bank = _bank(spark, folder)
-    accepted = _accepted(spark, folder)
-    return A.attempt_progress(tables.attempts(spark, folder), bank, accepted,
-                              A.latest_answers(accepted, bank), A.flagged_questions(accepted, bank))
+    states = A.question_states(_accepted(spark, folder), bank)
+    return A.attempt_progress(tables.attempts(spark, folder), bank, states)
 
 
 def grade_responses(spark: SparkSession, folder: str) -> DataFrame:
@@ -123,10 +121,8 @@ def attempt_clock(spark: SparkSession, folder: str) -> DataFrame:
 
 def answer_review(spark: SparkSession, folder: str) -> DataFrame:
     bank = _bank(spark, folder)
-    papers = _papers(spark, folder, bank)
-    latest = A.latest_answers(_accepted(spark, folder), bank)
-    graded = A.grade_responses(papers, bank, latest)
-    return A.answer_review(graded, bank, latest, papers)
+    states = A.question_states(_accepted(spark, folder), bank)
+    return A.answer_review(_papers(spark, folder, bank), bank, states)
 
 
 def question_difficulty(spark: SparkSession, folder: str) -> DataFrame:
@@ -166,5 +162,7 @@ def question_time_spent(spark: SparkSession, folder: str) -> DataFrame:
 def question_discrimination(spark: SparkSession, folder: str) -> DataFrame:
     """Upper-minus-lower-group share correct per question."""
     responses, bank, size = _responses(spark, folder)
+    # The responses feed both the scores and the per-question counts; keep them once.
+    responses = cut_lineage(responses)
     scores = A.scores_from_responses(tables.attempts(spark, folder), responses, size)
     return A.question_discrimination(responses, scores, bank)

@@ -212,6 +212,23 @@ def _on_bank(accepted: DataFrame, bank: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- per question state
 
+def question_states(accepted: DataFrame, bank: DataFrame) -> DataFrame:
+    """What each attempt did on each usable question it touched, in one aggregation.
+
+    Columns: ``touches`` (views and answers), ``choice`` (of the last
+    answer), ``flags`` (flag events), ``views`` and ``last_seq`` (its last
+    counted event). Latest answers, flags, visits, palette status and
+    progress all derive from these rows, so the events are read once.
+    """
+    on_bank = _on_bank(accepted.where(F.col("question_id").isNotNull()), bank)
+    return on_bank.groupBy("attempt_id", "question_id").agg(
+        F.count_if(F.col("kind").isin("view", "answer")).alias("touches"),
+        F.max_by("choice", F.when(F.col("kind") == "answer", F.col("seq"))).alias("choice"),
+        F.count_if(F.col("kind") == "flag").alias("flags"),
+        F.count_if(F.col("kind") == "view").alias("views"),
+        F.max("seq").alias("last_seq"))
+
+
 def latest_answers(accepted: DataFrame, bank: DataFrame) -> DataFrame:
     """Each visited question with its last choice, NULL if visited without choosing.
 
@@ -251,27 +268,25 @@ def question_status(papers: DataFrame, latest: DataFrame, flagged: DataFrame) ->
     return joined.select("attempt_id", "question_id", status.alias("status"))
 
 
-def attempt_progress(attempts: DataFrame, bank: DataFrame, accepted: DataFrame,
-                     latest: DataFrame, flagged: DataFrame) -> DataFrame:
+def attempt_progress(attempts: DataFrame, bank: DataFrame, states: DataFrame) -> DataFrame:
     """Attempted, selected, skipped and flagged counts, and progress through the paper.
 
-    Progress is ``(position + 1) / total`` at the question of the attempt's
-    last counted event that names a usable question.
+    ``states`` comes from ``question_states``. Progress is
+    ``(position + 1) / total`` at the question of the attempt's last counted
+    event that names a usable question.
     """
-    answered = latest.groupBy("attempt_id").agg(
-        F.count(F.lit(1)).alias("attempted"), F.count("choice").alias("selected"))
-    n_flagged = flagged.groupBy("attempt_id").agg(F.count(F.lit(1)).alias("flagged"))
-    last_q = (_on_bank(accepted.where(F.col("question_id").isNotNull()), bank)
-              .groupBy("attempt_id").agg(F.max_by("question_id", "seq").alias("_last_q")))
+    touched = F.col("touches") > 0
+    per_attempt = states.groupBy("attempt_id").agg(
+        F.count_if(touched).alias("attempted"),
+        F.count_if(touched & F.col("choice").isNotNull()).alias("selected"),
+        F.count_if(F.col("flags") % 2 == 1).alias("flagged"),
+        F.max_by("question_id", "last_seq").alias("_last_q"))
     positions = bank_positions(bank)
-    last = (last_q.join(positions, last_q["_last_q"] == positions["question_id"])
-            .select("attempt_id",
-                    ((F.col("position") + 1) / F.col("bank_size")).alias("progress")))
+    with_progress = (per_attempt.join(positions, per_attempt["_last_q"] == positions["question_id"], "left")
+                     .select("attempt_id", "attempted", "selected", "flagged",
+                             ((F.col("position") + 1) / F.col("bank_size")).alias("progress")))
     zero = F.lit(0).cast("long")
-    return (attempts.select("attempt_id")
-            .join(answered, "attempt_id", "left")
-            .join(n_flagged, "attempt_id", "left")
-            .join(last, "attempt_id", "left")
+    return (attempts.select("attempt_id").join(with_progress, "attempt_id", "left")
             .select("attempt_id",
                     F.coalesce("attempted", zero).alias("attempted"),
                     F.coalesce("selected", zero).alias("selected"),
@@ -280,6 +295,16 @@ def attempt_progress(attempts: DataFrame, bank: DataFrame, accepted: DataFrame,
                     "progress"))
 
 
+def palette_status(papers: DataFrame, states: DataFrame) -> DataFrame:
+    """``question_status`` from ``question_states``: one read of the events."""
+    joined = papers.join(states.select("attempt_id", "question_id", "touches", "flags"),
+                         ["attempt_id", "question_id"], "left")
+    status = (F.when(F.col("flags") % 2 == 1, F.lit("flagged"))
+              .when(F.col("touches") > 0, F.lit("answered"))
+              .otherwise(F.lit("not_answered")))
+    return joined.select("attempt_id", "question_id", status.alias("status"))
+
+
 # ---------------------------------------------------------------- grading
 
 def is_correct(choice: Column, answer: Column) -> Column:
@@ -360,24 +385,28 @@ def attempt_clock(attempts: DataFrame, as_of: dt.datetime) -> DataFrame:
                     urgency("seconds_left").alias("urgency")))
 
 
-def answer_review(graded: DataFrame, bank: DataFrame, latest: DataFrame,
-                  papers: DataFrame) -> DataFrame:
-    """The review list: numbered questions, preview, shown choice, key and options for wrong rows."""
+def answer_review(papers: DataFrame, bank: DataFrame, states: DataFrame) -> DataFrame:
+    """The review list: numbered questions, preview, shown choice, key and options for wrong rows.
+
+    ``states`` comes from ``question_states``. An unvisited question shows
+    ``Not Answered``; one visited without a choice shows NULL.
+    """
     options = (question_options(bank)
                .groupBy("question_id")
                .agg(F.array_sort(F.collect_list(F.struct("label", "text"))).alias("_options")))
-    visited = latest.select("attempt_id", "question_id", F.lit(True).alias("_visited"))
-    texts = bank.select("question_id", "question")
+    visited = states.where(F.col("touches") > 0).select(
+        "attempt_id", "question_id", "choice", F.lit(True).alias("_visited"))
+    texts = bank.select("question_id", "question", "answer")
+    correct = is_correct(F.col("choice"), F.col("answer"))
     shown = F.when(F.col("_visited").isNull(), F.lit(NOT_ANSWERED)).otherwise(F.col("choice"))
-    return (graded.join(papers, ["attempt_id", "question_id"])
-            .join(visited, ["attempt_id", "question_id"], "left")
+    return (papers.join(visited, ["attempt_id", "question_id"], "left")
             .join(texts, "question_id")
             .join(options, "question_id", "left")
             .select("attempt_id", "question_id",
                     (F.col("position") + 1).cast("int").alias("number"),
                     F.concat(F.substring("question", 1, PREVIEW_CHARS), F.lit("...")).alias("preview"),
-                    "question", shown.alias("shown"), "answer", "correct",
-                    F.when(~F.col("correct"), F.col("_options")).alias("options")))
+                    "question", shown.alias("shown"), "answer", correct.alias("correct"),
+                    F.when(~correct, F.col("_options")).alias("options")))
 
 
 # ---------------------------------------------------------------- analysis

@@ -47,10 +47,13 @@ def test_hand_worked_attempt(spark):
     graded = A.grade_responses(papers, bank, latest)
     score = A.exam_scores(graded).first()
     assert (score.score, score.wrong, score.total, score.percentage, score.band) == (1, 3, 4, 25.0, "study")
-    progress = A.attempt_progress(attempts, bank, accepted, latest, flagged).first()
+    states = A.question_states(accepted, bank)
+    progress = A.attempt_progress(attempts, bank, states).first()
     assert (progress.attempted, progress.selected, progress.skipped, progress.flagged) == (3, 2, 1, 1)
     status = {r.question_id: r.status for r in A.question_status(papers, latest, flagged).collect()}
     assert status == {0: "answered", 1: "answered", 2: "flagged", 3: "not_answered"}
+    palette = {r.question_id: r.status for r in A.palette_status(papers, states).collect()}
+    assert palette == status
     result = A.grade_attempts(attempts, accepted, bank, 4).first()
     assert (result.score, result.submitted, result.time_taken_s) == (1, True, 9)
     quick = A.scores_from_responses(attempts, A.graded_responses(accepted, bank), 4).first()
