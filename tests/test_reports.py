@@ -127,3 +127,21 @@ def test_resolve_by_label(spark, shop):
     refs = spark.createDataFrame([("10 - bolt",), ("3 - tape",)], "ref string")
     assert rows(catalog.resolve_product_refs(products, refs, by="label")) == [("10 - bolt", "u1", 2),
                                                                              ("3 - tape", "u4", 1)]
+
+
+def test_trend_is_oldest_first(spark):
+    days = [dt.date(2025, 12, d) for d in (20, 1, 16, 30, 16)]
+    ledger = spark.createDataFrame([(f"l{i}", d, "u", "1", "n", 0, i + 1, None) for i, d in enumerate(days)],
+                                   schemas.LEDGER)
+    got = [(r.date, r.sold) for r in reports.sales_trend(ledger, dt.datetime(2025, 12, 15, 12)).collect()]
+    assert got == [(dt.date(2025, 12, 1), 2), (dt.date(2025, 12, 16), 8), (dt.date(2025, 12, 20), 1),
+                   (dt.date(2025, 12, 30), 4)]
+
+
+def test_delete_leaves_no_orphans(spark, shop):
+    products, ledger = shop
+    keys = spark.createDataFrame([("u2",), ("u3",)], "uuid string")
+    result = catalog.delete_products(products, ledger, keys)
+    orphans = result.ledger.join(result.products.withColumnRenamed("uuid", "product_uuid"), "product_uuid", "left_anti")
+    assert orphans.count() == 0
+    assert {r.uuid for r in result.ledger.collect()} == {"l1", "l2"}
