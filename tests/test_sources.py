@@ -82,3 +82,14 @@ def test_store_creates_resets_and_publishes(spark, scratch):
     emptied = {r.table_name: r.row_count for r in store.init_inventory(spark, location, reset=True).collect()}
     assert emptied == {"products": 0, "ledger": 0}
     assert store.read_inventory(spark, location).products.count() == 0
+
+
+def test_uploaded_file_imports_end_to_end(spark, scratch):
+    from tallyspark.plans import catalog
+    path = _write(scratch, "new.csv", "id,name,category\n 5 ,Lamp,Light\n5,lamp,Light\n,x,y\n")
+    uploads = csv_files.read_product_csv(spark, path)
+    products = spark.createDataFrame([("k", "5", "old", None, 1)], schemas.PRODUCTS)
+    result = catalog.import_products(products, uploads)
+    got = sorted((r.row_no, r.status, r.product_id) for r in result.outcomes.collect())
+    assert got == [(1, "added", "5(1)"), (2, "added", "5(2)"), (3, "invalid", None)]
+    assert result.products.count() == 3
