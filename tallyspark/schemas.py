@@ -1,8 +1,7 @@
 """Fixed schemas of the stored tables and of the change tables the operators accept."""
 
 from pyspark.sql.types import (
-    BooleanType, DateType, DoubleType, IntegerType, LongType, StringType,
-    StructField, StructType, TimestampType,
+    DateType, IntegerType, LongType, StringType, StructField, StructType, TimestampType,
 )
 
 PRODUCTS = StructType([
@@ -68,25 +67,6 @@ EXAM_EVENTS = StructType([
     StructField("received_at", TimestampType(), True),
 ])
 
-# Outcome of one stock movement.
-MOVEMENT_OUTCOME = StructType([
-    StructField("product_uuid", StringType(), False),
-    StructField("seq", LongType(), False),
-    StructField("status", StringType(), False),
-    StructField("stock_after", LongType(), True),
-])
-
-GRADED_ATTEMPT = StructType([
-    StructField("attempt_id", LongType(), False),
-    StructField("score", LongType(), False),
-    StructField("wrong", LongType(), False),
-    StructField("total", LongType(), False),
-    StructField("percentage", DoubleType(), True),
-    StructField("band", StringType(), True),
-    StructField("submitted", BooleanType(), False),
-    StructField("time_taken_s", LongType(), True),
-])
-
 STORED_TABLES = {"products": PRODUCTS, "ledger": LEDGER}
 
 

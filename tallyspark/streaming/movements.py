@@ -34,7 +34,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tallyspark import schemas
 from tallyspark.operators.stock_fold import fold_run
-from tallyspark.plans.ledger import ledger_key
+from tallyspark.plans.ledger import low_stock_alerts, movement_ledger_rows
 from tallyspark.plans.reports import LOW_STOCK_THRESHOLD
 from tallyspark.streaming.runner import batch_writer, read_sink, run_until_idle
 
@@ -127,20 +127,6 @@ def movement_outcomes(requests: DataFrame, products: DataFrame, lateness: str) -
                                     GroupStateTimeout.EventTimeTimeout))
 
 
-def ledger_rows(outcomes: DataFrame) -> DataFrame:
-    """Ledger rows for the accepted movements among streamed outcomes."""
-    return outcomes.where(F.col("status") == "ok").select(
-        ledger_key("movement").alias("uuid"), "date", "product_uuid", "product_id", "product_name",
-        F.col("added").alias("quantity_added"), F.col("sold").alias("quantity_sold"), "remarks")
-
-
-def low_stock_alerts(outcomes: DataFrame, threshold: int = LOW_STOCK_THRESHOLD) -> DataFrame:
-    """Applied sales that take stock from the threshold or more to below it."""
-    return (outcomes.where((F.col("status") == "ok") & (F.col("sold") >= 1)
-                           & (F.col("stock_before") >= threshold) & (F.col("stock_after") < threshold))
-            .select("product_uuid", "seq", "stock_after"))
-
-
 def start_movement_stream(spark: SparkSession, source: str, products: DataFrame, checkpoint: str,
                           outcomes_sink: str, ledger_sink: str, alerts_sink: str,
                           lateness: str = "1 hour", files_per_trigger: int | None = None):
@@ -151,8 +137,8 @@ def start_movement_stream(spark: SparkSession, source: str, products: DataFrame,
     outcomes = movement_outcomes(reader.parquet(source), products, lateness)
     sinks = {
         outcomes_sink: lambda b: b.select("product_uuid", "seq", "status", "stock_after"),
-        ledger_sink: ledger_rows,
-        alerts_sink: low_stock_alerts,
+        ledger_sink: movement_ledger_rows,
+        alerts_sink: lambda b: low_stock_alerts(b, LOW_STOCK_THRESHOLD),
     }
     return (outcomes.writeStream.foreachBatch(batch_writer(sinks))
             .option("checkpointLocation", checkpoint)

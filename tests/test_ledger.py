@@ -154,3 +154,11 @@ def test_append_refuses_unknown_products(spark):
     got = {r.seq: (r.status, r.product_id) for r in result.outcomes.collect()}
     assert got == {1: ("appended", "1"), 2: ("not_found", None)}
     assert result.ledger.count() == 1
+
+
+def test_low_stock_alerts_in_batch(spark):
+    products = _products(spark, [("u1", "1", "bolt", None, 12)])
+    moves = [("u1", 1, 0, 2), ("u1", 2, 0, 1), ("u1", 3, 5, 0), ("u1", 4, 0, 8)]
+    applied = fold_movements(products, _movements(spark, moves))
+    got = [(r.seq, r.stock_after) for r in ledger.low_stock_alerts(applied, 10).collect()]
+    assert sorted(got) == [(2, 9), (4, 6)]
