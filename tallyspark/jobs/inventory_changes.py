@@ -21,9 +21,12 @@ CLEARANCE_CATEGORY = "clearance"
 UNKNOWN_KEY = "ffffffff-ffff-4fff-8fff-ffffffffffff"
 
 
-def _publish(spark: SparkSession, job: str, products: DataFrame, ledger_rows: DataFrame) -> str:
+def _publish(spark: SparkSession, job: str, products: DataFrame, ledger: DataFrame | None = None,
+             appended: DataFrame | None = None) -> str:
+    """Commit the change as version 1 of a fresh store under the shared checkpoint folder."""
     target = scratch_path(spark, job)
-    return store.publish_inventory(spark, products, ledger_rows, target, version="000000000001")
+    return store.publish_inventory(spark, products, target, ledger=ledger, appended=appended,
+                                   version="000000000001")
 
 
 def clean_product_uploads(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,14 +62,14 @@ def delete_products_cascade(spark: SparkSession, folder: str) -> DataFrame:
     products = tables.products(spark, folder)
     keys = catalog.category_keys(products, CLEARANCE_CATEGORY, [UNKNOWN_KEY])
     result = catalog.delete_products(products, tables.ledger(spark, folder), keys)
-    _publish(spark, "delete-products", result.products, result.ledger)
+    _publish(spark, "delete-products", result.products, ledger=result.ledger)
     return result.outcomes
 
 
 def apply_product_edits(spark: SparkSession, folder: str) -> DataFrame:
     result = catalog.apply_product_edits(tables.products(spark, folder), tables.ledger(spark, folder),
                                          tables.product_edits(spark, folder))
-    _publish(spark, "product-edits", result.products, result.ledger)
+    _publish(spark, "product-edits", result.products, ledger=result.ledger)
     return result.outcomes
 
 
@@ -83,21 +86,21 @@ def check_availability(spark: SparkSession, folder: str) -> DataFrame:
 def append_ledger_rows(spark: SparkSession, folder: str) -> DataFrame:
     result = ledger.append_ledger_rows(tables.products(spark, folder), tables.ledger(spark, folder),
                                        tables.movements(spark, folder))
-    _publish(spark, "append-ledger", result.products, result.ledger)
+    _publish(spark, "append-ledger", result.products, appended=result.appended)
     return result.outcomes
 
 
 def receive_stock_batch(spark: SparkSession, folder: str) -> DataFrame:
     result = ledger.receive_stock(tables.products(spark, folder), tables.ledger(spark, folder),
                                   tables.movements(spark, folder))
-    _publish(spark, "receive-stock", result.products, result.ledger)
+    _publish(spark, "receive-stock", result.products, appended=result.appended)
     return result.outcomes
 
 
 def apply_stock_movements(spark: SparkSession, folder: str) -> DataFrame:
     result = ledger.apply_movements(tables.products(spark, folder), tables.ledger(spark, folder),
                                     tables.movements(spark, folder))
-    _publish(spark, "stock-movements", result.products, result.ledger)
+    _publish(spark, "stock-movements", result.products, appended=result.appended)
     return result.outcomes
 
 
@@ -112,5 +115,5 @@ def allocate_unique_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 def import_product_uploads(spark: SparkSession, folder: str) -> DataFrame:
     result = catalog.import_products(tables.products(spark, folder), tables.product_uploads(spark, folder))
-    _publish(spark, "import-products", result.products, tables.ledger(spark, folder))
+    _publish(spark, "import-products", result.products)
     return result.outcomes

@@ -5,7 +5,9 @@ date is a label chosen by the user; the order of a product's requests is
 ``seq``. Copies of a request (equal product and seq) count once.
 
 Every operator returns its per-request outcomes together with the new
-catalogue and ledger; ``sources.store.publish_inventory`` writes both at once.
+catalogue, the new ledger and the rows it appended;
+``sources.store.publish_inventory`` commits a change as one version, writing
+only the appended ledger rows.
 New ledger rows get keys derived from the request, so a rerun on the same
 input produces the same rows with the same keys.
 """
@@ -29,7 +31,8 @@ RECEIPT_REMARK = "New stock received"
 class LedgerChange:
     outcomes: DataFrame
     products: DataFrame
-    ledger: DataFrame
+    ledger: DataFrame                   # the whole new ledger
+    appended: DataFrame | None = None   # only the rows the change added
 
 
 def distinct_requests(movements: DataFrame) -> DataFrame:
@@ -90,7 +93,7 @@ def append_ledger_rows(products: DataFrame, ledger: DataFrame, movements: DataFr
     new_rows = outcomes.where(F.col("status") == "appended").select(
         ledger_key("append").alias("uuid"), "date", "product_uuid", "product_id", "product_name",
         "quantity_added", "quantity_sold", "remarks")
-    return LedgerChange(outcomes, products, ledger.select(*LEDGER_COLUMNS).unionByName(new_rows))
+    return LedgerChange(outcomes, products, ledger.select(*LEDGER_COLUMNS).unionByName(new_rows), new_rows)
 
 
 def receive_stock(products: DataFrame, ledger: DataFrame, movements: DataFrame) -> LedgerChange:
@@ -116,7 +119,7 @@ def receive_stock(products: DataFrame, ledger: DataFrame, movements: DataFrame)
         F.col("_pid").alias("product_id"), F.col("_pname").alias("product_name"),
         F.col("added").alias("quantity_added"), F.lit(0).alias("quantity_sold"),
         F.lit(RECEIPT_REMARK).alias("remarks"))
-    return LedgerChange(outcomes, new_products, ledger.select(*LEDGER_COLUMNS).unionByName(new_rows))
+    return LedgerChange(outcomes, new_products, ledger.select(*LEDGER_COLUMNS).unionByName(new_rows), new_rows)
 
 
 def apply_movements(products: DataFrame, ledger: DataFrame, movements: DataFrame) -> LedgerChange:
@@ -136,8 +139,9 @@ def apply_movements(products: DataFrame, ledger: DataFrame, movements: DataFrame
     new_products = (products.join(final.withColumnRenamed("product_uuid", "uuid"), "uuid", "left")
                     .select("uuid", "id", "name", "category",
                             F.coalesce(F.col("_final").cast("int"), F.col("stock")).alias("stock")))
-    return LedgerChange(outcomes, new_products,
-                        ledger.select(*LEDGER_COLUMNS).unionByName(movement_ledger_rows(applied)))
+    new_rows = movement_ledger_rows(applied)
+    return LedgerChange(outcomes, new_products, ledger.select(*LEDGER_COLUMNS).unionByName(new_rows),
+                        new_rows)
 
 
 def movement_ledger_rows(applied: DataFrame) -> DataFrame:

@@ -2,19 +2,28 @@
 
 Layout of a store folder::
 
-    <location>/products.parquet            tables as first created or handed over
+    <location>/products.parquet              tables as first created or handed over
     <location>/ledger.parquet
-    <location>/v<version>/products.parquet  a published change of both tables
-    <location>/v<version>/ledger.parquet
-    <location>/v<version>/_COMMITTED        written last; marks the version usable
-
-A change never overwrites a table that may still be read. Both new tables are
-written into a fresh version folder and the version becomes visible only when
-its commit marker exists, which happens after both writes have succeeded. A
-reader takes the highest committed version, or the base tables when there is
-none, so it always sees the two tables of one state. Versions are named by the
-caller (for example from a batch id), so rerunning a job with the same input
-rewrites the same version with the same rows and keys.
+    <location>/v<version>/products.parquet    the whole catalogue after a change
+    <location>/v<version>/ledger.parquet      ledger rows written by the change
+    <location>/v<version>/_COMMITTED_<kind>   written last; marks the version usable
+
+A change never overwrites what a reader may still use. Its files go into a
+fresh version folder, which becomes visible only when the empty commit marker
+exists, after every write has succeeded. The marker also says what the
+version did to the ledger:
+
+* ``append``: ``ledger.parquet`` holds only the rows the change added
+  (receipts, sales, appends), so booking movements costs the new rows, not a
+  rewrite of the ledger;
+* ``full``: ``ledger.parquet`` is the whole ledger (edits that rename
+  products, deletes), which restarts the chain;
+* ``none``: the ledger did not change (catalogue imports).
+
+A reader takes the catalogue of the newest committed version and the ledger
+as the newest full snapshot (or the base table) plus every append committed
+after it, read in one scan. Versions are named by the caller (for example from
+a batch id) or numbered, so rerunning a change rewrites the same version.
 """
 
 from __future__ import annotations
@@ -27,7 +36,8 @@ from pyspark.sql import functions as F
 from tallyspark import schemas
 from tallyspark.sources.tables import conform, table_path
 
-COMMIT_MARKER = "_COMMITTED"
+MARKER = "_COMMITTED_"
+KINDS = ("append", "full", "none")
 
 
 def _fs(spark: SparkSession, path: str):
@@ -41,37 +51,50 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def _committed_versions(spark: SparkSession, location: str) -> list[str]:
+def committed_versions(spark: SparkSession, location: str) -> list[tuple[str, str]]:
+    """(version folder name, ledger kind) of every committed version, oldest first."""
     fs, hpath = _fs(spark, location)
     if not fs.exists(hpath):
         return []
     found = []
     for status in fs.listStatus(hpath):
         name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("v"):
-            if fs.exists(status.getPath().suffix("/" + COMMIT_MARKER)):
-                found.append(name)
+        if not (status.isDirectory() and name.startswith("v")):
+            continue
+        for kind in KINDS:
+            if fs.exists(status.getPath().suffix(f"/{MARKER}{kind}")):
+                found.append((name, kind))
+                break
     return sorted(found)
 
 
-def current_folder(spark: SparkSession, location: str) -> str:
-    """The folder holding the newest committed pair of tables."""
-    versions = _committed_versions(spark, location)
-    return f"{location.rstrip('/')}/{versions[-1]}" if versions else location.rstrip("/")
-
-
 @dataclass
 class Inventory:
     products: DataFrame
     ledger: DataFrame
 
 
+def _paths(spark: SparkSession, location: str) -> tuple[str, list[str]]:
+    """The catalogue path and the ledger paths of the current state."""
+    root = location.rstrip("/")
+    versions = committed_versions(spark, root)
+    products = table_path(f"{root}/{versions[-1][0]}" if versions else root, "products")
+    ledger = []
+    for name, kind in reversed(versions):
+        if kind in ("append", "full"):
+            ledger.append(table_path(f"{root}/{name}", "ledger"))
+        if kind == "full":
+            return products, ledger
+    ledger.append(table_path(root, "ledger"))
+    return products, ledger
+
+
 def read_inventory(spark: SparkSession, location: str) -> Inventory:
     """Scan the current catalogue and ledger of a store with their fixed schemas."""
-    folder = current_folder(spark, location)
+    products, ledger = _paths(spark, location)
     return Inventory(
-        products=conform(spark.read.parquet(table_path(folder, "products")), schemas.PRODUCTS),
-        ledger=conform(spark.read.parquet(table_path(folder, "ledger")), schemas.LEDGER),
+        products=conform(spark.read.parquet(products), schemas.PRODUCTS),
+        ledger=conform(spark.read.schema(schemas.LEDGER).parquet(*ledger), schemas.LEDGER),
     )
 
 
@@ -83,43 +106,51 @@ def init_inventory(spark: SparkSession, location: str, reset: bool = False) -> D
     Returns one row per table: its name, its column count and its row count
     after the call.
     """
-    folder = current_folder(spark, location)
+    root = location.rstrip("/")
     if reset:
-        folder = publish_inventory(spark, spark.createDataFrame([], schemas.PRODUCTS),
-                                   spark.createDataFrame([], schemas.LEDGER), location)
-    else:
+        publish_inventory(spark, spark.createDataFrame([], schemas.PRODUCTS), root,
+                          ledger=spark.createDataFrame([], schemas.LEDGER))
+    elif not committed_versions(spark, root):
         for name, schema in schemas.STORED_TABLES.items():
-            path = table_path(folder, name)
+            path = table_path(root, name)
             if not path_exists(spark, path):
                 spark.createDataFrame([], schema).write.mode("errorifexists").parquet(path)
+    current = read_inventory(spark, root)
     counts = [
-        spark.read.parquet(table_path(folder, name))
-        .agg(F.count(F.lit(1)).alias("row_count"))
+        df.agg(F.count(F.lit(1)).alias("row_count"))
         .select(F.lit(name).alias("table_name"),
-                F.lit(len(schema.fields)).cast("int").alias("column_count"),
+                F.lit(len(schemas.STORED_TABLES[name].fields)).cast("int").alias("column_count"),
                 "row_count")
-        for name, schema in schemas.STORED_TABLES.items()
+        for name, df in (("products", current.products), ("ledger", current.ledger))
     ]
     return counts[0].unionByName(counts[1])
 
 
 def _next_version(spark: SparkSession, location: str) -> str:
-    versions = _committed_versions(spark, location)
-    last = int(versions[-1][1:]) if versions else 0
-    return f"{last + 1:012d}"
+    versions = committed_versions(spark, location)
+    numbered = [int(name[1:]) for name, _ in versions if name[1:].isdigit()]
+    return f"{(max(numbered) if numbered else 0) + 1:012d}"
 
 
-def publish_inventory(spark: SparkSession, products: DataFrame, ledger: DataFrame,
-                      location: str, version: str | None = None) -> str:
-    """Write both tables into a new version and commit it after both succeed.
+def publish_inventory(spark: SparkSession, products: DataFrame, location: str, *,
+                      ledger: DataFrame | None = None, appended: DataFrame | None = None,
+                      version: str | None = None) -> str:
+    """Write a new version and commit it after every write has succeeded.
 
-    Returns the folder of the committed version. Nothing of the previous
-    version is touched, so readers never see one table changed without the other.
+    ``products`` is the whole new catalogue. Give ``appended`` for ledger rows
+    added by the change, ``ledger`` for a whole new ledger, or neither when
+    the ledger did not change. Returns the version folder.
     """
-    version = version or _next_version(spark, location)
-    folder = f"{location.rstrip('/')}/v{version}"
+    if ledger is not None and appended is not None:
+        raise ValueError("give the whole ledger or the appended rows, not both")
+    root = location.rstrip("/")
+    version = version or _next_version(spark, root)
+    folder = f"{root}/v{version}"
     conform(products, schemas.PRODUCTS).write.mode("overwrite").parquet(table_path(folder, "products"))
-    conform(ledger, schemas.LEDGER).write.mode("overwrite").parquet(table_path(folder, "ledger"))
-    marker = spark.createDataFrame([(version,)], "version string")
-    marker.coalesce(1).write.mode("overwrite").json(f"{folder}/{COMMIT_MARKER}")
+    rows, kind = (ledger, "full") if ledger is not None else (appended, "append") if appended is not None \
+        else (None, "none")
+    if rows is not None:
+        conform(rows, schemas.LEDGER).write.mode("overwrite").parquet(table_path(folder, "ledger"))
+    fs, hpath = _fs(spark, f"{folder}/{MARKER}{kind}")
+    fs.create(hpath, True).close()
     return folder

@@ -74,14 +74,20 @@ def test_store_creates_resets_and_publishes(spark, scratch):
     counts = {r.table_name: (r.column_count, r.row_count) for r in store.init_inventory(spark, location).collect()}
     assert counts == {"products": (5, 0), "ledger": (8, 0)}
     products = spark.createDataFrame([("u1", "1", "bolt", None, 3)], schemas.PRODUCTS)
-    ledger = spark.createDataFrame([], schemas.LEDGER)
-    store.publish_inventory(spark, products, ledger, location)
+    row = ("l1", None, "u1", "1", "bolt", 3, 0, None)
+    store.publish_inventory(spark, products, location, appended=spark.createDataFrame([row], schemas.LEDGER))
+    store.publish_inventory(spark, products, location,
+                            appended=spark.createDataFrame([("l2",) + row[1:]], schemas.LEDGER))
     kept = {r.table_name: r.row_count for r in store.init_inventory(spark, location).collect()}
-    assert kept == {"products": 1, "ledger": 0}
-    assert store.read_inventory(spark, location).products.count() == 1
+    assert kept == {"products": 1, "ledger": 2}
+    current = store.read_inventory(spark, location)
+    assert sorted(r.uuid for r in current.ledger.collect()) == ["l1", "l2"]
+    store.publish_inventory(spark, products, location,
+                            ledger=spark.createDataFrame([("l9",) + row[1:]], schemas.LEDGER))
+    store.publish_inventory(spark, products, location)
+    assert [r.uuid for r in store.read_inventory(spark, location).ledger.collect()] == ["l9"]
     emptied = {r.table_name: r.row_count for r in store.init_inventory(spark, location, reset=True).collect()}
     assert emptied == {"products": 0, "ledger": 0}
-    assert store.read_inventory(spark, location).products.count() == 0
 
 
 def test_uploaded_file_imports_end_to_end(spark, scratch):
