@@ -15,7 +15,33 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tallyspark.session import cut_lineage, ensure_spark_checkpoint
+from tallyspark.session import ensure_spark_checkpoint
+
+
+def freeze_slices(df: DataFrame) -> DataFrame:
+    """Checkpoint range-sliced rows so later reads see the same slices.
+
+    Not cached first: Spark keeps the partitioning of a cached plan fixed,
+    which would stop adaptive execution from merging small ranges. The
+    checkpoint's second job reuses the exchange's shuffle files, so only the
+    work after the exchange is repeated.
+    """
+    ensure_spark_checkpoint(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def range_slices(df: DataFrame, cols: list, partitions: int | None = None) -> DataFrame:
+    """Range-partition ``df`` on ``cols`` into slices.
+
+    Without a partition count, the exchange uses the session's shuffle
+    partitions and adaptive execution merges adjacent ranges into partitions
+    of its advisory size, so slices grow with the data instead of being fixed
+    in number. Merging keeps the range order, and a key value never straddles
+    two slices unless the ordering goes beyond it.
+    """
+    if partitions:
+        return df.repartitionByRange(partitions, *cols)
+    return df.repartitionByRange(*cols)
 
 
 def global_position(df: DataFrame, order: list[Column], name: str = "position",
@@ -23,10 +49,9 @@ def global_position(df: DataFrame, order: list[Column], name: str = "position",
     """Add a 1-based ``name`` column following ``order`` (which must be total)."""
     spark = df.sparkSession
     ensure_spark_checkpoint(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     # Within a sorted slice, monotonically_increasing_id() counts rows in order
     # from (slice << 33), so the local place needs no further shuffle.
-    sliced = (df.repartitionByRange(n, *order)
+    sliced = (range_slices(df, order, partitions)
                 .sortWithinPartitions(*order)
                 .withColumn("_slice", F.spark_partition_id())
                 .withColumn("_local", F.monotonically_increasing_id()
@@ -34,7 +59,7 @@ def global_position(df: DataFrame, order: list[Column], name: str = "position",
     # The slice a row lands in must not change between the count and the
     # numbering, so cut the lineage once: a re-run of a lost task reads the
     # checkpoint instead of re-sampling the range boundaries.
-    sliced = cut_lineage(sliced)
+    sliced = freeze_slices(sliced)
     sizes = sliced.groupBy("_slice").agg(F.count(F.lit(1)).alias("_rows"))
     offsets = sizes.select(
         "_slice",
@@ -56,11 +81,9 @@ def running_count(df: DataFrame, group: list[str], order: list[Column], flag: Co
     """
     spark = df.sparkSession
     ensure_spark_checkpoint(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(g) for g in group]
-    sliced = cut_lineage(df.withColumn("_flag", flag.cast("long"))
-                         .repartitionByRange(n, *keys, *order)
-                         .withColumn("_slice", F.spark_partition_id()))
+    sliced = freeze_slices(range_slices(df.withColumn("_flag", flag.cast("long")), [*keys, *order], partitions)
+                           .withColumn("_slice", F.spark_partition_id()))
     before = (Window.partitionBy("_slice", *group).orderBy(*order)
               .rowsBetween(Window.unboundedPreceding, -1))
     local = sliced.withColumn("_local", F.coalesce(F.sum("_flag").over(before), F.lit(0)))
@@ -85,11 +108,10 @@ def running_last(df: DataFrame, group: list[str], order: list[Column], values: l
     """
     spark = df.sparkSession
     ensure_spark_checkpoint(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(g) for g in group]
-    sliced = cut_lineage(df.repartitionByRange(n, *keys, *order)
-                         .withColumn("_slice", F.spark_partition_id())
-                         .withColumn("_order", F.struct(*order)))
+    sliced = freeze_slices(range_slices(df, [*keys, *order], partitions)
+                           .withColumn("_slice", F.spark_partition_id())
+                           .withColumn("_order", F.struct(*order)))
     upto = (Window.partitionBy("_slice", *group).orderBy(*order)
             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     local = sliced.select("*", *[F.last(v, ignorenulls=True).over(upto).alias(f"_run_{v}") for v in values])

@@ -49,6 +49,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyspark.operators.ranking import freeze_slices, range_slices
 from tallyspark.session import cut_lineage, ensure_spark_checkpoint
 
 log = logging.getLogger(__name__)
@@ -306,7 +307,6 @@ def fold_movements(products: DataFrame, movements: DataFrame, partitions: int |
     """
     spark = movements.sparkSession
     ensure_spark_checkpoint(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     markers = products.select(
         F.col("uuid").alias("product_uuid"), F.lit(MARKER_SEQ).cast("long").alias("seq"),
         F.lit(True).alias("is_marker"), F.lit(0).alias("added"), F.lit(0).alias("sold"),
@@ -319,11 +319,11 @@ def fold_movements(products: DataFrame, movements: DataFrame, partitions: int |
         F.lit(None).cast("long").alias("opening"), F.lit(None).cast("string").alias("product_id"),
         F.lit(None).cast("string").alias("product_name"), "date", "remarks")
     started = time.monotonic()
-    sliced = cut_lineage(markers.unionByName(requests)
-                         .repartitionByRange(n, "product_uuid", "seq")
-                         .sortWithinPartitions("product_uuid", "seq")
-                         .withColumn("slice", F.spark_partition_id()))
-    log.info("stock fold: sliced into %d partitions in %.1fs", n, time.monotonic() - started)
+    sliced = freeze_slices(range_slices(markers.unionByName(requests),
+                                        [F.col("product_uuid"), F.col("seq")], partitions)
+                           .sortWithinPartitions("product_uuid", "seq")
+                           .withColumn("slice", F.spark_partition_id()))
+    log.info("stock fold: sliced in %.1fs", time.monotonic() - started)
 
     pending: dict = {}
     exits: dict = {}
