@@ -12,4 +12,5 @@ from tallyspark.streaming.trends import replay_sales_trend
 
 def stream_sales_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Daily sold and received totals, reading the ledger as a stream."""
-    return replay_sales_trend(spark, file_source(table_path(folder, "ledger")), scratch_path(spark, "sales-trend"))
+    return replay_sales_trend(spark, file_source(table_path(folder, "ledger")), scratch_path(spark, "sales-trend"),
+                              partitions=spark.sparkContext.defaultParallelism)

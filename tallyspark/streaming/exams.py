@@ -29,7 +29,7 @@ from tallyspark import schemas
 from tallyspark.functions.text import WHITESPACE
 from tallyspark.functions.timing import BANDS, LOWEST_BAND
 from tallyspark.plans.assessment import require_questions
-from tallyspark.streaming.runner import batch_writer, read_sink, run_until_idle
+from tallyspark.streaming.runner import batch_writer, read_sink, run_until_idle, state_partitions
 
 RESULT_SCHEMA = ("attempt_id long, score long, wrong long, total long, percentage double, band string, "
                  "submitted boolean, time_taken_s long")
@@ -148,7 +148,7 @@ def attempt_results(events: DataFrame, attempts: DataFrame, bank: DataFrame, lat
 
 def replay_exam_events(spark: SparkSession, source: str, attempts: DataFrame, bank: DataFrame,
                        folder: str, lateness: str = "2 days",
-                       files_per_trigger: int | None = None) -> DataFrame:
+                       files_per_trigger: int | None = None, partitions: int | None = None) -> DataFrame:
     """Run attempt scoring over everything at ``source`` and return the results written.
 
     Running again with the same ``folder`` resumes from its checkpoint; an
@@ -159,8 +159,9 @@ def replay_exam_events(spark: SparkSession, source: str, attempts: DataFrame, ba
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     results = attempt_results(reader.parquet(source), attempts, bank, lateness)
     sink = f"{folder.rstrip('/')}/results"
-    query = (results.writeStream.foreachBatch(batch_writer({sink: lambda b: b}))
-             .option("checkpointLocation", f"{folder.rstrip('/')}/checkpoint")
-             .outputMode("append").start())
+    with state_partitions(spark, partitions):
+        query = (results.writeStream.foreachBatch(batch_writer({sink: lambda b: b}))
+                 .option("checkpointLocation", f"{folder.rstrip('/')}/checkpoint")
+                 .outputMode("append").start())
     run_until_idle(query)
     return read_sink(spark, sink, RESULT_SCHEMA, ["attempt_id"])

@@ -36,7 +36,7 @@ from tallyspark import schemas
 from tallyspark.operators.stock_fold import fold_run
 from tallyspark.plans.ledger import low_stock_alerts, movement_ledger_rows
 from tallyspark.plans.reports import LOW_STOCK_THRESHOLD
-from tallyspark.streaming.runner import batch_writer, read_sink, run_until_idle
+from tallyspark.streaming.runner import batch_writer, read_sink, run_until_idle, state_partitions
 
 OUTCOME_SCHEMA = ("product_uuid string, seq long, status string, stock_before long, stock_after long, "
                   "added int, sold int, date date, remarks string, product_id string, product_name string")
@@ -129,8 +129,12 @@ def movement_outcomes(requests: DataFrame, products: DataFrame, lateness: str) -
 
 def start_movement_stream(spark: SparkSession, source: str, products: DataFrame, checkpoint: str,
                           outcomes_sink: str, ledger_sink: str, alerts_sink: str,
-                          lateness: str = "1 hour", files_per_trigger: int | None = None):
-    """Start the movement stream from Parquet files at ``source`` (a folder or glob)."""
+                          lateness: str = "1 hour", files_per_trigger: int | None = None,
+                          partitions: int | None = None):
+    """Start the movement stream from Parquet files at ``source`` (a folder or glob).
+
+    ``partitions`` sets the number of state partitions on the first start.
+    """
     reader = spark.readStream.schema(schemas.MOVEMENTS)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
@@ -140,14 +144,16 @@ def start_movement_stream(spark: SparkSession, source: str, products: DataFrame,
         ledger_sink: movement_ledger_rows,
         alerts_sink: lambda b: low_stock_alerts(b, LOW_STOCK_THRESHOLD),
     }
-    return (outcomes.writeStream.foreachBatch(batch_writer(sinks))
-            .option("checkpointLocation", checkpoint)
-            .outputMode("append")
-            .start())
+    with state_partitions(spark, partitions):
+        return (outcomes.writeStream.foreachBatch(batch_writer(sinks))
+                .option("checkpointLocation", checkpoint)
+                .outputMode("append")
+                .start())
 
 
 def replay_movements(spark: SparkSession, source: str, products: DataFrame, folder: str,
-                     lateness: str = "1 hour", files_per_trigger: int | None = None) -> dict[str, DataFrame]:
+                     lateness: str = "1 hour", files_per_trigger: int | None = None,
+                     partitions: int | None = None) -> dict[str, DataFrame]:
     """Run the movement stream over everything at ``source`` and return its sinks.
 
     ``folder`` holds the checkpoint and the sinks; running again with the same
@@ -155,7 +161,8 @@ def replay_movements(spark: SparkSession, source: str, products: DataFrame, fold
     """
     paths = {name: f"{folder.rstrip('/')}/{name}" for name in ("checkpoint", "outcomes", "ledger", "alerts")}
     query = start_movement_stream(spark, source, products, paths["checkpoint"], paths["outcomes"],
-                                  paths["ledger"], paths["alerts"], lateness, files_per_trigger)
+                                  paths["ledger"], paths["alerts"], lateness, files_per_trigger,
+                                  partitions)
     run_until_idle(query)
     return {
         "outcomes": read_sink(spark, paths["outcomes"], OUTCOME_COLUMNS, ["product_uuid", "seq"]),

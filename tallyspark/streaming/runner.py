@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import time
 from collections.abc import Callable
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +35,26 @@ def file_source(*paths: str) -> str:
     return f"{head}/{{{','.join(tails)}}}"
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, partitions: int | None):
+    """Start a streaming query with ``partitions`` state partitions.
+
+    A stateful query takes its state partition count from
+    ``spark.sql.shuffle.partitions`` when it first starts and keeps it in its
+    checkpoint; the session setting is restored once the query has started.
+    """
+    if not partitions:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(partitions))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, previous)
+
+
 def batch_writer(sinks: dict[str, Callable[[DataFrame], DataFrame]]) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function writing derived frames into per-batch folders.
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark import schemas
-from tallyspark.streaming.runner import batch_writer, read_sink, run_until_idle
+from tallyspark.streaming.runner import batch_writer, read_sink, run_until_idle, state_partitions
 
 TREND_SCHEMA = "date date, sold long, added long"
 
@@ -26,15 +26,16 @@ def daily_totals(ledger_rows: DataFrame) -> DataFrame:
 
 
 def replay_sales_trend(spark: SparkSession, source: str, folder: str,
-                       files_per_trigger: int | None = None) -> DataFrame:
+                       files_per_trigger: int | None = None, partitions: int | None = None) -> DataFrame:
     """Run the daily totals over everything at ``source`` and return the totals written."""
     reader = spark.readStream.schema(schemas.LEDGER)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     totals = daily_totals(reader.parquet(source))
     sink = f"{folder.rstrip('/')}/totals"
-    query = (totals.writeStream.foreachBatch(batch_writer({sink: lambda b: b}))
-             .option("checkpointLocation", f"{folder.rstrip('/')}/checkpoint")
-             .outputMode("update").start())
+    with state_partitions(spark, partitions):
+        query = (totals.writeStream.foreachBatch(batch_writer({sink: lambda b: b}))
+                 .option("checkpointLocation", f"{folder.rstrip('/')}/checkpoint")
+                 .outputMode("update").start())
     run_until_idle(query)
     return read_sink(spark, sink, TREND_SCHEMA, ["date"])
