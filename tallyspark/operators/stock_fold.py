@@ -65,6 +65,8 @@ PASS_OUTPUT = ("kind string, product_uuid string, seq long, status string, stock
                "known boolean, n long, net long, need long, exit_stock long, "
                "product_id string, product_name string")
 PASS_COLUMNS = [c.split()[0] for c in PASS_OUTPUT.split(", ")]
+ENTRY_SCHEMA = ("product_uuid string, slice int, _entry_stock long, _entry_known boolean, "
+                "_entry_pid string, _entry_pname string")
 RESULT_COLUMNS = ["product_uuid", "seq", "status", "stock_after", "stock_before", "added", "sold",
                   "date", "remarks", "product_id", "product_name"]
 
@@ -102,7 +104,7 @@ class _Run:
                  stock: int = 0, pid=None, pname=None):
         self.product = product
         self.slice_no = slice_no
-        self.mode = mode            # "fold", "relative" or "skip"
+        self.mode = mode            # "fold" or "relative"
         self.known = known
         self.stock = stock          # fold: stock after the last request; relative: net so far
         self.pid = pid
@@ -132,40 +134,38 @@ def _typed(df: pd.DataFrame) -> pd.DataFrame:
 
 
 def _start_run(batch: pd.DataFrame, lo: int, product: str, slice_no: int, first_run: bool,
-               entries: dict, only_entries: bool) -> _Run:
+               refold: bool) -> _Run:
     """State for a product run starting at row ``lo``.
 
-    A run that starts with the product's marker folds from its stored stock.
-    The first run of a partition without a marker either continues a product
-    from the previous partition or belongs to a product missing from the
-    catalogue; its rows are kept relative to an entry settled by the driver.
-    Any other run without a marker is of a product missing from the catalogue.
+    In a refold pass every run is a slice whose entry the driver settled; the
+    entry travels on the rows. Otherwise a run that starts with the product's
+    marker folds from its stored stock; the first run of a partition without a
+    marker either continues a product from the previous partition or belongs
+    to a product missing from the catalogue, so its rows are kept relative to
+    an entry settled later; any other run without a marker is of a product
+    missing from the catalogue.
     """
-    key = (product, slice_no)
+    if refold:
+        return _Run(product, slice_no, "fold", bool(batch["_entry_known"].iat[lo]),
+                    int(batch["_entry_stock"].iat[lo]), batch["_entry_pid"].iat[lo],
+                    batch["_entry_pname"].iat[lo])
     if bool(batch["is_marker"].iat[lo]):
         opening = batch["opening"].iat[lo]
-        run = _Run(product, slice_no, "fold", True, 0 if pd.isna(opening) else int(opening),
-                   batch["product_id"].iat[lo], batch["product_name"].iat[lo])
-    elif first_run:
-        if key in entries:
-            stock, known, pid, pname = entries[key]
-            run = _Run(product, slice_no, "fold", known, stock, pid, pname)
-        else:
-            run = _Run(product, slice_no, "relative")
-    else:
-        run = _Run(product, slice_no, "fold", False)
-    if only_entries and key not in entries:
-        run.mode = "skip"
-    return run
+        return _Run(product, slice_no, "fold", True, 0 if pd.isna(opening) else int(opening),
+                    batch["product_id"].iat[lo], batch["product_name"].iat[lo])
+    if first_run:
+        return _Run(product, slice_no, "relative")
+    return _Run(product, slice_no, "fold", False)
 
 
-def _fold_partitions(entries: dict, only_entries: bool):
-    """The per-partition pass, closed over the small boundary tables.
+def _fold_partitions(refold: bool):
+    """The per-partition pass.
 
-    ``entries`` maps (product, slice) to (entry stock, known, id, name) for
-    continuing slices whose entry is known. Each Arrow batch is handled with
-    array operations: Python loops over the product runs of the batch, and
-    over single requests only in runs where a sale is refused.
+    The first pass reads range slices, one per partition. A refold pass reads
+    only slices whose entry the driver settled, with the entry on their rows,
+    and reports the exit of every run. Each Arrow batch is handled with array
+    operations: Python loops over the product runs of the batch, and over
+    single requests only in runs where a sale is refused.
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -174,33 +174,36 @@ def _fold_partitions(entries: dict, only_entries: bool):
             if not len(batch):
                 continue
             ended: list[_Run] = []
-            slice_no = int(batch["slice"].iat[0])
+            exits: list[_Run] = []
+            slice_ids = batch["slice"].to_numpy().astype(np.int64)
             products = batch["product_uuid"].to_numpy()
             seqs = batch["seq"].to_numpy().astype(np.int64)
             is_marker = batch["is_marker"].to_numpy().astype(bool)
             added = batch["added"].to_numpy().astype(np.int64)
             sold = batch["sold"].to_numpy().astype(np.int64)
-            starts = np.flatnonzero(np.r_[True, products[1:] != products[:-1]])
+            changes = (products[1:] != products[:-1]) | (slice_ids[1:] != slice_ids[:-1])
+            starts = np.flatnonzero(np.r_[True, changes])
             ends = np.r_[starts[1:], len(batch)]
             lengths = ends - starts
             runs: list[_Run] = []
             entry = np.zeros(len(starts), dtype=np.int64)
             prev_seq = np.r_[0, seqs[:-1]]
             for k, lo in enumerate(starts):
-                product = products[lo]
-                if current is None or current.product != product:
+                product, slice_no = products[lo], int(slice_ids[lo])
+                if current is None or current.product != product or current.slice_no != slice_no:
                     if current is not None and current.mode == "relative":
                         ended.append(current)
-                    current = _start_run(batch, lo, product, slice_no, current is None,
-                                         entries, only_entries)
+                    elif current is not None and refold:
+                        exits.append(current)
+                    current = _start_run(batch, lo, product, slice_no, current is None, refold)
                 runs.append(current)
                 entry[k] = current.stock
                 prev_seq[lo] = current.last_seq
                 current.last_seq = int(seqs[ends[k] - 1])
             modes = np.array([r.mode for r in runs], dtype=object)
             row_mode = np.repeat(modes, lengths)
-            # Drop markers, repeated deliveries (equal seq, adjacent after the sort) and skipped runs.
-            keep = ~is_marker & (seqs != prev_seq) & (row_mode != "skip")
+            # Drop markers and repeated deliveries (equal seq, adjacent after the sort).
+            keep = ~is_marker & (seqs != prev_seq)
             valid = keep & (((added >= 1) & (sold == 0)) | ((sold >= 1) & (added == 0)))
             delta = np.where(valid, added - sold, 0)
             total = np.cumsum(delta)
@@ -235,7 +238,7 @@ def _fold_partitions(entries: dict, only_entries: bool):
                 "stock_after": pd.array(after, dtype="Int64"),
                 "stock_before": pd.array(before, dtype="Int64"),
                 "added": added, "sold": sold, "date": batch["date"].to_numpy(),
-                "remarks": batch["remarks"].to_numpy(), "slice": slice_no, "known": known,
+                "remarks": batch["remarks"].to_numpy(), "slice": slice_ids.astype(np.int32), "known": known,
                 "product_id": np.repeat(np.array([r.pid for r in runs], dtype=object), lengths),
                 "product_name": np.repeat(np.array([r.pname for r in runs], dtype=object), lengths),
             })[keep]
@@ -244,6 +247,8 @@ def _fold_partitions(entries: dict, only_entries: bool):
             if ended:
                 # Summaries of continuing runs that ended in this batch, now complete.
                 yield _typed(pd.DataFrame([_pending(r) for r in ended]))
+            if exits:
+                yield _typed(pd.DataFrame([_marker_row("exit", r, exit_stock=r.stock) for r in exits]))
         if current is not None:
             if current.mode == "relative":
                 yield _typed(pd.DataFrame([_pending(current)]))
@@ -334,10 +339,13 @@ def fold_movements(products: DataFrame, movements: DataFrame, partitions: int |
     while True:
         source = sliced
         if todo:
-            keys = spark.createDataFrame([(p, s) for p, s in todo], "product_uuid string, slice int")
-            source = sliced.join(F.broadcast(keys), ["product_uuid", "slice"], "left_semi")
+            # The settled entries travel as rows joined to their slices; the
+            # join strategy is left to adaptive execution.
+            settled = spark.createDataFrame(
+                [(p, s, e, k, i, nm) for (p, s), (e, k, i, nm) in todo.items()], ENTRY_SCHEMA)
+            source = sliced.join(settled, ["product_uuid", "slice"])
         passed = cut_lineage(source.sortWithinPartitions("slice", "product_uuid", "seq")
-                             .mapInPandas(_fold_partitions(todo, bool(todo)), PASS_OUTPUT))
+                             .mapInPandas(_fold_partitions(bool(todo)), PASS_OUTPUT))
         parts.append(passed.where(F.col("kind") == "row"))
         if relative is None:
             relative = passed.where(F.col("kind") == "relative")
@@ -376,16 +384,15 @@ def fold_movements(products: DataFrame, movements: DataFrame, partitions: int |
         out = out.unionByName(part)
     if linear:
         entries = spark.createDataFrame(
-            [(p, s, e, k, i, nm) for (p, s), (e, k, i, nm) in linear.items()],
-            "product_uuid string, slice int, _entry long, _known boolean, _pid string, _pname string")
-        rel = relative.drop("known", "product_id", "product_name").join(
-            F.broadcast(entries), ["product_uuid", "slice"])
+            [(p, s, e, k, i, nm) for (p, s), (e, k, i, nm) in linear.items()], ENTRY_SCHEMA)
+        rel = relative.drop("known", "product_id", "product_name").join(entries, ["product_uuid", "slice"])
+        known = F.col("_entry_known")
         finished = rel.select(
             "product_uuid", "seq",
-            F.when(F.col("_known"), F.col("status")).otherwise(F.lit(NOT_FOUND)).alias("status"),
-            F.when(F.col("_known"), F.col("stock_after") + F.col("_entry")).alias("stock_after"),
-            F.when(F.col("_known"), F.col("stock_before") + F.col("_entry")).alias("stock_before"),
+            F.when(known, F.col("status")).otherwise(F.lit(NOT_FOUND)).alias("status"),
+            F.when(known, F.col("stock_after") + F.col("_entry_stock")).alias("stock_after"),
+            F.when(known, F.col("stock_before") + F.col("_entry_stock")).alias("stock_before"),
             "added", "sold", "date", "remarks",
-            F.col("_pid").alias("product_id"), F.col("_pname").alias("product_name"))
+            F.col("_entry_pid").alias("product_id"), F.col("_entry_pname").alias("product_name"))
         return out.select(*RESULT_COLUMNS).unionByName(finished)
     return out.select(*RESULT_COLUMNS)

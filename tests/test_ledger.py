@@ -75,7 +75,7 @@ def test_repeated_deliveries_count_once_and_keys_are_stable(spark):
 
 
 @settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(seed=st.integers(0, 10_000), parts=st.sampled_from([1, 3, 7, 16]))
+@given(seed=st.integers(0, 10_000), parts=st.sampled_from([1, 3, 7, 16, 40]))
 def test_fold_equals_one_at_a_time(spark, seed, parts):
     """Hot products cut into many slices, with sales that fail across slice borders."""
     rng = random.Random(seed)
@@ -92,15 +92,13 @@ def test_fold_equals_one_at_a_time(spark, seed, parts):
             moves.append((p, seq, rng.randint(0, 2), rng.randint(-1, 2)))
     moves += rng.sample(moves, k=min(5, len(moves)))
     expected, final = brute_force(stock, moves)
-    spark.conf.set("spark.sql.shuffle.partitions", str(parts))
-    try:
-        products = _products(spark, [(p, p, p, None, s) for p, s in stock.items()])
-        result = ledger.apply_movements(products, _empty_ledger(spark), _movements(spark, moves))
-        got = {(r.product_uuid, r.seq): (r.status, r.stock_after) for r in result.outcomes.collect()}
-        new_stock = {r.uuid: r.stock for r in result.products.collect()}
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    products = _products(spark, [(p, p, p, None, s) for p, s in stock.items()])
+    sliced = fold_movements(products, _movements(spark, moves), partitions=parts)
+    got = {(r.product_uuid, r.seq): (r.status, r.stock_after) for r in sliced.collect()}
+    result = ledger.apply_movements(products, _empty_ledger(spark), _movements(spark, moves))
+    new_stock = {r.uuid: r.stock for r in result.products.collect()}
     assert got == expected
+    assert {(r.product_uuid, r.seq): (r.status, r.stock_after) for r in result.outcomes.collect()} == expected
     assert new_stock == final
     assert all(v[1] is None or v[1] >= 0 for v in got.values())
 
