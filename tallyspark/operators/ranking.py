@@ -2,11 +2,10 @@
 
 ``row_number()`` over a window with no partition moves every row into one task.
 Here the table is range-partitioned on the order instead, so each task sorts a
-slice; each slice counts its rows, the counts (one row per partition, a bound
-set by the partition count, not the data) give each slice its offset, and a
-row's position is its offset plus its place in the slice. A hot key value is
-spread over several slices because the range boundaries include the tie-break
-columns.
+slice; each slice counts its rows, the counts (one row per slice) give each
+slice its offset, and a row's position is its offset plus its place in the
+slice. A hot key value is spread over several slices because the range
+boundaries include the tie-break columns.
 """
 
 from __future__ import annotations
@@ -64,7 +63,7 @@ def global_position(df: DataFrame, order: list[Column], name: str = "position",
     offsets = sizes.select(
         "_slice",
         (F.sum("_rows").over(Window.orderBy("_slice")) - F.col("_rows")).alias("_offset"))
-    return (sliced.join(F.broadcast(offsets), "_slice")
+    return (sliced.join(offsets, "_slice")
             .withColumn(name, (F.col("_offset") + F.col("_local")).cast("long"))
             .drop("_slice", "_local", "_offset"))
 
