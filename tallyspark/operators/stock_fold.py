@@ -16,8 +16,8 @@ gathered per product, and the fold needs a single shuffle:
    (a merge join done by the sort) and repeated deliveries of a request sit
    next to each other and are dropped on the fly. A hot product is cut into
    consecutive *slices*, one per partition it spans; every other product lies
-   whole in one partition. The slicing is frozen with a checkpoint so a
-   retried task sees the same slices.
+   whole in one partition. Adaptive execution sizes the partitions, and the
+   slicing is frozen with a checkpoint so a retried task sees the same slices.
 2. One pass folds every slice whose entry stock is known: a product's first
    slice starts from its marker. The first run of a partition without a
    marker (a product continued from the previous partition, or one missing
@@ -25,14 +25,16 @@ gathered per product, and the fold needs a single shuffle:
    unknown entry, and a summary: its row count, its net change ``net`` and
    ``need``, the lowest entry stock at which none of its sales fails. The
    last product of each partition reports its exit stock.
-3. Summaries exist only at partition boundaries, at most two per partition,
-   so they stay small whatever the data size. The driver chains them: a
+3. Summaries exist only at partition boundaries, at most two per partition
+   (one row per partition of about the advisory partition size, not one per
+   request). The driver chains them: a
    continuing slice enters with the exit of the slice before it. A slice
    entered with at least ``need`` units refuses nothing, so its rows are its
    relative stock plus the entry, and its exit is ``entry + net``.
 4. Only slices entered with less than ``need`` units, where sales really
    fail, are folded again once their entry is known, in one more pass per
-   such slice along the longest chain.
+   such slice along the longest chain. Settled entries reach the tasks as
+   rows joined to their slices.
 
 Within a slice the fold is vectorised when the entry covers ``need`` (every
 outcome then follows from a cumulative sum) and a plain loop otherwise.
