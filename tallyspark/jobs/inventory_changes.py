@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.functions.text import clean_id
+from tallyspark.operators.stock_fold import fold_movements
 from tallyspark.plans import catalog, ledger
 from tallyspark.session import scratch_path
 from tallyspark.sources import store, tables
@@ -117,3 +118,9 @@ def import_product_uploads(spark: SparkSession, folder: str) -> DataFrame:
     result = catalog.import_products(tables.products(spark, folder), tables.product_uploads(spark, folder))
     _publish(spark, "import-products", result.products)
     return result.outcomes
+
+
+def stock_card(spark: SparkSession, folder: str) -> DataFrame:
+    """Per product and date, units received and sold by accepted requests and the closing stock."""
+    applied = fold_movements(tables.products(spark, folder), tables.movements(spark, folder))
+    return ledger.stock_card(applied)

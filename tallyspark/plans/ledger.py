@@ -157,3 +157,18 @@ def low_stock_alerts(applied: DataFrame, threshold: int) -> DataFrame:
     return (applied.where((F.col("status") == "ok") & (F.col("sold") >= 1)
                           & (F.col("stock_before") >= threshold) & (F.col("stock_after") < threshold))
             .select("product_uuid", "seq", "stock_after"))
+
+
+def stock_card(applied: DataFrame) -> DataFrame:
+    """Per product and date label: units received and sold by accepted requests, and closing stock.
+
+    ``applied`` comes from the ordered fold. Closing stock is the stock after
+    the product's last request (by ``seq``) with that date; requests of
+    unknown products and undated requests are left out.
+    """
+    ok = F.col("status") == "ok"
+    return (applied.where((F.col("status") != "not_found") & F.col("date").isNotNull())
+            .groupBy("product_uuid", "date")
+            .agg(F.coalesce(F.sum(F.when(ok, F.col("added"))), F.lit(0)).cast("long").alias("received"),
+                 F.coalesce(F.sum(F.when(ok, F.col("sold"))), F.lit(0)).cast("long").alias("sold"),
+                 F.max_by("stock_after", "seq").alias("closing_stock")))
