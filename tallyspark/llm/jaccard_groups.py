@@ -1,10 +1,10 @@
 """Link documents whose sets of word shingles are similar, and find their connected classes.
 
-Documents with equal sets are one node. Nodes that share a rare shingle are compared with one
-node of that shingle first, which joins most similar documents into groups. For each group
-the union of its members' leading shingles is stored as rows of a matrix (shingle, group). A
-document's overlap with that union bounds its overlap with every member, so only groups
-that reach the bound are opened and their members compared exactly.
+Documents with equal sets are one node. Nodes that share a rare shingle are first compared in
+small random gatherings, which joins most similar documents into groups. For each group the
+union of its members' leading shingles stands in a matrix (shingle, group). A group is opened
+for a document of another group only if they share shingles there, and of its members only those
+are compared exactly whose count of shared leading shingles still allows a link.
 """
 
 from __future__ import annotations
@@ -17,10 +17,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark.llm.components import smallest_reachable
+from tallyspark.llm.prefilter import drop_unwanted
 from tallyspark.llm.words import columns, distinct, mix, shared_count, shingle_sets
 from tallyspark.session import ensure_spark_checkpoint
 
-COMMON_SHINGLES = 200_000
+COMMON_SHINGLES = 2_000_000
+GATHERING = 3
+MANY_PAIRS = 4
 
 
 def _signature(values: np.ndarray) -> tuple[int, int]:
@@ -66,7 +69,9 @@ def common_shingles(docs: DataFrame, width: int, text: str) -> np.ndarray:
 
 
 def leading_shingles(docs: DataFrame, width: int, percent: int, common: np.ndarray, text: str) -> DataFrame:
-    """The shingles of which two similar sets must share one, as (``shingle``, ``node``).
+    """The shingles of which two similar sets must share one, as (``shingle``, ``node``, ``last``).
+
+    ``last`` is the place of the node's last leading shingle in the common order.
 
     Similar sets have at least ``percent`` of the larger one in common. If each set is put in
     one fixed order, rare shingles first, they meet within their first
@@ -80,7 +85,7 @@ def leading_shingles(docs: DataFrame, width: int, percent: int, common: np.ndarr
         known, rank = shared.value
         seen: set[int] = set()
         for batch in batches:
-            found, nodes, sizes = [], [], []
+            found, nodes, sizes, lasts = [], [], [], []
             for values in shingle_sets(batch.column(0), width):
                 node = _signature(values)[0]
                 if not len(values) or node in seen:
@@ -93,15 +98,17 @@ def leading_shingles(docs: DataFrame, width: int, percent: int, common: np.ndarr
                     frequent = known[at] == values
                     order[frequent] = rank[at[frequent]] + np.uint64(1 << 63)
                 first = len(values) - -(-percent * len(values) // 100) + 1
-                own = values[np.argpartition(order, first - 1)[:first]] if first < len(values) else values
+                leading = np.argpartition(order, first - 1)[:first]
+                own = values[leading]
+                lasts.append(int(order[leading].max() >> np.uint64(1)))
                 found.append(own)
                 nodes.append(node)
                 sizes.append(len(own))
             if found:
                 yield columns(np.concatenate(found), np.repeat(np.array(nodes, np.int64), sizes),
-                              names=["shingle", "node"])
+                              np.repeat(np.array(lasts, np.int64), sizes), names=["shingle", "node", "last"])
 
-    return docs.select(text).mapInArrow(lead, "shingle long, node long")
+    return docs.select(text).mapInArrow(lead, "shingle long, node long, last long")
 
 
 def linked(pairs: DataFrame, docs: DataFrame, width: int, percent: int, key: str, text: str) -> DataFrame:
@@ -122,12 +129,61 @@ def linked(pairs: DataFrame, docs: DataFrame, width: int, percent: int, key: str
                     good.append(100 * both >= percent * (len(one) + len(other) - both))
                 yield part.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
 
-    side = docs.select(F.col(key).alias("_key"), F.col(text).alias("_text"))
+    wanted = pairs.select(F.col("a").alias("_key")).union(pairs.select(F.col("b").alias("_key")))
+    side = drop_unwanted(docs.select(F.col(key).alias("_key"), F.col(text).alias("_text")), wanted, "_key")
     met = (pairs.join(side.select(F.col("_key").alias("a"), F.col("_text").alias("a_text")), "a")
            .join(side.select(F.col("_key").alias("b"), F.col("_text").alias("b_text")), "b"))
     return met.select("a", "a_text", "b", "b_text").mapInArrow(keep, "a long, b long")
 
 
+def near(percent: int) -> str:
+    """Sizes that do not rule out a link by themselves."""
+    return f"100 * least(a_size, b_size) >= {percent} * greatest(a_size, b_size)"
+
+
+def gathered(postings: DataFrame, percent: int, turn: int) -> DataFrame:
+    """A few pairs (``a``, ``b``) of different groups for each shingle, others in each ``turn``.
+
+    The nodes of a shingle are dealt into gatherings of about ``GATHERING``, and each is paired with
+    the smallest of its own: a pair for a row at most, however many nodes share the shingle.
+    """
+    sizes = postings.groupBy("shingle").agg(F.count(F.lit(1)).alias("nodes"))
+    dealt = postings.join(sizes, "shingle").withColumn("seat", F.pmod(
+        F.xxhash64("shingle", "id", F.lit(turn)), F.ceil(F.col("nodes") / GATHERING)))
+    host = dealt.groupBy("shingle", "seat").agg(F.min(F.struct("id", "size", "group")).alias("host"))
+    return (dealt.join(host, ["shingle", "seat"])
+            .select(F.col("id").alias("a"), F.col("size").alias("a_size"), F.col("host.id").alias("b"),
+                    F.col("host.size").alias("b_size"), "group", F.col("host.group").alias("b_group"))
+            .where("group != b_group").where(near(percent)).select("a", "b").distinct())
+
+
+def matrix_rows(postings: DataFrame) -> DataFrame:
+    """The rows whose shingle occurs in several groups, with the number of nodes in ``foreign`` groups."""
+    matrix = postings.groupBy("shingle", "group").agg(F.count(F.lit(1)).alias("members"))
+    sizes = (matrix.groupBy("shingle").agg(F.sum("members").alias("nodes"), F.count(F.lit(1)).alias("groups"))
+             .where("groups > 1").drop("groups"))
+    bound = matrix.join(sizes, "shingle").select("shingle", "group", (F.col("nodes") - F.col("members")).alias("foreign"))
+    return postings.join(bound, ["shingle", "group"])
+
+
+def opened(held: DataFrame, percent: int) -> DataFrame:
+    """All pairs of different groups that share enough leading shingles for a link.
+
+    Linked sets of sizes a and b have at least ``o = ceil(percent * (a + b) / (100 + percent))``
+    shingles in common. Of the set whose leading shingles end first in the common order, all
+    but ``ceil(percent * size / 100) - 1`` are leading and every shared one of them shows, so at
+    least the difference must be seen.
+    """
+    a, b = (held.select("shingle", F.col("id").alias(s), F.col("size").alias(f"{s}_size"),
+                        F.col("last").alias(f"{s}_last"), F.col("group").alias(f"{s}_group")) for s in "ab")
+    met = a.join(b, "shingle").where("a_group < b_group").where(near(percent)).groupBy("a", "b").agg(
+        F.count(F.lit(1)).alias("seen"), *[F.first(c).alias(c) for c in ("a_size", "b_size", "a_last", "b_last")])
+    needed = F.ceil(percent * (F.col("a_size") + F.col("b_size")) / (100 + percent))
+    hidden = F.ceil(percent * F.when(F.col("a_last") <= F.col("b_last"), F.col("a_size"))
+                    .otherwise(F.col("b_size")) / 100) - 1
+    return met.where(F.col("seen") >= needed - hidden).select("a", "b")
+
+
 def similar_classes(docs: DataFrame, width: int = 5, percent: int = 80, key: str = "doc_id",
                     text: str = "text") -> DataFrame:
     """Add ``n_shingles`` and ``component_id`` to every document (without its text).
@@ -147,41 +203,26 @@ def similar_classes(docs: DataFrame, width: int = 5, percent: int = 80, key: str
     nodes = (signed.where("n_shingles > 0").groupBy("node", "check", "n_shingles")
              .agg(F.min(key).alias("id")).where("id is not null").checkpoint())
 
-    common = common_shingles(docs, width, text)
-    leading = leading_shingles(docs, width, percent, common, text)
-    shared = (leading.groupBy("shingle").agg(F.min("node").alias("first"), F.max("node").alias("last"))
-              .where("first != last").drop("last"))
-    postings = leading.join(shared, "shingle").select("shingle", "node", "first").distinct().checkpoint()
-
-    # The first node of each shingle is compared with the others: a line per node, not a pair
-    # for every two. Pairs whose sizes alone rule out a link are left out.
-    near = f"100 * least(a_size, b_size) >= {percent} * greatest(a_size, b_size)"
-    size = nodes.select("node", "id", F.col("n_shingles").alias("size"))
-
-    def with_ids(pairs: DataFrame) -> DataFrame:
-        a, b = (size.select(F.col("node").alias(f"{s}_node"), F.col("id").alias(s), F.col("size").alias(f"{s}_size"))
-                for s in "ab")
-        return pairs.join(a, "a_node").join(b, "b_node").where(near).select("a", "b").where("a != b").distinct()
-
-    tried = with_ids(postings.where("node != first")
-                     .select(F.col("node").alias("a_node"), F.col("first").alias("b_node")).distinct()).checkpoint()
-    links = linked(tried, docs, width, percent, key, text).checkpoint()
-    groups = smallest_reachable(links)
-    member = (size.join(groups.withColumnRenamed("node", "id"), "id", "left")
-              .select("node", "id", "size", F.coalesce("root", "id").alias("group")).checkpoint())
-
-    # The matrix: for each group, the union of its members' leading shingles. Shingles of a
-    # single group need no look.
-    held = postings.select("shingle", "node").join(member, "node")
-    matrix = (held.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high"))
+    leading = leading_shingles(docs, width, percent, common_shingles(docs, width, text), text)
+    shared = (leading.groupBy("shingle").agg(F.min("node").alias("low"), F.max("node").alias("high"))
               .where("low != high").select("shingle"))
-    open_rows = held.join(matrix, "shingle").checkpoint()
-    a, b = (open_rows.select("shingle", F.col("id").alias(s), F.col("size").alias(f"{s}_size"),
-                             F.col("group").alias(f"{s}_group")) for s in "ab")
-    opened = (a.join(b, "shingle").where("a_group < b_group").where(near).select("a", "b").distinct()
-              .join(tried.union(tried.select("b", "a")), ["a", "b"], "left_anti"))
-    more = linked(opened, docs, width, percent, key, text)
-    roots = smallest_reachable(links.union(more))
+    size = nodes.select("node", "id", F.col("n_shingles").alias("size"))
+    postings = (leading.join(shared, "shingle").distinct().join(size, "node")
+                .select("shingle", "id", "size", "last").checkpoint())
+    held, links, turn, every = postings.withColumn("group", F.col("id")), None, 0, False
+    while True:
+        tried = (opened(held, percent) if every else gathered(held, percent, turn)).checkpoint()
+        found = linked(tried, docs, width, percent, key, text).checkpoint()
+        links = found if links is None else links.union(found)
+        roots = smallest_reachable(links)
+        if every:
+            break
+        held = matrix_rows(postings.join(roots.withColumnRenamed("node", "id"), "id", "left")
+                           .withColumn("group", F.coalesce("root", "id")).drop("root")).checkpoint()
+        # Gatherings go on while they join groups; what remains is compared completely.
+        rows, pairs = held.agg(F.count(F.lit(1)), F.coalesce(F.sum("foreign"), F.lit(0)) / 2).first()
+        every = pairs <= MANY_PAIRS * rows or 2 * found.count() < tried.count()
+        turn += 1
 
     classes = nodes.join(roots.withColumnRenamed("node", "id"), "id", "left").select(
         "node", "check", "n_shingles", F.coalesce("root", "id").alias("component_id"))
