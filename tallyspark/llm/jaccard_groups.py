@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark.llm.components import smallest_reachable
-from tallyspark.llm.prefilter import drop_unwanted
+from tallyspark.llm.prefilter import drop_unwanted, free_shuffles
 from tallyspark.llm.words import columns, distinct, mix, shared_count, shingle_sets
 from tallyspark.session import ensure_spark_checkpoint
 
@@ -209,11 +209,13 @@ def similar_classes(docs: DataFrame, width: int = 5, percent: int = 80, key: str
     size = nodes.select("node", "id", F.col("n_shingles").alias("size"))
     postings = (leading.join(shared, "shingle").distinct().join(size, "node")
                 .select("shingle", "id", "size", "last").checkpoint())
+    del leading, shared
     held, links, turn, every = postings.withColumn("group", F.col("id")), None, 0, False
     while True:
         tried = (opened(held, percent) if every else gathered(held, percent, turn)).checkpoint()
         found = linked(tried, docs, width, percent, key, text).checkpoint()
         links = found if links is None else links.union(found)
+        free_shuffles(spark)
         roots = smallest_reachable(links)
         if every:
             break

@@ -8,6 +8,7 @@ best-fit. Pieces are then numbered within their length in parallel and take the
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from unicodedata import is_normalized
@@ -47,11 +48,11 @@ class WordTokenizer:
             text = word.decode()
             if text.isalpha() and max(text) < "\u0250" and text.lower() == text and is_normalized("NFC", text):
                 symbols = word.decode("latin-1").translate(BYTE_SYMBOLS)
-                self.known[word] = np.array([t.id for t in self.tokenizer.model.tokenize(symbols)], "<u4").tobytes()
+                self.known[word] = array("I", [t.id for t in self.tokenizer.model.tokenize(symbols)]).tobytes()
             else:
                 new.append(word)
         found = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        self.known.update((w, np.array(e.ids, dtype="<u4").tobytes()) for w, e in zip(new, found, strict=True))
+        self.known.update((w, array("I", e.ids).tobytes()) for w, e in zip(new, found, strict=True))
 
     def learn(self, words: set[bytes]) -> None:
         """Encode new words; one that ends in commas or stops shares the ids of the word before them."""

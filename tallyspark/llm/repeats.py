@@ -15,10 +15,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from tallyspark.llm.prefilter import drop_unwanted, free_shuffles, split_wanted
 from tallyspark.llm.words import BYTE_VALUES, DOWN, UP, columns, hash_spans, mix, utf8
 from tallyspark.session import ensure_spark_checkpoint
 
@@ -79,22 +80,19 @@ def earlier_in_batch(value: np.ndarray, doc: np.ndarray, start: np.ndarray) -> n
 
 
 def corpus_order(batch: pa.RecordBatch) -> np.ndarray:
-    """Number the rows of a batch by (document, version), NULL documents first."""
+    """Number the rows of a batch by (document, version)."""
     doc = batch.column("doc")
-    table = pa.table({"none": doc.is_valid().cast(pa.int8()), "doc": doc, "version": batch.column("version")})
-    order = table.combine_chunks().sort_by([(n, "ascending") for n in table.column_names])
-    keys = np.column_stack([order["none"].to_numpy(), order["doc"].fill_null(0).to_numpy(), order["version"].to_numpy()])
-    lookup = {tuple(k): i for i, k in enumerate(keys.tolist())}
-    own = zip(table["none"].to_pylist(), table["doc"].fill_null(0).to_pylist(), table["version"].to_pylist(), strict=True)
-    return np.array([lookup[k] for k in own], dtype=np.int64)
+    keys = np.column_stack([doc.to_numpy(), batch.column("version").to_numpy().astype(np.int64)])
+    return np.unique(keys, axis=0, return_inverse=True)[1].ravel()
 
 
 def _rows(batch: pa.RecordBatch, row: np.ndarray, *found: np.ndarray, names: list[str]) -> pa.RecordBatch:
     at = pa.array(row)
+    found = tuple(f.astype(np.int32) if n in ("start", "windows") else f for f, n in zip(found, names, strict=True))
     return columns(batch.column("doc").take(at), batch.column("version").take(at), *found, names=["doc", "version", *names])
 
 
-RUN = "doc long, version long, start long, windows long"
+RUN = "doc long, version short, start int, windows int"
 
 
 def contexts(texts: DataFrame, length: int) -> DataFrame:
@@ -156,26 +154,37 @@ def remove_repeats(docs: DataFrame, length: int = 100, key: str = "doc_id", text
     ensure_spark_checkpoint(docs.sparkSession)
     added = ["n_bytes", "n_removed", "n_spans", "kept"]
     docs = docs.drop(*[c for c in added if c not in (key, text)])
-    own = docs.withColumn("_version", F.xxhash64(key, text))
-    texts = own.select(F.col(key).cast("long").alias("doc"), F.col("_version").alias("version"),
-                       F.col(text).alias("text"))
+    # A version tells texts apart that share a key; without a key, the text's hash stands in.
+    digest = F.xxhash64(F.coalesce(F.col(text), F.lit("")))
+    own = docs.withColumns({"_doc": F.coalesce(F.col(key).cast("long"), F.shiftright(digest, 1) - (1 << 62)),
+                            "_version": F.pmod(digest, F.lit(32768)).cast("short")})
+    texts = own.select(F.col("_doc").alias("doc"), F.col("_version").alias("version"), F.col(text).alias("text"))
+
+    def not_first(value: str) -> Column:
+        return F.rank().over(Window.partitionBy(*value.split()).orderBy("doc", "version", "start")) > 1
+
+    def runs(which: Column) -> Column:
+        return F.collect_set(F.when(which, F.struct("start", "windows")))
 
     by_anchor = Window.partitionBy("anchor")
     sampled = (contexts(texts, length)
                .withColumn("low", F.min("context").over(by_anchor)).withColumn("high", F.max("context").over(by_anchor))
-               .withColumn("first", F.rank().over(Window.partitionBy("anchor", "context").orderBy("doc", "version", "start")) == 1)
-               .withColumn("again", F.col("again") | ~F.col("first"))
-               .where("again or low != high").select("doc", "version", "start", "windows", "again").checkpoint())
-
-    def per_document(runs: DataFrame) -> DataFrame:
-        return runs.groupBy("version").agg(F.collect_list(F.struct("start", "windows")).alias("runs"))
-
-    unsettled = per_document(sampled.where("not again").dropDuplicates(["version", "start"]))
-    windows = single_windows(texts.join(unsettled, "version").select("doc", "version", "text", "runs"), length)
-    merged = (windows.withColumn("first", F.rank().over(
-        Window.partitionBy("value").orderBy("doc", "version", "start")) == 1).where("again or not first"))
-    covered = per_document(sampled.where("again").select("version", "start", "windows")
-                           .union(merged.select("version", "start", "windows")))
+               .withColumn("again", F.col("again") | not_first("anchor context")).where("again or low != high")
+               .groupBy("doc", "version").agg(runs(F.col("again")).alias("settled"), runs(~F.col("again")).alias("runs"))
+               .checkpoint())
+    free_shuffles(docs.sparkSession)
+    unsettled = sampled.where(F.size("runs") > 0).select("doc", "version", "runs")
+    spans = drop_unwanted(texts, unsettled, "doc").join(unsettled, ["doc", "version"])
+    merged = (single_windows(spans.select("doc", "version", "text", "runs"), length)
+              .withColumn("again", F.col("again") | not_first("value")).where("again")
+              .groupBy("doc", "version").agg(runs(F.lit(True)).alias("single")).checkpoint())
+    del spans
+    free_shuffles(docs.sparkSession)
+    nothing = F.array().cast("array<struct<start:int,windows:int>>")
+    covered = (sampled.select("doc", "version", "settled").join(merged, ["doc", "version"], "full")
+               .select(F.col("doc").alias("_doc"), F.col("version").alias("_version"),
+                       F.concat(F.coalesce("settled", nothing), F.coalesce("single", nothing)).alias("_runs"))
+               .where(F.size("_runs") > 0))
 
     held = docs.drop(text).columns
 
@@ -208,6 +217,8 @@ def remove_repeats(docs: DataFrame, length: int = 100, key: str = "doc_id", text
     schema = docs.select(*held).schema
     for name in added[:3]:
         schema = schema.add(name, "long")
-    marked = own.withColumnRenamed(text, "_text").join(
-        covered.select(F.col("version").alias("_version"), F.col("runs").alias("_runs")), "_version", "left")
-    return marked.select(*held, "_text", "_runs").mapInArrow(cut, schema.add("kept", "binary"))
+    # Documents without repeats need no join, so their texts stay where they are.
+    touched, clean = split_wanted(own.withColumnRenamed(text, "_text"), covered, "_doc")
+    marked = touched.join(covered, ["_doc", "_version"], "left").select(*held, "_text", "_runs")
+    return marked.union(clean.select(*held, "_text", F.lit(None).cast("array<struct<start:int,windows:int>>"))).mapInArrow(
+        cut, schema.add("kept", "binary"))
