@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark.llm.words import combine, distinct, word_hashes
-from tallyspark.session import ensure_spark_checkpoint
 
 BLOCK_SHINGLES = 2_000_000
 FILTER_BITS = 22
@@ -60,7 +59,6 @@ def find_items(docs: DataFrame, items: DataFrame, width: int = 5, percent: int =
     empty table on either side gives an empty result.
     """
     spark = docs.sparkSession
-    ensure_spark_checkpoint(spark)
     item_kind, doc_kind = items.schema[item_key].dataType, docs.schema[key].dataType
     schema = f"`{item_key}` {item_kind.simpleString()}, `{key}` {doc_kind.simpleString()}, shared long, item_shingles long"
     sized = items.select(F.col(item_key).alias("name"), F.col(item_text).alias("text")).where(

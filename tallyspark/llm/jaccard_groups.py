@@ -17,9 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark.llm.components import smallest_reachable
-from tallyspark.llm.prefilter import drop_unwanted, free_shuffles
+from tallyspark.llm.prefilter import drop_unwanted
+from tallyspark.llm.storing import stored
 from tallyspark.llm.words import columns, distinct, mix, shared_count, shingle_sets
-from tallyspark.session import ensure_spark_checkpoint
 
 COMMON_SHINGLES = 2_000_000
 GATHERING = 3
@@ -195,32 +195,28 @@ def similar_classes(docs: DataFrame, width: int = 5, percent: int = 80, key: str
     ``key`` is a long that identifies a text; rows that repeat one get equal results, and rows
     with a NULL key take part only through equal texts. An empty table gives an empty result.
     """
-    spark = docs.sparkSession
-    ensure_spark_checkpoint(spark)
     added = ["n_shingles", "component_id", "node", "check"]
     docs = docs.drop(*[c for c in added if c != text and c != key])
-    signed = shingle_signatures(docs, width, text).checkpoint()
-    nodes = (signed.where("n_shingles > 0").groupBy("node", "check", "n_shingles")
-             .agg(F.min(key).alias("id")).where("id is not null").checkpoint())
+    signed = stored(shingle_signatures(docs, width, text))
+    nodes = stored(signed.where("n_shingles > 0").groupBy("node", "check", "n_shingles")
+             .agg(F.min(key).alias("id")).where("id is not null"))
 
     leading = leading_shingles(docs, width, percent, common_shingles(docs, width, text), text)
     shared = (leading.groupBy("shingle").agg(F.min("node").alias("low"), F.max("node").alias("high"))
               .where("low != high").select("shingle"))
     size = nodes.select("node", "id", F.col("n_shingles").alias("size"))
-    postings = (leading.join(shared, "shingle").distinct().join(size, "node")
-                .select("shingle", "id", "size", "last").checkpoint())
-    del leading, shared
+    postings = stored(leading.join(shared, "shingle").distinct().join(size, "node")
+                .select("shingle", "id", "size", "last"))
     held, links, turn, every = postings.withColumn("group", F.col("id")), None, 0, False
     while True:
-        tried = (opened(held, percent) if every else gathered(held, percent, turn)).checkpoint()
-        found = linked(tried, docs, width, percent, key, text).checkpoint()
+        tried = stored(opened(held, percent) if every else gathered(held, percent, turn))
+        found = stored(linked(tried, docs, width, percent, key, text))
         links = found if links is None else links.union(found)
-        free_shuffles(spark)
         roots = smallest_reachable(links)
         if every:
             break
-        held = matrix_rows(postings.join(roots.withColumnRenamed("node", "id"), "id", "left")
-                           .withColumn("group", F.coalesce("root", "id")).drop("root")).checkpoint()
+        held = stored(matrix_rows(postings.join(roots.withColumnRenamed("node", "id"), "id", "left")
+                           .withColumn("group", F.coalesce("root", "id")).drop("root")))
         # Gatherings go on while they join groups; what remains is compared completely.
         rows, pairs = held.agg(F.count(F.lit(1)), F.coalesce(F.sum("foreign"), F.lit(0)) / 2).first()
         every = pairs <= MANY_PAIRS * rows or 2 * found.count() < tried.count()

@@ -18,8 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
+from tallyspark.llm.storing import stored
 from tallyspark.llm.words import FOLDED_VALUES, columns, hash_spans, utf8, word_spans
-from tallyspark.session import ensure_spark_checkpoint
 
 OWN_CLASSES = 4096
 ENDINGS = 1024
@@ -220,11 +220,10 @@ def score_texts(docs: DataFrame, training: Column, text: str = "text") -> DataFr
     gives an empty result. A training set without rows leaves only the smoothing.
     """
     spark = docs.sparkSession
-    ensure_spark_checkpoint(spark)
     added = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
     docs = docs.drop(*[c for c in added if c != text])
     texts = docs.where(training).select(F.col(text).alias("text"))
-    counts = count_words(texts).checkpoint()
+    counts = stored(count_words(texts))
     words = vocabulary(counts)
     shared = spark.sparkContext.broadcast((words, train(texts, words)))
     held = [c for c in docs.columns if c != text]
@@ -255,8 +254,8 @@ def score_texts(docs: DataFrame, training: Column, text: str = "text") -> DataFr
     for name, kind in (("n_tokens", "long"), ("n_known", "long"), ("base_score", "double"), ("score", "double"),
                        ("_rare", ArrayType(LongType()))):
         schema = schema.add(name, kind)
-    scored = (docs.withColumnRenamed(text, "_text").select(*held, "_text").mapInArrow(score, schema)
-              .withColumn("_row", F.monotonically_increasing_id()).checkpoint())
+    scored = stored(docs.withColumnRenamed(text, "_text").select(*held, "_text").mapInArrow(score, schema)
+              .withColumn("_row", F.monotonically_increasing_id()))
     # Words outside the held ones get their counts from the full table.
     rare = (scored.select("_row", F.explode("_rare").alias("word")).join(counts.select("word", "times"), "word", "left")
             .groupBy("_row").agg(F.count("times").alias("_seen"),

@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark.llm.words import BYTE_VALUES, SPACE, combine, hash_spans, mix, row_sums, utf8, word_spans
-from tallyspark.session import ensure_spark_checkpoint
 
 GOOD, POOR, NONE = 0, 1, 2
 TRAINING_TEXTS = 6_000
@@ -127,7 +126,6 @@ def score_quality(docs: DataFrame, text: str = "text") -> DataFrame:
     gives an empty result. Input columns named like an added one are replaced.
     """
     spark = docs.sparkSession
-    ensure_spark_checkpoint(spark)
     added = ["quality", "good", "label_quality"]
     docs = docs.drop(*[c for c in added if c != text])
     names = list(LABELLERS)

@@ -19,9 +19,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tallyspark.llm.prefilter import drop_unwanted, free_shuffles, split_wanted
+from tallyspark.llm.prefilter import drop_unwanted, split_wanted
+from tallyspark.llm.storing import stored
 from tallyspark.llm.words import BYTE_VALUES, DOWN, UP, columns, hash_spans, mix, utf8
-from tallyspark.session import ensure_spark_checkpoint
 
 ANCHOR = 32
 STARTS = 1 << 19
@@ -151,7 +151,6 @@ def remove_repeats(docs: DataFrame, length: int = 100, key: str = "doc_id", text
     is valid UTF-8. NULL counts as empty and comes before other keys; rows that repeat key and
     text are one document and do not remove each other; an empty table gives an empty result.
     """
-    ensure_spark_checkpoint(docs.sparkSession)
     added = ["n_bytes", "n_removed", "n_spans", "kept"]
     docs = docs.drop(*[c for c in added if c not in (key, text)])
     # A version tells texts apart that share a key; without a key, the text's hash stands in.
@@ -167,19 +166,15 @@ def remove_repeats(docs: DataFrame, length: int = 100, key: str = "doc_id", text
         return F.collect_set(F.when(which, F.struct("start", "windows")))
 
     by_anchor = Window.partitionBy("anchor")
-    sampled = (contexts(texts, length)
+    sampled = stored(contexts(texts, length)
                .withColumn("low", F.min("context").over(by_anchor)).withColumn("high", F.max("context").over(by_anchor))
                .withColumn("again", F.col("again") | not_first("anchor context")).where("again or low != high")
-               .groupBy("doc", "version").agg(runs(F.col("again")).alias("settled"), runs(~F.col("again")).alias("runs"))
-               .checkpoint())
-    free_shuffles(docs.sparkSession)
+               .groupBy("doc", "version").agg(runs(F.col("again")).alias("settled"), runs(~F.col("again")).alias("runs")))
     unsettled = sampled.where(F.size("runs") > 0).select("doc", "version", "runs")
     spans = drop_unwanted(texts, unsettled, "doc").join(unsettled, ["doc", "version"])
-    merged = (single_windows(spans.select("doc", "version", "text", "runs"), length)
+    merged = stored(single_windows(spans.select("doc", "version", "text", "runs"), length)
               .withColumn("again", F.col("again") | not_first("value")).where("again")
-              .groupBy("doc", "version").agg(runs(F.lit(True)).alias("single")).checkpoint())
-    del spans
-    free_shuffles(docs.sparkSession)
+              .groupBy("doc", "version").agg(runs(F.lit(True)).alias("single")))
     nothing = F.array().cast("array<struct<start:int,windows:int>>")
     covered = (sampled.select("doc", "version", "settled").join(merged, ["doc", "version"], "full")
                .select(F.col("doc").alias("_doc"), F.col("version").alias("_version"),
