@@ -25,8 +25,8 @@ def _bank(spark: SparkSession, folder: str) -> DataFrame:
     return bank
 
 
-def _accepted(spark: SparkSession, folder: str) -> DataFrame:
-    return A.accepted_events(tables.attempts(spark, folder), tables.exam_events(spark, folder))
+def _accepted(spark: SparkSession, folder: str, *kinds: str) -> DataFrame:
+    return A.accepted_events(tables.attempts(spark, folder), tables.exam_events(spark, folder), kinds)
 
 
 def _papers(spark: SparkSession, folder: str, bank: DataFrame) -> DataFrame:
@@ -64,11 +64,11 @@ def rejected_exam_events(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def latest_answers(spark: SparkSession, folder: str) -> DataFrame:
-    return A.latest_answers(_accepted(spark, folder), _bank(spark, folder))
+    return A.latest_answers(_accepted(spark, folder, "view", "answer"), _bank(spark, folder))
 
 
 def flagged_questions(spark: SparkSession, folder: str) -> DataFrame:
-    return A.flagged_questions(_accepted(spark, folder), _bank(spark, folder))
+    return A.flagged_questions(_accepted(spark, folder, "flag"), _bank(spark, folder))
 
 
 def visit_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,7 +89,7 @@ def attempt_progress(spark: SparkSession, folder: str) -> DataFrame:
 
 def grade_responses(spark: SparkSession, folder: str) -> DataFrame:
     bank = _bank(spark, folder)
-    latest = A.latest_answers(_accepted(spark, folder), bank)
+    latest = A.latest_answers(_accepted(spark, folder, "view", "answer"), bank)
     return A.grade_responses(_papers(spark, folder, bank), bank, latest)
 
 
@@ -99,7 +99,7 @@ def _responses(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame,
     A.validate_bank_columns(questions)
     bank = A.clean_questions(questions)
     size = A.require_questions(bank)
-    return A.graded_responses(_accepted(spark, folder), bank), bank, size
+    return A.graded_responses(_accepted(spark, folder, "answer"), bank), bank, size
 
 
 def exam_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -112,7 +112,7 @@ def band_distribution(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def time_taken(spark: SparkSession, folder: str) -> DataFrame:
-    return A.time_taken(tables.attempts(spark, folder), _accepted(spark, folder), FINISHED_AS_OF)
+    return A.time_taken(tables.attempts(spark, folder), _accepted(spark, folder, "submit"), FINISHED_AS_OF)
 
 
 def attempt_clock(spark: SparkSession, folder: str) -> DataFrame:
@@ -132,7 +132,7 @@ def question_difficulty(spark: SparkSession, folder: str) -> DataFrame:
 
 def choice_distribution(spark: SparkSession, folder: str) -> DataFrame:
     bank = _bank(spark, folder)
-    return A.choice_distribution(A.latest_answers(_accepted(spark, folder), bank), bank)
+    return A.choice_distribution(A.latest_answers(_accepted(spark, folder, "view", "answer"), bank), bank)
 
 
 def approx_score_percentiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -150,7 +150,7 @@ def grade_exam_attempts(spark: SparkSession, folder: str) -> DataFrame:
     bank = A.clean_questions(questions)
     size = A.require_questions(bank)
     attempts = tables.attempts(spark, folder)
-    accepted = A.accepted_events(attempts, tables.exam_events(spark, folder))
+    accepted = _accepted(spark, folder, "answer")
     return A.grade_attempts(attempts, accepted, bank, size)
 
 
@@ -166,3 +166,8 @@ def question_discrimination(spark: SparkSession, folder: str) -> DataFrame:
     responses = cut_lineage(responses)
     scores = A.scores_from_responses(tables.attempts(spark, folder), responses, size)
     return A.question_discrimination(responses, scores, bank)
+
+
+def practice_questions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each candidate should practise: questions missed in their latest attempt."""
+    return A.practice_questions(grade_responses(spark, folder), tables.attempts(spark, folder))

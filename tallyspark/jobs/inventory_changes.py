@@ -1,8 +1,9 @@
 """Jobs that change the catalogue or the ledger.
 
 Each job computes its per-request outcomes and the new tables. Jobs that
-write publish both tables together into a store under the session's shared
-checkpoint folder (see ``sources.store``) and return the outcomes.
+write publish both tables together (see ``sources.store``) and return the
+outcomes. ``target`` names the store to change, for example ``folder`` itself;
+without it the change goes into a new store under the shared checkpoint folder.
 """
 
 from __future__ import annotations
@@ -22,12 +23,11 @@ CLEARANCE_CATEGORY = "clearance"
 UNKNOWN_KEY = "ffffffff-ffff-4fff-8fff-ffffffffffff"
 
 
-def _publish(spark: SparkSession, job: str, products: DataFrame, ledger: DataFrame | None = None,
-             appended: DataFrame | None = None) -> str:
-    """Commit the change as version 1 of a fresh store under the shared checkpoint folder."""
-    target = scratch_path(spark, job)
-    return store.publish_inventory(spark, products, target, ledger=ledger, appended=appended,
-                                   version="000000000001")
+def _publish(spark: SparkSession, folder: str, target: str | None, job: str, products: DataFrame,
+             ledger: DataFrame | None = None, appended: DataFrame | None = None) -> None:
+    """Commit the change to ``target``, continuing the ledger of ``folder``."""
+    store.publish_inventory(spark, products, target or scratch_path(spark, job), ledger=ledger,
+                            appended=appended, base=folder)
 
 
 def clean_product_uploads(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,9 +38,10 @@ def validate_product_uploads(spark: SparkSession, folder: str) -> DataFrame:
     return catalog.validate_product_uploads(tables.product_uploads(spark, folder))
 
 
-def add_products(spark: SparkSession, folder: str) -> DataFrame:
+def add_products(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Treat every uploaded row as one manual entry and add the acceptable ones."""
     result = catalog.add_products(tables.products(spark, folder), tables.product_uploads(spark, folder))
+    _publish(spark, folder, target, "add-products", result.products)
     return result.outcomes
 
 
@@ -59,18 +60,18 @@ def set_stock(spark: SparkSession, folder: str) -> DataFrame:
     return catalog.set_stock(tables.products(spark, folder), levels)
 
 
-def delete_products_cascade(spark: SparkSession, folder: str) -> DataFrame:
+def delete_products_cascade(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     products = tables.products(spark, folder)
     keys = catalog.category_keys(products, CLEARANCE_CATEGORY, [UNKNOWN_KEY])
     result = catalog.delete_products(products, tables.ledger(spark, folder), keys)
-    _publish(spark, "delete-products", result.products, ledger=result.ledger)
+    _publish(spark, folder, target, "delete-products", result.products, ledger=result.ledger)
     return result.outcomes
 
 
-def apply_product_edits(spark: SparkSession, folder: str) -> DataFrame:
+def apply_product_edits(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     result = catalog.apply_product_edits(tables.products(spark, folder), tables.ledger(spark, folder),
                                          tables.product_edits(spark, folder))
-    _publish(spark, "product-edits", result.products, ledger=result.ledger)
+    _publish(spark, folder, target, "product-edits", result.products, ledger=result.ledger)
     return result.outcomes
 
 
@@ -84,24 +85,24 @@ def check_availability(spark: SparkSession, folder: str) -> DataFrame:
     return ledger.check_availability(tables.products(spark, folder), tables.movements(spark, folder))
 
 
-def append_ledger_rows(spark: SparkSession, folder: str) -> DataFrame:
+def append_ledger_rows(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     result = ledger.append_ledger_rows(tables.products(spark, folder), tables.ledger(spark, folder),
                                        tables.movements(spark, folder))
-    _publish(spark, "append-ledger", result.products, appended=result.appended)
+    _publish(spark, folder, target, "append-ledger", result.products, appended=result.appended)
     return result.outcomes
 
 
-def receive_stock_batch(spark: SparkSession, folder: str) -> DataFrame:
+def receive_stock_batch(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     result = ledger.receive_stock(tables.products(spark, folder), tables.ledger(spark, folder),
                                   tables.movements(spark, folder))
-    _publish(spark, "receive-stock", result.products, appended=result.appended)
+    _publish(spark, folder, target, "receive-stock", result.products, appended=result.appended)
     return result.outcomes
 
 
-def apply_stock_movements(spark: SparkSession, folder: str) -> DataFrame:
+def apply_stock_movements(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     result = ledger.apply_movements(tables.products(spark, folder), tables.ledger(spark, folder),
                                     tables.movements(spark, folder))
-    _publish(spark, "stock-movements", result.products, appended=result.appended)
+    _publish(spark, folder, target, "stock-movements", result.products, appended=result.appended)
     return result.outcomes
 
 
@@ -114,12 +115,17 @@ def allocate_unique_ids(spark: SparkSession, folder: str) -> DataFrame:
     return catalog.allocate_unique_ids(tables.products(spark, folder), tables.product_uploads(spark, folder))
 
 
-def import_product_uploads(spark: SparkSession, folder: str) -> DataFrame:
+def import_product_uploads(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     result = catalog.import_products(tables.products(spark, folder), tables.product_uploads(spark, folder))
-    _publish(spark, "import-products", result.products)
+    _publish(spark, folder, target, "import-products", result.products)
     return result.outcomes
 
 
+def import_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per uploaded file, how many rows an import adds and the numbers of the rows it skips."""
+    return catalog.import_report(tables.product_uploads(spark, folder))
+
+
 def stock_card(spark: SparkSession, folder: str) -> DataFrame:
     """Per product and date, units received and sold by accepted requests and the closing stock."""
     applied = fold_movements(tables.products(spark, folder), tables.movements(spark, folder))

@@ -37,11 +37,13 @@ def list_transactions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stock_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.stock_summary(*_inventory(spark, folder))
+    """Largest total first; reports that add the summary up again drop the sort."""
+    return reports.stock_summary(*_inventory(spark, folder)).orderBy(F.desc("total_added"), "id", "name", "category")
 
 
 def sales_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.sales_summary(*_inventory(spark, folder))
+    """Largest total first; reports that add the summary up again drop the sort."""
+    return reports.sales_summary(*_inventory(spark, folder)).orderBy(F.desc("total_sold"), "id", "name", "category")
 
 
 def inventory_kpis(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,7 +69,8 @@ def transaction_history_by_uuid(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def transaction_totals(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.transaction_totals(transaction_history(spark, folder))
+    products, ledger = _inventory(spark, folder)
+    return reports.transaction_totals(ledger, products)
 
 
 def restocked_products(spark: SparkSession, folder: str) -> DataFrame:
@@ -213,3 +216,13 @@ COVER_AS_OF = dt.datetime(2025, 12, 15, 0, 0, 0)
 def stock_cover_days(spark: SparkSession, folder: str) -> DataFrame:
     """Days of stock left per product at its selling rate over the 30 days before the run date."""
     return reports.stock_cover(*_inventory(spark, folder), COVER_AS_OF)
+
+
+# Categories chosen in the history page's scheduled run.
+HISTORY_CATEGORIES = ["Hardware", "Tools"]
+
+
+def history_filter_choices(spark: SparkSession, folder: str) -> DataFrame:
+    """The choices that the transaction history's filters offer."""
+    products, ledger = _inventory(spark, folder)
+    return reports.history_filter_choices(ledger, products, HISTORY_CATEGORIES)

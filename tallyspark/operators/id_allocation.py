@@ -48,8 +48,9 @@ from tallyspark.session import cut_lineage
 
 # A slot text: anything followed by a parenthesised whole number from 1 with no
 # leading zero, as produced by numbering.
-SLOT_PATTERN = r"^(.*)\(([1-9][0-9]*)\)$"
-TRAILING_SLOTS = r"((\([1-9][0-9]*\))*)$"
+# Codes may hold line breaks, so "." matches them and the end is that of the text.
+SLOT_PATTERN = r"(?s)^(.*)\(([1-9][0-9]*)\)\z"
+TRAILING_SLOTS = r"((\([1-9][0-9]*\))*)\z"
 
 
 def parent_of(code: Column) -> Column:

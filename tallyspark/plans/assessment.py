@@ -38,8 +38,6 @@ OPTION_COLUMNS = [f"option{i}" for i in range(1, 7)]
 OPTION_LABELS = "ABCDEF"
 PREVIEW_CHARS = 60
 NOT_ANSWERED = "Not Answered"
-# A bank is joined by broadcast; a paper of more questions than this is refused.
-MAX_BANK_QUESTIONS = 100_000
 
 
 class EmptyBankError(ValueError):
@@ -75,13 +73,10 @@ def clean_questions(questions: DataFrame) -> DataFrame:
 
 
 def require_questions(bank: DataFrame) -> int:
-    """Refuse an empty bank or one too large to join by broadcast; return its size."""
+    """Refuse an empty bank; return its size."""
     size = bank.count()
     if size == 0:
         raise EmptyBankError("the question bank has no usable question")
-    if size > MAX_BANK_QUESTIONS:
-        raise InvalidBankError(f"the question bank has {size} questions; at most "
-                               f"{MAX_BANK_QUESTIONS} can form one paper")
     return size
 
 
@@ -144,12 +139,12 @@ def new_attempts(sittings: DataFrame, bank_size: int,
 def start_attempts(attempts: DataFrame, bank: DataFrame) -> DataFrame:
     """Every attempt's paper: all usable questions in bank order, positions from 0.
 
-    The bank's ids are gathered into one sorted array (a single row, bounded by
-    the bank size check) that is broadcast and exploded per attempt.
+    One attempt's paper is one array of question ids, held in a single row and
+    exploded per attempt.
     """
     paper = bank.agg(F.array_sort(F.collect_list("question_id")).alias("paper"))
     return (attempts.select("attempt_id")
-            .crossJoin(F.broadcast(paper))
+            .crossJoin(paper)
             .select("attempt_id", F.posexplode("paper").alias("position", "question_id"))
             .select("attempt_id", F.col("position").cast("int"), "question_id"))
 
@@ -168,9 +163,12 @@ def shuffle_papers(papers: DataFrame, seed: int) -> DataFrame:
 
 # ---------------------------------------------------------------- which events count
 
-def classify_events(attempts: DataFrame, exam_events: DataFrame) -> DataFrame:
+def classify_events(attempts: DataFrame, exam_events: DataFrame, kinds: tuple[str, ...] = ()) -> DataFrame:
     """Every distinct event with ``reason``: NULL when it counts, else why not.
 
+    With ``kinds``, events of other kinds are left out in the scan already; submits
+    stay, since they decide what counts.
+
     Reasons, first that applies: ``unknown_attempt``, ``after_submit`` (later
     than the attempt's first submit) and ``past_deadline`` (more than
     ``limit_s - 1`` seconds in).
@@ -180,6 +178,8 @@ def classify_events(attempts: DataFrame, exam_events: DataFrame) -> DataFrame:
     per-attempt or per-question aggregation downstream reuse that partitioning.
     An attempt is one sitting, so no partition key grows with the data.
     """
+    if kinds:
+        exam_events = exam_events.where(F.col("kind").isin(*kinds, "submit"))
     events = (exam_events.repartition("attempt_id")
               .dropDuplicates(["attempt_id", "seq"])
               .withColumn("_first_submit", F.min(F.when(F.col("kind") == "submit", F.col("seq")))
@@ -195,9 +195,9 @@ def classify_events(attempts: DataFrame, exam_events: DataFrame) -> DataFrame:
 EVENT_COLUMNS = ["attempt_id", "seq", "elapsed_ms", "kind", "question_id", "choice"]
 
 
-def accepted_events(attempts: DataFrame, exam_events: DataFrame) -> DataFrame:
-    """The events grading uses, one row per distinct event."""
-    return classify_events(attempts, exam_events).where(F.col("reason").isNull()).select(*EVENT_COLUMNS)
+def accepted_events(attempts: DataFrame, exam_events: DataFrame, kinds: tuple[str, ...] = ()) -> DataFrame:
+    """The events grading uses, one row per distinct event; with ``kinds``, only those and submits."""
+    return classify_events(attempts, exam_events, kinds).where(F.col("reason").isNull()).select(*EVENT_COLUMNS)
 
 
 def rejected_events(attempts: DataFrame, exam_events: DataFrame) -> DataFrame:
@@ -546,3 +546,21 @@ def question_discrimination(responses: DataFrame, scores: DataFrame, bank: DataF
             .join(hits, "question_id", "left")
             .select("question_id", "upper_n", "lower_n", p_upper.alias("p_upper"),
                     p_lower.alias("p_lower"), (p_upper - p_lower).alias("discrimination")))
+
+
+def practice_questions(graded: DataFrame, attempts: DataFrame) -> DataFrame:
+    """Per candidate, the questions wrong in their latest attempt, most often missed first.
+
+    ``graded`` has a row for each attempt and question. The latest attempt is the one started
+    last, ties by the highest id. Returns ``candidate_id, question_id, times_wrong, position``.
+    """
+    sat = attempts.select("attempt_id", "candidate_id", "started_at").dropDuplicates(["attempt_id"])
+    latest = sat.groupBy("candidate_id").agg(
+        F.max(F.struct("started_at", "attempt_id"))["attempt_id"].alias("latest"))
+    wrong = (graded.where(~F.col("correct")).join(sat.select("attempt_id", "candidate_id"), "attempt_id")
+             .join(latest, "candidate_id"))
+    missed = wrong.groupBy("candidate_id", "question_id").agg(
+        F.count(F.lit(1)).alias("times_wrong"), F.bool_or(F.col("attempt_id") == F.col("latest")).alias("_now"))
+    order = Window.partitionBy("candidate_id").orderBy(F.desc("times_wrong"), "question_id")
+    return (missed.where("_now").withColumn("position", F.row_number().over(order))
+            .select("candidate_id", "question_id", "times_wrong", "position"))

@@ -314,6 +314,14 @@ def allocate_unique_ids(products: DataFrame, uploads: DataFrame) -> DataFrame:
     return allocate_ids(products.select("id"), valid, ORDER_OF_SERVICE)
 
 
+def import_report(uploads: DataFrame) -> DataFrame:
+    """Per ``upload_id``: rows ``added`` by an import, and ``skipped_rows``, the refused row numbers in order."""
+    refused = upload_refusal(F.col("id"), F.col("name")).isNotNull()
+    return uploads.dropDuplicates(ORDER_OF_SERVICE).groupBy("upload_id").agg(
+        F.count_if(~refused).alias("added"),
+        F.array_sort(F.collect_list(F.when(refused, F.col("row_no")))).alias("skipped_rows"))
+
+
 @dataclass
 class Imported:
     outcomes: DataFrame   # upload_id, row_no, status, product_id, name, category

@@ -221,10 +221,31 @@ def sales_summary_kpis(summary: DataFrame) -> DataFrame:
                       F.try_divide(F.col("total_sold").cast("double"), F.col("rows")).alias("mean_sold"))
 
 
-def transaction_totals(history: DataFrame) -> DataFrame:
-    """Units added and sold over a transaction history, repeats included."""
-    return history.agg(_sum0("quantity_added").alias("total_added"),
-                       _sum0("quantity_sold").alias("total_sold"))
+def transaction_totals(ledger: DataFrame, products: DataFrame) -> DataFrame:
+    """Units added and sold over the name-matched history, where a ledger row counts once per product of its name.
+
+    Rows whose name no product has count once. Both sides are reduced to one row per name before they meet, so shared names repeat nothing.
+    """
+    moved = ledger.groupBy(F.col("product_name").alias("name")).agg(
+        F.sum("quantity_added").alias("_added"), F.sum("quantity_sold").alias("_sold"))
+    named = products.groupBy("name").agg(F.count(F.lit(1)).alias("_products"))
+    times = F.coalesce("_products", F.lit(1))
+    repeated = moved.join(named, "name", "left").select((F.col("_added") * times).alias("quantity_added"),
+                                                        (F.col("_sold") * times).alias("quantity_sold"))
+    return repeated.agg(_sum0("quantity_added").alias("total_added"), _sum0("quantity_sold").alias("total_sold"))
+
+
+def history_filter_choices(ledger: DataFrame, products: DataFrame, categories: list[str]) -> DataFrame:
+    """Choices for filtering the transaction history, as (``facet``, ``value``).
+
+    Every category of the history but NULL, and the product names of the chosen
+    categories, or all names when none is chosen.
+    """
+    moved = ledger.select(F.col("product_name").alias("name")).distinct()
+    held = products.select("name", "category").distinct().join(moved, "name", "left_semi")
+    chosen = held.where(F.col("category").isin(categories)) if categories else moved
+    return (held.where("category is not null").select(F.lit("category").alias("facet"), F.col("category").alias("value"))
+            .union(chosen.select(F.lit("product_name"), "name")).distinct())
 
 
 def transaction_page_totals(history: DataFrame) -> DataFrame:

@@ -2,32 +2,23 @@
 
 Layout of a store folder::
 
-    <location>/products.parquet              tables as first created or handed over
+    <location>/products.parquet          tables as first created or handed over
     <location>/ledger.parquet
-    <location>/v<version>/products.parquet    the whole catalogue after a change
-    <location>/v<version>/ledger.parquet      ledger rows written by the change
-    <location>/v<version>/_COMMITTED_<kind>   written last; marks the version usable
-
-A change never overwrites what a reader may still use. Its files go into a
-fresh version folder, which becomes visible only when the empty commit marker
-exists, after every write has succeeded. The marker also says what the
-version did to the ledger:
-
-* ``append``: ``ledger.parquet`` holds only the rows the change added
-  (receipts, sales, appends), so booking movements costs the new rows, not a
-  rewrite of the ledger;
-* ``full``: ``ledger.parquet`` is the whole ledger (edits that rename
-  products, deletes), which restarts the chain;
-* ``none``: the ledger did not change (catalogue imports).
-
-A reader takes the catalogue of the newest committed version and the ledger
-as the newest full snapshot (or the base table) plus every append committed
-after it, read in one scan. Versions are named by the caller (for example from
-a batch id) or numbered, so rerunning a change rewrites the same version.
+    <location>/changes/<unique>/...      files written by one attempt at a change
+    <location>/_versions/<version>.json  the files that make up both tables
+
+A change writes its files into a folder of its own and then commits by adding a
+version file, which lists every file of the catalogue and the ledger. Readers take the
+newest version file, so they see both tables before a change or after it, and an attempt
+that failed leaves nothing they would read. Booking movements writes only the new ledger
+rows and lists them after the files that were there before. A committed version stays as
+it is: committing it again does nothing, so a job may safely be rerun.
 """
 
 from __future__ import annotations
 
+import json
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,10 +27,6 @@ from pyspark.sql import functions as F
 from tallyspark import schemas
 from tallyspark.sources.tables import conform, table_path
 
-MARKER = "_COMMITTED_"
-KINDS = ("append", "full", "none")
-
-
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -51,21 +38,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def committed_versions(spark: SparkSession, location: str) -> list[tuple[str, str]]:
-    """(version folder name, ledger kind) of every committed version, oldest first."""
-    fs, hpath = _fs(spark, location)
+def committed_versions(spark: SparkSession, location: str) -> list[str]:
+    """Names of the committed versions, oldest first."""
+    fs, hpath = _fs(spark, f"{location.rstrip('/')}/_versions")
     if not fs.exists(hpath):
         return []
-    found = []
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if not (status.isDirectory() and name.startswith("v")):
-            continue
-        for kind in KINDS:
-            if fs.exists(status.getPath().suffix(f"/{MARKER}{kind}")):
-                found.append((name, kind))
-                break
-    return sorted(found)
+    names = [status.getPath().getName() for status in fs.listStatus(hpath)]
+    return sorted(name.removesuffix(".json") for name in names if name.endswith(".json") and name[0] not in "._")
 
 
 @dataclass
@@ -74,27 +53,35 @@ class Inventory:
     ledger: DataFrame
 
 
-def _paths(spark: SparkSession, location: str) -> tuple[str, list[str]]:
-    """The catalogue path and the ledger paths of the current state."""
+def current_files(spark: SparkSession, location: str) -> dict[str, list[str]]:
+    """The files of ``products`` and ``ledger`` in the store's current state."""
     root = location.rstrip("/")
     versions = committed_versions(spark, root)
-    products = table_path(f"{root}/{versions[-1][0]}" if versions else root, "products")
-    ledger = []
-    for name, kind in reversed(versions):
-        if kind in ("append", "full"):
-            ledger.append(table_path(f"{root}/{name}", "ledger"))
-        if kind == "full":
-            return products, ledger
-    ledger.append(table_path(root, "ledger"))
-    return products, ledger
+    if not versions:
+        return {name: [table_path(root, name)] for name in schemas.STORED_TABLES}
+    listing = spark.read.option("wholetext", True).text(f"{root}/_versions/{versions[-1]}.json").first()
+    return json.loads(listing[0])
+
+
+def _commit(spark: SparkSession, location: str, version: str, files: dict[str, list[str]]) -> None:
+    """Add the version file in one step; fails if someone else committed the version meanwhile."""
+    folder = f"{location.rstrip('/')}/_versions"
+    fs, draft = _fs(spark, f"{folder}/.{uuid.uuid4().hex}")
+    out = fs.create(draft, False)
+    out.write(bytearray(json.dumps(files).encode()))
+    out.close()
+    final = _fs(spark, f"{folder}/{version}.json")[1]
+    if fs.exists(final) or not fs.rename(draft, final):
+        fs.delete(draft, False)
+        raise RuntimeError(f"version {version} was committed by another writer")
 
 
 def read_inventory(spark: SparkSession, location: str) -> Inventory:
     """Scan the current catalogue and ledger of a store with their fixed schemas."""
-    products, ledger = _paths(spark, location)
+    files = current_files(spark, location)
     return Inventory(
-        products=conform(spark.read.parquet(products), schemas.PRODUCTS),
-        ledger=conform(spark.read.schema(schemas.LEDGER).parquet(*ledger), schemas.LEDGER),
+        products=conform(spark.read.parquet(*files["products"]), schemas.PRODUCTS),
+        ledger=conform(spark.read.schema(schemas.LEDGER).parquet(*files["ledger"]), schemas.LEDGER),
     )
 
 
@@ -128,29 +115,34 @@ def init_inventory(spark: SparkSession, location: str, reset: bool = False) -> D
 
 def _next_version(spark: SparkSession, location: str) -> str:
     versions = committed_versions(spark, location)
-    numbered = [int(name[1:]) for name, _ in versions if name[1:].isdigit()]
+    numbered = [int(name) for name in versions if name.isdigit()]
     return f"{(max(numbered) if numbered else 0) + 1:012d}"
 
 
 def publish_inventory(spark: SparkSession, products: DataFrame, location: str, *,
                       ledger: DataFrame | None = None, appended: DataFrame | None = None,
-                      version: str | None = None) -> str:
-    """Write a new version and commit it after every write has succeeded.
+                      version: str | None = None, base: str | None = None) -> str:
+    """Write a change and commit it after every write has succeeded.
 
     ``products`` is the whole new catalogue. Give ``appended`` for ledger rows
     added by the change, ``ledger`` for a whole new ledger, or neither when
-    the ledger did not change. Returns the version folder.
+    the ledger did not change. ``base`` is the store whose ledger is continued,
+    by default ``location`` itself. Returns the version; one that is committed
+    already is left alone.
     """
     if ledger is not None and appended is not None:
         raise ValueError("give the whole ledger or the appended rows, not both")
     root = location.rstrip("/")
+    if version in committed_versions(spark, root):
+        return version
     version = version or _next_version(spark, root)
-    folder = f"{root}/v{version}"
-    conform(products, schemas.PRODUCTS).write.mode("overwrite").parquet(table_path(folder, "products"))
-    rows, kind = (ledger, "full") if ledger is not None else (appended, "append") if appended is not None \
-        else (None, "none")
+    folder = f"{root}/changes/{uuid.uuid4().hex}"
+    files = {"products": [table_path(folder, "products")],
+             "ledger": [] if ledger is not None else current_files(spark, base or root)["ledger"]}
+    conform(products, schemas.PRODUCTS).write.parquet(files["products"][0])
+    rows = ledger if ledger is not None else appended
     if rows is not None:
-        conform(rows, schemas.LEDGER).write.mode("overwrite").parquet(table_path(folder, "ledger"))
-    fs, hpath = _fs(spark, f"{folder}/{MARKER}{kind}")
-    fs.create(hpath, True).close()
-    return folder
+        files["ledger"] = [*files["ledger"], table_path(folder, "ledger")]
+        conform(rows, schemas.LEDGER).write.parquet(files["ledger"][-1])
+    _commit(spark, root, version, files)
+    return version

@@ -105,7 +105,8 @@ def _apply_product(key: tuple, batches: Iterator[pd.DataFrame], state: GroupStat
     held_text = rest.to_json(orient="split", index=False, date_format="iso") if len(rest) else None
     state.update((known, balance, last_seq, held_text, pid, pname))
     if len(rest):
-        state.setTimeoutTimestamp(int(rest["arrived_ms"].astype("int64").min()) + 1)
+        # Held rows may include some behind the watermark that follow one still waited for.
+        state.setTimeoutTimestamp(int(waiting["arrived_ms"].astype("int64").min()) + 1)
     if out is not None:
         yield out
 

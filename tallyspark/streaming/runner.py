@@ -91,6 +91,8 @@ def run_until_idle(query: StreamingQuery, timeout_s: float = 600) -> None:
                 break
             last = batch
             time.sleep(0.5)
+        else:
+            raise TimeoutError(f"the stream still had work after {timeout_s:g} seconds; its sink is incomplete")
         if query.exception():
             raise query.exception()
     finally:

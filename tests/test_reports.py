@@ -6,6 +6,8 @@ import datetime as dt
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from tallyspark import schemas
 from tallyspark.plans import catalog, reports
 
@@ -62,10 +64,10 @@ def test_history_by_name_repeats_rows(shop):
     products, ledger = shop
     by_name = reports.transaction_history(ledger, products, on="name")
     assert by_name.count() == 10
-    assert rows(reports.transaction_totals(by_name)) == [(37, 13)]
+    assert rows(reports.transaction_totals(ledger, products)) == [(37, 13)]
     by_key = reports.transaction_history(ledger, products, on="uuid")
     assert by_key.count() == 6
-    assert rows(reports.transaction_totals(by_key)) == [(20, 8)]
+    assert rows(by_key.agg(F.sum("quantity_added"), F.sum("quantity_sold"))) == [(20, 8)]
 
 
 def test_filters_match_null_category_when_listed(shop):

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyspark import schemas
 from tallyspark.sources import csv_files, store
@@ -99,3 +100,38 @@ def test_uploaded_file_imports_end_to_end(spark, scratch):
     got = sorted((r.row_no, r.status, r.product_id) for r in result.outcomes.collect())
     assert got == [(1, "added", "5(1)"), (2, "added", "5(2)"), (3, "invalid", None)]
     assert result.products.count() == 3
+
+
+def test_each_file_is_read_by_its_own_header(spark, scratch):
+    folder = os.path.join(scratch, "uploads")
+    os.makedirs(folder)
+    _write(folder, "a.csv", "id,name,category\n1,lamp,light\n")
+    _write(folder, "b c.csv", "unit,name,category,id\nkg,nail,metal,2\n")
+    rows = csv_files.read_product_csv(spark, folder).collect()
+    assert sorted((r.row_no, r.id, r.name, r.category) for r in rows) == [(1, "1", "lamp", "light"),
+                                                                          (1, "2", "nail", "metal")]
+    assert len({r.upload_id for r in rows}) == 2
+    _write(folder, "d.csv", "code,title\n3,saw\n")
+    with pytest.raises(csv_files.InvalidFileError, match="d.csv"):
+        csv_files.read_product_csv(spark, folder)
+
+
+def test_a_new_file_at_an_old_path_is_another_upload(spark, scratch):
+    first = csv_files.read_product_csv(spark, _write(scratch, "n.csv", "id,name,category\n1,lamp,\n")).first()
+    spark.catalog.clearCache()
+    second = csv_files.read_product_csv(spark, _write(scratch, "n.csv", "id,name,category\n1,longer,\n")).first()
+    assert first.upload_id != second.upload_id
+
+
+def test_rerun_and_failed_change_leave_the_store_as_it_is(spark, scratch):
+    location = os.path.join(scratch, "shop")
+    products = spark.createDataFrame([("u1", "1", "bolt", None, 3)], schemas.PRODUCTS)
+    row = spark.createDataFrame([("l1", None, "u1", "1", "bolt", 3, 0, None)], schemas.LEDGER)
+    store.init_inventory(spark, location)
+    store.publish_inventory(spark, products, location, appended=row, version="batch-1")
+    store.publish_inventory(spark, products, location, appended=row, version="batch-1")
+    broken = products.withColumn("name", F.raise_error(F.lit("stopped")).cast("string"))
+    with pytest.raises(Exception, match="stopped"):
+        store.publish_inventory(spark, broken, location, appended=row, version="batch-2")
+    current = store.read_inventory(spark, location)
+    assert (current.products.count(), current.ledger.count()) == (1, 1)
