@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark.llm.components import smallest_reachable
+from tallyspark.llm.frequent import most_frequent
 from tallyspark.llm.prefilter import drop_unwanted
 from tallyspark.llm.storing import stored
 from tallyspark.llm.words import columns, distinct, mix, shared_count, shingle_sets
@@ -63,9 +64,10 @@ def common_shingles(docs: DataFrame, width: int, text: str) -> np.ndarray:
                 often = times >= 3
                 yield columns(shingle[often], times[often].astype(np.int64), names=["shingle", "times"])
 
-    found = (docs.select(text).mapInArrow(count, "shingle long, times long").groupBy("shingle")
-             .agg(F.sum("times").alias("times")).orderBy(F.desc("times"), "shingle").limit(COMMON_SHINGLES))
-    return found.toPandas()["shingle"].to_numpy(np.int64)[::-1].view(np.uint64)
+    counted = stored(docs.select(text).mapInArrow(count, "shingle long, times long").groupBy("shingle")
+                     .agg(F.sum("times").alias("times")))
+    found = most_frequent(counted, "times", COMMON_SHINGLES).toPandas().sort_values(["times", "shingle"])
+    return found["shingle"].to_numpy(np.int64).view(np.uint64)
 
 
 def leading_shingles(docs: DataFrame, width: int, percent: int, common: np.ndarray, text: str) -> DataFrame:

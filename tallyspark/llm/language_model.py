@@ -10,7 +10,7 @@ gives each text's exact likelihood.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
+from tallyspark.llm.frequent import most_frequent
 from tallyspark.llm.storing import stored
 from tallyspark.llm.words import FOLDED_VALUES, columns, hash_spans, utf8, word_spans
 
@@ -54,6 +55,11 @@ class Vocabulary:
     distinct: int
     ending_mass: np.ndarray
 
+    def frequent(self) -> Vocabulary:
+        """Only the words that are classes of their own, which is all that training looks up."""
+        kept = self.own >= 0
+        return replace(self, words=self.words[kept], times=self.times[kept], own=self.own[kept])
+
     def look_up(self, hashes: np.ndarray) -> np.ndarray:
         """Place of each word among the held ones, or -1."""
         if not len(self.words):
@@ -78,6 +84,10 @@ class Model:
     move: np.ndarray
     emit: np.ndarray
 
+    def single(self) -> Model:
+        """In single precision, which is enough for expected counts."""
+        return Model(*(x.astype(np.float32) for x in (self.start, self.move, self.emit)))
+
 
 def count_words(texts: DataFrame) -> DataFrame:
     """(``word``, ``ending``, ``times``) over the ``text`` column."""
@@ -92,7 +102,7 @@ def count_words(texts: DataFrame) -> DataFrame:
 
 
 def vocabulary(counts: DataFrame) -> Vocabulary:
-    top = counts.orderBy(F.desc("times"), "word").limit(LOCAL_WORDS).toPandas()
+    top = most_frequent(counts, "times", LOCAL_WORDS).toPandas().sort_values(["times", "word"], ascending=[False, True])
     own = np.full(len(top), -1)
     own[:OWN_CLASSES] = np.arange(min(len(top), OWN_CLASSES))
     per_ending = counts.groupBy("ending").agg(F.sum("times").alias("times"), F.count(F.lit(1)).alias("words")).toPandas()
@@ -100,7 +110,7 @@ def vocabulary(counts: DataFrame) -> Vocabulary:
     mass[per_ending["ending"].astype(int)] = per_ending[["times", "words"]]
     total, distinct = mass.sum(axis=0)
     ending = top["ending"].to_numpy(int)[:OWN_CLASSES]
-    np.subtract.at(mass, ending, np.column_stack([top["times"][:OWN_CLASSES], np.ones(len(ending))]))
+    np.subtract.at(mass, ending, np.column_stack([top["times"].to_numpy()[:OWN_CLASSES], np.ones(len(ending))]))
     order = np.argsort(top["word"].to_numpy(np.int64).view(np.uint64))
     return Vocabulary(top["word"].to_numpy(np.int64).view(np.uint64)[order], top["times"].to_numpy(np.int64)[order],
                       own[order], int(total), int(distinct), mass[:, 0] + SMOOTHING * (mass[:, 1] + 1))
@@ -118,8 +128,8 @@ def forward(model: Model, classes: np.ndarray, bounds: np.ndarray,
     """Log-likelihood of each sequence; with ``keep``, also the scaled state probabilities and scales."""
     order, active = steps(bounds)
     first, result = bounds[:-1][order], np.zeros(len(order))
-    states = np.zeros((len(classes) if keep else 0, len(model.start)))
-    scales = np.ones(len(classes) if keep else 0)
+    states = np.zeros((len(classes) if keep else 0, len(model.start)), dtype=model.move.dtype)
+    scales = np.ones(len(classes) if keep else 0, dtype=model.move.dtype)
     now = np.broadcast_to(model.start, (len(order), len(model.start)))
     for step, many in enumerate(active.tolist()):
         at = first[:many] + step
@@ -138,12 +148,12 @@ def expected_counts(model: Model, classes: np.ndarray, bounds: np.ndarray) -> tu
     """Baum-Welch: expected starts, moves and emissions of the sequences, and their log-likelihood."""
     likelihood, states, scales = forward(model, classes, bounds, keep=True)
     order, active = steps(bounds)
-    first, moves = bounds[:-1][order], np.zeros_like(model.move)
-    after = np.ones((0, len(model.start)))
+    first, moves = bounds[:-1][order], np.zeros(model.move.shape)
+    after = np.ones((0, len(model.start)), dtype=model.move.dtype)
     for step in range(len(active) - 1, -1, -1):
         many, going = int(active[step]), len(after)
         at = first[:many] + step
-        back = np.ones((many, len(model.start)))
+        back = np.ones((many, len(model.start)), dtype=model.move.dtype)
         if going:
             weight = model.emit[classes[at[:going] + 1]] * after / scales[at[:going] + 1][:, None]
             moves += states[at[:going]].T @ weight
@@ -182,17 +192,17 @@ def train(texts: DataFrame, words: Vocabulary, rounds: int = ROUNDS) -> Model:
     share /= share.sum()
     model = first_guess(share)
     for _ in range(rounds):
-        shared = spark.sparkContext.broadcast((words, model))
+        shared = spark.sparkContext.broadcast((words.frequent(), model.single()))
 
         def count(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             known, now = shared.value
-            sums = [np.zeros_like(x) for x in (now.start, now.move, now.emit)]
+            sums = [np.zeros(x.shape) for x in (now.start, now.move, now.emit)]
             for batch in batches:
                 hashes, endings, bounds = tokens(batch.column(0))
                 classes = known.classes(known.look_up(hashes), endings)
                 cuts = cut_segments(bounds)
-                for low in range(0, len(cuts) - 1, 2000):
-                    own = cuts[low:low + 2001]
+                for low in range(0, len(cuts) - 1, 1000):
+                    own = cuts[low:low + 1001]
                     found, _ = expected_counts(now, classes[own[0]:own[-1]], own - own[0])
                     for total, part in zip(sums, (found.start, found.move, found.emit), strict=True):
                         total += part

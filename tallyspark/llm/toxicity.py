@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyspark.llm.frequent import most_frequent
+from tallyspark.llm.storing import stored
 from tallyspark.llm.words import FOLDED_VALUES, NOT_ALPHANUMERIC, columns, hash_spans, utf8, word_spans
 from tallyspark.session import ensure_spark_checkpoint
 
@@ -115,7 +117,7 @@ def learn(labelled: DataFrame) -> ToxicWords:
     """Fit word log-odds and the chance level to labelled texts (``text``, ``toxic`` 0 or 1)."""
     texts, toxic = labelled.agg(F.count(F.lit(1)), F.sum("toxic")).first()
     base = ((toxic or 0) + 0.5) / (texts + 1)
-    found = (count_features(labelled).where("texts >= 3").orderBy(F.desc("texts"), "feature").limit(FEATURES)
+    found = (most_frequent(stored(count_features(labelled).where("texts >= 3")), "texts", FEATURES)
              .toPandas().sort_values("feature", key=lambda f: f.to_numpy(np.int64).view(np.uint64)))
     feature = found["feature"].to_numpy(np.int64).view(np.uint64)
     shorter = np.searchsorted(feature, found["shorter"].to_numpy(np.int64).view(np.uint64))
