@@ -10,13 +10,14 @@ shingles to contain the item. Documents that hold one are checked exactly.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyspark.llm.words import combine, distinct, word_hashes
+from tallyspark.llm.words import combine, distinct, slices, word_hashes
 
 BLOCK_SHINGLES = 2_000_000
 FILTER_BITS = 22
@@ -84,7 +85,7 @@ def search_block(docs: DataFrame, items: list[tuple[object, str]], width: int, p
     names = [c.split(" ")[0].strip("`") for c in schema.split(", ")]
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in chain.from_iterable(map(slices, batches)):
             words, rows = word_hashes(batch.column(1))
             found = []
             for own, index in shared.value.items():

@@ -21,7 +21,7 @@ from pyspark.sql.window import Window
 
 from tallyspark.llm.prefilter import drop_unwanted, split_wanted
 from tallyspark.llm.storing import stored
-from tallyspark.llm.words import BYTE_VALUES, DOWN, UP, columns, hash_spans, mix, utf8
+from tallyspark.llm.words import BYTE_VALUES, DOWN, UP, columns, hash_spans, mix, slices, utf8
 
 ANCHOR = 32
 STARTS = 1 << 19
@@ -99,13 +99,16 @@ def contexts(texts: DataFrame, length: int) -> DataFrame:
     """One row per sampled suffix; ``again`` marks those that their own batch already shows as repeats."""
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            data, rows = utf8(batch.column("text"))
-            found = list(sampled_contexts(data, rows, length))
+            found, before = [], 0
+            for part in slices(batch.column("text")):
+                data, rows = utf8(part)
+                for start, *rest in sampled_contexts(data, rows, length):
+                    row = np.searchsorted(rows, start, side="right") - 1
+                    found.append((row + before, start - rows[row], *rest))
+                before += len(part)
             if not found:
                 continue
-            start, windows, anchor, context = (np.concatenate(x) for x in zip(*found, strict=True))
-            row = np.searchsorted(rows, start, side="right") - 1
-            start = start - rows[row]
+            row, start, windows, anchor, context = (np.concatenate(x) for x in zip(*found, strict=True))
             again = earlier_in_batch(context, corpus_order(batch)[row], start)
             # Settled rows need no company: a value of their own spreads them over the tasks.
             anchor = np.where(again, mix(context + np.arange(len(row), dtype=np.uint64)), anchor)

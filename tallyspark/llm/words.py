@@ -110,21 +110,28 @@ def combine(hashes: np.ndarray, width: int) -> np.ndarray:
     return mix(total + np.uint64(width))
 
 
+def slices(batch, rows: int = 500):
+    """Parts of an Arrow array or batch, so that working arrays stay small."""
+    for low in range(0, len(batch), rows):
+        yield batch.slice(low, rows)
+
+
 def shingle_sets(column: pa.Array, width: int):
     """Yield each row's sorted distinct shingle hashes.
 
     A row with fewer words than ``width`` has its whole word sequence as one shingle; a row
     without words has none.
     """
-    hashes, bounds = word_hashes(column)
-    runs = combine(hashes, width)
-    for start, end in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
-        if end - start >= width:
-            yield distinct(runs[start:end - width + 1])
-        elif end > start:
-            yield combine(hashes[start:end], end - start)
-        else:
-            yield runs[:0]
+    for part in slices(column):
+        hashes, bounds = word_hashes(part)
+        runs = combine(hashes, width)
+        for start, end in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
+            if end - start >= width:
+                yield distinct(runs[start:end - width + 1])
+            elif end > start:
+                yield combine(hashes[start:end], end - start)
+            else:
+                yield runs[:0]
 
 
 def row_sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
