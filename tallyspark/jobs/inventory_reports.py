@@ -197,13 +197,9 @@ def sales_summary_page(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def inventory_dashboard(spark: SparkSession, folder: str) -> DataFrame:
-    """The dashboard's panels as one tidy table: panel, label, value.
+    """The dashboard as one table: catalogue, kpis, stock_by_category, low_stock, top_by_stock, sales_trend.
 
-    All panels share the dashboard's category and name filters. Panels:
-    ``kpi`` (product count, units in stock, low-stock count), ``stock_share``
-    (stock and share per category), ``low_stock`` (products below the
-    threshold), ``top_stock`` (ten products with the most stock, labelled by
-    rank) and ``trend`` (units sold per recent date).
+    All panels but the sales trend share the dashboard's category and name filters.
     """
     from tallyspark.plans.dashboard import dashboard
     products, ledger = _inventory(spark, folder)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,13 @@ from pyspark.sql import functions as F
 from tallyspark.plans import reports
 
 
+# Column of the tidy table, the panels' column that fills it, and its type.
+PANEL_COLUMNS = [
+    ("position", "position", "int"), ("uuid", "uuid", "string"), ("id", "id", "string"), ("name", "name", "string"),
+    ("category", "category", "string"), ("date", "date", "date"), ("value", "stock", "long"), ("share", "share", "double"),
+]
+
+
 @dataclass
 class Dashboard:
     catalogue: DataFrame      # filtered products: uuid, id, name, category, stock
@@ -22,41 +30,30 @@ class Dashboard:
     trend: DataFrame          # date, sold
 
     def tidy(self) -> DataFrame:
-        """All panels in one long table of (panel, label, value)."""
-        def panel(name: str, df: DataFrame, label, value) -> DataFrame:
-            return df.select(F.lit(name).alias("panel"),
-                             label.cast("string").alias("label"),
-                             value.cast("double").alias("value"))
-        kpi = self.kpis.select(F.explode(F.array(
-            F.struct(F.lit("product_count").alias("k"), F.col("product_count").cast("double").alias("v")),
-            F.struct(F.lit("total_stock").alias("k"), F.col("total_stock").cast("double").alias("v")),
-            F.struct(F.lit("low_stock_count").alias("k"), F.col("low_stock_count").cast("double").alias("v")),
-        )).alias("kv"))
-        parts = [
-            panel("kpi", kpi, F.col("kv.k"), F.col("kv.v")),
-            panel("stock_by_category", self.stock_share, F.col("category"), F.col("stock")),
-            panel("stock_share", self.stock_share, F.col("category"), F.col("share")),
-            panel("low_stock", self.low_stock, F.col("uuid"), F.col("stock")),
-            panel("top_stock", self.top_stock, F.concat_ws(" ", F.col("rank"), F.col("uuid")), F.col("stock")),
-            panel("trend", self.trend, F.col("date"), F.col("sold")),
-        ]
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
+        """All panels in one table; columns that a panel does not use are NULL."""
+        figures = ("product_count", "total_stock", "low_stock_count")
+        kpis = self.kpis.select(F.explode(F.array(*[
+            F.struct(F.lit(f).alias("name"), F.col(f).cast("long").alias("stock")) for f in figures])).alias("f"))
+        panels = {
+            "catalogue": self.catalogue,
+            "kpis": kpis.select("f.*"),
+            "stock_by_category": self.stock_share,
+            "low_stock": self.low_stock,
+            "top_by_stock": self.top_stock.withColumnRenamed("rank", "position"),
+            "sales_trend": self.trend.withColumnRenamed("sold", "stock"),
+        }
+        return reduce(DataFrame.unionByName, (
+            panel.select(F.lit(name).alias("panel"), *[
+                (F.col(source) if source in panel.columns else F.lit(None)).cast(kind).alias(column)
+                for column, source, kind in PANEL_COLUMNS])
+            for name, panel in panels.items()))
 
 
 def dashboard(products: DataFrame, ledger: DataFrame, categories: Sequence[str | None],
               names: Sequence[str], as_of: dt.datetime,
               threshold: int = reports.LOW_STOCK_THRESHOLD) -> Dashboard:
-    """Build every panel from the same filtered catalogue.
-
-    The sales trend keeps only ledger rows of products that pass the filters
-    (a semi join on the product key), so every panel describes the same products.
-    """
+    """Build the panels from the same filtered catalogue; the sales trend covers the whole ledger."""
     catalogue = reports.filter_products(products, categories, names)
-    chosen_keys = catalogue.select(F.col("uuid").alias("product_uuid"))
-    trend_rows = ledger.join(chosen_keys, "product_uuid", "left_semi")
     return Dashboard(
         catalogue=catalogue.select("uuid", "id", "name", "category", "stock"),
         kpis=reports.inventory_kpis(catalogue, threshold),
@@ -64,5 +61,5 @@ def dashboard(products: DataFrame, ledger: DataFrame, categories: Sequence[str |
         low_stock=reports.filter_low_stock(catalogue, threshold).select(
             "uuid", "id", "name", "category", "stock"),
         top_stock=reports.top_by_stock(catalogue),
-        trend=reports.sales_trend(trend_rows, as_of),
+        trend=reports.sales_trend(ledger, as_of),
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyspark.jobs import inventory_changes as changes
 from tallyspark.operators.id_allocation import allocate_ids
-from tallyspark.plans import assessment, catalog, reports
+from tallyspark.plans import assessment, catalog, dashboard, reports
 from tallyspark.sources import store, tables
 
 
@@ -65,3 +66,18 @@ def test_only_needed_events_leave_the_scan(spark, small_dir):
     plan = assessment.accepted_events(tables.attempts(spark, small_dir), events, ("answer",))
     text = plan._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [In(kind, [answer,submit])" in text
+
+
+def test_dashboard_panels_hold_the_filtered_catalogue_and_the_whole_trend(spark):
+    products = spark.createDataFrame([("a", "1", "nail", "Tools", 4), ("b", "2", "saw", "Tools", 12),
+                                      ("c", "3", "mug", "Kitchen", 1)],
+                                     "uuid string, id string, name string, category string, stock int")
+    day = dt.date(2025, 5, 2)
+    ledger = spark.createDataFrame([("a", day, 2), ("c", day, 5)], "product_uuid string, date date, quantity_sold int")
+    board = dashboard.dashboard(products, ledger, ["Tools"], [], dt.datetime(2025, 5, 3)).tidy().collect()
+    got = {(r.panel, r.position, r.uuid or r.name or r.category or str(r.date), r.value, r.share) for r in board}
+    assert got == {
+        ("catalogue", None, "a", 4, None), ("catalogue", None, "b", 12, None), ("low_stock", None, "a", 4, None),
+        ("kpis", None, "product_count", 2, None), ("kpis", None, "total_stock", 16, None),
+        ("kpis", None, "low_stock_count", 1, None), ("stock_by_category", None, "Tools", 16, 1.0),
+        ("top_by_stock", 1, "b", 12, None), ("top_by_stock", 2, "a", 4, None), ("sales_trend", None, "2025-05-02", 7, None)}
