@@ -1,7 +1,7 @@
 """Link documents whose sets of word shingles are similar, and find their connected classes.
 
 Documents with equal sets are one node. Nodes that share a rare shingle are first compared in
-small random gatherings, which joins most similar documents into groups. For each group the
+random gatherings, which joins most similar documents into groups. For each group the
 union of its members' leading shingles stands in a matrix (shingle, group). A group is opened
 for a document of another group only if they share shingles there, and of its members only those
 are compared exactly whose count of shared leading shingles still allows a link.
@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark.llm.components import smallest_reachable
@@ -23,8 +23,9 @@ from tallyspark.llm.storing import stored
 from tallyspark.llm.words import columns, distinct, mix, shared_count, shingle_sets
 
 COMMON_SHINGLES = 2_000_000
-GATHERING = 3
-MANY_PAIRS = 4
+GATHERING = 32
+MANY_PAIRS = 1
+FRUITLESS = 20
 
 
 def _signature(values: np.ndarray) -> tuple[int, int]:
@@ -71,9 +72,9 @@ def common_shingles(docs: DataFrame, width: int, text: str) -> np.ndarray:
 
 
 def leading_shingles(docs: DataFrame, width: int, percent: int, common: np.ndarray, text: str) -> DataFrame:
-    """The shingles of which two similar sets must share one, as (``shingle``, ``node``, ``last``).
+    """The shingles of which two similar sets must share one, as (``shingle``, ``node``, ``place``).
 
-    ``last`` is the place of the node's last leading shingle in the common order.
+    ``place`` counts the node's shingles that stand before this one in the common order.
 
     Similar sets have at least ``percent`` of the larger one in common. If each set is put in
     one fixed order, rare shingles first, they meet within their first
@@ -87,7 +88,7 @@ def leading_shingles(docs: DataFrame, width: int, percent: int, common: np.ndarr
         known, rank = shared.value
         seen: set[int] = set()
         for batch in batches:
-            found, nodes, sizes, lasts = [], [], [], []
+            found, nodes, sizes = [], [], []
             for values in shingle_sets(batch.column(0), width):
                 node = _signature(values)[0]
                 if not len(values) or node in seen:
@@ -101,16 +102,14 @@ def leading_shingles(docs: DataFrame, width: int, percent: int, common: np.ndarr
                     order[frequent] = rank[at[frequent]] + np.uint64(1 << 63)
                 first = len(values) - -(-percent * len(values) // 100) + 1
                 leading = np.argpartition(order, first - 1)[:first]
-                own = values[leading]
-                lasts.append(int(order[leading].max() >> np.uint64(1)))
-                found.append(own)
+                found.append(values[leading[np.argsort(order[leading])]])
                 nodes.append(node)
-                sizes.append(len(own))
+                sizes.append(first)
             if found:
                 yield columns(np.concatenate(found), np.repeat(np.array(nodes, np.int64), sizes),
-                              np.repeat(np.array(lasts, np.int64), sizes), names=["shingle", "node", "last"])
+                              np.concatenate([np.arange(n) for n in sizes]), names=["shingle", "node", "place"])
 
-    return docs.select(text).mapInArrow(lead, "shingle long, node long, last long")
+    return docs.select(text).mapInArrow(lead, "shingle long, node long, place long")
 
 
 def linked(pairs: DataFrame, docs: DataFrame, width: int, percent: int, key: str, text: str) -> DataFrame:
@@ -143,47 +142,60 @@ def near(percent: int) -> str:
     return f"100 * least(a_size, b_size) >= {percent} * greatest(a_size, b_size)"
 
 
+def early(size: Column, place: Column, percent: int) -> Column:
+    """Whether a link with a set of equal or larger size can have its first common shingle at ``place``."""
+    return 2 * percent * size <= (100 + percent) * (size - place)
+
+
 def gathered(postings: DataFrame, percent: int, turn: int) -> DataFrame:
     """A few pairs (``a``, ``b``) of different groups for each shingle, others in each ``turn``.
 
-    The nodes of a shingle are dealt into gatherings of about ``GATHERING``, and each is paired with
-    the smallest of its own: a pair for a row at most, however many nodes share the shingle.
+    Only early shingles count, as sets that meet there are mostly similar. The nodes of a shingle are
+    dealt into gatherings of about ``GATHERING``. In each, all are paired with the one that has the
+    fewest rarer shingles: among copies that is the least changed one, which most others are similar to.
+    That makes a pair for a row at most, however many nodes share the shingle.
     """
+    postings = postings.where(early(F.col("size"), F.col("place"), percent))
     sizes = postings.groupBy("shingle").agg(F.count(F.lit(1)).alias("nodes"))
     dealt = postings.join(sizes, "shingle").withColumn("seat", F.pmod(
-        F.xxhash64("shingle", "id", F.lit(turn)), F.ceil(F.col("nodes") / GATHERING)))
-    host = dealt.groupBy("shingle", "seat").agg(F.min(F.struct("id", "size", "group")).alias("host"))
+        F.xxhash64("id", F.lit(turn)), F.ceil(F.col("nodes") / GATHERING)))
+    host = dealt.groupBy("shingle", "seat").agg(F.min(F.struct("place", "id", "size", "group")).alias("host"))
     return (dealt.join(host, ["shingle", "seat"])
             .select(F.col("id").alias("a"), F.col("size").alias("a_size"), F.col("host.id").alias("b"),
                     F.col("host.size").alias("b_size"), "group", F.col("host.group").alias("b_group"))
             .where("group != b_group").where(near(percent)).select("a", "b").distinct())
 
 
-def matrix_rows(postings: DataFrame) -> DataFrame:
-    """The rows whose shingle occurs in several groups, with the number of nodes in ``foreign`` groups."""
-    matrix = postings.groupBy("shingle", "group").agg(F.count(F.lit(1)).alias("members"))
+def matrix_rows(postings: DataFrame, percent: int) -> DataFrame:
+    """The rows whose shingle occurs in several groups.
+
+    ``foreign`` is the number of nodes of other groups that have the shingle early, 0 if the row's own node has not.
+    """
+    soon = early(F.col("size"), F.col("place"), percent)
+    matrix = postings.groupBy("shingle", "group").agg(F.count_if(soon).alias("members"))
     sizes = (matrix.groupBy("shingle").agg(F.sum("members").alias("nodes"), F.count(F.lit(1)).alias("groups"))
              .where("groups > 1").drop("groups"))
     bound = matrix.join(sizes, "shingle").select("shingle", "group", (F.col("nodes") - F.col("members")).alias("foreign"))
-    return postings.join(bound, ["shingle", "group"])
+    return postings.join(bound, ["shingle", "group"]).withColumn("foreign", F.when(soon, F.col("foreign")).otherwise(0))
 
 
 def opened(held: DataFrame, percent: int) -> DataFrame:
-    """All pairs of different groups that share enough leading shingles for a link.
+    """All pairs of different groups that share leading shingles early enough for a link.
 
-    Linked sets of sizes a and b have at least ``o = ceil(percent * (a + b) / (100 + percent))``
-    shingles in common. Of the set whose leading shingles end first in the common order, all
-    but ``ceil(percent * size / 100) - 1`` are leading and every shared one of them shows, so at
-    least the difference must be seen.
+    Linked sets of sizes a and b have at least ``percent * (a + b) / (100 + percent)`` shingles in
+    common. The first of them in the common order must leave that many places in either set. So the
+    smaller set needs only its earliest leading shingles, and copies with many changes of their
+    own, which come first as rare ones, do not meet at the shingles that the whole family shares.
+    The last shared leading shingle bounds what may follow it in the same way.
     """
-    a, b = (held.select("shingle", F.col("id").alias(s), F.col("size").alias(f"{s}_size"),
-                        F.col("last").alias(f"{s}_last"), F.col("group").alias(f"{s}_group")) for s in "ab")
-    met = a.join(b, "shingle").where("a_group < b_group").where(near(percent)).groupBy("a", "b").agg(
-        F.count(F.lit(1)).alias("seen"), *[F.first(c).alias(c) for c in ("a_size", "b_size", "a_last", "b_last")])
-    needed = F.ceil(percent * (F.col("a_size") + F.col("b_size")) / (100 + percent))
-    hidden = F.ceil(percent * F.when(F.col("a_last") <= F.col("b_last"), F.col("a_size"))
-                    .otherwise(F.col("b_size")) / 100) - 1
-    return met.where(F.col("seen") >= needed - hidden).select("a", "b")
+    a, b = (held.select("shingle", *[F.col(c).alias(f"{s}_{c}") for c in ("id", "size", "place", "group")]) for s in "ab")
+    room = F.least(F.col("a_size") - F.col("a_place"), F.col("b_size") - F.col("b_place"))
+    needed = percent * (F.col("a_size") + F.col("b_size"))
+    met = (a.where(early(F.col("a_size"), F.col("a_place"), percent)).join(b, "shingle").where("a_group != b_group").where(near(percent))
+           .where("a_size < b_size or a_size = b_size and a_id < b_id").where(needed <= (100 + percent) * room))
+    seen = met.groupBy(F.col("a_id").alias("a"), F.col("b_id").alias("b")).agg(
+        (F.count(F.lit(1)) - 1 + F.min(room)).alias("most"), F.first(needed).alias("needed"))
+    return seen.where(F.col("needed") <= (100 + percent) * F.col("most")).select("a", "b")
 
 
 def similar_classes(docs: DataFrame, width: int = 5, percent: int = 80, key: str = "doc_id",
@@ -208,7 +220,7 @@ def similar_classes(docs: DataFrame, width: int = 5, percent: int = 80, key: str
               .where("low != high").select("shingle"))
     size = nodes.select("node", "id", F.col("n_shingles").alias("size"))
     postings = stored(leading.join(shared, "shingle").distinct().join(size, "node")
-                .select("shingle", "id", "size", "last"))
+                .select("shingle", "id", "size", "place"))
     held, links, turn, every = postings.withColumn("group", F.col("id")), None, 0, False
     while True:
         tried = stored(opened(held, percent) if every else gathered(held, percent, turn))
@@ -218,10 +230,10 @@ def similar_classes(docs: DataFrame, width: int = 5, percent: int = 80, key: str
         if every:
             break
         held = stored(matrix_rows(postings.join(roots.withColumnRenamed("node", "id"), "id", "left")
-                           .withColumn("group", F.coalesce("root", "id")).drop("root")))
+                           .withColumn("group", F.coalesce("root", "id")).drop("root"), percent))
         # Gatherings go on while they join groups; what remains is compared completely.
         rows, pairs = held.agg(F.count(F.lit(1)), F.coalesce(F.sum("foreign"), F.lit(0)) / 2).first()
-        every = pairs <= MANY_PAIRS * rows or 2 * found.count() < tried.count()
+        every = pairs <= MANY_PAIRS * rows or FRUITLESS * found.count() < tried.count()
         turn += 1
 
     classes = nodes.join(roots.withColumnRenamed("node", "id"), "id", "left").select(
