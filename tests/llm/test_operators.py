@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import random
 from collections import Counter
 
 import numpy as np
@@ -49,6 +50,26 @@ def test_large_group_of_near_copies_is_one_class(spark):
     assert [r[0] for r in got.collect()] == [0]
 
 
+def test_copies_with_few_and_many_changes(spark):
+    draw, base = random.Random(3), [f"w{i}" for i in range(150)]
+    rows = []
+    for i in range(120):
+        changed = list(base)
+        for place in draw.sample(range(150), i % 7):
+            changed[place] = f"new{i}x{place}"
+        rows.append((i, " ".join(changed[:150 - i % 3])))
+    sets = {i: shingles(t, 4) for i, t in rows}
+    links = [(a, b) for a in sets for b in sets
+             if a < b and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])]
+    root = {i: i for i in sets}
+    for _ in sets:
+        for a, b in links:
+            root[a] = root[b] = min(root[a], root[b])
+    got = jaccard_groups.similar_classes(table(spark, rows), 4, 85).collect()
+    assert {r.doc_id: r.component_id for r in got} == root
+    assert 1 < len(set(root.values())) < 100
+
+
 def test_components_follow_long_paths(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (7, 3)], "a long, b long")
     got = {r.node: r.root for r in smallest_reachable(edges).collect()}
