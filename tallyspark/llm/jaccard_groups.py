@@ -231,9 +231,10 @@ def similar_classes(docs: DataFrame, width: int = 5, percent: int = 80, key: str
             break
         held = stored(matrix_rows(postings.join(roots.withColumnRenamed("node", "id"), "id", "left")
                            .withColumn("group", F.coalesce("root", "id")).drop("root"), percent))
-        # Gatherings go on while they join groups; what remains is compared completely.
+        # Gatherings go on while they join groups; what remains is compared completely. A turn without
+        # any link, or without any pair to try, would only be followed by more of its kind.
         rows, pairs = held.agg(F.count(F.lit(1)), F.coalesce(F.sum("foreign"), F.lit(0)) / 2).first()
-        every = pairs <= MANY_PAIRS * rows or FRUITLESS * found.count() < tried.count()
+        every = pairs <= MANY_PAIRS * rows or FRUITLESS * found.count() <= tried.count()
         turn += 1
 
     classes = nodes.join(roots.withColumnRenamed("node", "id"), "id", "left").select(

@@ -70,6 +70,23 @@ def test_copies_with_few_and_many_changes(spark):
     assert 1 < len(set(root.values())) < 100
 
 
+def test_passage_shared_by_texts_of_different_lengths_ends(spark, monkeypatch):
+    passage, turns = " ".join(f"p{i}" for i in range(12)), []
+    texts = [" ".join([passage, *(f"own{i}x{n}" for n in range(own))]) for i, own in enumerate((0, 4, 9, 16, 25, 37, 52))]
+    gathered = jaccard_groups.gathered
+
+    def counted(postings, percent, turn):
+        turns.append(turn)
+        assert turn < 5, "gatherings without a pair to try go on for ever"
+        return gathered(postings, percent, turn)
+
+    monkeypatch.setattr(jaccard_groups, "gathered", counted)
+    rows = spark.sparkContext.parallelize(list(enumerate(texts)), len(texts)).toDF("doc_id long, text string")
+    got = jaccard_groups.similar_classes(rows, 4, 85).collect()
+    assert {r.doc_id: r.component_id for r in got} == {i: i for i in range(len(texts))}
+    assert turns
+
+
 def test_components_follow_long_paths(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (7, 3)], "a long, b long")
     got = {r.node: r.root for r in smallest_reachable(edges).collect()}
