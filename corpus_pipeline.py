@@ -5,6 +5,9 @@
 Documents that fail quality rules go, then near-duplicates but one of each class, then passages
 that earlier documents have, then documents that hold benchmark items. The rest is packed into
 training sequences.
+
+Every row is a document of its own, also where rows share a ``doc_id`` or have none. Documents are
+ordered by ``doc_id``, those without one last.
 """
 
 from __future__ import annotations
@@ -16,37 +19,56 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.llm import decontamination, host_rules, jaccard_groups, packing, repeats
+from tallyspark.llm.storing import stored
 from tallyspark.session import build_session, cut_lineage, scratch_path
 from tallyspark.sources.tables import read_table
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
+def with_row_key(docs: DataFrame) -> DataFrame:
+    """Add ``row_key``, a long that no two rows share and that follows the order of ``doc_id``.
+
+    It is the ``doc_id`` itself if that is unique. Otherwise the rows are numbered in a stored
+    copy, so every later read sees the same numbers.
+    """
+    unclear = docs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1 or doc_id is null")
+    if unclear.isEmpty():
+        return docs.withColumn("row_key", F.col("doc_id").cast("long"))
+    # The text's hash and the place spread rows that share an id over the sorted parts.
+    ordered = docs.withColumn("row_key", F.monotonically_increasing_id()).orderBy(
+        F.col("doc_id").asc_nulls_last(), F.xxhash64("text"), "row_key")
+    return stored(ordered.withColumn("row_key", F.monotonically_increasing_id()))
+
+
 def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep documents that pass the quality rules and whose host does."""
+    docs = with_row_key(docs)
     verdicts = cut_lineage(host_rules.measure(docs).drop("text", "lang", "n_chars"))
-    kept = host_rules.judge(verdicts).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(*COLUMNS)
+    kept = host_rules.judge(verdicts).where("kept").select("row_key")
+    return docs.join(kept, "row_key", "left_semi").select(*COLUMNS)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each class of near-duplicates."""
-    classes = jaccard_groups.similar_classes(docs.select("doc_id", "text"))
-    kept = classes.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(*COLUMNS)
+    """Keep the first document of each class of near-duplicates."""
+    docs = with_row_key(docs)
+    classes = jaccard_groups.similar_classes(docs.select("row_key", "text"), key="row_key")
+    kept = classes.where("row_key = component_id").select("row_key")
+    return docs.join(kept, "row_key", "left_semi").select(*COLUMNS)
 
 
 def repeated_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages of 100 bytes or more that stand earlier in the corpus; drop documents left without words."""
-    cut = repeats.remove_repeats(docs, whole_characters=True)
+    cut = repeats.remove_repeats(with_row_key(docs), whole_characters=True, key="row_key")
     text = cut.withColumn("text", F.col("kept").cast("string"))
     return text.where(F.trim("text") != "").withColumn("n_chars", F.length("text").cast("long")).select(*COLUMNS)
 
 
 def benchmark_items(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that contain a benchmark item."""
-    leaks = decontamination.find_items(docs, read_table(spark, folder, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(*COLUMNS)
+    docs = with_row_key(docs)
+    leaks = decontamination.find_items(docs, read_table(spark, folder, "benchmark"), key="row_key")
+    return docs.join(leaks.select("row_key").distinct(), "row_key", "left_anti").select(*COLUMNS)
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

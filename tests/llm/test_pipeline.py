@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import random
+
+import pytest
+
 import corpus_pipeline
 
 
@@ -15,3 +19,33 @@ def test_stages_keep_document_columns_and_reduce_rows(spark, small_dir, scratch)
             assert docs.columns == corpus_pipeline.COLUMNS
             assert 0 < docs.count() <= before
     assert docs.groupBy("sequence_id").agg({"length": "sum"}).where("`sum(length)` > 4096").count() == 0
+
+
+def prose(seed: int, count: int = 80) -> str:
+    """Made-up words that no other seed gives."""
+    draw = random.Random(seed)
+    return " ".join(f"{''.join(draw.choices('aeioulnrst', k=6))}{chr(97 + seed)}" for _ in range(count))
+
+
+def survivors(spark, folder: str, scratch: str, stage, rows: list[tuple[int | None, str]]) -> list[tuple[int | None, str]]:
+    """Ids and texts that a stage keeps of stored documents."""
+    table = [(i, text, "en", "host", len(text)) for i, text in rows]
+    spark.createDataFrame(table, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(scratch + "/docs")
+    kept = stage(spark, spark.read.parquet(scratch + "/docs"), folder)
+    assert kept.columns == corpus_pipeline.COLUMNS
+    return sorted(((r.doc_id, r.text) for r in kept.collect()), key=str)
+
+
+@pytest.mark.parametrize("name", ["quality rules", "near duplicates", "repeated text", "benchmark items"])
+def test_rows_with_missing_and_shared_ids_are_judged_one_by_one(spark, small_dir, scratch, name):
+    good = [prose(n) for n in range(8)]
+    item = max((r.text for r in spark.read.parquet(f"{small_dir}/benchmark.parquet").collect()), key=lambda t: len(t or ""))
+    clean = [(None, good[0]), (None, good[1]), (1, good[2]), (1, good[3]), (2, good[4])]
+    rejected = {
+        "quality rules": [(None, "too short"), (1, "short too"), (2, "short")],
+        "near duplicates": [(None, good[0]), (None, good[2] + " more"), (1, good[2]), (2, good[4]), (3, good[4] + " more")],
+        "repeated text": [(None, good[0]), (None, good[2]), (1, good[2]), (2, good[4]), (3, good[4])],
+        "benchmark items": [(None, good[5] + " " + item), (1, good[6] + " " + item), (2, item)],
+    }[name]
+    got = survivors(spark, small_dir, scratch, dict(corpus_pipeline.STAGES)[name], clean + rejected)
+    assert got == sorted(clean, key=str)
