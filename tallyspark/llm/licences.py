@@ -1,18 +1,29 @@
 """Find licence notices and licence texts in documents, using built-in Spark expressions only.
 
-Every line, every paragraph and the whole text of a document is normalised (lower case, only
-letters and digits) and compared with licence templates by the Dice coefficient of their word
-bigrams. Units that lack every telling word of the templates, or whose size cannot reach the
-threshold with any template, are dropped before their bigrams are built.
+Texts are normalised (lower case, only letters and digits) and compared with licence templates by
+the Dice coefficient of their word bigrams. Every line, every paragraph and the whole text of a
+document is compared, and so are runs of a template's length, laid wherever a document has one of
+the template's telling words: they find notices that share a line or paragraph with other words.
+Documents without any telling word are dropped first, and sizes that cannot reach the threshold
+with a template are not compared with it.
 """
 
 from __future__ import annotations
 
+from collections import Counter
+from collections.abc import Callable
 from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Templates with more bigrams are whole licences; they are placed by words they have only once.
+LONG = 400
+PLACING_WORDS = 30
+# Words that notices and licences have and most other texts lack.
+NAMING = ("license", "licence", "licensed", "copyright")
+
+
 # Notices and texts by SPDX identifier, as their publishers word them.
 TEMPLATES = {
     "Apache-2.0": ["Licensed under the Apache License, Version 2.0."],
@@ -54,63 +65,134 @@ def bigrams(words: Column) -> Column:
         lambda a, b: F.concat_ws(" ", a, b)))
 
 
-def template_table(spark, templates: dict[str, list[str]]) -> list:
-    """The templates as (licence, bigrams), normalised by the same expressions as the documents."""
-    rows = [(licence, text) for licence, texts in templates.items() for text in texts]
-    table = (spark.createDataFrame(rows, "licence string, text string")
+def template_table(spark, templates: list[tuple[str, str]]) -> list[tuple[str, list[str], list[str]]]:
+    """The templates as (licence, words, bigrams), normalised by the same expressions as the documents."""
+    table = (spark.createDataFrame(templates, "licence string, text string")
              .withColumn("words", normalised_words(F.col("text"))))
-    return [(r["licence"], sorted(r["pairs"])) for r in
-            table.where(F.size("words") > 1).select("licence", bigrams(F.col("words")).alias("pairs")).collect()]
+    return [(r["licence"], r["words"], sorted(r["pairs"])) for r in
+            table.where(F.size("words") > 1).select("licence", "words", bigrams(F.col("words")).alias("pairs")).collect()]
 
 
 def telling_words(pairs: list[str], threshold: float) -> set[str]:
     """Words of which every unit similar to the template has one.
 
     A similar unit shares at least ``threshold / (2 - threshold)`` of the template's bigrams, so it
-    has one of any larger rest. The longest words are taken until their bigrams are such a rest.
+    has one of any larger rest. Naming words, then the longest are taken until their bigrams are such
+    a rest. A whole licence would need hundreds of everyday words for that; it is expected to have
+    one of its naming words.
     """
+    words = {w for pair in pairs for w in pair.split(" ")}
+    if len(pairs) > LONG and not words.isdisjoint(NAMING):
+        return words.intersection(NAMING)
     spare = len(pairs) - ceil(len(pairs) * threshold / (2 - threshold))
     chosen: set[str] = set()
-    for word in sorted({w for pair in pairs for w in pair.split(" ")}, key=lambda w: (-len(w), w)):
+    for word in sorted(words, key=lambda w: (w not in NAMING, -len(w), w)):
         if sum(not chosen.isdisjoint(pair.split(" ")) for pair in pairs) > spare:
             break
         chosen.add(word)
     return chosen
 
 
+def placing_words(words: list[str], pairs: list[str], threshold: float) -> dict[str, list[int]]:
+    """Words by which runs of the template's length are laid over a document, with their places in the template."""
+    if len(pairs) > LONG:
+        once = [w for w, n in Counter(words).items() if n == 1]
+        chosen = set(sorted(once, key=lambda w: (-len(w), w))[:PLACING_WORDS])
+    else:
+        chosen = telling_words(pairs, threshold)
+    return {w: [at for at, word in enumerate(words) if word == w] for w in chosen}
+
+
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def scan_licences(docs: DataFrame, templates: dict[str, list[str]] | None = None, threshold: float = 0.8,
                   text: str = "text") -> DataFrame:
-    """One row per unit of a document that matches a licence: its columns without the text, and the match.
+    """One row per part of a document that matches a licence: its columns without the text, and the match.
 
     Adds ``licence`` (the most similar template's, ties by name), ``dice`` and ``matched_text``.
-    Equal units of one document are reported once. NULL and empty texts match nothing, an empty
+    Matching lines, paragraphs and whole texts are reported as they stand, and other runs of words
+    where no such match holds them; of runs that overlap, the one with most in common counts. Equal
+    parts of one document are reported once. NULL and empty texts match nothing, an empty
     table gives an empty result, and repeated rows are reported once each. Columns of the input
     named like an added one are replaced. The templates travel inside the plan, so keep them to
     some hundreds.
     """
-    known = template_table(docs.sparkSession, TEMPLATES if templates is None else templates)
+    source = TEMPLATES if templates is None else templates
+    known = template_table(docs.sparkSession, [(licence, own) for licence, texts in source.items() for own in texts])
     added = ["licence", "dice", "matched_text"]
     if not known:
-        known = [("", [""])]
+        known = [("", [""], [""])]
     # 2 * min(a, b) / (a + b) bounds the coefficient, so sizes outside this range cannot match.
-    least = min(len(pairs) for _, pairs in known) * threshold / (2 - threshold)
-    most = max(len(pairs) for _, pairs in known) * (2 - threshold) / threshold
+    low, high = threshold / (2 - threshold), (2 - threshold) / threshold
+    least, most = min(len(p) for *_, p in known) * low, max(len(p) for *_, p in known) * high
+    table = F.array(*[F.struct(F.lit(licence).alias("licence"), F.lit(len(pairs)).alias("size"), F.lit(len(words)).alias("words"),
+                               F.split(F.lit("|".join(pairs)), r"\|").alias("pairs")) for licence, words, pairs in known])
+    places: dict[str, list[tuple[int, int]]] = {}
+    for number, (_, words, pairs) in enumerate(known):
+        for word, offsets in placing_words(words, pairs, threshold).items():
+            places.setdefault(word, []).extend((number, at) for at in offsets)
+    offsets = F.expr("map(" + ", ".join(
+        f"'{word}', array(" + ", ".join(f"named_struct('template', {n}, 'at', {at})" for n, at in own) + ")"
+        for word, own in places.items()) + ")")
+    telling = "|".join(sorted(set().union(*(telling_words(pairs, threshold) for _, _, pairs in known))))
+
+    def score(pairs: Column, template: Column) -> Column:
+        return 2 * F.size(F.array_intersect(pairs, template["pairs"])) / (F.size(pairs) + template["size"])
+
+    def fits(size: Column, template: Column) -> Column:
+        return size.between(template["size"] * low, template["size"] * high)
+
+    def best(pairs: Column) -> Column:
+        return F.array_max(F.transform(F.filter(table, lambda t: fits(F.size(pairs), t)), lambda t: F.struct(
+            score(pairs, t).alias("dice"), t["licence"].alias("licence"))))
+
+    def judged(unit: Column) -> Column:
+        # Repeated bigrams shrink a unit's set, so a long unit of few distinct words may still match:
+        # the upper bound is checked on the set, the lower one already on the word count.
+        match = bound(normalised_words(unit), lambda words: F.when(F.size(words) - 1 >= least, bound(
+            bigrams(words), lambda pairs: F.when(F.size(pairs) <= most, best(pairs)))))
+        return bound(match, lambda m: F.struct(m["licence"].alias("licence"), m["dice"].alias("dice"),
+                                               F.trim(unit).alias("matched_text")))
+
+    def laid(place: Column) -> Column:
+        """The run of words at a place, compared with the template it was laid for."""
+        template = F.get(table, place["template"])
+        start, length = F.greatest(place["start"], F.lit(0)), template["words"] + F.least(place["start"], F.lit(0))
+        pairs = bound(F.slice("_words", start + 1, F.greatest(length, F.lit(0))), bigrams_or_none)
+        return bound(pairs, lambda own: F.struct(
+            F.when(fits(F.size(own), template), score(own, template)).alias("dice"), template["licence"].alias("licence"),
+            start.alias("start"), (start + length).alias("end"), (F.size(own) + template["size"]).alias("both")))
+
+    def bigrams_or_none(words: Column) -> Column:
+        return F.when(F.size(words) > 1, bigrams(words))
+
     units = F.array_distinct(F.concat(F.split(text, "\n"), F.split(text, r"\n\s*\n"), F.array(text)))
-    # Repeated bigrams shrink a unit's set, so a long unit of few distinct words may still match:
-    # the upper bound is checked on the set, the lower one already on the word count.
-    telling = "|".join(sorted(set().union(*(telling_words(pairs, threshold) for _, pairs in known))))
-    found = (docs.where(F.lower(text).rlike(telling)).withColumn("_unit", F.explode(units))
-             .where(F.lower("_unit").rlike(telling))
-             .withColumn("_words", normalised_words(F.col("_unit"))).where(F.size("_words") - 1 >= least)
-             .withColumn("_pairs", bigrams(F.col("_words"))).where(F.size("_pairs").between(least, most)))
-
-    def score(licence: str, pairs: list[str]) -> Column:
-        size = F.size("_pairs")
-        fits = size.between(len(pairs) * threshold / (2 - threshold), len(pairs) * (2 - threshold) / threshold)
-        shared = F.size(F.array_intersect("_pairs", F.array(*map(F.lit, pairs))))
-        return F.when(fits, F.struct((2 * shared / (size + len(pairs))).alias("dice"), F.lit(licence).alias("licence")))
-
-    best = F.array_max(F.array(*[score(*k) for k in known]))
-    return (found.withColumn("_best", best).where(F.col("_best.dice") >= threshold)
-            .select(*[c for c in docs.columns if c not in [*added, text]], F.col("_best.licence").alias("licence"),
-                    F.col("_best.dice").alias("dice"), F.trim("_unit").alias("matched_text")))
+    token = r"[\p{L}\p{N}]+[^\p{L}\p{N}]*"
+    hits = F.filter(F.transform("_words", lambda word, at: F.struct(word.alias("word"), at.alias("at"))),
+                    lambda hit: hit["word"].isin(*places))
+    starts = F.array_distinct(F.flatten(F.transform(hits, lambda hit: F.transform(
+        F.element_at(offsets, hit["word"]),
+        lambda o: F.struct(o["template"].alias("template"), (hit["at"] - o["at"]).alias("start"))))))
+    # Sorted by what they have in common less what they have not, the first of overlapping runs is the best.
+    ranked = F.reverse(F.array_sort(F.transform(F.filter("_laid", lambda r: r["dice"] >= threshold), lambda r: F.struct(
+        (r["both"] * (1.5 * r["dice"] - 1)).alias("weight"), r["dice"].alias("dice"), r["licence"].alias("licence"),
+        r["start"].alias("start"), r["end"].alias("end")))))
+    apart = F.aggregate(ranked, F.slice(ranked, 1, 0), lambda taken, run: F.when(
+        F.exists(taken, lambda t: (t["start"] < run["end"]) & (run["start"] < t["end"])), taken)
+        .otherwise(F.concat(taken, F.array(run))))
+    runs = F.transform("_apart", lambda r: F.struct(
+        r["licence"].alias("licence"), r["dice"].alias("dice"),
+        F.regexp_replace(F.array_join(F.slice("_tokens", r["start"] + 1, r["end"] - r["start"]), ""), r"\s+$", "")
+        .alias("matched_text")))
+    found = (docs.where(F.lower(text).rlike(telling))
+             .withColumn("_units", F.filter(F.transform(F.filter(units, lambda u: F.lower(u).rlike(telling)), judged),
+                                            lambda m: m["dice"] >= threshold))
+             .withColumn("_tokens", F.regexp_extract_all(text, F.lit(token), F.lit(0)))
+             .withColumn("_words", F.transform("_tokens", lambda t: F.lower(F.regexp_replace(t, r"[^\p{L}\p{N}]+$", ""))))
+             .withColumn("_laid", F.transform(starts, laid)).withColumn("_apart", apart).withColumn("_runs", runs)
+             .withColumn("_match", F.explode(F.array_distinct(F.concat("_units", F.filter("_runs", lambda r: ~F.exists(
+                 "_units", lambda u: F.contains(u["matched_text"], r["matched_text"]))))))))
+    return found.select(*[c for c in docs.columns if c not in [*added, text]], *[F.col(f"_match.{c}").alias(c) for c in added])

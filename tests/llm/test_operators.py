@@ -165,6 +165,15 @@ def test_licence_notices(spark, nothing):
     assert licences.scan_licences(nothing).count() == 0
 
 
+def test_licence_notices_that_share_a_line(spark):
+    around = " ".join(f"w{i}" for i in range(150))
+    rows = [(1, "Some words first. Released under the MIT License. See LICENSE for details."),
+            (2, f"{around} {licences.TEMPLATES['ISC'][-1]} {around}")]
+    found = licences.scan_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.licence, r.matched_text) for r in found} == {
+        (1, "MIT", "Released under the MIT License."), (2, "ISC", licences.TEMPLATES["ISC"][-1])}
+
+
 def test_packing_plan_is_exact_and_complete():
     draw = np.random.default_rng(3)
     for capacity in (8, 50, 64):
