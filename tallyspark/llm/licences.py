@@ -13,10 +13,12 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Callable
 from math import ceil
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+TEXTS = Path(__file__).parent / "licence_texts"
 # Templates with more bigrams are whole licences; they are placed by words they have only once.
 LONG = 400
 PLACING_WORDS = 30
@@ -24,26 +26,96 @@ PLACING_WORDS = 30
 NAMING = ("license", "licence", "licensed", "copyright")
 
 
+def gnu_header(name: str, version: str, later: bool = True) -> str:
+    """The notice that the GNU licences ask to put into each file."""
+    which = (f"either version {version} of the License, or (at your option) any later version." if later else
+             f"version {version} of the License.")
+    return (f"This program is free software: you can redistribute it and/or modify it under the terms of the GNU {name} "
+            f"as published by the Free Software Foundation, {which} This program is distributed in the hope that it "
+            "will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS "
+            f"FOR A PARTICULAR PURPOSE. See the GNU {name} for more details.")
+
+
+def one_liners(*names: str) -> list[str]:
+    """The usual short notices for each name of a licence."""
+    return [form.format(name) for name in names for form in (
+        "Licensed under the {}.", "Released under the {}.", "This project is licensed under the {}.",
+        "Distributed under the terms of the {}.")]
+
+
+PERMISSION = (
+    "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
+    "associated documentation files (the \"Software\"), to deal in the Software without restriction, including "
+    "without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell "
+    "copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the "
+    "following conditions:")
+AS_IS = (
+    " THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS \"AS IS\" AND ANY EXPRESS OR IMPLIED "
+    "WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR "
+    "PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, "
+    "INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE "
+    "GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF "
+    "LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY "
+    "OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.")
+BSD_2 = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+    "following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list "
+    "of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright "
+    "notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided "
+    "with the distribution.")
+BSD_3 = (
+    " 3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+    "products derived from this software without specific prior written permission.")
+
 # Notices and texts by SPDX identifier, as their publishers word them.
 TEMPLATES = {
-    "Apache-2.0": ["Licensed under the Apache License, Version 2.0."],
+    "Apache-2.0": [
+        *one_liners("Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 License"),
+        "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
+        "compliance with the License. You may obtain a copy of the License at "
+        "http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in writing, software "
+        "distributed under the License is distributed on an \"AS IS\" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY "
+        "KIND, either express or implied. See the License for the specific language governing permissions and "
+        "limitations under the License.",
+    ],
     "MIT": [
-        "Released under the MIT License.",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
-        "associated documentation files (the \"Software\"), to deal in the Software without restriction, including "
-        "without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell "
-        "copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the "
-        "following conditions:",
+        *one_liners("MIT License"),
+        PERMISSION,
+        PERMISSION + " The above copyright notice and this permission notice shall be included in all copies or "
+        "substantial portions of the Software. THE SOFTWARE IS PROVIDED \"AS IS\", WITHOUT WARRANTY OF ANY KIND, EXPRESS "
+        "OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE "
+        "AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR "
+        "OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION "
+        "WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.",
     ],
+    "BSD-2-Clause": [*one_liners("BSD 2-Clause License", "Simplified BSD License"), BSD_2 + AS_IS],
+    "BSD-3-Clause": [*one_liners("BSD 3-Clause License", "New BSD License"), BSD_2 + BSD_3 + AS_IS],
     "ISC": [
+        *one_liners("ISC License"),
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
         "hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
     ],
-    "GPL-2.0-only": ["This work is licensed under the GNU General Public License, version 2."],
-    "GPL-3.0-only": ["This work is licensed under the GNU General Public License, version 3."],
-    "AGPL-3.0-only": ["This work is licensed under the GNU Affero General Public License, version 3."],
-    "LGPL-3.0-only": ["This work is licensed under the GNU Lesser General Public License, version 3."],
-    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
+    "GPL-2.0-only": ["This work is licensed under the GNU General Public License, version 2.",
+                     *one_liners("GNU General Public License v2.0"),
+                     gnu_header("General Public License", "2", later=False)],
+    "GPL-2.0-or-later": [gnu_header("General Public License", "2")],
+    "GPL-3.0-only": ["This work is licensed under the GNU General Public License, version 3.",
+                     *one_liners("GNU General Public License v3.0"),
+                     gnu_header("General Public License", "3", later=False)],
+    "GPL-3.0-or-later": [gnu_header("General Public License", "3")],
+    "AGPL-3.0-only": ["This work is licensed under the GNU Affero General Public License, version 3.",
+                      *one_liners("GNU Affero General Public License v3.0")],
+    "AGPL-3.0-or-later": [gnu_header("Affero General Public License", "3")],
+    "LGPL-2.1-or-later": [gnu_header("Lesser General Public License", "2.1")],
+    "LGPL-3.0-only": ["This work is licensed under the GNU Lesser General Public License, version 3.",
+                      *one_liners("GNU Lesser General Public License v3.0")],
+    "LGPL-3.0-or-later": [gnu_header("Lesser General Public License", "3")],
+    "MPL-2.0": [
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was "
+        "not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.",
+        *one_liners("Mozilla Public License 2.0"),
+    ],
     "CC-BY-4.0": ["Licensed under CC BY 4.0.",
                   "This work is licensed under a Creative Commons Attribution 4.0 International License."],
     "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0.",
@@ -65,6 +137,11 @@ def bigrams(words: Column) -> Column:
         lambda a, b: F.concat_ws(" ", a, b)))
 
 
+def full_texts() -> dict[str, list[str]]:
+    """Whole licences by SPDX identifier."""
+    return {path.stem: [path.read_text(encoding="utf-8")] for path in sorted(TEXTS.glob("*.txt"))}
+
+
 def template_table(spark, templates: list[tuple[str, str]]) -> list[tuple[str, list[str], list[str]]]:
     """The templates as (licence, words, bigrams), normalised by the same expressions as the documents."""
     table = (spark.createDataFrame(templates, "licence string, text string")
@@ -120,8 +197,9 @@ def scan_licences(docs: DataFrame, templates: dict[str, list[str]] | None = None
     named like an added one are replaced. The templates travel inside the plan, so keep them to
     some hundreds.
     """
-    source = TEMPLATES if templates is None else templates
-    known = template_table(docs.sparkSession, [(licence, own) for licence, texts in source.items() for own in texts])
+    sources = [TEMPLATES, full_texts()] if templates is None else [templates]
+    known = template_table(docs.sparkSession, [(licence, own) for source in sources
+                                               for licence, texts in source.items() for own in texts])
     added = ["licence", "dice", "matched_text"]
     if not known:
         known = [("", [""], [""])]

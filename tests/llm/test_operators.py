@@ -174,6 +174,22 @@ def test_licence_notices_that_share_a_line(spark):
         (1, "MIT", "Released under the MIT License."), (2, "ISC", licences.TEMPLATES["ISC"][-1])}
 
 
+def test_licences_by_header_and_full_text(spark):
+    gpl = licences.full_texts()["GPL-3.0-only"][0]
+    clauses = licences.BSD_2 + licences.BSD_3 + licences.AS_IS
+    texts = {
+        "BSD-3-Clause": "Copyright (c) 2020 Somebody. All rights reserved. " + clauses,
+        "BSD-2-Clause": "This project is licensed under the BSD 2-Clause License.",
+        "GPL-2.0-or-later": "A tool that sorts. " + licences.gnu_header("General Public License", "2") + " Have fun with it.",
+        "GPL-3.0-only": "\n\n".join(["words of a manual " * 400, gpl, "more of the manual " * 900]),
+        "Apache-2.0": licences.full_texts()["Apache-2.0"][0].replace("\n", " "),
+    }
+    rows = spark.createDataFrame(list(texts.items()), "name string, text string")
+    found = {(r.name, r.licence): r.matched_text for r in licences.scan_licences(rows).collect()}
+    assert {(name, name) for name in texts} <= set(found)
+    assert len(found["GPL-3.0-only", "GPL-3.0-only"]) > 30_000
+
+
 def test_packing_plan_is_exact_and_complete():
     draw = np.random.default_rng(3)
     for capacity in (8, 50, 64):
