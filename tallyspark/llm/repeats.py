@@ -1,12 +1,11 @@
 """Remove every passage that already stood earlier in the corpus.
 
-A suffix array finds repeats by sorting all suffixes. A difference cover makes that feasible by
-sorting a sample of them and deriving the others. Here the sample is chosen by content instead
-of by position: in each window of ``length`` bytes the 32-byte string with the smallest hash
-is its anchor, so equal windows have equal anchors wherever they stand, and about one
-suffix in thirty-five is sampled. The sampled suffixes are sorted by anchor and context and
-neighbours compared. A context seen before settles all its windows at once. Only where one
-anchor has different contexts are the remaining suffixes merged in and compared one by one.
+Repeats are found by matching hashes, not by sorting suffixes as a suffix array would. In each
+window of ``length`` bytes the 32-byte string with the smallest hash is its anchor, so equal
+windows have equal anchors wherever they stand, and about one position in thirty-five is an
+anchor. Hashes of anchors and their contexts are grouped and each group is ranked by document: a
+context seen before settles all its windows at once. Only where one anchor has different contexts
+are the hashes of the single windows grouped and ranked in the same way.
 """
 
 from __future__ import annotations
