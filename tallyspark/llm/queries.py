@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.llm import (decontamination, host_rules, jaccard_groups, language_model, licences, packing,
-                            quality_model, repeats, sharding, toxicity, whitening)
-from tallyspark.session import cut_lineage
+                            quality_model, repeats, sharding, toxicity, warc, whitening)
+from tallyspark.session import cut_lineage, scratch_path
 from tallyspark.sources.tables import read_table
 
 
@@ -111,3 +111,12 @@ def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     return placed.select("vec_id", (F.col("place") + 1).alias("component"), F.lit(fitted.rows).cast("long").alias("n"),
                          "deviation", "whitened", F.get(explained, F.col("place")).alias("explained"),
                          F.lit(fitted.identity_error).alias("identity_error"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Size, digest and record type of every page, read back from the WARC archives written for them."""
+    path = scratch_path(spark, "archives")
+    warc.write_archives(read_table(spark, folder, "pages"), path, key="page_id", payload="html", uri="url")
+    return warc.read_archives(spark, path, payloads=False).select(
+        F.col("key").cast("long").alias("page_id"), F.col("n_bytes").alias("payload_bytes"),
+        F.col("digest").alias("payload_digest"), "record_type", F.col("refers_to").cast("long").alias("refers_to"))
