@@ -7,8 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.llm import (decontamination, host_rules, jaccard_groups, language_model, licences, packing,
+from tallyspark.llm import (alignment, decontamination, host_rules, jaccard_groups, language_model, licences, packing,
                             quality_model, repeats, sharding, toxicity, warc, whitening)
+from tallyspark.llm.storing import stored
 from tallyspark.session import cut_lineage, scratch_path
 from tallyspark.sources.tables import read_table
 
@@ -120,3 +121,17 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     return warc.read_archives(spark, path, payloads=False).select(
         F.col("key").cast("long").alias("page_id"), F.col("n_bytes").alias("payload_bytes"),
         F.col("digest").alias("payload_digest"), "record_type", F.col("refers_to").cast("long").alias("refers_to"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of two vocabularies meet in every document, and how common its links are in all documents.
+
+    The vocabularies are read from ``tokenizer_dir`` or the folder that TOKENIZER_DIR names.
+    """
+    names = [os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
+             for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    aligned = stored(alignment.align(read_table(spark, folder, "documents"), *names).select(
+        F.monotonically_increasing_id().alias("row"), "doc_id", "n_a", "n_b", "n_groups", "n_links", "links",
+        F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")))
+    rated = alignment.rate_links(aligned, stored(alignment.pair_counts(aligned)), "row")
+    return rated.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
