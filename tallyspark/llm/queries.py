@@ -102,13 +102,9 @@ def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """
     vectors = read_table(spark, folder, "embeddings")
     fitted = whitening.fit(vectors)
-    sums = F.array(*[F.lit(total).cast("decimal(38,0)") for total in fitted.sums]).cast("array<decimal(38,0)>")
-    gaps = F.zip_with("steps", sums, lambda x, total: F.lit(fitted.rows).cast("decimal(18,0)") * F.coalesce(x, F.lit(0)) - total)
-    squares = F.aggregate(gaps, F.lit(0).cast("decimal(38,0)"), lambda total, gap: F.try_add(
-        total, F.try_multiply(gap, gap)).cast("decimal(38,0)"))
     explained = F.array(*[F.lit(float(part)) for part in fitted.explained]).cast("array<double>")
     placed = whitening.whiten(vectors, fitted, "vec_id").select(
-        "vec_id", squares.try_cast("long").alias("deviation"), F.posexplode("whitened").alias("place", "whitened"))
+        "vec_id", F.col("deviation").try_cast("long"), F.posexplode("whitened").alias("place", "whitened"))
     return placed.select("vec_id", (F.col("place") + 1).alias("component"), F.lit(fitted.rows).cast("long").alias("n"),
                          "deviation", "whitened", F.get(explained, F.col("place")).alias("explained"),
                          F.lit(fitted.identity_error).alias("identity_error"))

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from decimal import Decimal
 
 import numpy as np
 import pyarrow as pa
@@ -134,6 +135,21 @@ class Whitening:
     def apply(self, steps: np.ndarray) -> np.ndarray:
         return (steps - self.mean) @ self.vectors.T / np.sqrt(self.values)
 
+    def deviations(self, steps: np.ndarray) -> list[int]:
+        """Per row the sum of ``(rows * steps - sums) ** 2``, in exact whole numbers.
+
+        Distances from a whole number near the mean are small enough to square in 64 bits; the
+        rest of each product is put together in Python's unbounded integers.
+        """
+        near = [round(total / self.rows) for total in self.sums]
+        if max(map(abs, near), default=0) > 2 ** 24 or np.abs(steps.astype(float)).max(initial=0) > 2 ** 24:
+            steps = steps.astype(object)
+        rest = np.array([total - self.rows * n for total, n in zip(self.sums, near)], dtype=steps.dtype)
+        apart = steps - np.array(near, dtype=steps.dtype)
+        squares, products = (apart * apart).sum(axis=1).tolist(), (apart * rest).sum(axis=1).tolist()
+        constant = sum(int(r) ** 2 for r in rest)
+        return [self.rows ** 2 * square - 2 * self.rows * product + constant for square, product in zip(squares, products)]
+
 
 def in_steps(vectors: DataFrame, column: str, steps: int) -> DataFrame:
     """Keep complete vectors and add ``steps``: their entries times ``steps``, rounded down."""
@@ -201,20 +217,22 @@ def fit(vectors: DataFrame, components: int = 4, column: str = "embedding", step
 
 
 def whiten(vectors: DataFrame, fitted: Whitening, key: str, column: str = "embedding", steps: int = 256) -> DataFrame:
-    """Every complete vector's key, its entries in ``steps`` and its place ``whitened`` along each component.
+    """Every complete vector's key, its ``deviation`` and its place ``whitened`` along each component.
 
-    Repeated rows and keys stay as they are, NULL keys too.
+    The deviation is the squared distance from the mean, in steps, times the squared number of
+    vectors that were learnt from: a whole number, NULL beyond 38 digits. Repeated rows and keys stay as they
+    are, NULL keys too.
     """
-    width = len(fitted.sums)
-
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values = fitted.apply(matrix_of(batch.column(1), width))
+            entries = matrix_of(batch.column(1), len(fitted.sums))
+            values = fitted.apply(entries)
             ends = np.arange(len(values) + 1, dtype=np.int32) * values.shape[1]
             placed = pa.ListArray.from_arrays(pa.array(ends), pa.array(values.ravel()))
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), placed], names=[key, "steps", "whitened"])
+            exact = pa.array([Decimal(d) if d < 10 ** 38 else None for d in fitted.deviations(entries)], pa.decimal128(38, 0))
+            yield pa.RecordBatch.from_arrays([batch.column(0), exact, placed], names=[key, "deviation", "whitened"])
 
     kind = vectors.schema[key].dataType.simpleString()
     complete = in_steps(vectors.select(F.col(key).alias("_key"), F.col(column).alias("_vector")), "_vector", steps)
     return complete.select(F.col("_key").alias(key), "steps").mapInArrow(
-        place, f"`{key}` {kind}, steps array<long>, whitened array<double>")
+        place, f"`{key}` {kind}, deviation decimal(38,0), whitened array<double>")

@@ -65,3 +65,11 @@ def test_embeddings_equal_a_plain_whitening(spark, scratch):
 def test_tables_without_variance_give_no_rows(spark, scratch, rows):
     store(spark, scratch, rows)
     assert queries.whitened_embeddings(spark, scratch).collect() == []
+
+
+@pytest.mark.parametrize("size", [10, 2 ** 40])
+def test_deviations_are_exact_for_any_size_of_entry(size):
+    drawn = np.random.default_rng(1).integers(-size, size, (50, 3))
+    sums = [int(sum(column)) for column in drawn.T.tolist()]
+    fitted = whitening.Whitening(50, sums, np.zeros(0), np.zeros((0, 3)), np.zeros(0), 0.0)
+    assert fitted.deviations(drawn) == [sum((50 * x - s) ** 2 for x, s in zip(row, sums)) for row in drawn.tolist()]
