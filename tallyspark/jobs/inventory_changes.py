@@ -1,20 +1,24 @@
 """Jobs that change the catalogue or the ledger.
 
-Each job computes its per-request outcomes and the new tables. Jobs that
-write publish both tables together (see ``sources.store``) and return the
-outcomes. ``target`` names the store to change, for example ``folder`` itself;
-without it the change goes into a new store under the shared checkpoint folder.
+Each job takes requests from the tables in ``folder`` and applies them to the current
+catalogue and ledger of a store. Both tables are published together (see ``sources.store``), and the
+outcome of every request is kept and returned. ``target`` names the store to change, for example
+``folder`` itself; one without tables starts with those in ``folder``. Without a target the change
+goes into a new store under the shared checkpoint folder.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.functions.text import clean_id
 from tallyspark.operators.stock_fold import fold_movements
 from tallyspark.plans import catalog, ledger
-from tallyspark.session import scratch_path
+from tallyspark.session import cut_lineage, scratch_path
 from tallyspark.sources import store, tables
 
 # Products of this exact category are cleared out by the scheduled delete,
@@ -23,11 +27,25 @@ CLEARANCE_CATEGORY = "clearance"
 UNKNOWN_KEY = "ffffffff-ffff-4fff-8fff-ffffffffffff"
 
 
-def _publish(spark: SparkSession, folder: str, target: str | None, job: str, products: DataFrame,
-             ledger: DataFrame | None = None, appended: DataFrame | None = None) -> None:
-    """Commit the change to ``target``, continuing the ledger of ``folder``."""
-    store.publish_inventory(spark, products, target or scratch_path(spark, job), ledger=ledger,
-                            appended=appended, base=folder)
+def _change(spark: SparkSession, folder: str, target: str | None, job: str, requests: str,
+            work_out: Callable[[store.Inventory], Any]) -> DataFrame:
+    """Apply one change to a store's current tables, once, and return the outcomes kept with it.
+
+    The change is named after the job and what the table of requests holds now, so running it
+    again on the same requests changes nothing.
+    """
+    root = target or scratch_path(spark, job)
+    change = f"{job} {store.content_id(spark, tables.table_path(folder, requests))}"
+    done = store.change_reports(spark, root, change)
+    if done is None:
+        current = store.read_inventory(spark, root, start=folder)
+        result = work_out(current)
+        appended = getattr(result, "appended", None)
+        rewritten = getattr(result, "ledger", None) if appended is None else None
+        store.publish_inventory(spark, result.products, root, ledger=rewritten, appended=appended, change=change,
+                                after=current, reports={"outcomes": result.outcomes})
+        done = store.change_reports(spark, root, change)
+    return done["outcomes"]
 
 
 def clean_product_uploads(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,9 +58,9 @@ def validate_product_uploads(spark: SparkSession, folder: str) -> DataFrame:
 
 def add_products(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Treat every uploaded row as one manual entry and add the acceptable ones."""
-    result = catalog.add_products(tables.products(spark, folder), tables.product_uploads(spark, folder))
-    _publish(spark, folder, target, "add-products", result.products)
-    return result.outcomes
+    entries = tables.product_uploads(spark, folder)
+    return _change(spark, folder, target, "add-products", "product_uploads",
+                   lambda current: catalog.add_products(current.products, entries))
 
 
 def lookup_products(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,18 +79,16 @@ def set_stock(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def delete_products_cascade(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    products = tables.products(spark, folder)
-    keys = catalog.category_keys(products, CLEARANCE_CATEGORY, [UNKNOWN_KEY])
-    result = catalog.delete_products(products, tables.ledger(spark, folder), keys)
-    _publish(spark, folder, target, "delete-products", result.products, ledger=result.ledger)
-    return result.outcomes
+    """Delete the products that are in the clearance category of ``folder``, with their ledger rows."""
+    keys = catalog.category_keys(tables.products(spark, folder), CLEARANCE_CATEGORY, [UNKNOWN_KEY])
+    return _change(spark, folder, target, "delete-products", "products",
+                   lambda current: catalog.delete_products(current.products, current.ledger, keys))
 
 
 def apply_product_edits(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    result = catalog.apply_product_edits(tables.products(spark, folder), tables.ledger(spark, folder),
-                                         tables.product_edits(spark, folder))
-    _publish(spark, folder, target, "product-edits", result.products, ledger=result.ledger)
-    return result.outcomes
+    edits = tables.product_edits(spark, folder)
+    return _change(spark, folder, target, "product-edits", "product_edits",
+                   lambda current: catalog.apply_product_edits(current.products, current.ledger, edits))
 
 
 def propagate_renames(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,24 +102,21 @@ def check_availability(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def append_ledger_rows(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    result = ledger.append_ledger_rows(tables.products(spark, folder), tables.ledger(spark, folder),
-                                       tables.movements(spark, folder))
-    _publish(spark, folder, target, "append-ledger", result.products, appended=result.appended)
-    return result.outcomes
+    movements = tables.movements(spark, folder)
+    return _change(spark, folder, target, "append-ledger", "movements",
+                   lambda current: ledger.append_ledger_rows(current.products, current.ledger, movements))
 
 
 def receive_stock_batch(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    result = ledger.receive_stock(tables.products(spark, folder), tables.ledger(spark, folder),
-                                  tables.movements(spark, folder))
-    _publish(spark, folder, target, "receive-stock", result.products, appended=result.appended)
-    return result.outcomes
+    movements = tables.movements(spark, folder)
+    return _change(spark, folder, target, "receive-stock", "movements",
+                   lambda current: ledger.receive_stock(current.products, current.ledger, movements))
 
 
 def apply_stock_movements(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    result = ledger.apply_movements(tables.products(spark, folder), tables.ledger(spark, folder),
-                                    tables.movements(spark, folder))
-    _publish(spark, folder, target, "stock-movements", result.products, appended=result.appended)
-    return result.outcomes
+    movements = tables.movements(spark, folder)
+    return _change(spark, folder, target, "stock-movements", "movements",
+                   lambda current: ledger.apply_movements(current.products, current.ledger, movements))
 
 
 def init_inventory_tables(spark: SparkSession, folder: str) -> DataFrame:
@@ -116,9 +129,36 @@ def allocate_unique_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def import_product_uploads(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    result = catalog.import_products(tables.products(spark, folder), tables.product_uploads(spark, folder))
-    _publish(spark, folder, target, "import-products", result.products)
-    return result.outcomes
+    uploads = tables.product_uploads(spark, folder)
+    return _change(spark, folder, target, "import-products", "product_uploads",
+                   lambda current: catalog.import_products(current.products, uploads))
+
+
+def update_inventory(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Import all uploads, then apply all edits, then all stock requests, and publish the result at once.
+
+    Returns every product of the changed store with its number of ledger rows and the units they add and
+    sell. Refused rows are kept with the change as the report ``refused``: which table they are from, their
+    keys there, and the reason.
+    """
+    root = target or scratch_path(spark, "update-inventory")
+    names = ("product_uploads", "product_edits", "movements")
+    change = f"update-inventory {store.content_id(spark, *(tables.table_path(folder, name) for name in names))}"
+    if store.change_reports(spark, root, change) is None:
+        current = store.read_inventory(spark, root, start=folder)
+        uploads, edits = tables.product_uploads(spark, folder), tables.product_edits(spark, folder)
+        imported = catalog.import_products(current.products, uploads)
+        edited = catalog.apply_product_edits(imported.products, current.ledger, edits)
+        moved = ledger.apply_movements(cut_lineage(edited.products), edited.ledger, tables.movements(spark, folder))
+        invalid = catalog.validate_product_uploads(uploads).where("not valid").withColumnRenamed("reason", "status")
+        refused = invalid.select(F.lit("product_uploads").alias("requests"), "upload_id", "row_no", "status")
+        for name, outcomes in (("product_edits", edited.outcomes), ("movements", moved.outcomes)):
+            refused = refused.unionByName(outcomes.where("status <> 'ok'").select(
+                F.lit(name).alias("requests"), "product_uuid", "seq", "status"), allowMissingColumns=True)
+        store.publish_inventory(spark, moved.products, root, ledger=moved.ledger, change=change, after=current,
+                                reports={"refused": refused.withColumnRenamed("status", "reason")})
+    changed = store.read_inventory(spark, root)
+    return ledger.with_ledger_totals(changed.products, changed.ledger)
 
 
 def import_report(spark: SparkSession, folder: str) -> DataFrame:

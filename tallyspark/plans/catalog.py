@@ -92,8 +92,7 @@ def add_products(products: DataFrame, entries: DataFrame) -> AddedProducts:
         F.when(added, F.col("_category")).alias("category"),
         F.when(added, F.lit(0)).cast("int").alias("stock"))
     new_rows = outcomes.where(added).select(
-        new_product_key(F.col("upload_id"), F.col("row_no")).alias("uuid"),
-        "id", "name", "category", "stock")
+        stable_uuid("entry", "upload_id", "row_no").alias("uuid"), "id", "name", "category", "stock")
     return AddedProducts(outcomes, products.select(*PRODUCT_COLUMNS).unionByName(new_rows))
 
 
@@ -277,7 +276,8 @@ def apply_product_edits(products: DataFrame, ledger: DataFrame, edits: DataFrame
     Stock changes write no ledger row. The caller publishes both new tables
     together.
     """
-    outcomes = edit_outcomes(products, edits)
+    # The catalogue, the ledger and the caller all read the outcomes.
+    outcomes = cut_lineage(edit_outcomes(products, edits))
     final = final_edits(outcomes).select(
         F.col("product_uuid").alias("uuid"), F.lit(True).alias("_edited"),
         *[F.col(c).alias(f"_{c}") for c in ("id", "name", "category", "stock")])

@@ -159,6 +159,17 @@ def low_stock_alerts(applied: DataFrame, threshold: int) -> DataFrame:
             .select("product_uuid", "seq", "stock_after"))
 
 
+def with_ledger_totals(products: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Every product with its number of ledger rows and the units they add and sell; NULL counts as 0."""
+    totals = ledger.groupBy(F.col("product_uuid").alias("uuid")).agg(
+        F.count(F.lit(1)).alias("ledger_rows"), F.sum("quantity_added").alias("total_added"),
+        F.sum("quantity_sold").alias("total_sold"))
+    return products.join(totals, "uuid", "left").select(
+        "uuid", "id", "name", "category",
+        *[F.coalesce(F.col(c).cast("long"), F.lit(0)).cast("long").alias(c)
+          for c in ("stock", "ledger_rows", "total_added", "total_sold")])
+
+
 def stock_card(applied: DataFrame) -> DataFrame:
     """Per product and date label: units received and sold by accepted requests, and closing stock.
 

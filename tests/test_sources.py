@@ -128,10 +128,10 @@ def test_rerun_and_failed_change_leave_the_store_as_it_is(spark, scratch):
     products = spark.createDataFrame([("u1", "1", "bolt", None, 3)], schemas.PRODUCTS)
     row = spark.createDataFrame([("l1", None, "u1", "1", "bolt", 3, 0, None)], schemas.LEDGER)
     store.init_inventory(spark, location)
-    store.publish_inventory(spark, products, location, appended=row, version="batch-1")
-    store.publish_inventory(spark, products, location, appended=row, version="batch-1")
+    store.publish_inventory(spark, products, location, appended=row, change="batch-1")
+    store.publish_inventory(spark, products, location, appended=row, change="batch-1")
     broken = products.withColumn("name", F.raise_error(F.lit("stopped")).cast("string"))
     with pytest.raises(Exception, match="stopped"):
-        store.publish_inventory(spark, broken, location, appended=row, version="batch-2")
+        store.publish_inventory(spark, broken, location, appended=row, change="batch-2")
     current = store.read_inventory(spark, location)
     assert (current.products.count(), current.ledger.count()) == (1, 1)
