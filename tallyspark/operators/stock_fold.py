@@ -22,8 +22,8 @@ gathered per product, and the fold needs a single shuffle:
    slice starts from its marker. The first run of a partition without a
    marker (a product continued from the previous partition, or one missing
    from the catalogue) instead writes its rows with stock relative to its
-   unknown entry, and a summary: its row count, its net change ``net`` and
-   ``need``, the lowest entry stock at which none of its sales fails. The
+   unknown entry, and a summary: its row count, its net change ``net``, the units
+   ``received`` and ``need``, the lowest entry stock at which none of its sales fails. The
    last product of each partition reports its exit stock.
 3. Summaries exist only at partition boundaries, at most two per partition
    (one row per partition of about the advisory partition size, not one per
@@ -31,10 +31,11 @@ gathered per product, and the fold needs a single shuffle:
    continuing slice enters with the exit of the slice before it. A slice
    entered with at least ``need`` units refuses nothing, so its rows are its
    relative stock plus the entry, and its exit is ``entry + net``.
-4. Only slices entered with less than ``need`` units, where sales really
-   fail, are folded again once their entry is known, in one more pass per
-   such slice along the longest chain. Settled entries reach the tasks as
-   rows joined to their slices.
+4. A slice entered with less refuses sales, and its exit depends on which. Where
+   other slices follow it, a second pass works out for it and for them how every possible
+   entry stock leads to an exit (``ExitMap``), all at once. The driver then knows all entries.
+5. A last pass folds the slices that refuse sales. So there are three passes at most, however many
+   slices refuse sales. Settled entries reach the tasks as rows joined to their slices.
 
 Within a slice the fold is vectorised when the entry covers ``need`` (every
 outcome then follows from a cumulative sum) and a plain loop otherwise.
@@ -44,6 +45,7 @@ from __future__ import annotations
 
 import logging
 import time
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -64,7 +66,7 @@ MARKER_SEQ = -(2 ** 63)
 
 PASS_OUTPUT = ("kind string, product_uuid string, seq long, status string, stock_after long, "
                "stock_before long, added int, sold int, date date, remarks string, slice int, "
-               "known boolean, n long, net long, need long, exit_stock long, "
+               "known boolean, n long, net long, need long, received long, exit_stock long, "
                "product_id string, product_name string")
 PASS_COLUMNS = [c.split()[0] for c in PASS_OUTPUT.split(", ")]
 ENTRY_SCHEMA = ("product_uuid string, slice int, _entry_stock long, _entry_known boolean, "
@@ -114,6 +116,7 @@ class _Run:
         self.last_seq = MARKER_SEQ
         self.n = 0
         self.low = 0                # relative: lowest running net change, 0 included
+        self.received = 0           # relative: units of all receipts
 
 
 def _marker_row(kind: str, run: _Run, **values) -> dict:
@@ -125,14 +128,15 @@ def _marker_row(kind: str, run: _Run, **values) -> dict:
 
 
 def _pending(run: _Run) -> dict:
-    return _marker_row("pending", run, n=run.n, net=run.stock, need=max(0, -run.low))
+    return _marker_row("pending", run, n=run.n, net=run.stock, need=max(0, -run.low),
+                       received=run.received)
 
 
 def _typed(df: pd.DataFrame) -> pd.DataFrame:
     return df.reindex(columns=PASS_COLUMNS).astype({
         "seq": "Int64", "stock_after": "Int64", "stock_before": "Int64", "added": "Int64",
         "sold": "Int64", "slice": "int32", "n": "Int64", "net": "Int64", "need": "Int64",
-        "exit_stock": "Int64", "known": "boolean"})
+        "received": "Int64", "exit_stock": "Int64", "known": "boolean"})
 
 
 def _start_run(batch: pd.DataFrame, lo: int, product: str, slice_no: int, first_run: bool,
@@ -227,6 +231,7 @@ def _fold_partitions(refold: bool):
                 if r.mode == "relative":
                     r.n += int(keep[lo:hi].sum())
                     r.low = min(r.low, int(entry[k] + low[k]))
+                    r.received += int(added[lo:hi][valid[lo:hi]].sum())
                 if r.mode in ("fold", "relative") and hi > lo:
                     r.stock = int(after[hi - 1]) if r.known or r.mode == "relative" else 0
             before = after - np.where(applied, added - sold, 0)
@@ -267,39 +272,131 @@ def _carry_forward(values: np.ndarray, keep: np.ndarray, entry: int) -> np.ndarr
     return np.where(last >= 0, values[np.maximum(last, 0)], entry)
 
 
-def _resolve(pending: dict, exits: dict) -> dict:
-    """Entries of pending slices whose predecessor is settled.
+class ExitMap:
+    """How every stock from ``low`` to ``high`` at entry ends after some requests of one product.
 
-    ``pending`` maps (product, slice) to (n, net, need); ``exits`` maps it to
-    (stock, known, id, name). Walks each product's slices in order. A product
-    whose first slice is pending has no marker anywhere, so it is missing from
-    the catalogue. A slice entered with at least its ``need`` (or of a missing
-    product) refuses nothing, so the walk goes on past it; otherwise it waits
-    for that slice's fold.
+    Entries that reach the same stock stay together from then on, so they are followed once: a *track* is
+    a run of neighbouring entries with neighbouring stocks, and no two tracks share a stock. There are
+    at most as many tracks as the largest sale has units, usually few.
     """
-    by_product: dict[str, set[int]] = {}
-    for product, s in list(pending) + list(exits):
-        by_product.setdefault(product, set()).add(s)
-    missing = (0, False, None, None)
-    found = {}
+
+    def __init__(self, low: int, high: int):
+        self.shift = 0
+        self.tracks = [(low, low, high - low + 1)]          # stock less the shift, first entry, entries
+        self.joined: list[tuple[int, int, int]] = []        # first entry, entries, the entry followed from then on
+
+    def receive(self, units: int) -> None:
+        self.shift += units
+
+    def sell(self, units: int) -> None:
+        """Take ``units`` from every stock that has them."""
+        last, _, entries = self.tracks[-1]
+        if self.tracks[0][0] + self.shift >= units:
+            self.shift -= units
+            return
+        if last + entries - 1 + self.shift < units:
+            return
+        staying, moving = [], []
+        for stock, entry, entries in self.tracks:
+            stock += self.shift
+            short = min(max(units - stock, 0), entries)
+            if short:
+                staying.append((stock, entry, short))
+            if short < entries:
+                moving.append((stock + short - units, entry + short, entries - short))
+        self.shift = 0
+        self.tracks = sorted(staying + [part for track in moving for part in self.apart(track, staying)])
+
+    def apart(self, track: tuple[int, int, int], others: list[tuple[int, int, int]]) -> Iterator[tuple[int, int, int]]:
+        """The parts of a track at stocks that no other track has; entries of the rest join those tracks."""
+        stock, entry, entries = track
+        for other, first, count in others:
+            if other + count <= stock:
+                continue
+            if other >= stock + entries:
+                break
+            if other > stock:
+                yield stock, entry, other - stock
+                stock, entry, entries = other, entry + other - stock, entries - (other - stock)
+            shared = min(entries, other + count - stock)
+            self.joined.append((entry, shared, first + stock - other))
+            stock, entry, entries = stock + shared, entry + shared, entries - shared
+            if not entries:
+                return
+        if entries:
+            yield stock, entry, entries
+
+    def rows(self) -> list[tuple[int, int, int, bool]]:
+        """The map as (first entry, entries, exit stock or entry to look up instead, whether it is the exit)."""
+        return [(*part, False) for part in self.joined] + [
+            (entry, entries, stock + self.shift, True) for stock, entry, entries in self.tracks]
+
+
+def exit_stock(rows: list[tuple[int, int, int, bool]], entry: int) -> int:
+    """Look one entry up in the sorted rows of an ``ExitMap``."""
+    while True:
+        first, _, target, final = rows[bisect_right(rows, entry, key=lambda row: row[0]) - 1]
+        entry += target - first
+        if final:
+            return entry
+
+
+def _map_slice(requests: pd.DataFrame) -> pd.DataFrame:
+    """The exit map of one slice, for entries from ``low`` to ``high``."""
+    own = requests.drop_duplicates("seq").sort_values("seq")
+    exits = ExitMap(int(own["low"].iat[0]), int(own["high"].iat[0]))
+    for added, sold in zip(own["added"].tolist(), own["sold"].tolist()):
+        if added >= 1 and sold == 0:
+            exits.receive(added)
+        elif sold >= 1 and added == 0:
+            exits.sell(sold)
+    found = pd.DataFrame(exits.rows(), columns=["first", "entries", "target", "final"])
+    return found.assign(product_uuid=own["product_uuid"].iat[0], slice=own["slice"].iat[0])
+
+
+def _chain(pending: dict, exits: dict, maps: dict) -> tuple[dict, dict]:
+    """Entries of pending slices, and the slices whose exit map is needed to know the others.
+
+    ``pending`` maps (product, slice) to (net, need, received); ``exits`` maps it to
+    (stock, known, id, name); ``maps`` to the rows of its exit map. A product whose first
+    slice is pending has no marker anywhere, so it is missing from the catalogue. The
+    second result gives the lowest and highest stock each slice may be entered with.
+    """
+    by_product: dict[str, list[int]] = {}
+    for product, s in [*pending, *exits]:
+        by_product.setdefault(product, []).append(s)
+    entries, unclear = {}, {}
     for product, slices in by_product.items():
-        state = None
-        for i, s in enumerate(sorted(slices)):
+        state = (0, False, None, None)
+        low = high = 0
+        for s in sorted(slices):
             key = (product, s)
             if key in exits:
                 state = exits[key]
                 continue
-            if i == 0:
-                state = missing
+            net, need, received = pending[key]
             if state is None:
+                unclear[key] = (low, high)
+                low, high = 0, high + received
                 continue
-            _, net, need = pending[key]
-            found[key] = state
+            entries[key] = state
             stock, known, pid, pname = state
             if not known:
                 continue
-            state = (stock + net, known, pid, pname) if stock >= need else None
-    return found
+            if stock >= need:
+                state = (stock + net, known, pid, pname)
+            elif key in maps:
+                state = (exit_stock(maps[key], stock), known, pid, pname)
+            elif s != max(slices):
+                unclear[key] = (stock, stock)
+                state, low, high = None, 0, stock + received
+    return entries, unclear
+
+
+def _pass(rows: DataFrame, refold: bool = False) -> DataFrame:
+    """Run the fold over slices, keeping its rows."""
+    return cut_lineage(rows.sortWithinPartitions("slice", "product_uuid", "seq")
+                       .mapInPandas(_fold_partitions(refold), PASS_OUTPUT))
 
 
 def fold_movements(products: DataFrame, movements: DataFrame, partitions: int | None = None) -> DataFrame:
@@ -332,61 +429,45 @@ def fold_movements(products: DataFrame, movements: DataFrame, partitions: int |
                            .withColumn("slice", F.spark_partition_id()))
     log.info("stock fold: sliced in %.1fs", time.monotonic() - started)
 
-    pending: dict = {}
-    exits: dict = {}
-    linear: dict = {}
-    parts = []
-    relative = None
-    todo: dict = {}
-    while True:
-        source = sliced
-        if todo:
-            # The settled entries travel as rows joined to their slices; the
-            # join strategy is left to adaptive execution.
-            settled = spark.createDataFrame(
-                [(p, s, e, k, i, nm) for (p, s), (e, k, i, nm) in todo.items()], ENTRY_SCHEMA)
-            source = sliced.join(settled, ["product_uuid", "slice"])
-        passed = cut_lineage(source.sortWithinPartitions("slice", "product_uuid", "seq")
-                             .mapInPandas(_fold_partitions(bool(todo)), PASS_OUTPUT))
-        parts.append(passed.where(F.col("kind") == "row"))
-        if relative is None:
-            relative = passed.where(F.col("kind") == "relative")
-        for row in passed.where(F.col("kind").isin("pending", "exit")).select(
-                "kind", "product_uuid", "slice", "n", "net", "need", "exit_stock", "known",
-                "product_id", "product_name").collect():
-            key = (row["product_uuid"], int(row["slice"]))
-            if row["kind"] == "pending":
-                pending[key] = (int(row["n"]), int(row["net"]), int(row["need"]))
-            else:
-                exits[key] = (int(row["exit_stock"]), bool(row["known"]), row["product_id"],
-                              row["product_name"])
-        todo = {}
-        while True:
-            found = _resolve(pending, exits)
-            if not found:
-                break
-            for key, (stock, known, pid, pname) in found.items():
-                _, net, need = pending.pop(key)
-                if not known or stock >= need:
-                    linear[key] = (stock, known, pid, pname)
-                    exits[key] = (stock + net if known else stock, known, pid, pname)
-                else:
-                    todo[key] = (stock, known, pid, pname)
-            if todo:
-                break
-        log.info("stock fold pass %d after %.1fs: %d slices finished by their entry, %d to fold, "
-                 "%d waiting", len(parts), time.monotonic() - started, len(linear), len(todo), len(pending))
-        if not todo:
-            if pending:
-                raise RuntimeError("stock fold left slices without a known entry stock")
-            break
+    passed = _pass(sliced)
+    pending, exits, maps = {}, {}, {}
+    for row in passed.where(F.col("kind").isin("pending", "exit")).select(
+            "kind", "product_uuid", "slice", "net", "need", "received", "exit_stock", "known",
+            "product_id", "product_name").collect():
+        key = (row["product_uuid"], int(row["slice"]))
+        if row["kind"] == "pending":
+            pending[key] = (int(row["net"]), int(row["need"]), int(row["received"]))
+        else:
+            exits[key] = (int(row["exit_stock"]), bool(row["known"]), row["product_id"], row["product_name"])
+    entered, unclear = _chain(pending, exits, maps)
+    if unclear:
+        bounds = spark.createDataFrame([(*key, *limits) for key, limits in unclear.items()],
+                                       "product_uuid string, slice int, low long, high long")
+        mapped = (sliced.where(~F.col("is_marker")).select("product_uuid", "slice", "seq", "added", "sold")
+                  .join(bounds, ["product_uuid", "slice"]).groupBy("product_uuid", "slice")
+                  .applyInPandas(_map_slice, "product_uuid string, slice int, first long, entries long, "
+                                             "target long, final boolean"))
+        for row in mapped.collect():
+            maps.setdefault((row["product_uuid"], row["slice"]), []).append(
+                (row["first"], row["entries"], row["target"], row["final"]))
+        for rows in maps.values():
+            rows.sort()
+        entered, unclear = _chain(pending, exits, maps)
+    refusing = {key: state for key, state in entered.items() if state[1] and state[0] < pending[key][1]}
+    linear = {key: state for key, state in entered.items() if key not in refusing}
+    log.info("stock fold after %.1fs: %d slices finished by their entry, %d mapped, %d to fold",
+             time.monotonic() - started, len(linear), len(maps), len(refusing))
+    parts = [passed.where(F.col("kind") == "row")]
+    relative = passed.where(F.col("kind") == "relative")
+    if refusing:
+        settled = spark.createDataFrame([(*key, *state) for key, state in refusing.items()], ENTRY_SCHEMA)
+        parts.append(_pass(sliced.join(settled, ["product_uuid", "slice"]), refold=True).where(F.col("kind") == "row"))
 
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
     if linear:
-        entries = spark.createDataFrame(
-            [(p, s, e, k, i, nm) for (p, s), (e, k, i, nm) in linear.items()], ENTRY_SCHEMA)
+        entries = spark.createDataFrame([(*key, *state) for key, state in linear.items()], ENTRY_SCHEMA)
         rel = relative.drop("known", "product_id", "product_name").join(entries, ["product_uuid", "slice"])
         known = F.col("_entry_known")
         finished = rel.select(

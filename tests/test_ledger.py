@@ -9,6 +9,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from tallyspark import schemas
+from tallyspark.operators import stock_fold
 from tallyspark.operators.stock_fold import fold_movements
 from tallyspark.plans import ledger
 
@@ -119,6 +120,32 @@ def test_fold_resolves_slices_that_oversell(spark):
     assert got == {s: v for (_, s), v in expected.items()}
 
 
+def test_refused_sales_in_many_slices_take_no_more_passes(spark, monkeypatch):
+    moves = [("hot", s, 0, 9) if s % 3 else ("hot", s, 4, 0) for s in range(240)]
+    moves += [("never", s, 0, 5) for s in range(240)]
+    products = _products(spark, [("hot", "h", "hot", None, 1), ("never", "n", "never", None, 4)])
+    passes = []
+    run = stock_fold._pass
+    monkeypatch.setattr(stock_fold, "_pass", lambda *args, **kwargs: passes.append(kwargs) or run(*args, **kwargs))
+    got = {(r.product_uuid, r.seq): (r.status, r.stock_after)
+           for r in fold_movements(products, _movements(spark, moves), partitions=24).collect()}
+    assert got == brute_force({"hot": 1, "never": 4}, moves)[0]
+    assert passes == [{}, {"refold": True}]
+
+
+@given(low=st.integers(0, 9), width=st.integers(0, 60),
+       requests=st.lists(st.tuples(st.booleans(), st.integers(1, 25)), max_size=40))
+def test_exit_map_equals_selling_from_every_stock(low, width, requests):
+    exits = stock_fold.ExitMap(low, low + width)
+    expected = {stock: stock for stock in range(low, low + width + 1)}
+    for receipt, units in requests:
+        (exits.receive if receipt else exits.sell)(units)
+        expected = {e: s + units if receipt else s - units if s >= units else s for e, s in expected.items()}
+    rows = sorted(exits.rows())
+    assert {entry: stock_fold.exit_stock(rows, entry) for entry in expected} == expected
+    assert len(exits.tracks) <= max([1, *(units + 1 for _, units in requests)])
+
+
 def test_unknown_hot_product_spans_slices(spark):
     moves = [("ghost", s, 1, 0) for s in range(40)] + [("a", 1, 0, 1)]
     products = _products(spark, [("a", "1", "a", None, 1)])
