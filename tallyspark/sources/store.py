@@ -32,14 +32,15 @@ from tallyspark.sources.tables import conform, table_path
 VERSION_SCHEMA = "change string, products array<string>, ledger array<string>, reports map<string, string>"
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
+    """The file system that holds ``path``, and the path as it knows it."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _fs(spark, path)
+    fs, hpath = file_system(spark, path)
     return bool(fs.exists(hpath))
 
 
@@ -47,7 +48,7 @@ def content_id(spark: SparkSession, *paths: str) -> str:
     """A short name for what the files at ``paths`` hold now, from their names, sizes and times of change."""
     found = []
     for path in paths:
-        fs, hpath = _fs(spark, path)
+        fs, hpath = file_system(spark, path)
         files = fs.listFiles(hpath, True)
         while files.hasNext():
             status = files.next()
@@ -57,7 +58,7 @@ def content_id(spark: SparkSession, *paths: str) -> str:
 
 def newest_version(spark: SparkSession, location: str) -> int:
     """The number of the newest committed version; 0 while the tables are as first handed over."""
-    fs, hpath = _fs(spark, f"{location.rstrip('/')}/_versions")
+    fs, hpath = file_system(spark, f"{location.rstrip('/')}/_versions")
     if not fs.exists(hpath):
         return 0
     names = [status.getPath().getName().removesuffix(".json") for status in fs.listStatus(hpath)]
@@ -80,11 +81,11 @@ class Inventory:
 
 def _commit(spark: SparkSession, location: str, version: int, content: dict) -> None:
     """Add the version file in one step; fails if someone else committed the version meanwhile."""
-    fs, draft = _fs(spark, f"{location.rstrip('/')}/_versions/.{uuid.uuid4().hex}")
+    fs, draft = file_system(spark, f"{location.rstrip('/')}/_versions/.{uuid.uuid4().hex}")
     out = fs.create(draft, False)
     out.write(bytearray(json.dumps(content).encode()))
     out.close()
-    final = _fs(spark, _version_path(location, version))[1]
+    final = file_system(spark, _version_path(location, version))[1]
     if fs.exists(final) or not fs.rename(draft, final):
         fs.delete(draft, False)
         raise RuntimeError(f"another writer changed {location} meanwhile; run the change again")

@@ -2,23 +2,18 @@
 
 An attempt closes at its first submit or one second before its time limit,
 whichever comes first (an event's time is the attempt's start plus
-``elapsed_ms``). Its events are kept in checkpointed state, repeated
-deliveries once. Events may arrive late, so the attempt is graded when the
-arrival watermark passes its closing time plus the allowed lateness; by then
-every event that counts has arrived, and the result equals the batch grading
-whatever the order, lateness or micro-batch split of the arrivals.
+``elapsed_ms``). Checkpointed state keeps what can still count for its result: the answers up to the first submit,
+and that submit. Events may arrive in any order and however late: each micro-batch works out the results
+of the attempts it touches, and only results that changed leave the state.
 
-The attempt then emits exactly one row and keeps only a closed marker, so
-events arriving afterwards, which come after closing, change nothing.
-
-Rows with a NULL ``attempt_id`` are heartbeats: they only move the watermark.
+Results wait in a small table until their attempt has closed, by the arrival times seen so far, and
+are written then. A later event that changes a written result writes a new one, which replaces it.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from io import StringIO
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -29,12 +24,16 @@ from tallyspark import schemas
 from tallyspark.functions.text import WHITESPACE
 from tallyspark.functions.timing import BANDS, LOWEST_BAND
 from tallyspark.plans.assessment import require_questions
-from tallyspark.streaming.runner import batch_writer, read_sink, run_until_idle, state_partitions
+from tallyspark.sources.store import path_exists
+from tallyspark.streaming.runner import batch_folder, last_batch, read_sink, run_until_idle, state_partitions
 
 RESULT_SCHEMA = ("attempt_id long, score long, wrong long, total long, percentage double, band string, "
                  "submitted boolean, time_taken_s long")
-STATE_SCHEMA = "closed boolean, started_ms long, limit_s long, events string"
-EVENT_COLUMNS = ["seq", "elapsed_ms", "kind", "question_id", "choice"]
+TIMED_SCHEMA = RESULT_SCHEMA + ", closes_ms long, seen_ms long"
+TIMED_COLUMNS = [c.split()[0] for c in TIMED_SCHEMA.split(", ")]
+# Answers by rising seq; the first submit's seq and time, -1 without one; the last result given out.
+STATE_SCHEMA = ("seqs array<long>, questions array<int>, choices array<string>, submit_seq long, submit_ms long, "
+                "score long, submitted boolean, taken long")
 
 
 def _band(percentage: float) -> str:
@@ -44,124 +43,118 @@ def _band(percentage: float) -> str:
     return LOWEST_BAND
 
 
-def _key(text) -> str | None:
-    return None if text is None or (isinstance(text, float) and math.isnan(text)) \
-        else str(text).strip(WHITESPACE).upper()
-
-
-def grade_events(events: pd.DataFrame, limit_s: int, keys: dict[int, str]) -> tuple:
-    """Grade one attempt from its distinct events, as the batch grading does."""
-    deadline_ms = (limit_s - 1) * 1000
-    submits = events[events["kind"] == "submit"]
-    first_submit = submits["seq"].min() if len(submits) else None
-    counted = events[events["elapsed_ms"] <= deadline_ms]
-    if first_submit is not None:
-        counted = counted[counted["seq"] <= first_submit]
-    answers = counted[(counted["kind"] == "answer") & counted["question_id"].isin(list(keys))]
-    last = answers.sort_values("seq").groupby("question_id").tail(1)
-    score = sum(1 for q, c in zip(last["question_id"], last["choice"])
-                if _key(c) is not None and _key(c) == _key(keys[int(q)]))
-    total = len(keys)
-    submit = counted[counted["kind"] == "submit"].sort_values("seq")
-    submitted = len(submit) > 0
-    if submitted:
-        e = int(submit["elapsed_ms"].iloc[0])
-        taken = limit_s - max(0, math.floor(limit_s - e / 1000.0))
-    else:
-        taken = limit_s
-    percentage = 100 * score / total
-    return score, total - score, total, percentage, _band(percentage), submitted, int(taken)
-
-
-def _close_ms(events: pd.DataFrame, started_ms: int, limit_s: int) -> int:
-    deadline = started_ms + (limit_s - 1) * 1000
-    submits = events[events["kind"] == "submit"]
-    if len(submits):
-        first = submits.sort_values("seq").iloc[0]
-        return min(deadline, started_ms + int(first["elapsed_ms"]))
-    return deadline
-
-
-def _scorer(keys: dict[int, str], lateness_ms: int):
+def _key(text: str | None) -> str | None:
+    return None if text is None else text.strip(WHITESPACE).upper()
+
+
+def grade(answers: dict[int, tuple[int, str | None]], submit: tuple[int, int] | None, limit_s: int,
+          keys: dict[int, str]) -> tuple[int, bool, int]:
+    """Score, whether submitted, and seconds taken, as the batch grading has them.
+
+    ``answers`` maps the seq of each answer that counts to its question and choice; ``submit`` is the first
+    submit's seq and time.
+    """
+    last = {question: _key(choice) for _, (question, choice) in sorted(answers.items())}
+    score = sum(choice is not None and choice == keys[question] for question, choice in last.items())
+    if submit is None or submit[1] > (limit_s - 1) * 1000:
+        return score, False, limit_s
+    return score, True, limit_s - max(0, math.floor(limit_s - submit[1] / 1000.0))
+
+
+def _scorer(keys: dict[int, str]):
     def score(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        attempt = key[0]
-        if attempt is None:
-            return  # heartbeats: they have moved the watermark and carry nothing else
+        answers, submit, given = {}, None, None
         if state.exists:
-            closed, started_ms, limit_s, text = state.get
-            if closed:
-                return
-            events = pd.read_json(StringIO(text), orient="split", dtype=False) if text else pd.DataFrame(columns=EVENT_COLUMNS)
-        else:
-            closed, started_ms, limit_s = False, None, None
-            events = pd.DataFrame(columns=EVENT_COLUMNS)
-        if not state.hasTimedOut:
-            fresh = [b for b in batches if len(b)]
-            if fresh:
-                new = pd.concat(fresh, ignore_index=True)
-                if new["limit_s"].isna().all():
-                    return  # no such attempt
-                if started_ms is None:
-                    started_ms, limit_s = int(new["started_ms"].iloc[0]), int(new["limit_s"].iloc[0])
-                events = pd.concat([events, new[EVENT_COLUMNS]], ignore_index=True)
-        events = events.drop_duplicates("seq")
-        events = events.astype({"seq": "int64", "elapsed_ms": "int64"})
-        close = _close_ms(events, started_ms, limit_s)
-        if state.getCurrentWatermarkMs() > close + lateness_ms:
-            result = grade_events(events, limit_s, keys)
-            state.update((True, started_ms, limit_s, None))
-            yield pd.DataFrame([(attempt, *result)], columns=[
-                "attempt_id", "score", "wrong", "total", "percentage", "band", "submitted", "time_taken_s"])
+            seqs, questions, choices, submit_seq, submit_ms, *given = state.get
+            answers = dict(zip(seqs, zip(questions, choices)))
+            submit = (submit_seq, submit_ms) if submit_seq >= 0 else None
+        seen_ms = limit_s = started_ms = None
+        for batch in batches:
+            if not len(batch) or pd.isna(batch["limit_s"].iat[0]):
+                continue  # no such attempt
+            limit_s, started_ms = int(batch["limit_s"].iat[0]), int(batch["started_ms"].iat[0])
+            seen_ms = max(seen_ms or 0, int(batch["seen_ms"].max()))
+            for seq, ms, kind, question, choice in zip(*(batch[c].tolist() for c in (
+                    "seq", "elapsed_ms", "kind", "question_id", "choice"))):
+                if kind == "submit":
+                    submit = min(submit or (seq, ms), (seq, ms))
+                elif kind == "answer" and question in keys and ms <= (limit_s - 1) * 1000:
+                    answers[seq] = int(question), choice if isinstance(choice, str) else None
+        if limit_s is None:
             return
-        state.update((False, started_ms, limit_s, events.to_json(orient="split", index=False)))
-        state.setTimeoutTimestamp(close + lateness_ms)
+        if submit:
+            answers = {seq: answer for seq, answer in answers.items() if seq <= submit[0]}
+        result = grade(answers, submit, limit_s, keys)
+        seqs = sorted(answers)
+        state.update((seqs, [answers[s][0] for s in seqs], [answers[s][1] for s in seqs], *(submit or (-1, -1)), *result))
+        if given is None or tuple(given) != result:
+            right, submitted, taken = result
+            percentage = 100 * right / len(keys)
+            closes = min((limit_s - 1) * 1000, submit[1] if submit else math.inf)
+            yield pd.DataFrame([(key[0], right, len(keys) - right, len(keys), percentage, _band(percentage), submitted,
+                                 taken, started_ms + closes, seen_ms)], columns=TIMED_COLUMNS)
 
     return score
 
 
-def lateness_ms(lateness: str) -> int:
-    """Milliseconds of an interval such as ``"2 days"`` or ``"30 minutes"``."""
-    amount, unit = lateness.split()
-    per = {"millisecond": 1, "second": 1000, "minute": 60_000, "hour": 3_600_000, "day": 86_400_000,
-           "week": 604_800_000}
-    return int(float(amount) * per[unit.rstrip("s")])
-
-
-def attempt_results(events: DataFrame, attempts: DataFrame, bank: DataFrame, lateness: str) -> DataFrame:
-    """The streaming results of exam attempts; ``bank`` is the usable question bank.
+def attempt_results(events: DataFrame, attempts: DataFrame, bank: DataFrame) -> DataFrame:
+    """The new and changed results of each micro-batch; ``bank`` is the usable question bank.
 
     The bank's keys travel with the function to every task: a bank is small
     and its size is checked before grading.
     """
     require_questions(bank)
-    keys = {int(r["question_id"]): r["answer"] for r in bank.select("question_id", "answer").collect()}
+    keys = {int(r["question_id"]): _key(r["answer"]) for r in bank.select("question_id", "answer").collect()}
     side = attempts.select("attempt_id", F.unix_millis("started_at").alias("started_ms"), "limit_s")
-    # Heartbeats (NULL attempt) stay in the stream up to the state function,
-    # which ignores their group: a filter would be moved below the watermark.
-    # Events of attempts that do not exist are dropped by the state function.
-    return (events.withWatermark("received_at", lateness)
-            .join(side, "attempt_id", "left")
+    return (events.withColumn("seen_ms", F.unix_millis("received_at")).join(side, "attempt_id", "left")
             .groupBy("attempt_id")
-            .applyInPandasWithState(_scorer(keys, lateness_ms(lateness)), RESULT_SCHEMA, STATE_SCHEMA,
-                                    "append", GroupStateTimeout.EventTimeTimeout))
+            .applyInPandasWithState(_scorer(keys), TIMED_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout))
+
+
+def _waiting(spark: SparkSession, folder: str, batch_id: int) -> DataFrame:
+    """Results that waited for their attempt to close after the given micro-batch."""
+    path = batch_folder(f"{folder}/waiting", batch_id)
+    if batch_id < 0 or not path_exists(spark, path):
+        return spark.createDataFrame([], TIMED_SCHEMA)
+    return spark.read.schema(TIMED_SCHEMA).parquet(path)
+
+
+def write_closed(results: DataFrame, batch_id: int, folder: str) -> None:
+    """Write results of closed attempts; keep the others, with the latest arrival time, for later micro-batches."""
+    spark = results.sparkSession
+    results.persist()
+    try:
+        earlier = _waiting(spark, folder, batch_id - 1)
+        known = earlier.join(results, "attempt_id", "left_anti").unionByName(results)
+        now = earlier.unionByName(results).agg(F.max("seen_ms")).first()[0] or 0
+        closed = F.col("closes_ms") <= now
+        columns = [c.split()[0] for c in RESULT_SCHEMA.split(", ")]
+        known.where(closed).select(*columns).write.mode("overwrite").parquet(batch_folder(f"{folder}/results", batch_id))
+        known.where(~closed).withColumn("seen_ms", F.lit(now)).write.mode("overwrite").parquet(
+            batch_folder(f"{folder}/waiting", batch_id))
+    finally:
+        results.unpersist()
 
 
 def replay_exam_events(spark: SparkSession, source: str, attempts: DataFrame, bank: DataFrame,
-                       folder: str, lateness: str = "2 days",
-                       files_per_trigger: int | None = None, partitions: int | None = None) -> DataFrame:
-    """Run attempt scoring over everything at ``source`` and return the results written.
+                       folder: str, files_per_trigger: int | None = None, partitions: int | None = None,
+                       finished: bool = True) -> DataFrame:
+    """Run attempt scoring over everything at ``source`` and return the results.
 
-    Running again with the same ``folder`` resumes from its checkpoint; an
-    attempt already emitted is not emitted again.
+    Running again with the same ``folder`` resumes from its checkpoint. ``finished`` says that no attempt is
+    still running, so those that wait for their time limit are returned too.
     """
+    folder = folder.rstrip("/")
     reader = spark.readStream.schema(schemas.EXAM_EVENTS)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    results = attempt_results(reader.parquet(source), attempts, bank, lateness)
-    sink = f"{folder.rstrip('/')}/results"
     with state_partitions(spark, partitions):
-        query = (results.writeStream.foreachBatch(batch_writer({sink: lambda b: b}))
-                 .option("checkpointLocation", f"{folder.rstrip('/')}/checkpoint")
-                 .outputMode("append").start())
+        query = (attempt_results(reader.parquet(source), attempts, bank).writeStream
+                 .foreachBatch(lambda batch, number: write_closed(batch, number, folder))
+                 .option("checkpointLocation", f"{folder}/checkpoint").outputMode("append").start())
     run_until_idle(query)
-    return read_sink(spark, sink, RESULT_SCHEMA, ["attempt_id"])
+    results = read_sink(spark, f"{folder}/results", RESULT_SCHEMA, ["attempt_id"])
+    if not finished:
+        return results
+    waiting = _waiting(spark, folder, last_batch(spark, f"{folder}/waiting")).select(*results.columns)
+    return results.join(waiting, "attempt_id", "left_anti").unionByName(waiting)

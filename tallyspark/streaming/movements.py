@@ -1,172 +1,99 @@
 """Applying stock movements as they stream in.
 
-Each product keeps a balance in checkpointed state. Requests are applied in
-``seq`` order, like the batch ledger, so the outcome of every request is the
-same as in the batch job whatever the micro-batch split or restarts:
-
-* the watermark follows arrival time (``received_at``), which orders a
-  product's requests the same way ``seq`` does; a request is held in the
-  product's state until the watermark passes its arrival, so requests that
-  arrive out of order within ``lateness`` are still applied in ``seq`` order;
-* a request whose (product, seq) was already applied or is already held is
-  a repeated delivery and is dropped;
-* each applied request is emitted once, with the stock before and after it.
-
-Rows with a NULL ``product_uuid`` are heartbeats: they carry only an arrival
-time and move the watermark, which lets a source that has gone quiet flush
-its held requests.
-
-Outcomes feed three sinks from the same micro-batch: the outcomes
-themselves, new ledger rows for accepted movements, and low-stock alerts
-(a sale taking stock from the threshold or more to below it).
+Every micro-batch is applied with the batch ledger's own fold, so a product with a large share of
+the requests is spread over tasks here too. Two tables below the stream's folder carry the state,
+one sub-folder for each micro-batch, so a micro-batch that runs again after a stop finds the same state and
+writes the same rows:
+
+* ``balances``: the stock of every product requested so far and the highest ``seq`` applied to it;
+* ``outcomes``: every request with its outcome. Where several micro-batches have the same request, the last counts.
+
+Requests usually arrive in ``seq`` order and need only the balances. A request below its product's
+highest ``seq`` is either a repeated delivery, which is dropped, or late, however late it is. Then the
+product's later requests are applied again from there on, and their new outcomes replace the old ones.
+The ledger rows of accepted movements and the low-stock alerts follow from the outcomes that count.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from io import StringIO
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tallyspark import schemas
-from tallyspark.operators.stock_fold import fold_run
+from tallyspark.operators.stock_fold import RESULT_COLUMNS, fold_movements
 from tallyspark.plans.ledger import low_stock_alerts, movement_ledger_rows
 from tallyspark.plans.reports import LOW_STOCK_THRESHOLD
-from tallyspark.streaming.runner import batch_writer, read_sink, run_until_idle, state_partitions
+from tallyspark.session import cut_lineage
+from tallyspark.sources.store import path_exists
+from tallyspark.streaming.runner import batch_folder, read_sink, run_until_idle
 
-OUTCOME_SCHEMA = ("product_uuid string, seq long, status string, stock_before long, stock_after long, "
+OUTCOME_SCHEMA = ("product_uuid string, seq long, status string, stock_after long, stock_before long, "
                   "added int, sold int, date date, remarks string, product_id string, product_name string")
-STATE_SCHEMA = "known boolean, balance long, last_seq long, held string, product_id string, product_name string"
-HELD_COLUMNS = ["seq", "added", "sold", "date", "remarks", "arrived_ms"]
-OUTCOME_COLUMNS = "product_uuid string, seq long, status string, stock_after long"
-ALERT_COLUMNS = "product_uuid string, seq long, stock_after long"
-
-
-def _held_frame(text: str | None) -> pd.DataFrame:
-    if not text:
-        return pd.DataFrame({c: pd.Series(dtype="object") for c in HELD_COLUMNS})
-    return pd.read_json(StringIO(text), orient="split", dtype=False)
-
-
-def _apply_product(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Hold a product's requests until the watermark passes them, then apply in seq order."""
-    product = key[0]
-    if product is None:
-        return  # heartbeats: they have moved the watermark and carry nothing else
-    if state.exists:
-        known, balance, last_seq, held_text, pid, pname = state.get
-        held = _held_frame(held_text)
-    else:
-        known, balance, last_seq, pid, pname = None, 0, -(2 ** 62), None, None
-        held = _held_frame(None)
-    fresh = [] if state.hasTimedOut else [b for b in batches if len(b)]
-    if fresh:
-        new = pd.concat(fresh, ignore_index=True)
-        if known is None:
-            first = new.iloc[0]
-            known = bool(first["known"])
-            balance = 0 if pd.isna(first["opening"]) else int(first["opening"])
-            pid, pname = first["product_id"], first["product_name"]
-        held = pd.concat([held, new[HELD_COLUMNS]], ignore_index=True)
-    held = held[held["seq"].astype("int64") > last_seq].drop_duplicates("seq").sort_values("seq")
-
-    watermark = state.getCurrentWatermarkMs()
-    waiting = held[held["arrived_ms"].astype("int64") > watermark]
-    first_waiting = waiting["seq"].min() if len(waiting) else None
-    ready = held if first_waiting is None else held[held["seq"] < first_waiting]
-    rest = held.drop(ready.index)
-
-    out = None
-    if len(ready):
-        added = ready["added"].to_numpy().astype("int64")
-        sold = ready["sold"].to_numpy().astype("int64")
-        seqs = ready["seq"].to_numpy().astype("int64")
-        if known:
-            valid = ((added >= 1) & (sold == 0)) | ((sold >= 1) & (added == 0))
-            applied, after, exit_stock = fold_run(added, sold, valid, balance)
-            before = np.r_[balance, after[:-1]]
-            status = np.where(applied, "ok", np.where(valid, "insufficient_stock", "invalid_quantity"))
-            balance = exit_stock
-            after_col, before_col = pd.array(after, dtype="Int64"), pd.array(before, dtype="Int64")
-        else:
-            status = np.full(len(ready), "not_found", dtype=object)
-            after_col = before_col = pd.array([None] * len(ready), dtype="Int64")
-        out = pd.DataFrame({
-            "product_uuid": product, "seq": seqs, "status": status, "stock_before": before_col,
-            "stock_after": after_col, "added": added.astype("int32"), "sold": sold.astype("int32"),
-            "date": pd.to_datetime(ready["date"]).dt.date.to_numpy(), "remarks": ready["remarks"].to_numpy(),
-            "product_id": pid, "product_name": pname})
-        last_seq = int(seqs[-1])
-
-    held_text = rest.to_json(orient="split", index=False, date_format="iso") if len(rest) else None
-    state.update((known, balance, last_seq, held_text, pid, pname))
-    if len(rest):
-        # Held rows may include some behind the watermark that follow one still waited for.
-        state.setTimeoutTimestamp(int(waiting["arrived_ms"].astype("int64").min()) + 1)
-    if out is not None:
-        yield out
-
-
-def movement_outcomes(requests: DataFrame, products: DataFrame, lateness: str) -> DataFrame:
-    """The streaming outcomes of movement requests against a static catalogue."""
-    side = products.select(F.col("uuid").alias("product_uuid"), F.col("stock").alias("opening"),
-                           F.col("id").alias("product_id"), F.col("name").alias("product_name"),
-                           F.lit(True).alias("known"))
-    # Heartbeats (NULL product) are not filtered out here: a filter would be
-    # moved below the watermark and the heartbeat would never be seen. The
-    # state function ignores their group instead.
-    stamped = requests.withWatermark("received_at", lateness)
-    return (stamped.join(side, "product_uuid", "left")
-            .withColumn("known", F.coalesce("known", F.lit(False)))
-            .withColumn("arrived_ms", F.unix_millis("received_at"))
-            .groupBy("product_uuid")
-            .applyInPandasWithState(_apply_product, OUTCOME_SCHEMA, STATE_SCHEMA, "append",
-                                    GroupStateTimeout.EventTimeTimeout))
-
-
-def start_movement_stream(spark: SparkSession, source: str, products: DataFrame, checkpoint: str,
-                          outcomes_sink: str, ledger_sink: str, alerts_sink: str,
-                          lateness: str = "1 hour", files_per_trigger: int | None = None,
-                          partitions: int | None = None):
+REQUEST = ["product_uuid", "seq", "date", "added", "sold", "remarks"]
+
+
+def _balances(spark: SparkSession, folder: str, batch_id: int) -> DataFrame:
+    """Balances before a micro-batch: ``product_uuid, last_seq, balance``."""
+    path = batch_folder(f"{folder}/balances", batch_id - 1)
+    if batch_id == 0 or not path_exists(spark, path):
+        return spark.createDataFrame([], "product_uuid string, last_seq long, balance long")
+    return spark.read.parquet(path)
+
+
+def apply_micro_batch(requests: DataFrame, batch_id: int, products: DataFrame, folder: str) -> None:
+    """Apply new requests and write their outcomes, replaced outcomes, and all balances."""
+    spark = requests.sparkSession
+    balances = _balances(spark, folder, batch_id)
+    arrived = cut_lineage(requests.select(*REQUEST).dropDuplicates(["product_uuid", "seq"])
+                          .join(balances, "product_uuid", "left"))
+    to_apply = arrived.where("last_seq is null or seq > last_seq").select(*REQUEST)
+    opening = products.join(arrived.select(F.col("product_uuid").alias("uuid")).distinct(), "uuid", "left_semi") \
+        .join(balances.withColumnRenamed("product_uuid", "uuid"), "uuid", "left") \
+        .select("uuid", "id", "name", F.coalesce("balance", "stock").alias("stock"), F.col("stock").alias("first_stock"))
+    behind = arrived.where("seq <= last_seq").select(*REQUEST)
+    if not behind.isEmpty():
+        earlier = read_sink(spark, f"{folder}/outcomes", OUTCOME_SCHEMA, ["product_uuid", "seq"], before=batch_id)
+        history = cut_lineage(earlier.join(behind.select("product_uuid").distinct(), "product_uuid", "left_semi"))
+        late = behind.join(history, ["product_uuid", "seq"], "left_anti").select(*REQUEST)
+        starts = late.groupBy("product_uuid").agg(F.min("seq").alias("start"))
+        again = history.join(starts, "product_uuid")
+        to_apply = to_apply.unionByName(late).unionByName(again.where("seq > start").select(*REQUEST))
+        stock_then = again.where("seq < start").groupBy("product_uuid").agg(F.max_by("stock_after", "seq").alias("then"))
+        restarts = starts.join(stock_then, "product_uuid", "left").withColumnRenamed("product_uuid", "uuid")
+        opening = opening.join(restarts, "uuid", "left").withColumn(
+            "stock", F.when(F.col("start").isNotNull(), F.coalesce("then", "first_stock")).otherwise(F.col("stock")))
+    applied = fold_movements(opening, to_apply)
+    applied.write.mode("overwrite").parquet(batch_folder(f"{folder}/outcomes", batch_id))
+    written = spark.read.parquet(batch_folder(f"{folder}/outcomes", batch_id))
+    changed = written.groupBy("product_uuid").agg(F.max("seq").alias("last_seq"), F.max_by("stock_after", "seq").alias("balance"))
+    (balances.join(changed, "product_uuid", "left_anti").unionByName(changed)
+     .write.mode("overwrite").parquet(batch_folder(f"{folder}/balances", batch_id)))
+
+
+def start_movement_stream(spark: SparkSession, source: str, products: DataFrame, folder: str,
+                          files_per_trigger: int | None = None):
     """Start the movement stream from Parquet files at ``source`` (a folder or glob).
 
-    ``partitions`` sets the number of state partitions on the first start.
+    ``folder`` holds its checkpoint, balances and outcomes; starting again with the same folder resumes. Products
+    are read as they were when the stream first started.
     """
     reader = spark.readStream.schema(schemas.MOVEMENTS)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    outcomes = movement_outcomes(reader.parquet(source), products, lateness)
-    sinks = {
-        outcomes_sink: lambda b: b.select("product_uuid", "seq", "status", "stock_after"),
-        ledger_sink: movement_ledger_rows,
-        alerts_sink: lambda b: low_stock_alerts(b, LOW_STOCK_THRESHOLD),
-    }
-    with state_partitions(spark, partitions):
-        return (outcomes.writeStream.foreachBatch(batch_writer(sinks))
-                .option("checkpointLocation", checkpoint)
-                .outputMode("append")
-                .start())
+    return (reader.parquet(source).writeStream
+            .foreachBatch(lambda batch, number: apply_micro_batch(batch, number, products, folder))
+            .option("checkpointLocation", f"{folder}/checkpoint").start())
 
 
-def replay_movements(spark: SparkSession, source: str, products: DataFrame, folder: str,
-                     lateness: str = "1 hour", files_per_trigger: int | None = None,
-                     partitions: int | None = None) -> dict[str, DataFrame]:
-    """Run the movement stream over everything at ``source`` and return its sinks.
+def movement_results(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """What a stream's folder says so far: the outcomes that count, their ledger rows and alerts."""
+    applied = read_sink(spark, f"{folder}/outcomes", OUTCOME_SCHEMA, ["product_uuid", "seq"]).select(*RESULT_COLUMNS)
+    return {"outcomes": applied.select("product_uuid", "seq", "status", "stock_after"),
+            "ledger": movement_ledger_rows(applied), "alerts": low_stock_alerts(applied, LOW_STOCK_THRESHOLD)}
 
-    ``folder`` holds the checkpoint and the sinks; running again with the same
-    folder resumes from the checkpoint instead of starting over.
-    """
-    paths = {name: f"{folder.rstrip('/')}/{name}" for name in ("checkpoint", "outcomes", "ledger", "alerts")}
-    query = start_movement_stream(spark, source, products, paths["checkpoint"], paths["outcomes"],
-                                  paths["ledger"], paths["alerts"], lateness, files_per_trigger,
-                                  partitions)
-    run_until_idle(query)
-    return {
-        "outcomes": read_sink(spark, paths["outcomes"], OUTCOME_COLUMNS, ["product_uuid", "seq"]),
-        "ledger": read_sink(spark, paths["ledger"], schemas.ddl(schemas.LEDGER), ["uuid"]),
-        "alerts": read_sink(spark, paths["alerts"], ALERT_COLUMNS, ["product_uuid", "seq"]),
-    }
+
+def replay_movements(spark: SparkSession, source: str, products: DataFrame, folder: str,
+                     files_per_trigger: int | None = None) -> dict[str, DataFrame]:
+    """Run the movement stream over everything at ``source`` and return its results."""
+    run_until_idle(start_movement_stream(spark, source, products, folder.rstrip("/"), files_per_trigger))
+    return movement_results(spark, folder.rstrip("/"))

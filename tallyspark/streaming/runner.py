@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyspark.sources.store import path_exists
+from tallyspark.sources.store import file_system, path_exists
 
 
 def file_source(*paths: str) -> str:
@@ -67,7 +67,7 @@ def batch_writer(sinks: dict[str, Callable[[DataFrame], DataFrame]]) -> Callable
         try:
             for folder, derive in sinks.items():
                 (derive(batch).write.mode("overwrite")
-                 .parquet(f"{folder.rstrip('/')}/batch={batch_id:012d}"))
+                 .parquet(batch_folder(folder, batch_id)))
         finally:
             batch.unpersist()
 
@@ -75,8 +75,7 @@ def batch_writer(sinks: dict[str, Callable[[DataFrame], DataFrame]]) -> Callable
 
 
 def run_until_idle(query: StreamingQuery, timeout_s: float = 600) -> None:
-    """Process everything available, including the no-data batches that fire
-    timeouts after the watermark moves, then stop the query."""
+    """Process everything available, then stop the query."""
     try:
         query.processAllAvailable()
         # A watermark change is acted on in the following, data-less batch;
@@ -99,11 +98,30 @@ def run_until_idle(query: StreamingQuery, timeout_s: float = 600) -> None:
         query.stop()
 
 
-def read_sink(spark: SparkSession, folder: str, schema: str, key: list[str]) -> DataFrame:
-    """Rows of a per-batch sink; where a key was written by several batches the latest wins."""
+def batch_folder(folder: str, batch_id: int) -> str:
+    """Where a sink keeps the rows of one micro-batch."""
+    return f"{folder.rstrip('/')}/batch={batch_id:012d}"
+
+
+def last_batch(spark: SparkSession, folder: str) -> int:
+    """The number of the last micro-batch that a sink has a folder for; -1 without any."""
+    files, path = file_system(spark, folder)
+    if not files.exists(path):
+        return -1
+    names = [status.getPath().getName() for status in files.listStatus(path)]
+    return max((int(name.removeprefix("batch=")) for name in names if name.startswith("batch=")), default=-1)
+
+
+def read_sink(spark: SparkSession, folder: str, schema: str, key: list[str], before: int | None = None) -> DataFrame:
+    """Rows of a per-batch sink; where a key was written by several batches the latest wins.
+
+    ``before`` leaves out the micro-batch of that number and later ones.
+    """
     if not path_exists(spark, folder):
         return spark.createDataFrame([], schema)
     df = spark.read.schema(schema + ", batch long").parquet(folder)
+    if before is not None:
+        df = df.where(F.col("batch") < before)
     cols = [c for c in df.columns if c != "batch"]
     latest = df.groupBy(*key).agg(F.max_by(F.struct(*[c for c in cols if c not in key]), "batch").alias("_v"))
     return latest.select(*key, "_v.*")

@@ -8,8 +8,10 @@ import random
 import time
 
 import pandas as pd
+import pytest
 
 from tallyspark import schemas
+from tallyspark.operators.stock_fold import fold_movements
 from tallyspark.plans import assessment as A
 from tallyspark.plans import ledger as L
 from tallyspark.streaming.exams import replay_exam_events
@@ -17,8 +19,6 @@ from tallyspark.streaming.movements import replay_movements
 from tallyspark.streaming.trends import daily_totals, replay_sales_trend
 
 T0 = dt.datetime(2026, 1, 1)
-# A heartbeat row: no key, an arrival far in the future. Made up for these tests.
-FAR = dt.datetime(2100, 1, 1)
 
 
 def _write_files(spark, rows, schema, folder, chunks, start=0):
@@ -52,32 +52,29 @@ def _as_set(df, cols):
     return {tuple(r[c] for c in cols) for r in df.collect()}
 
 
-def test_movement_stream_equals_batch_across_batches_and_restart(spark, scratch):
+@pytest.mark.parametrize("late", [False, True])
+def test_movement_stream_equals_batch_in_any_order_and_after_a_restart(spark, scratch, late):
     products = spark.createDataFrame([("p0", "0", "a", None, 5), ("p1", "1", "b", None, 0),
                                       ("p2", "2", "c", None, 40)], schemas.PRODUCTS)
     rows = _movement_rows(3)
-    source = os.path.join(scratch, "in")
+    if late:
+        random.Random(1).shuffle(rows)  # requests arrive up to the whole table late
+    source, out = os.path.join(scratch, "in"), os.path.join(scratch, "run")
     half = len(rows) // 2
-    _write_files(spark, rows[:half], schemas.MOVEMENTS, source, 3)
-    out = os.path.join(scratch, "run")
-    first = replay_movements(spark, _parts(source), products, out, lateness="30 minutes",
-                             files_per_trigger=1)
-    seen_first = first["outcomes"].count()
-    _write_files(spark, rows[half:] + [(None, None, None, None, None, None, FAR)],
-                 schemas.MOVEMENTS, source, 3, start=half)
-    second = replay_movements(spark, _parts(source), products, out, lateness="30 minutes",
-                              files_per_trigger=1)
-    batch = L.apply_movements(products, spark.createDataFrame([], schemas.LEDGER),
-                              spark.createDataFrame(rows, schemas.MOVEMENTS))
-    cols = ["product_uuid", "seq", "status", "stock_after"]
-    assert _as_set(second["outcomes"], cols) == _as_set(batch.outcomes, cols)
-    assert second["outcomes"].count() == batch.outcomes.count() >= seen_first
-    assert second["ledger"].count() == batch.ledger.count()
-    alerts = batch.outcomes.where("status = 'ok'")
-    assert second["alerts"].count() <= alerts.count()
-
-
-def test_exam_stream_equals_batch_grading(spark, scratch):
+    _write_files(spark, rows[:half], schemas.MOVEMENTS, source, 2)
+    replay_movements(spark, _parts(source), products, out, files_per_trigger=1)
+    _write_files(spark, rows[half:], schemas.MOVEMENTS, source, 1, start=half)
+    streamed = replay_movements(spark, _parts(source), products, out, files_per_trigger=1)
+    movements = spark.createDataFrame(rows, schemas.MOVEMENTS)
+    batch = L.apply_movements(products, spark.createDataFrame([], schemas.LEDGER), movements)
+    alerts = L.low_stock_alerts(fold_movements(products, movements), 10)
+    for name, expected in (("outcomes", batch.outcomes), ("ledger", batch.appended), ("alerts", alerts)):
+        got = [tuple(r) for r in streamed[name].select(*expected.columns).collect()]
+        assert got and sorted(got, key=str) == sorted(map(tuple, expected.collect()), key=str)
+
+
+@pytest.mark.parametrize("late", [False, True])
+def test_exam_stream_equals_batch_grading(spark, scratch, late):
     rng = random.Random(5)
     started = {a: T0 + dt.timedelta(hours=a) for a in range(1, 9)}
     attempts = spark.createDataFrame([(a, 1, s, 600 if a % 2 else 40) for a, s in started.items()],
@@ -98,11 +95,19 @@ def test_exam_stream_equals_batch_grading(spark, scratch):
             rows.append((a, seq, ms, kind, q, choice, arrive))
             ms += rng.randint(1000, 9000)
     rows += rng.sample(rows, 5) + [(99, 1, 0, "view", 0, None, T0)]
-    rows.sort(key=lambda r: r[6])
-    source = os.path.join(scratch, "events")
-    _write_files(spark, rows + [(None, None, None, None, None, None, FAR)], schemas.EXAM_EVENTS, source, 4)
-    streamed = replay_exam_events(spark, _parts(source), attempts, bank, os.path.join(scratch, "run"),
-                                  lateness="2 hours", files_per_trigger=1)
+    if late:
+        rng.shuffle(rows)
+    else:
+        rows.sort(key=lambda r: r[6])
+    source, out = os.path.join(scratch, "events"), os.path.join(scratch, "run")
+    half = len(rows) // 2
+    _write_files(spark, rows[:half], schemas.EXAM_EVENTS, source, 2)
+    running = replay_exam_events(spark, _parts(source), attempts, bank, out, files_per_trigger=1, finished=False)
+    closed = {r.attempt_id for r in running.collect()}
+    last = max(r[6] for r in rows[:half])
+    assert all(started[a] <= last for a in closed)
+    _write_files(spark, rows[half:], schemas.EXAM_EVENTS, source, 2, start=half)
+    streamed = replay_exam_events(spark, _parts(source), attempts, bank, out, files_per_trigger=1)
     events = spark.createDataFrame(rows, schemas.EXAM_EVENTS)
     accepted = A.accepted_events(attempts, events)
     batch = A.grade_attempts(attempts, accepted, bank, 5)
@@ -112,6 +117,21 @@ def test_exam_stream_equals_batch_grading(spark, scratch):
     pd.testing.assert_frame_equal(s[b.columns], b, check_dtype=False)
 
 
+def test_an_event_a_month_late_replaces_a_result(spark, scratch):
+    attempts = spark.createDataFrame([(1, 1, T0, 600), (2, 1, T0, 600)], schemas.ATTEMPTS)
+    bank = spark.createDataFrame([(0, "q", "a", "b", "B")], "question_id int, question string, option1 string, "
+                                                            "option2 string, answer string")
+    source, out = os.path.join(scratch, "events"), os.path.join(scratch, "run")
+    rows = [(1, 1, 0, "view", 0, None, T0), (1, 3, 9000, "submit", None, None, T0 + dt.timedelta(seconds=9)),
+            (2, 1, 0, "view", 0, None, T0)]
+    _write_files(spark, rows, schemas.EXAM_EVENTS, source, 1)
+    first = replay_exam_events(spark, _parts(source), attempts, bank, out, finished=False)
+    assert [tuple(r)[:2] for r in first.collect()] == [(1, 0)]  # the other attempt still runs
+    _write_files(spark, [(1, 2, 4000, "answer", 0, "b ", T0 + dt.timedelta(days=30))], schemas.EXAM_EVENTS, source, 1, start=9)
+    second = replay_exam_events(spark, _parts(source), attempts, bank, out, finished=False)
+    assert sorted(tuple(r)[:2] for r in second.collect()) == [(1, 1), (2, 0)]
+
+
 def test_daily_totals_stream_counts_late_rows(spark, scratch):
     rows = [(f"l{i}", dt.date(2026, 1, 1 + i % 4), "p", "1", "n", i % 3, i % 5, None) for i in range(40)]
     source = os.path.join(scratch, "ledger")
