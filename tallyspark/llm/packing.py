@@ -38,6 +38,7 @@ class WordTokenizer:
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[bytes, bytes] = {}
+        self.special = [token.content.lower().encode() for token in self.tokenizer.get_added_tokens_decoder().values()]
 
     def encode(self, words: set[bytes]) -> None:
         """Encode words; Latin ones skip the steps that only change or split other text."""
@@ -69,7 +70,11 @@ class WordTokenizer:
 
     def ids(self, text: str) -> bytes:
         """The text's ids, little-endian unsigned 32-bit."""
-        words = text.encode().lower().split()
+        lower = text.encode().lower()
+        if any(token in lower for token in self.special):
+            # Special tokens count only as written, before the text is lower-cased.
+            return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        words = lower.split()
         found = list(map(self.known.get, words))
         if None in found:
             if len(self.known) > CACHED_WORDS:

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import os
 import random
+from array import array
 
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 
@@ -49,3 +52,28 @@ def test_rows_with_missing_and_shared_ids_are_judged_one_by_one(spark, small_dir
     }[name]
     got = survivors(spark, small_dir, scratch, dict(corpus_pipeline.STAGES)[name], clean + rejected)
     assert got == sorted(clean, key=str)
+
+
+def test_packed_pieces_rebuild_every_text_also_without_ids(spark, small_dir, scratch):
+    texts = [prose(n, 30 + 900 * (n % 7)) for n in range(20)]
+    ids = [None, None, 1, 1, *range(2, 18)]
+    table = [(i, text, "en", "host", len(text)) for i, text in zip(ids, texts)]
+    spark.createDataFrame(table, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(scratch + "/docs")
+    corpus_pipeline.packed(spark, spark.read.parquet(scratch + "/docs"), small_dir).write.parquet(scratch + "/packed")
+    rows = spark.read.parquet(scratch + "/packed").orderBy("row_key", "piece").collect()
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    whole: dict[int, bytes] = {}
+    for row in rows:
+        assert row.start == len(whole.get(row.row_key, b"")) // 4
+        whole[row.row_key] = whole.get(row.row_key, b"") + bytes(row.ids)
+    expected = [array("I", [*tokenizer.encode(text, add_special_tokens=False).ids, 1]).tobytes() for text in texts]
+    assert sorted(whole.values()) == sorted(expected)
+    for sequence in {row.sequence_id for row in rows}:
+        held = sorted((row.offset, row.length) for row in rows if row.sequence_id == sequence)
+        assert [offset for offset, _ in held] == [sum(n for _, n in held[:k]) for k in range(len(held))]
+        assert sum(n for _, n in held) <= 4096
+
+
+def test_texts_of_white_space_go_with_the_repeats(spark, small_dir, scratch):
+    stage = dict(corpus_pipeline.STAGES)["repeated text"]
+    assert survivors(spark, small_dir, scratch, stage, [(1, prose(1)), (2, "\n\t \r\n"), (3, prose(1))]) == [(1, prose(1))]
