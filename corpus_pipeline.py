@@ -61,7 +61,7 @@ def repeated_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
     """Cut passages of 100 bytes or more that stand earlier in the corpus; drop documents left without words."""
     cut = repeats.remove_repeats(with_row_key(docs), whole_characters=True, key="row_key")
     text = cut.withColumn("text", F.col("kept").cast("string"))
-    return text.where(F.trim("text") != "").withColumn("n_chars", F.length("text").cast("long")).select(*COLUMNS)
+    return text.where(F.col("text").rlike(r"[^\x20\x09-\x0D]")).withColumn("n_chars", F.length("text").cast("long")).select(*COLUMNS)
 
 
 def benchmark_items(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -72,9 +72,17 @@ def benchmark_items(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids of every piece and its place in the training sequences."""
+    """Token ids of every piece and its place in the training sequences.
+
+    ``row_key`` and ``piece`` tell all pieces apart. Only they and the lengths go through the planning; the ids
+    are joined to their places at the end.
+    """
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return packing.pack(cut_lineage(packing.token_pieces(docs, path)))
+    keyed = with_row_key(docs).withColumn("document", F.struct("row_key", "doc_id"))
+    pieces = stored(packing.token_pieces(keyed, path, key="document"))
+    places = packing.pack(pieces.select("document", "piece", "length"), key="document").drop("length")
+    return pieces.join(places, ["document", "piece"]).select(
+        "document.*", "piece", "start", "length", "ids", "sequence_id", "offset")
 
 
 STAGES = [
