@@ -9,6 +9,7 @@ goes into a new store under the shared checkpoint folder.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from typing import Any
 
@@ -27,15 +28,15 @@ CLEARANCE_CATEGORY = "clearance"
 UNKNOWN_KEY = "ffffffff-ffff-4fff-8fff-ffffffffffff"
 
 
-def _change(spark: SparkSession, folder: str, target: str | None, job: str, requests: str,
+def apply_change(spark: SparkSession, folder: str, target: str | None, job: str, requests: str | None,
             work_out: Callable[[store.Inventory], Any]) -> DataFrame:
     """Apply one change to a store's current tables, once, and return the outcomes kept with it.
 
     The change is named after the job and what the table of requests holds now, so running it
-    again on the same requests changes nothing.
+    again on the same requests changes nothing. A job without requests runs whenever it is asked to.
     """
     root = target or scratch_path(spark, job)
-    change = f"{job} {store.content_id(spark, tables.table_path(folder, requests))}"
+    change = f"{job} {store.content_id(spark, tables.table_path(folder, requests)) if requests else uuid.uuid4().hex}"
     done = store.change_reports(spark, root, change)
     if done is None:
         current = store.read_inventory(spark, root, start=folder)
@@ -59,7 +60,7 @@ def validate_product_uploads(spark: SparkSession, folder: str) -> DataFrame:
 def add_products(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Treat every uploaded row as one manual entry and add the acceptable ones."""
     entries = tables.product_uploads(spark, folder)
-    return _change(spark, folder, target, "add-products", "product_uploads",
+    return apply_change(spark, folder, target, "add-products", "product_uploads",
                    lambda current: catalog.add_products(current.products, entries))
 
 
@@ -81,13 +82,13 @@ def set_stock(spark: SparkSession, folder: str) -> DataFrame:
 def delete_products_cascade(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Delete the products that are in the clearance category of ``folder``, with their ledger rows."""
     keys = catalog.category_keys(tables.products(spark, folder), CLEARANCE_CATEGORY, [UNKNOWN_KEY])
-    return _change(spark, folder, target, "delete-products", "products",
+    return apply_change(spark, folder, target, "delete-products", None,
                    lambda current: catalog.delete_products(current.products, current.ledger, keys))
 
 
 def apply_product_edits(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     edits = tables.product_edits(spark, folder)
-    return _change(spark, folder, target, "product-edits", "product_edits",
+    return apply_change(spark, folder, target, "product-edits", "product_edits",
                    lambda current: catalog.apply_product_edits(current.products, current.ledger, edits))
 
 
@@ -103,19 +104,19 @@ def check_availability(spark: SparkSession, folder: str) -> DataFrame:
 
 def append_ledger_rows(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     movements = tables.movements(spark, folder)
-    return _change(spark, folder, target, "append-ledger", "movements",
+    return apply_change(spark, folder, target, "append-ledger", "movements",
                    lambda current: ledger.append_ledger_rows(current.products, current.ledger, movements))
 
 
 def receive_stock_batch(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     movements = tables.movements(spark, folder)
-    return _change(spark, folder, target, "receive-stock", "movements",
+    return apply_change(spark, folder, target, "receive-stock", "movements",
                    lambda current: ledger.receive_stock(current.products, current.ledger, movements))
 
 
 def apply_stock_movements(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     movements = tables.movements(spark, folder)
-    return _change(spark, folder, target, "stock-movements", "movements",
+    return apply_change(spark, folder, target, "stock-movements", "movements",
                    lambda current: ledger.apply_movements(current.products, current.ledger, movements))
 
 
@@ -130,7 +131,7 @@ def allocate_unique_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 def import_product_uploads(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     uploads = tables.product_uploads(spark, folder)
-    return _change(spark, folder, target, "import-products", "product_uploads",
+    return apply_change(spark, folder, target, "import-products", "product_uploads",
                    lambda current: catalog.import_products(current.products, uploads))
 
 
