@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-CACHED_WORDS = 1_000_000
+# Words a Python worker learns before it forgets those not used since as many words ago; some 200 bytes each.
+REMEMBERED_WORDS = 500_000
 
 # Byte-level vocabularies write each byte as one visible character: printable Latin-1 bytes as
 # themselves, the others as the characters from 256 on.
@@ -34,10 +35,12 @@ class WordTokenizer:
     the punctuation after them: then the ids of a text are those of its words in order.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, remembered: int = REMEMBERED_WORDS):
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
+        self.remembered = remembered
         self.known: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
         self.special = [token.content.lower().encode() for token in self.tokenizer.get_added_tokens_decoder().values()]
 
     def encode(self, words: set[bytes]) -> None:
@@ -46,6 +49,9 @@ class WordTokenizer:
         for word in words:
             if word in self.known:
                 continue
+            if word in self.older:
+                self.known[word] = self.older[word]
+                continue
             text = word.decode()
             if text.isalpha() and max(text) < "\u0250" and text.lower() == text and is_normalized("NFC", text):
                 symbols = word.decode("latin-1").translate(BYTE_SYMBOLS)
@@ -77,29 +83,34 @@ class WordTokenizer:
         words = lower.split()
         found = list(map(self.known.get, words))
         if None in found:
-            if len(self.known) > CACHED_WORDS:
-                self.known.clear()
-            self.learn({w for w in words if w not in self.known})
+            if len(self.known) > self.remembered:
+                # Words in use move on from the older half; the others are forgotten with it.
+                self.known, self.older = {}, self.known
+            new = {w for w in words if w not in self.known}
+            self.known.update((w, self.older[w]) for w in new if w in self.older)
+            self.learn(new - self.known.keys())
             found = [self.known[w] for w in words]
         return b"".join(found)
 
 
 @lru_cache(maxsize=1)
-def word_tokenizer(path: str) -> WordTokenizer:
+def word_tokenizer(path: str, remembered: int = REMEMBERED_WORDS) -> WordTokenizer:
     """One tokenizer for each Python worker, so its cache serves all tasks that run there."""
-    return WordTokenizer(path)
+    return WordTokenizer(path, remembered)
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 4096, end_id: int = 1,
-                 key: str = "doc_id", text: str = "text") -> DataFrame:
+                 key: str = "doc_id", text: str = "text", remembered: int = REMEMBERED_WORDS) -> DataFrame:
     """Tokenise whole texts, add ``end_id`` to each, and cut those longer than ``capacity``.
 
+    Fewer ``remembered`` words make the Python workers smaller and slower.
+
     Returns key, ``piece`` (from 0), ``start`` (ids of the document before it), ``length`` and
     ``ids`` (little-endian unsigned 32-bit). NULL and empty texts give one piece holding only
     the end id.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, end = word_tokenizer(tokenizer_path), end_id.to_bytes(4, "little")
+        tokenizer, end = word_tokenizer(tokenizer_path, remembered), end_id.to_bytes(4, "little")
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
