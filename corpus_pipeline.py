@@ -26,6 +26,21 @@ from tallyspark.sources.tables import read_table
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
+BATCH_ROWS = 1000
+
+
+def prepared(docs: DataFrame) -> DataFrame:
+    """Documents with a row key, to be handed to Python in small batches.
+
+    A batch is held by Spark and by the Python process it goes to, whole texts included, and stages
+    run several of these processes side by side.
+    """
+    conf, name = docs.sparkSession.conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(conf.get(name)) <= BATCH_ROWS:
+        conf.set(name, str(BATCH_ROWS))
+    return with_row_key(docs)
+
+
 def with_row_key(docs: DataFrame) -> DataFrame:
     """Add ``row_key``, a long that no two rows share and that follows the order of ``doc_id``.
 
@@ -43,7 +58,7 @@ def with_row_key(docs: DataFrame) -> DataFrame:
 
 def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep documents that pass the quality rules and whose host does."""
-    docs = with_row_key(docs)
+    docs = prepared(docs)
     verdicts = cut_lineage(host_rules.measure(docs).drop("text", "lang", "n_chars"))
     kept = host_rules.judge(verdicts).where("kept").select("row_key")
     return docs.join(kept, "row_key", "left_semi").select(*COLUMNS)
@@ -51,7 +66,7 @@ def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the first document of each class of near-duplicates."""
-    docs = with_row_key(docs)
+    docs = prepared(docs)
     classes = jaccard_groups.similar_classes(docs.select("row_key", "text"), key="row_key")
     kept = classes.where("row_key = component_id").select("row_key")
     return docs.join(kept, "row_key", "left_semi").select(*COLUMNS)
@@ -59,14 +74,14 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 def repeated_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages of 100 bytes or more that stand earlier in the corpus; drop documents left without words."""
-    cut = repeats.remove_repeats(with_row_key(docs), whole_characters=True, key="row_key")
+    cut = repeats.remove_repeats(prepared(docs), whole_characters=True, key="row_key")
     text = cut.withColumn("text", F.col("kept").cast("string"))
     return text.where(F.col("text").rlike(r"[^\x20\x09-\x0D]")).withColumn("n_chars", F.length("text").cast("long")).select(*COLUMNS)
 
 
 def benchmark_items(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that contain a benchmark item."""
-    docs = with_row_key(docs)
+    docs = prepared(docs)
     leaks = decontamination.find_items(docs, read_table(spark, folder, "benchmark"), key="row_key")
     return docs.join(leaks.select("row_key").distinct(), "row_key", "left_anti").select(*COLUMNS)
 
@@ -78,8 +93,8 @@ def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     are joined to their places at the end.
     """
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    keyed = with_row_key(docs).withColumn("document", F.struct("row_key", "doc_id"))
-    pieces = stored(packing.token_pieces(keyed, path, key="document"))
+    keyed = prepared(docs).withColumn("document", F.struct("row_key", "doc_id"))
+    pieces = stored(packing.token_pieces(keyed, path, key="document", remembered=100_000))
     places = packing.pack(pieces.select("document", "piece", "length"), key="document").drop("length")
     return pieces.join(places, ["document", "piece"]).select(
         "document.*", "piece", "start", "length", "ids", "sequence_id", "offset")
