@@ -88,7 +88,7 @@ class WordTokenizer:
                 self.known, self.older = {}, self.known
             new = {w for w in words if w not in self.known}
             self.known.update((w, self.older[w]) for w in new if w in self.older)
-            self.learn(new - self.known.keys())
+            self.learn({w for w in new if w not in self.known})
             found = [self.known[w] for w in words]
         return b"".join(found)
 
