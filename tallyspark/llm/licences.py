@@ -6,6 +6,10 @@ document is compared, and so are runs of a template's length, laid wherever a do
 the template's telling words: they find notices that share a line or paragraph with other words.
 Documents without any telling word are dropped first, and sizes that cannot reach the threshold
 with a template are not compared with it.
+
+Licences that differ in one word can forbid what the other allows, so likeness is not enough: a
+match must name its template's version and may not add a restriction or a negation to it. Lines
+with an SPDX identifier are read as they stand.
 """
 
 from __future__ import annotations
@@ -24,6 +28,15 @@ LONG = 400
 PLACING_WORDS = 30
 # Words that notices and licences have and most other texts lack.
 NAMING = ("license", "licence", "licensed", "copyright")
+# Words that make another licence of a notice, and words that turn it round.
+RESTRICTING = {"noncommercial", "nc", "noderivatives", "noderivs", "nd", "sharealike", "sa", "affero", "lesser", "library"}
+NEGATING = {"not", "never", "isn", "neither", "nor", "longer"}
+NEGATED_BEFORE = r"(?i)\b(not|never|isn.t|neither|nor|no longer)\b[^.!?\n]*$"
+# Templates with fewer words are plain notices, which have no negation of their own.
+NOTICE_WORDS = 25
+VERSION_AFTER = {"version", "v", "license", "bsd", "apache", "attribution", "by", *RESTRICTING}
+SPDX_LINE = (r"SPDX-License-Identifier:[ \t]*(\(?[A-Za-z0-9.+-]+\)?"
+             r"(?:[ \t]+(?:AND|OR|WITH)[ \t]+\(?[A-Za-z0-9.+-]+\)?)*)")
 
 
 def gnu_header(name: str, version: str, later: bool = True) -> str:
@@ -43,6 +56,16 @@ def one_liners(*names: str) -> list[str]:
         "Distributed under the terms of the {}.")]
 
 
+def creative_commons() -> dict[str, list[str]]:
+    """The notices of all Creative Commons licences that ask for attribution."""
+    names = {"BY": "Attribution", "NC": "NonCommercial", "ND": "NoDerivatives", "SA": "ShareAlike"}
+    kinds = ["BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND"]
+    return {f"CC-{kind}-{version}": [
+        f"Licensed under CC {kind} {version}.",
+        f"This work is licensed under a Creative Commons {'-'.join(names[part] for part in kind.split('-'))} {version} "
+        f"{area} License."] for kind in kinds for version, area in (("4.0", "International"), ("3.0", "Unported"))}
+
+
 PERMISSION = (
     "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
     "associated documentation files (the \"Software\"), to deal in the Software without restriction, including "
@@ -116,13 +139,7 @@ TEMPLATES = {
         "not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.",
         *one_liners("Mozilla Public License 2.0"),
     ],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0.",
-                  "This work is licensed under a Creative Commons Attribution 4.0 International License."],
-    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0.",
-                     "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0.",
-                     "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International "
-                     "License."],
+    **creative_commons(),
 }
 
 
@@ -180,6 +197,26 @@ def placing_words(words: list[str], pairs: list[str], threshold: float) -> dict[
     return {w: [at for at, word in enumerate(words) if word == w] for w in chosen}
 
 
+def version_pairs(words: list[str]) -> list[str]:
+    """The neighbouring words that state the version, such as "version 2" and "2 1", where it is named first."""
+    for at in range(1, len(words)):
+        if (words[at][0].isdigit() and words[at - 1] in VERSION_AFTER) or (words[at][0] == "v" and words[at][1:].isdigit()):
+            end = at + 1
+            while end < len(words) and words[end].isdigit():
+                end += 1
+            return [f"{a} {b}" for a, b in zip(words[at - 1:end], words[at:end])]
+    return []
+
+
+def contrary_words(words: list[str]) -> list[str]:
+    """Words that a text under the template's licence doesn't have."""
+    return sorted((RESTRICTING | NEGATING if len(words) < NOTICE_WORDS else RESTRICTING).difference(words))
+
+
+def strings(values: list[str]) -> Column:
+    return F.split(F.lit("|".join(values)), r"\|") if values else F.array().cast("array<string>")
+
+
 def bound(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with ``value`` computed once."""
     return F.get(F.transform(F.array(value), use), F.lit(0))
@@ -190,6 +227,9 @@ def scan_licences(docs: DataFrame, templates: dict[str, list[str]] | None = None
     """One row per part of a document that matches a licence: its columns without the text, and the match.
 
     Adds ``licence`` (the most similar template's, ties by name), ``dice`` and ``matched_text``.
+    A match states its template's version and has no restricting or negating word that the template
+    lacks; whole licences are exempt. With the built-in templates, SPDX lines are reported too, with
+    their expression as ``licence`` and a ``dice`` of 1.
     Matching lines, paragraphs and whole texts are reported as they stand, and other runs of words
     where no such match holds them; of runs that overlap, the one with most in common counts. Equal
     parts of one document are reported once. NULL and empty texts match nothing, an empty
@@ -207,7 +247,10 @@ def scan_licences(docs: DataFrame, templates: dict[str, list[str]] | None = None
     low, high = threshold / (2 - threshold), (2 - threshold) / threshold
     least, most = min(len(p) for *_, p in known) * low, max(len(p) for *_, p in known) * high
     table = F.array(*[F.struct(F.lit(licence).alias("licence"), F.lit(len(pairs)).alias("size"), F.lit(len(words)).alias("words"),
-                               F.split(F.lit("|".join(pairs)), r"\|").alias("pairs")) for licence, words, pairs in known])
+                               strings(pairs).alias("pairs"),
+                               strings(version_pairs(words) if len(pairs) <= LONG else []).alias("version"),
+                               strings(contrary_words(words) if len(pairs) <= LONG else []).alias("contrary"))
+                      for licence, words, pairs in known])
     places: dict[str, list[tuple[int, int]]] = {}
     for number, (_, words, pairs) in enumerate(known):
         for word, offsets in placing_words(words, pairs, threshold).items():
@@ -220,18 +263,24 @@ def scan_licences(docs: DataFrame, templates: dict[str, list[str]] | None = None
     def score(pairs: Column, template: Column) -> Column:
         return 2 * F.size(F.array_intersect(pairs, template["pairs"])) / (F.size(pairs) + template["size"])
 
+    def agreed(words: Column, pairs: Column, template: Column) -> Column:
+        """The score, or NULL if it is too low or the words contradict the template."""
+        return bound(score(pairs, template), lambda dice: F.when(
+            (dice >= threshold) & (F.size(F.array_except(template["version"], pairs)) == 0)
+            & ~F.arrays_overlap(words, template["contrary"]), dice))
+
     def fits(size: Column, template: Column) -> Column:
         return size.between(template["size"] * low, template["size"] * high)
 
-    def best(pairs: Column) -> Column:
+    def best(words: Column, pairs: Column) -> Column:
         return F.array_max(F.transform(F.filter(table, lambda t: fits(F.size(pairs), t)), lambda t: F.struct(
-            score(pairs, t).alias("dice"), t["licence"].alias("licence"))))
+            agreed(words, pairs, t).alias("dice"), t["licence"].alias("licence"))))
 
     def judged(unit: Column) -> Column:
         # Repeated bigrams shrink a unit's set, so a long unit of few distinct words may still match:
         # the upper bound is checked on the set, the lower one already on the word count.
         match = bound(normalised_words(unit), lambda words: F.when(F.size(words) - 1 >= least, bound(
-            bigrams(words), lambda pairs: F.when(F.size(pairs) <= most, best(pairs)))))
+            bigrams(words), lambda pairs: F.when(F.size(pairs) <= most, best(words, pairs)))))
         return bound(match, lambda m: F.struct(m["licence"].alias("licence"), m["dice"].alias("dice"),
                                                F.trim(unit).alias("matched_text")))
 
@@ -239,10 +288,16 @@ def scan_licences(docs: DataFrame, templates: dict[str, list[str]] | None = None
         """The run of words at a place, compared with the template it was laid for."""
         template = F.get(table, place["template"])
         start, length = F.greatest(place["start"], F.lit(0)), template["words"] + F.least(place["start"], F.lit(0))
-        pairs = bound(F.slice("_words", start + 1, F.greatest(length, F.lit(0))), bigrams_or_none)
-        return bound(pairs, lambda own: F.struct(
-            F.when(fits(F.size(own), template), score(own, template)).alias("dice"), template["licence"].alias("licence"),
-            start.alias("start"), (start + length).alias("end"), (F.size(own) + template["size"]).alias("both")))
+        return bound(F.slice("_words", start + 1, F.greatest(length, F.lit(0))), lambda words: bound(
+            bigrams_or_none(words), lambda own: F.struct(
+                F.when(fits(F.size(own), template), agreed(words, own, template)).alias("dice"),
+                template["licence"].alias("licence"), start.alias("start"), (start + length).alias("end"),
+                (F.size(own) + template["size"]).alias("both"))))
+
+    def negated(run: Column) -> Column:
+        """Whether one of the four words before a run turns it round within its sentence."""
+        before = F.least(run["start"], F.lit(4))
+        return F.array_join(F.slice("_tokens", run["start"] - before + 1, before), "").rlike(NEGATED_BEFORE)
 
     def bigrams_or_none(words: Column) -> Column:
         return F.when(F.size(words) > 1, bigrams(words))
@@ -255,7 +310,7 @@ def scan_licences(docs: DataFrame, templates: dict[str, list[str]] | None = None
         F.element_at(offsets, hit["word"]),
         lambda o: F.struct(o["template"].alias("template"), (hit["at"] - o["at"]).alias("start"))))))
     # Sorted by what they have in common less what they have not, the first of overlapping runs is the best.
-    ranked = F.reverse(F.array_sort(F.transform(F.filter("_laid", lambda r: r["dice"] >= threshold), lambda r: F.struct(
+    ranked = F.reverse(F.array_sort(F.transform(F.filter("_laid", lambda r: (r["dice"] >= threshold) & ~negated(r)), lambda r: F.struct(
         (r["both"] * (1.5 * r["dice"] - 1)).alias("weight"), r["dice"].alias("dice"), r["licence"].alias("licence"),
         r["start"].alias("start"), r["end"].alias("end")))))
     apart = F.aggregate(ranked, F.slice(ranked, 1, 0), lambda taken, run: F.when(
@@ -265,12 +320,16 @@ def scan_licences(docs: DataFrame, templates: dict[str, list[str]] | None = None
         r["licence"].alias("licence"), r["dice"].alias("dice"),
         F.regexp_replace(F.array_join(F.slice("_tokens", r["start"] + 1, r["end"] - r["start"]), ""), r"\s+$", "")
         .alias("matched_text")))
+    # Identifiers belong to the built-in licences; other templates are matched alone.
+    identifiers = F.regexp_extract_all(text, F.lit(SPDX_LINE), F.lit(1)) if templates is None else strings([])
+    named = F.transform(identifiers, lambda name: F.struct(
+        name.alias("licence"), F.lit(1.0).alias("dice"), F.concat(F.lit("SPDX-License-Identifier: "), name).alias("matched_text")))
     found = (docs.where(F.lower(text).rlike(telling))
              .withColumn("_units", F.filter(F.transform(F.filter(units, lambda u: F.lower(u).rlike(telling)), judged),
                                             lambda m: m["dice"] >= threshold))
              .withColumn("_tokens", F.regexp_extract_all(text, F.lit(token), F.lit(0)))
              .withColumn("_words", F.transform("_tokens", lambda t: F.lower(F.regexp_replace(t, r"[^\p{L}\p{N}]+$", ""))))
              .withColumn("_laid", F.transform(starts, laid)).withColumn("_apart", apart).withColumn("_runs", runs)
-             .withColumn("_match", F.explode(F.array_distinct(F.concat("_units", F.filter("_runs", lambda r: ~F.exists(
+             .withColumn("_match", F.explode(F.array_distinct(F.concat(named, "_units", F.filter("_runs", lambda r: ~F.exists(
                  "_units", lambda u: F.contains(u["matched_text"], r["matched_text"]))))))))
     return found.select(*[c for c in docs.columns if c not in [*added, text]], *[F.col(f"_match.{c}").alias(c) for c in added])

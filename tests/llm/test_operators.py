@@ -190,6 +190,30 @@ def test_licences_by_header_and_full_text(spark):
     assert len(found["GPL-3.0-only", "GPL-3.0-only"]) > 30_000
 
 
+def test_licences_that_differ_in_a_word(spark):
+    commons = "This work is licensed under a Creative Commons Attribution{} International License."
+    expected = {
+        commons.format("-NonCommercial-NoDerivatives 4.0"): {"CC-BY-NC-ND-4.0"},
+        commons.format("-NonCommercial-ShareAlike 4.0"): {"CC-BY-NC-SA-4.0"},
+        "Licensed under CC BY-NC-ND 4.0.": {"CC-BY-NC-ND-4.0"},
+        "Licensed under CC BY 3.0.": {"CC-BY-3.0"},
+        commons.format(" 2.0"): set(),
+        "This work is licensed under the GNU General Public License, version 1.": set(),
+        licences.gnu_header("General Public License", "1"): set(),
+        licences.gnu_header("Lesser General Public License", "2.1"): {"LGPL-2.1-or-later"},
+        "This project is not licensed under the MIT License.": set(),
+        "We stress that it was never released under the MIT License.": set(),
+        "Why not? Released under the MIT License.": {"MIT"},
+        "# SPDX-License-Identifier: MIT\nimport os": {"MIT"},
+        "/* SPDX-License-Identifier: GPL-2.0-only WITH Linux-syscall-note */": {"GPL-2.0-only WITH Linux-syscall-note"},
+    }
+    rows = spark.createDataFrame([(text, text) for text in expected], "name string, text string")
+    found = {text: set() for text in expected}
+    for row in licences.scan_licences(rows).collect():
+        found[row.name].add(row.licence)
+    assert found == expected
+
+
 def test_packing_plan_is_exact_and_complete():
     draw = np.random.default_rng(3)
     for capacity in (8, 50, 64):
