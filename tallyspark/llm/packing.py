@@ -8,6 +8,7 @@ best-fit. Pieces are then numbered within their length in parallel and take the
 
 from __future__ import annotations
 
+import os
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
@@ -36,6 +37,8 @@ class WordTokenizer:
     """
 
     def __init__(self, path: str, remembered: int = REMEMBERED_WORDS):
+        # Spark runs a task a core; threads of the tokenizer's own would each hold memory on top.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
         self.remembered = remembered
