@@ -94,7 +94,7 @@ def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     keyed = prepared(docs).withColumn("document", F.struct("row_key", "doc_id"))
-    pieces = stored(packing.token_pieces(keyed, path, key="document", remembered=100_000))
+    pieces = stored(packing.token_pieces(keyed, path, key="document", remembered=20_000))
     places = packing.pack(pieces.select("document", "piece", "length"), key="document").drop("length")
     return pieces.join(places, ["document", "piece"]).select(
         "document.*", "piece", "start", "length", "ids", "sequence_id", "offset")
