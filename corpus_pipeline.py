@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.llm import decontamination, host_rules, jaccard_groups, packing, repeats
+from tallyspark.llm.prefilter import split_wanted
 from tallyspark.llm.storing import stored
 from tallyspark.session import build_session, cut_lineage, scratch_path
 from tallyspark.sources.tables import read_table
@@ -56,6 +57,12 @@ def with_row_key(docs: DataFrame) -> DataFrame:
     return stored(ordered.withColumn("row_key", F.monotonically_increasing_id()))
 
 
+def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """``docs`` without the rows whose ``row_key`` is in ``dropped``; only texts that may have to go are shuffled."""
+    doubtful, clean = split_wanted(docs, dropped, "row_key")
+    return clean.unionByName(doubtful.join(dropped, "row_key", "left_anti"))
+
+
 def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep documents that pass the quality rules and whose host does."""
     docs = prepared(docs)
@@ -67,9 +74,8 @@ def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the first document of each class of near-duplicates."""
     docs = prepared(docs)
-    classes = jaccard_groups.similar_classes(docs.select("row_key", "text"), key="row_key")
-    kept = classes.where("row_key = component_id").select("row_key")
-    return docs.join(kept, "row_key", "left_semi").select(*COLUMNS)
+    classes = stored(jaccard_groups.similar_classes(docs.select("row_key", "text"), key="row_key"))
+    return without(docs, classes.where("row_key != component_id").select("row_key")).select(*COLUMNS)
 
 
 def repeated_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

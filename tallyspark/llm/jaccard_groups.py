@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tallyspark.llm.components import smallest_reachable
 from tallyspark.llm.frequent import most_frequent
@@ -34,21 +35,47 @@ def _signature(values: np.ndarray) -> tuple[int, int]:
     return int(first.view(np.int64)), int(second.view(np.int64))
 
 
+def sketch(values: np.ndarray) -> bytes:
+    """A bitmap of a set of hashes; its width is a power of two and at least twice the set's size."""
+    width = max(64, 1 << (2 * len(values)).bit_length())
+    bits = np.zeros(width, dtype=bool)
+    bits[(values & np.uint64(width - 1)).astype(np.int64)] = True
+    return np.packbits(bits, bitorder="little").tobytes()
+
+
+def most_shared(a: bytes, a_size: int, b: bytes, b_size: int) -> int:
+    """How many values two sets can share at the most, by their sketches.
+
+    A bit that only one sketch has stands for at least one value that the other set lacks. A wider
+    sketch is folded to the width of the other.
+    """
+    one, other = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
+    while len(one) > len(other):
+        one = one[:len(one) // 2] | one[len(one) // 2:]
+    while len(other) > len(one):
+        other = other[:len(other) // 2] | other[len(other) // 2:]
+    return min(a_size - int(np.bitwise_count(one & ~other).sum()), b_size - int(np.bitwise_count(other & ~one).sum()))
+
+
 def shingle_signatures(docs: DataFrame, width: int, text: str) -> DataFrame:
-    """Add the size of each text's shingle set (``n_shingles``) and its signature (``node``, ``check``)."""
+    """Add the size of each text's shingle set (``n_shingles``), its signature (``node``, ``check``) and ``sketch``."""
     held = [c for c in docs.columns if c != text]
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(len(s), *_signature(s)) for s in shingle_sets(batch.column(text), width)]
+            rows, sketches = [], []
+            for values in shingle_sets(batch.column(text), width):
+                rows.append((len(values), *_signature(values)))
+                sketches.append(sketch(values))
             table = np.array(rows, dtype=np.int64).reshape(-1, 3)
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in held), *map(pa.array, table.T)],
-                                             names=[*held, "n_shingles", "node", "check"])
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(c) for c in held), *map(pa.array, table.T), pa.array(sketches, pa.binary())],
+                names=[*held, "n_shingles", "node", "check", "sketch"])
 
     schema = docs.select(*held).schema
     for name in ("n_shingles", "node", "check"):
         schema = schema.add(name, "long")
-    return docs.mapInArrow(sign, schema)
+    return docs.mapInArrow(sign, schema.add("sketch", "binary"))
 
 
 def common_shingles(docs: DataFrame, width: int, text: str) -> np.ndarray:
@@ -112,6 +139,24 @@ def leading_shingles(docs: DataFrame, width: int, percent: int, common: np.ndarr
     return docs.select(text).mapInArrow(lead, "shingle long, node long, place long")
 
 
+def possible(pairs: DataFrame, signed: DataFrame, percent: int, key: str) -> DataFrame:
+    """The pairs (``a``, ``b``) whose sketches leave room for a link.
+
+    Comparing a pair exactly takes a copy of both texts to one place. Sketches are some twenty times smaller.
+    """
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            good = []
+            for a, a_size, b, b_size in zip(*(batch.column(c).to_pylist() for c in ("a_sketch", "a_size", "b_sketch", "b_size"))):
+                both = most_shared(a, a_size, b, b_size)
+                good.append(100 * both >= percent * (a_size + b_size - both))
+            yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
+
+    a, b = (signed.select(F.col(key).alias(s), F.col("n_shingles").alias(f"{s}_size"), F.col("sketch").alias(f"{s}_sketch"))
+            for s in "ab")
+    return pairs.join(a, "a").join(b, "b").mapInArrow(keep, "a long, b long").distinct()
+
+
 def linked(pairs: DataFrame, docs: DataFrame, width: int, percent: int, key: str, text: str) -> DataFrame:
     """The pairs (``a``, ``b``) of document keys whose shingle sets reach the similarity exactly."""
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -209,22 +254,24 @@ def similar_classes(docs: DataFrame, width: int = 5, percent: int = 80, key: str
     ``key`` is a long that identifies a text; rows that repeat one get equal results, and rows
     with a NULL key take part only through equal texts. An empty table gives an empty result.
     """
-    added = ["n_shingles", "component_id", "node", "check"]
+    added = ["n_shingles", "component_id", "node", "check", "sketch"]
     docs = docs.drop(*[c for c in added if c != text and c != key])
     signed = stored(shingle_signatures(docs, width, text))
     nodes = stored(signed.where("n_shingles > 0").groupBy("node", "check", "n_shingles")
              .agg(F.min(key).alias("id")).where("id is not null"))
 
     leading = leading_shingles(docs, width, percent, common_shingles(docs, width, text), text)
-    shared = (leading.groupBy("shingle").agg(F.min("node").alias("low"), F.max("node").alias("high"))
-              .where("low != high").select("shingle"))
+    by_shingle = Window.partitionBy("shingle")
+    shared = (leading.withColumn("low", F.min("node").over(by_shingle)).withColumn("high", F.max("node").over(by_shingle))
+              .where("low != high").select("shingle", "node", "place"))
     size = nodes.select("node", "id", F.col("n_shingles").alias("size"))
-    postings = stored(leading.join(shared, "shingle").distinct().join(size, "node")
+    postings = stored(shared.distinct().join(size, "node")
                 .select("shingle", "id", "size", "place"))
     held, links, turn, every = postings.withColumn("group", F.col("id")), None, 0, False
     while True:
         tried = stored(opened(held, percent) if every else gathered(held, percent, turn))
-        found = stored(linked(tried, docs, width, percent, key, text))
+        close = stored(possible(tried, signed, percent, key))
+        found = stored(linked(close, docs, width, percent, key, text))
         links = found if links is None else links.union(found)
         roots = smallest_reachable(links)
         if every:
@@ -239,5 +286,5 @@ def similar_classes(docs: DataFrame, width: int = 5, percent: int = 80, key: str
 
     classes = nodes.join(roots.withColumnRenamed("node", "id"), "id", "left").select(
         "node", "check", "n_shingles", F.coalesce("root", "id").alias("component_id"))
-    return (signed.join(classes, ["node", "check", "n_shingles"], "left")
+    return (signed.drop("sketch").join(classes, ["node", "check", "n_shingles"], "left")
             .withColumn("component_id", F.coalesce("component_id", F.col(key))).drop("node", "check"))
