@@ -25,12 +25,16 @@ from tallyspark.functions.text import WHITESPACE
 from tallyspark.functions.timing import BANDS, LOWEST_BAND
 from tallyspark.plans.assessment import require_questions
 from tallyspark.sources.store import path_exists
-from tallyspark.streaming.runner import batch_folder, last_batch, read_sink, run_until_idle, state_partitions
+from tallyspark.streaming.runner import (batch_folder, last_batch, read_sink, run_until_idle, small_python_batches,
+                                         state_partitions)
 
 RESULT_SCHEMA = ("attempt_id long, score long, wrong long, total long, percentage double, band string, "
                  "submitted boolean, time_taken_s long")
 TIMED_SCHEMA = RESULT_SCHEMA + ", closes_ms long, seen_ms long"
-TIMED_COLUMNS = [c.split()[0] for c in TIMED_SCHEMA.split(", ")]
+SCORED_SCHEMA = TIMED_SCHEMA + ", changed boolean"
+SCORED_COLUMNS = [c.split()[0] for c in SCORED_SCHEMA.split(", ")]
+# Until so many rows have come out, Spark's Python worker holds a data frame for each row and each attempt's state.
+BATCH_ROWS = 1000
 # Answers by rising seq; the first submit's seq and time, -1 without one; the last result given out.
 STATE_SCHEMA = ("seqs array<long>, questions array<int>, choices array<string>, submit_seq long, submit_ms long, "
                 "score long, submitted boolean, taken long")
@@ -62,6 +66,7 @@ def grade(answers: dict[int, tuple[int, str | None]], submit: tuple[int, int] |
 
 
 def _scorer(keys: dict[int, str]):
+    """The stateful function; every attempt gives a row, also an unchanged one, as only rows make the worker pass states on."""
     def score(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         answers, submit, given = {}, None, None
         if state.exists:
@@ -81,18 +86,18 @@ def _scorer(keys: dict[int, str]):
                 elif kind == "answer" and question in keys and ms <= (limit_s - 1) * 1000:
                     answers[seq] = int(question), choice if isinstance(choice, str) else None
         if limit_s is None:
+            yield pd.DataFrame([(key[0], 0, 0, 0, 0.0, "", False, 0, 0, 0, False)], columns=SCORED_COLUMNS)
             return
         if submit:
             answers = {seq: answer for seq, answer in answers.items() if seq <= submit[0]}
         result = grade(answers, submit, limit_s, keys)
         seqs = sorted(answers)
         state.update((seqs, [answers[s][0] for s in seqs], [answers[s][1] for s in seqs], *(submit or (-1, -1)), *result))
-        if given is None or tuple(given) != result:
-            right, submitted, taken = result
-            percentage = 100 * right / len(keys)
-            closes = min((limit_s - 1) * 1000, submit[1] if submit else math.inf)
-            yield pd.DataFrame([(key[0], right, len(keys) - right, len(keys), percentage, _band(percentage), submitted,
-                                 taken, started_ms + closes, seen_ms)], columns=TIMED_COLUMNS)
+        right, submitted, taken = result
+        percentage = 100 * right / len(keys)
+        closes = min((limit_s - 1) * 1000, submit[1] if submit else math.inf)
+        yield pd.DataFrame([(key[0], right, len(keys) - right, len(keys), percentage, _band(percentage), submitted, taken,
+                             started_ms + closes, seen_ms, given is None or tuple(given) != result)], columns=SCORED_COLUMNS)
 
     return score
 
@@ -108,7 +113,8 @@ def attempt_results(events: DataFrame, attempts: DataFrame, bank: DataFrame) ->
     side = attempts.select("attempt_id", F.unix_millis("started_at").alias("started_ms"), "limit_s")
     return (events.withColumn("seen_ms", F.unix_millis("received_at")).join(side, "attempt_id", "left")
             .groupBy("attempt_id")
-            .applyInPandasWithState(_scorer(keys), TIMED_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout))
+            .applyInPandasWithState(_scorer(keys), SCORED_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+            .where("changed").drop("changed"))
 
 
 def _waiting(spark: SparkSession, folder: str, batch_id: int) -> DataFrame:
@@ -148,7 +154,7 @@ def replay_exam_events(spark: SparkSession, source: str, attempts: DataFrame, ba
     reader = spark.readStream.schema(schemas.EXAM_EVENTS)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    with state_partitions(spark, partitions):
+    with state_partitions(spark, partitions), small_python_batches(spark, BATCH_ROWS):
         query = (attempt_results(reader.parquet(source), attempts, bank).writeStream
                  .foreachBatch(lambda batch, number: write_closed(batch, number, folder))
                  .option("checkpointLocation", f"{folder}/checkpoint").outputMode("append").start())

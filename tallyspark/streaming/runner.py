@@ -35,6 +35,22 @@ def file_source(*paths: str) -> str:
     return f"{head}/{{{','.join(tails)}}}"
 
 
+@contextmanager
+def small_python_batches(spark: SparkSession, rows: int):
+    """Start a streaming query whose Python steps exchange at most ``rows`` rows at a time with Spark.
+
+    A query keeps the setting it started with; the session's own is restored. A lower one stays.
+    """
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    previous = spark.conf.get(key)
+    if not 0 < int(previous) <= rows:
+        spark.conf.set(key, str(rows))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, previous)
+
+
 @contextmanager
 def state_partitions(spark: SparkSession, partitions: int | None):
     """Start a streaming query with ``partitions`` state partitions.

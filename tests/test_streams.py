@@ -14,8 +14,9 @@ from tallyspark import schemas
 from tallyspark.operators.stock_fold import fold_movements
 from tallyspark.plans import assessment as A
 from tallyspark.plans import ledger as L
-from tallyspark.streaming.exams import replay_exam_events
+from tallyspark.streaming.exams import _scorer, replay_exam_events
 from tallyspark.streaming.movements import replay_movements
+from tallyspark.streaming.runner import small_python_batches
 from tallyspark.streaming.trends import daily_totals, replay_sales_trend
 
 T0 = dt.datetime(2026, 1, 1)
@@ -139,3 +140,30 @@ def test_daily_totals_stream_counts_late_rows(spark, scratch):
     streamed = replay_sales_trend(spark, _parts(source), os.path.join(scratch, "run"), files_per_trigger=1)
     batch = daily_totals(spark.createDataFrame(rows, schemas.LEDGER))
     assert _as_set(streamed, ["date", "sold", "added"]) == _as_set(batch, ["date", "sold", "added"])
+
+
+def test_every_attempt_gives_a_row_so_that_states_do_not_pile_up_in_the_worker():
+    class State:
+        exists, get = False, None
+
+        def update(self, value):
+            self.exists, self.get = True, value
+
+    events = pd.DataFrame({"seq": [1], "elapsed_ms": [2000], "kind": ["answer"], "question_id": [0], "choice": ["b"],
+                           "limit_s": [600], "started_ms": [0], "seen_ms": [2000]})
+    score, state = _scorer({0: "B"}), State()
+    first, again = (pd.concat(score((1,), iter([events]), state)) for _ in range(2))
+    assert first[["score", "changed"]].values.tolist() == [[1, True]]
+    assert again[["score", "changed"]].values.tolist() == [[1, False]]
+    unknown = pd.concat(score((2,), iter([events.assign(limit_s=None)]), State()))
+    assert unknown["changed"].tolist() == [False]
+
+
+def test_a_stream_started_with_small_batches_leaves_the_session_as_it_was(spark):
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key)
+    with small_python_batches(spark, 7):
+        assert spark.conf.get(key) == "7"
+        with small_python_batches(spark, 1000):
+            assert spark.conf.get(key) == "7"
+    assert spark.conf.get(key) == before
