@@ -303,7 +303,8 @@ def scan_licences(docs: DataFrame, templates: dict[str, list[str]] | None = None
         return F.when(F.size(words) > 1, bigrams(words))
 
     units = F.array_distinct(F.concat(F.split(text, "\n"), F.split(text, r"\n\s*\n"), F.array(text)))
-    token = r"[\p{L}\p{N}]+[^\p{L}\p{N}]*"
+    # Every token is a word and what follows it, so both lists have the same places.
+    word, token = r"[\p{L}\p{N}]+", r"[\p{L}\p{N}]+[^\p{L}\p{N}]*"
     hits = F.filter(F.transform("_words", lambda word, at: F.struct(word.alias("word"), at.alias("at"))),
                     lambda hit: hit["word"].isin(*places))
     starts = F.array_distinct(F.flatten(F.transform(hits, lambda hit: F.transform(
@@ -328,7 +329,7 @@ def scan_licences(docs: DataFrame, templates: dict[str, list[str]] | None = None
              .withColumn("_units", F.filter(F.transform(F.filter(units, lambda u: F.lower(u).rlike(telling)), judged),
                                             lambda m: m["dice"] >= threshold))
              .withColumn("_tokens", F.regexp_extract_all(text, F.lit(token), F.lit(0)))
-             .withColumn("_words", F.transform("_tokens", lambda t: F.lower(F.regexp_replace(t, r"[^\p{L}\p{N}]+$", ""))))
+             .withColumn("_words", F.transform(F.regexp_extract_all(text, F.lit(word), F.lit(0)), F.lower))
              .withColumn("_laid", F.transform(starts, laid)).withColumn("_apart", apart).withColumn("_runs", runs)
              .withColumn("_match", F.explode(F.array_distinct(F.concat(named, "_units", F.filter("_runs", lambda r: ~F.exists(
                  "_units", lambda u: F.contains(u["matched_text"], r["matched_text"]))))))))
