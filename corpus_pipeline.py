@@ -21,24 +21,15 @@ from pyspark.sql import functions as F
 from tallyspark.llm import decontamination, host_rules, jaccard_groups, packing, repeats
 from tallyspark.llm.prefilter import split_wanted
 from tallyspark.llm.storing import stored
-from tallyspark.session import build_session, cut_lineage, scratch_path
+from tallyspark.session import build_session, cut_lineage, scratch_path, use_small_batches
 from tallyspark.sources.tables import read_table
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
-BATCH_ROWS = 1000
-
-
 def prepared(docs: DataFrame) -> DataFrame:
-    """Documents with a row key, to be handed to Python in small batches.
-
-    A batch is held by Spark and by the Python process it goes to, whole texts included, and stages
-    run several of these processes side by side.
-    """
-    conf, name = docs.sparkSession.conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
-    if not 0 < int(conf.get(name)) <= BATCH_ROWS:
-        conf.set(name, str(BATCH_ROWS))
+    """Documents with a row key, to be handed to Python in small batches."""
+    use_small_batches(docs.sparkSession)
     return with_row_key(docs)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyspark.llm import (alignment, decontamination, host_rules, jaccard_groups, language_model, licences, packing,
                             quality_model, repeats, sharding, toxicity, warc, whitening)
 from tallyspark.llm.storing import stored
-from tallyspark.session import cut_lineage, scratch_path
+from tallyspark.session import cut_lineage, scratch_path, use_small_batches
 from tallyspark.sources.tables import read_table
 
 
@@ -65,6 +65,7 @@ def toxic_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document repeats earlier text, and a digest of what remains."""
+    use_small_batches(spark)
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     return repeats.remove_repeats(docs).select("doc_id", "n_bytes", "n_removed", "n_spans",
                                                F.sha2("kept", 256).alias("kept_sha256"))

@@ -79,6 +79,17 @@ def use_checkpoint_dir(spark: SparkSession, folder: str) -> str:
     return spark.sparkContext.getCheckpointDir() or folder
 
 
+def use_small_batches(spark: SparkSession, rows: int = 1000) -> None:
+    """Have the session hand at most ``rows`` rows at a time to Python; a lower setting stays.
+
+    A batch is held by Spark and by the Python process it goes to, whole texts included, and stages
+    run several of these processes side by side.
+    """
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(name)) <= rows:
+        spark.conf.set(name, str(rows))
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder below the checkpoint root for one run of one job."""
     root = checkpoint_root(spark).rstrip("/")
