@@ -267,13 +267,13 @@ def similar_classes(docs: DataFrame, width: int = 5, percent: int = 80, key: str
     size = nodes.select("node", "id", F.col("n_shingles").alias("size"))
     postings = stored(shared.distinct().join(size, "node")
                 .select("shingle", "id", "size", "place"))
-    held, links, turn, every = postings.withColumn("group", F.col("id")), None, 0, False
+    held, roots, turn, every = postings.withColumn("group", F.col("id")), None, 0, False
     while True:
         tried = stored(opened(held, percent) if every else gathered(held, percent, turn))
         close = stored(possible(tried, signed, percent, key))
         found = stored(linked(close, docs, width, percent, key, text))
-        links = found if links is None else links.union(found)
-        roots = smallest_reachable(links)
+        # The groups so far stand for the links that made them.
+        roots = smallest_reachable(found if roots is None else found.union(roots))
         if every:
             break
         held = stored(matrix_rows(postings.join(roots.withColumnRenamed("node", "id"), "id", "left")

@@ -93,6 +93,31 @@ def test_components_follow_long_paths(spark):
     assert got == {i: 0 for i in range(41)} | {100: 100, 101: 100}
 
 
+def test_components_of_random_graphs(spark):
+    draw = random.Random(5)
+    for nodes, count in ((60, 40), (60, 70), (300, 290)):
+        pairs = [(draw.randrange(nodes), draw.randrange(nodes)) for _ in range(count)]
+        root = {n: n for pair in pairs for n in pair}
+        for _ in root:
+            for a, b in pairs:
+                root[a] = root[b] = min(root[a], root[b])
+        rows = smallest_reachable(spark.createDataFrame(pairs, "a long, b long")).collect()
+        assert sorted(map(tuple, rows)) == sorted(root.items())
+
+
+def test_known_components_take_few_jobs(spark):
+    stars = spark.createDataFrame([(n, n % 5) for n in range(200)], "node long, root long")
+    context = spark.sparkContext
+    context.setJobGroup("known components", "stars")
+    try:
+        rows = smallest_reachable(stars.toDF("a", "b")).collect()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert {r.node: r.root for r in rows} == {n: n % 5 for n in range(200)}
+    # The driver remembers every task of every job, so rounds that change nothing cost memory.
+    assert len(context.statusTracker().getJobIdsForGroup("known components")) <= 8
+
+
 @pytest.mark.parametrize("length", [100, 40])
 def test_remove_repeats(docs, nothing, length):
     seen, want = set(), {}
