@@ -20,7 +20,7 @@ from pyspark.sql.window import Window
 
 from tallyspark.llm.prefilter import drop_unwanted, split_wanted
 from tallyspark.llm.storing import stored
-from tallyspark.llm.words import BYTE_VALUES, DOWN, UP, columns, hash_spans, mix, slices, utf8
+from tallyspark.llm.words import BYTE_VALUES, columns, hash_spans, mix, scales, slices, utf8
 
 ANCHOR = 32
 STARTS = 1 << 19
@@ -43,14 +43,15 @@ def sampled_contexts(data: np.ndarray, rows: np.ndarray, length: int) -> Iterato
     np.add.at(open_at, rows[:-1][usable], 1)
     np.add.at(open_at, rows[1:][usable] - length + 1, -1)
     whole = np.cumsum(open_at[:-1]) > 0
+    up, down = scales(min(STARTS + length, len(data)))
     for low in range(0, len(data) - length + 1, STARTS):
         inside = whole[low:min(low + STARTS, len(data) - length + 1)]
         if not inside.any():
             continue
         part = data[low:low + len(inside) + length - 1]
         sums = np.zeros(len(part) + 1, dtype=np.uint64)
-        np.cumsum(BYTE_VALUES[part] * UP[:len(part)], out=sums[1:])
-        grams = (sums[ANCHOR:] - sums[:-ANCHOR]) * DOWN[:len(part) - ANCHOR + 1]
+        np.cumsum(BYTE_VALUES[part] * up[:len(part)], out=sums[1:])
+        grams = (sums[ANCHOR:] - sums[:-ANCHOR]) * down[:len(part) - ANCHOR + 1]
         grams = mix(grams)
         place = np.arange(len(grams), dtype=np.uint64)
         anchor = sliding_least((grams & ~PLACE) | place, length - ANCHOR + 1) & PLACE
@@ -60,7 +61,7 @@ def sampled_contexts(data: np.ndarray, rows: np.ndarray, length: int) -> Iterato
         start, end = edges[:-1], edges[1:]
         held = inside[start]
         start, end = start[held], end[held]
-        span = (sums[end + length - 1] - sums[start]) * DOWN[start]
+        span = (sums[end + length - 1] - sums[start]) * down[start]
         yield start + low, end - start, grams[anchor[start].astype(np.int64)], mix(span + (end - start).astype(np.uint64))
 
 

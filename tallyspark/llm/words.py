@@ -11,7 +11,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 
-CHUNK = 1 << 20
+CHUNK = 1 << 16
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 
@@ -55,19 +55,25 @@ def powers(count: int, base: np.uint64) -> np.ndarray:
     return np.cumprod(steps, dtype=np.uint64)
 
 
-UP, DOWN = powers(CHUNK + 1, _BASE), powers(CHUNK + 1, _INVERSE)
+def scales(reach: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the hash base and of its inverse for ``reach`` bytes.
+
+    They are made where they are needed. Functions go to the tasks together with the module values
+    they use, so tables kept in this module would travel with each of them.
+    """
+    return powers(reach + 1, _BASE), powers(reach + 1, _INVERSE)
 
 
 def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, values: np.ndarray) -> np.ndarray:
     """Hash the bytes of each span; spans are in order and may overlap, ends not decreasing."""
     hashes = np.empty(len(starts), dtype=np.uint64)
+    usual = scales(min(CHUNK, len(data)))
     at = 0
     while at < len(starts):
         low = starts[at]
         until = max(at + 1, int(np.searchsorted(ends, low + CHUNK, side="right")))
         high = int(ends[until - 1])
-        up, down = (UP, DOWN) if high - low <= CHUNK else (powers(high - low + 1, _BASE),
-                                                             powers(high - low + 1, _INVERSE))
+        up, down = usual if high - low <= CHUNK else scales(high - low)
         sums = np.zeros(high - low + 1, dtype=np.uint64)
         np.cumsum(values[data[low:high]] * up[:high - low], out=sums[1:])
         s, e = starts[at:until] - low, ends[at:until] - low

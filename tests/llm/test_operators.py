@@ -8,11 +8,14 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from tallyspark.llm import (decontamination, host_rules, jaccard_groups, language_model, licences, packing,
                             quality_model, repeats, sharding, toxicity)
+from tallyspark.llm import words as hashed_words
 from tallyspark.llm.components import smallest_reachable
 from tests.llm.rows import SCHEMA, documents, repeat_words, shingles, table, words
 
@@ -328,3 +331,15 @@ def test_scores_of_odd_rows_and_empty_tables(spark, docs, nothing):
     assert toxicity.score_toxicity(nothing, labels, F.lit(True)).count() == 0
     assert quality_model.score_quality(docs).where("quality between 0 and 1").count() == len(ROWS)
     assert quality_model.score_quality(nothing).count() == 0
+
+
+@pytest.mark.parametrize("function", [hashed_words.shingle_sets, repeats.sampled_contexts, repeats.single_windows])
+def test_functions_travel_to_tasks_without_tables(function):
+    assert len(cloudpickle.dumps(function)) < 100_000
+
+
+def test_hashes_do_not_depend_on_the_text_around_them():
+    word = b"x" * 300
+    texts = [word, b"some " * 20_000 + word, b"y" * 200_000 + b" " + word]
+    hashes, bounds = hashed_words.word_hashes(pa.array(texts, pa.binary()))
+    assert len(set(hashes[bounds[1:] - 1].tolist())) == 1
