@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Callable
+from itertools import groupby
 from math import ceil
 from pathlib import Path
 
@@ -187,6 +188,16 @@ def telling_words(pairs: list[str], threshold: float) -> set[str]:
     return chosen
 
 
+def any_word(words: set[str]) -> str:
+    """An expression that finds any of the words in lower-case text, as a whole word.
+
+    It tries words only where one begins, and first letters before the rest: most texts have none of
+    them, and there every place is tried.
+    """
+    letters = (f"{first}(?:{'|'.join(word[1:] for word in own)})" for first, own in groupby(sorted(words), lambda w: w[:1]))
+    return rf"(?:^|[^\p{{L}}\p{{N}}])(?:{'|'.join(letters)})(?![\p{{L}}\p{{N}}])"
+
+
 def placing_words(words: list[str], pairs: list[str], threshold: float) -> dict[str, list[int]]:
     """Words by which runs of the template's length are laid over a document, with their places in the template."""
     if len(pairs) > LONG:
@@ -258,7 +269,7 @@ def scan_licences(docs: DataFrame, templates: dict[str, list[str]] | None = None
     offsets = F.expr("map(" + ", ".join(
         f"'{word}', array(" + ", ".join(f"named_struct('template', {n}, 'at', {at})" for n, at in own) + ")"
         for word, own in places.items()) + ")")
-    telling = "|".join(sorted(set().union(*(telling_words(pairs, threshold) for _, _, pairs in known))))
+    telling = any_word(set().union(*(telling_words(pairs, threshold) for _, _, pairs in known)))
 
     def score(pairs: Column, template: Column) -> Column:
         return 2 * F.size(F.array_intersect(pairs, template["pairs"])) / (F.size(pairs) + template["size"])

@@ -242,6 +242,14 @@ def test_licences_that_differ_in_a_word(spark):
     assert found == expected
 
 
+def test_words_that_tell_of_licences_are_found_whole(spark):
+    texts = {"under": True, "a by-product": True, "x_licence_": True, "babysitters wonder": False, "undergo": False,
+             "éby": False, "by2": False, "": False}
+    rows = spark.createDataFrame([(text,) for text in texts], "text string")
+    found = rows.select("text", F.col("text").rlike(licences.any_word({"by", "under", "licence"})).alias("found"))
+    assert {r.text: r.found for r in found.collect()} == texts
+
+
 def test_packing_plan_is_exact_and_complete():
     draw = np.random.default_rng(3)
     for capacity in (8, 50, 64):
