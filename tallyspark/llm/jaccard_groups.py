@@ -1,7 +1,8 @@
 """Link documents whose sets of word shingles are similar, and find their connected classes.
 
 Documents with equal sets are one node. Nodes that share a rare shingle are first compared in
-random gatherings, which joins most similar documents into groups. For each group the
+random gatherings and with the node that gained most links there, which joins most similar documents
+into groups. For each group the
 union of its members' leading shingles stands in a matrix (shingle, group). A group is opened
 for a document of another group only if they share shingles there, and of its members only those
 are compared exactly whose count of shared leading shingles still allows a link.
@@ -192,23 +193,41 @@ def early(size: Column, place: Column, percent: int) -> Column:
     return 2 * percent * size <= (100 + percent) * (size - place)
 
 
+def hosted(dealt: DataFrame, gathering: list[str], first: list[Column], percent: int) -> DataFrame:
+    """The pairs (``a``, ``b``) of each node with the host of its gathering, where their groups differ.
+
+    The host is the node that comes ``first``. That makes a pair for a row at most, however large a gathering is.
+    """
+    host = dealt.groupBy(*gathering).agg(F.min(F.struct(*first, "id", "size", "group")).alias("host"))
+    return (dealt.join(host, gathering)
+            .select(F.col("id").alias("a"), F.col("size").alias("a_size"), F.col("host.id").alias("b"),
+                    F.col("host.size").alias("b_size"), "group", F.col("host.group").alias("b_group"))
+            .where("group != b_group").where(near(percent)).select("a", "b").distinct())
+
+
 def gathered(postings: DataFrame, percent: int, turn: int) -> DataFrame:
     """A few pairs (``a``, ``b``) of different groups for each shingle, others in each ``turn``.
 
     Only early shingles count, as sets that meet there are mostly similar. The nodes of a shingle are
     dealt into gatherings of about ``GATHERING``. In each, all are paired with the one that has the
     fewest rarer shingles: among copies that is the least changed one, which most others are similar to.
-    That makes a pair for a row at most, however many nodes share the shingle.
     """
     postings = postings.where(early(F.col("size"), F.col("place"), percent))
     sizes = postings.groupBy("shingle").agg(F.count(F.lit(1)).alias("nodes"))
     dealt = postings.join(sizes, "shingle").withColumn("seat", F.pmod(
         F.xxhash64("id", F.lit(turn)), F.ceil(F.col("nodes") / GATHERING)))
-    host = dealt.groupBy("shingle", "seat").agg(F.min(F.struct("place", "id", "size", "group")).alias("host"))
-    return (dealt.join(host, ["shingle", "seat"])
-            .select(F.col("id").alias("a"), F.col("size").alias("a_size"), F.col("host.id").alias("b"),
-                    F.col("host.size").alias("b_size"), "group", F.col("host.group").alias("b_group"))
-            .where("group != b_group").where(near(percent)).select("a", "b").distinct())
+    return hosted(dealt, ["shingle", "seat"], [F.col("place")], percent)
+
+
+def centred(postings: DataFrame, percent: int, links: DataFrame) -> DataFrame:
+    """Pairs (``a``, ``b``) of nodes with the one that has most ``links`` among those that share an early shingle.
+
+    Copies with many changes are similar to the original and to few other copies. Small gatherings mostly
+    lack the original, but it stands out by its links there.
+    """
+    ends = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count(F.lit(1)).alias("links"))
+    dealt = postings.where(early(F.col("size"), F.col("place"), percent)).join(ends, "id", "left")
+    return hosted(dealt, ["shingle"], [-F.coalesce("links", F.lit(0)), F.col("place")], percent)
 
 
 def matrix_rows(postings: DataFrame, percent: int) -> DataFrame:
@@ -269,7 +288,11 @@ def similar_classes(docs: DataFrame, width: int = 5, percent: int = 80, key: str
                 .select("shingle", "id", "size", "place"))
     held, roots, turn, every = postings.withColumn("group", F.col("id")), None, 0, False
     while True:
-        tried = stored(opened(held, percent) if every else gathered(held, percent, turn))
+        if every:
+            pairs = opened(held, percent)
+        else:
+            pairs = centred(held, percent, found) if turn % 2 else gathered(held, percent, turn)
+        tried = stored(pairs)
         close = stored(possible(tried, signed, percent, key))
         found = stored(linked(close, docs, width, percent, key, text))
         # The groups so far stand for the links that made them.
@@ -280,8 +303,8 @@ def similar_classes(docs: DataFrame, width: int = 5, percent: int = 80, key: str
                            .withColumn("group", F.coalesce("root", "id")).drop("root"), percent))
         # Gatherings go on while they join groups; what remains is compared completely. A turn without
         # any link, or without any pair to try, would only be followed by more of its kind.
-        rows, pairs = held.agg(F.count(F.lit(1)), F.coalesce(F.sum("foreign"), F.lit(0)) / 2).first()
-        every = pairs <= MANY_PAIRS * rows or FRUITLESS * found.count() <= tried.count()
+        rows, apart = held.agg(F.count(F.lit(1)), F.coalesce(F.sum("foreign"), F.lit(0)) / 2).first()
+        every = apart <= MANY_PAIRS * rows or FRUITLESS * found.count() <= tried.count()
         turn += 1
 
     classes = nodes.join(roots.withColumnRenamed("node", "id"), "id", "left").select(

@@ -39,3 +39,27 @@ def test_texts_are_moved_only_for_pairs_that_can_be_linked(spark, monkeypatch):
     classes = jaccard_groups.similar_classes(spark.createDataFrame(rows, "doc_id long, text string"))
     assert {r.doc_id: r.component_id for r in classes.collect()} == {n: n for n in range(40)} | {40: 7}
     assert compared == [{7, 40}]
+
+
+def test_pairs_grow_with_a_family_of_copies_and_not_with_its_square(spark, monkeypatch):
+    draw = random.Random(5)
+    words = [f"w{n}" for n in range(5000)]
+    original = draw.choices(words, k=150)
+    tried, sketched = [], jaccard_groups.possible
+
+    def possible(pairs, *rest):
+        tried.append(pairs.count())
+        return sketched(pairs, *rest)
+
+    def copies(count):
+        # Made-up copies: most have one word changed, every fifth has three and is similar to few but the original.
+        for n in range(count):
+            text = list(original)
+            for at in draw.sample(range(5, 145, 7), 0 if n == count // 2 else 3 if n % 5 == 0 else 1):
+                text[at] = f"new{n}"
+            yield n, " ".join(text)
+
+    monkeypatch.setattr(jaccard_groups, "possible", possible)
+    classes = jaccard_groups.similar_classes(spark.createDataFrame(list(copies(1000)), "doc_id long, text string").repartition(4))
+    assert {r.component_id for r in classes.collect()} == {0}
+    assert sum(tried) < 6 * 1000, tried
