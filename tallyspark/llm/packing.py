@@ -10,12 +10,13 @@ from __future__ import annotations
 
 import os
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -23,6 +24,9 @@ from pyspark.sql.window import Window
 # Words a Python worker learns before it forgets those not used since as many words ago; some 200 bytes each.
 REMEMBERED_WORDS = 500_000
 
+# Text whose words are looked up together.
+BATCH_BYTES = 2_000_000
+
 # Byte-level vocabularies write each byte as one visible character: printable Latin-1 bytes as
 # themselves, the others as the characters from 256 on.
 _VISIBLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
@@ -41,10 +45,16 @@ class WordTokenizer:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
         self.remembered = remembered
         self.known: dict[bytes, bytes] = {}
         self.older: dict[bytes, bytes] = {}
-        self.special = [token.content.lower().encode() for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = [token.content.lower() for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special_start = os.path.commonprefix(self.special)
+
+    def latin(self, symbols: str) -> bytes:
+        """Ids of a word that is written in the vocabulary's byte symbols."""
+        return array("I", [token.id for token in self.model.tokenize(symbols)]).tobytes()
 
     def encode(self, words: set[bytes]) -> None:
         """Encode words; Latin ones skip the steps that only change or split other text."""
@@ -55,19 +65,24 @@ class WordTokenizer:
             if word in self.older:
                 self.known[word] = self.older[word]
                 continue
+            if word.isalpha():
+                self.known[word] = self.latin(word.decode())
+                continue
             text = word.decode()
             if text.isalpha() and max(text) < "\u0250" and text.lower() == text and is_normalized("NFC", text):
-                symbols = word.decode("latin-1").translate(BYTE_SYMBOLS)
-                self.known[word] = array("I", [t.id for t in self.tokenizer.model.tokenize(symbols)]).tobytes()
+                self.known[word] = self.latin(word.decode("latin-1").translate(BYTE_SYMBOLS))
             else:
                 new.append(word)
         found = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
         self.known.update((w, array("I", e.ids).tobytes()) for w, e in zip(new, found, strict=True))
 
-    def learn(self, words: set[bytes]) -> None:
+    def learn(self, words: Iterable[bytes]) -> None:
         """Encode new words; one that ends in commas or stops shares the ids of the word before them."""
         plain, ended = set(), []
         for word in words:
+            if word in self.older:
+                self.known[word] = self.older[word]
+                continue
             core = word.rstrip(b",.")
             if core and core != word and 97 <= core[-1] <= 122:
                 ended.append((word, core, word[len(core):]))
@@ -77,23 +92,55 @@ class WordTokenizer:
         self.encode(plain)
         self.known.update((word, self.known[core] + self.known[tail]) for word, core, tail in ended)
 
-    def ids(self, text: str) -> bytes:
-        """The text's ids, little-endian unsigned 32-bit."""
-        lower = text.encode().lower()
-        if any(token in lower for token in self.special):
-            # Special tokens count only as written, before the text is lower-cased.
-            return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
-        words = lower.split()
+    def look_up(self, words: np.ndarray) -> list[bytes]:
+        """The ids of each of some distinct words."""
         found = list(map(self.known.get, words))
-        if None in found:
+        new = [place for place, ids in enumerate(found) if ids is None]
+        if new:
             if len(self.known) > self.remembered:
                 # Words in use move on from the older half; the others are forgotten with it.
-                self.known, self.older = {}, self.known
-            new = {w for w in words if w not in self.known}
-            self.known.update((w, self.older[w]) for w in new if w in self.older)
-            self.learn({w for w in new if w not in self.known})
-            found = [self.known[w] for w in words]
-        return b"".join(found)
+                self.known, self.older = dict(zip(words, found)), self.known
+                for place in new:
+                    del self.known[words[place]]
+            self.learn(words[new])
+            for place in new:
+                found[place] = self.known[words[place]]
+        return found
+
+    def ids(self, text: str) -> bytes:
+        """The text's ids, little-endian unsigned 32-bit."""
+        return self.batch_ids(pa.array([text]))[0]
+
+    def batch_ids(self, texts: pa.StringArray) -> list[bytes]:
+        """The ids of each text. Words are looked up once, however many of the texts have them."""
+        lower = pc.ascii_lower(texts)
+        split = pc.ascii_split_whitespace(lower)
+        coded = split.flatten().dictionary_encode()
+        found = self.look_up(coded.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False))
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        word = coded.indices.to_numpy()
+        ends = np.r_[0, np.cumsum(sizes[word])]
+        shift = (np.cumsum(sizes) - sizes)[word] - ends[:-1]
+        ids = np.frombuffer(b"".join(found), "<u4")[np.repeat(shift, sizes[word]) + np.arange(ends[-1])].tobytes()
+        bounds = (4 * ends[split.offsets.to_numpy()]).tolist()
+        result = [ids[start:end] for start, end in zip(bounds, bounds[1:])]
+        for row in np.flatnonzero(pc.match_substring(lower, self.special_start).to_numpy(zero_copy_only=False)).tolist():
+            if any(token in lower[row].as_py() for token in self.special):
+                # Special tokens count only as written, before the text is lower-cased.
+                own = self.tokenizer.encode(texts[row].as_py(), add_special_tokens=False).ids
+                result[row] = array("I", own).tobytes()
+        return result
+
+
+def text_batches(batch: pa.RecordBatch, column: int) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into runs of rows with at most ``BATCH_BYTES`` of text, or a single longer text."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    at = 0
+    while at < batch.num_rows:
+        before = ends[at - 1] if at else 0
+        stop = max(at + 1, int(np.searchsorted(ends, before + BATCH_BYTES, side="right")))
+        yield batch.slice(at, stop - at)
+        at = stop
 
 
 @lru_cache(maxsize=1)
@@ -115,11 +162,10 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 4096, end
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, end = word_tokenizer(tokenizer_path, remembered), end_id.to_bytes(4, "little")
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
+            for part in text_batches(batch, 1):
                 rows, pieces, starts, lengths, ids = [], [], [], [], []
-                for row, value in enumerate(part.column(1)):
-                    tokens = tokenizer.ids(value.as_py() or "") + end
+                for row, tokens in enumerate(tokenizer.batch_ids(part.column(1).fill_null(""))):
+                    tokens += end
                     for piece, start in enumerate(range(0, len(tokens) // 4, capacity)):
                         own = tokens[4 * start:4 * (start + capacity)]
                         rows.append(row)
