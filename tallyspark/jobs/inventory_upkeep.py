import_new_products: compare uploads with the catalogue once per import

Symptom: the import shuffled 151 MB for 150,000 uploaded rows and 40,024 products, far more than it reads.
Evidence: uploads were cleaned, deduplicated and joined with the catalogue again for every result, and id allocation worked out its stored ids and claims anew for each running count.
Fix: both imports share the cleaned uploads, one join settles the rows that the catalogue holds, and id allocation keeps its stored ids and claims.
Effect: at 1 GB of input CPU 1226 -> 1183 s, shuffle 1.59 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.35 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 472 -> 236 MB; at 6 GB of input CPU 2390 -> 2022 s, shuffle 9.07 -> 5.25 GB, spill 0.00 -> 0.00 GB, read 2.15 -> 2.03 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 877 -> 304 MB; with hot keys, at 1 GB of input CPU 1328 -> 1112 s, shuffle 1.58 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.35 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 472 -> 236 MB.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyspark.jobs.inventory_changes import apply_change
 from tallyspark.operators.stock_fold import fold_movements
 from tallyspark.plans import upkeep
-from tallyspark.session import scratch_path
+from tallyspark.session import cut_lineage, scratch_path
 from tallyspark.sources import store, tables
 
 
@@ -38,8 +38,9 @@ def import_new_products(spark: SparkSession, folder: str, target: str | None = N
     uploads = tables.product_uploads(spark, folder)
 
     def work_out(current: store.Inventory) -> upkeep.NewProducts:
-        first = upkeep.import_new(current.products, uploads)
-        second = upkeep.import_new(first.products, uploads)
+        rows = cut_lineage(upkeep.judged_uploads(uploads))
+        first = upkeep.import_new(current.products, rows)
+        second = upkeep.import_new(first.products, rows)
         outcomes = first.outcomes.withColumn("import_no", F.lit(1)).unionByName(second.outcomes.withColumn("import_no", F.lit(2)))
         return upkeep.NewProducts(outcomes.select("import_no", *first.outcomes.columns), second.products)
 

@@ -123,6 +123,8 @@ def allocate_ids(stored_ids: DataFrame, rows: DataFrame, order: list[str]) -> Da
               .where(F.col("slot").isNotNull())
               .join(chains.withColumnRenamed("chain", "parent"), "parent", "left_semi")
               .withColumnRenamed("parent", "chain"))
+    # Each running count below reads them in a job of its own, so work both out once.
+    stored_slots, claims = cut_lineage(stored_slots), cut_lineage(claims)
 
     # One running count over the rows and the claim marks of each chain gives
     # both each row's place j among its chain's rows and, for each claim, J:

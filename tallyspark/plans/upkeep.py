@@ -126,36 +126,45 @@ class NewProducts:
     products: DataFrame
 
 
-def import_new(products: DataFrame, uploads: DataFrame) -> NewProducts:
-    """Import uploaded rows, adding only products that the catalogue doesn't hold yet.
+def judged_uploads(uploads: DataFrame) -> DataFrame:
+    """Each uploaded row once, cleaned, with ``valid``."""
+    judged = validate_product_uploads(uploads).select(*ORDER_OF_SERVICE, "valid").dropDuplicates(ORDER_OF_SERVICE)
+    return clean_product_uploads(uploads).dropDuplicates(ORDER_OF_SERVICE).join(judged, ORDER_OF_SERVICE)
+
+
+def import_new(products: DataFrame, rows: DataFrame) -> NewProducts:
+    """Import ``judged_uploads``, adding only products that the catalogue doesn't hold yet.
 
     Of uploaded rows that are the same product, the first in order of service is ``added`` with the first free
     id and stock 0; later ones are ``known``, like those the catalogue holds, and ``invalid`` rows
     add nothing. A known row's ``product_id`` is the lowest id of the same products.
     """
-    judged = validate_product_uploads(uploads).select(*ORDER_OF_SERVICE, "valid").dropDuplicates(ORDER_OF_SERVICE)
-    rows = clean_product_uploads(uploads).dropDuplicates(ORDER_OF_SERVICE).join(judged, ORDER_OF_SERVICE)
+    refused = rows.where("not valid").select(*ORDER_OF_SERVICE, F.lit("invalid").alias("status"),
+                                             F.lit(None).cast("string").alias("product_id"))
     valid = rows.where("valid").withColumn("root", root_id())
     held = products.groupBy(root_id().alias("_root"), F.col("name").alias("_name"), F.col("category").alias("_category")) \
         .agg(F.min("id").alias("_held"))
-    firsts = (valid.join(held, same_product(), "left_anti").groupBy("root", "name", "category")
-              .agg(F.min(F.struct(*ORDER_OF_SERVICE, "id")).alias("first"))
-              .select("first.*", "root", "name", "category"))
-    firsts = cut_lineage(firsts)
+    # Compared with the catalogue once: rows it holds are settled by this, only the others go on.
+    compared = cut_lineage(valid.join(held, same_product(), "left").select(*ORDER_OF_SERVICE, "id", "root", "name", "category", "_held"))
+    known = compared.where("_held is not null").select(*ORDER_OF_SERVICE, F.lit("known").alias("status"),
+                                                       F.col("_held").alias("product_id"))
+    unknown = compared.where("_held is null")
+    firsts = cut_lineage(unknown.groupBy("root", "name", "category")
+                         .agg(F.min(F.struct(*ORDER_OF_SERVICE, "id")).alias("first"), F.count(F.lit(1)).alias("times"))
+                         .select("first.*", "root", "name", "category", "times"))
     free = allocate_ids(products.select("id"), firsts.withColumnRenamed("id", "code"), ORDER_OF_SERVICE)
     added = cut_lineage(firsts.drop("id").join(free, ORDER_OF_SERVICE))
-    new = added.select(F.struct(*ORDER_OF_SERVICE).alias("_first"), F.col("allocated_id").alias("_new"),
-                       *[F.col(c).alias(f"_{c}") for c in ("root", "name", "category")])
-    either = held.withColumn("_first", F.lit(None).cast(new.schema["_first"].dataType)).unionByName(
-        new.withColumnRenamed("_new", "_held"))
-    status = F.when(F.col("_first").eqNullSafe(F.struct(*ORDER_OF_SERVICE)), "added").otherwise("known")
-    outcomes = valid.join(either, same_product(), "left").select(
-        *ORDER_OF_SERVICE, status.alias("status"), F.col("_held").alias("product_id"))
-    refused = rows.where("not valid").select(*ORDER_OF_SERVICE, F.lit("invalid").alias("status"),
-                                             F.lit(None).cast("string").alias("product_id"))
+    # Only new products that were uploaded more than once have later rows to look for.
+    repeated = added.where("times > 1").select(F.struct(*ORDER_OF_SERVICE).alias("_first"), "allocated_id",
+                                               *[F.col(c).alias(f"_{c}") for c in ("root", "name", "category")])
+    later = unknown.join(repeated, same_product()).where(F.col("_first") != F.struct(*ORDER_OF_SERVICE))
+    outcomes = known.unionByName(refused)
+    for rows_of, status in ((added, "added"), (later, "known")):
+        outcomes = outcomes.unionByName(rows_of.select(*ORDER_OF_SERVICE, F.lit(status).alias("status"),
+                                                       F.col("allocated_id").alias("product_id")))
     stored = added.select(new_product_key(F.col("upload_id"), F.col("row_no")).alias("uuid"),
                           F.col("allocated_id").alias("id"), "name", "category", F.lit(0).alias("stock"))
-    return NewProducts(outcomes.unionByName(refused), products.select(*PRODUCT_COLUMNS).unionByName(stored))
+    return NewProducts(outcomes, products.select(*PRODUCT_COLUMNS).unionByName(stored))
 
 
 # ---------------------------------------------------------------- spellings

@@ -10,6 +10,7 @@ from tallyspark.functions.text import WHITESPACE
 from tallyspark.jobs import inventory_upkeep as upkeep
 from tallyspark.operators.stock_fold import fold_movements
 from tallyspark.plans import upkeep as plans
+from tallyspark.session import cut_lineage
 from tallyspark.sources import store, tables
 
 PRODUCTS = [("a", "x(2)", "lamp", None, 4), ("b", "x", "lamp", None, None), ("c", "x(1)(1)", "lamp", None, 1),
@@ -86,6 +87,39 @@ def test_importing_twice_adds_once(spark, small_dir, scratch):
     assert stored.count() == len(held) == stored.select("uuid").distinct().count()
 
 
+def test_imports_keep_odd_rows_apart(spark, scratch):
+    held = [("a", "x(1)", "lamp", None, 1), ("b", "x", "lamp", None, 2), ("c", "x", "lamp", "", 3), ("d", "y", None, None, 4)]
+    save(spark, scratch, held)
+    given = [("x(7)", "Lamp", None), ("x", "lamp", " "), ("x", "lamp", "new"), ("x(2)", "lamp", "new"), ("x", "LAMP", "new "),
+             ("y", "n", None), ("y", "n", ""), ("y(1)", "n", None), ("", "n", None), (None, "n", None), ("z", None, None),
+             ("z", "\u2102", None), (" ", " ", None), ("x(2)", "other", None)]
+    numbered = [(1 + n % 2, n, *row) for n, row in enumerate(given)]
+    unnumbered = [(1, None, "v", "v", None), (None, 1, "w", "w", None)]
+    schema = schemas.ddl(schemas.PRODUCT_UPLOADS)
+    spark.createDataFrame(numbered + numbered[:5] + unnumbered, schema).write.parquet(f"{scratch}/product_uploads.parquet")
+    uploads = spark.createDataFrame(numbered, schema).collect()
+    catalogue = [row[1:4] for row in held]
+    expected = [(n, *row) for n in (1, 2) for row in plain_import(catalogue, uploads)]
+    assert rows(upkeep.import_new_products(spark, scratch, scratch)) == sorted(expected, key=str)
+    assert rows(store.read_inventory(spark, scratch).products.select("id", "name", "category")) == sorted(catalogue, key=str)
+
+
+def test_an_import_without_rows_changes_nothing(spark, scratch):
+    save(spark, scratch, PRODUCTS)
+    spark.createDataFrame([], schemas.PRODUCT_UPLOADS).write.parquet(f"{scratch}/product_uploads.parquet")
+    assert rows(upkeep.import_new_products(spark, scratch, scratch)) == []
+    assert rows(store.read_inventory(spark, scratch).products) == sorted(PRODUCTS, key=str)
+
+
+def test_outcomes_of_an_import_need_neither_table_again(spark, small_dir):
+    uploads = cut_lineage(plans.judged_uploads(tables.product_uploads(spark, small_dir)))
+    outcomes = plans.import_new(tables.products(spark, small_dir), uploads).outcomes
+    plan = outcomes._jdf.queryExecution().optimizedPlan().toString()
+    assert "parquet" not in plan
+    assert plan.count("Join ") == 1
+    assert "Aggregate" not in plan
+
+
 def test_categories_take_the_commonest_spelling(spark, scratch):
     names = ["Tools", " Tools", "tools", "tools\t", "TOOLS", None, " ", "", "b", "B"]
     save(spark, scratch, [(str(i), str(i), "n", c, 0) for i, c in enumerate(names)])
